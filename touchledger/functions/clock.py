@@ -1,4 +1,4 @@
-"""Arithmetic on timestamps without a zone.
+"""Arithmetic on timestamps without a zone, which are given as column names or SQL text.
 
 ``date_trunc``, ``unix_timestamp`` and Python datetime literals pass through the session's zone and move times
 around daylight-saving changes. Nothing here does.
@@ -6,47 +6,32 @@ around daylight-saving changes. Nothing here does.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def timestamp(moment: datetime | str) -> Column:
-    """A literal timestamp without a zone."""
+def timestamp(moment: date | str) -> Column:
+    """A literal timestamp without a zone; a date stands for its midnight."""
     return F.lit(str(moment)).cast("timestamp_ntz")
 
 
-def hours(count: int) -> Column:
-    """A literal interval of whole hours."""
-    return F.expr(f"INTERVAL '{int(count)}' HOUR")
+def hours_between(start: str, end: str) -> Column:
+    """Hours from ``start`` to ``end`` with their fraction; negative if ``end`` is earlier."""
+    return F.expr(f"double(cast(({end}) - ({start}) AS decimal(18, 6))) / 3600")
 
 
-def minutes(count: int) -> Column:
-    """A literal interval of whole minutes."""
-    return F.expr(f"INTERVAL '{int(count)}' MINUTE")
-
-
-def seconds_between(start: Column, end: Column) -> Column:
-    """Seconds from ``start`` to ``end`` with their fraction; negative if ``end`` is earlier."""
-    return (end - start).cast("decimal(18,6)").cast("double")
-
-
-def hours_between(start: Column, end: Column) -> Column:
-    """Hours from ``start`` to ``end`` with their fraction."""
-    return seconds_between(start, end) / 3600.0
-
-
-def hour_start(moment: Column) -> Column:
+def hour_start(moment: str) -> Column:
     """The start of the clock hour that holds ``moment``."""
-    return moment.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(moment))
+    return F.expr(f"cast(date({moment}) AS timestamp_ntz) + make_dt_interval(0, hour({moment}))")
 
 
-def week_start(day: Column) -> Column:
+def week_start(day: str) -> Column:
     """The Monday on or before ``day``."""
-    return F.trunc(day, "week")
+    return F.expr(f"trunc({day}, 'week')")
 
 
-def month_start(day: Column) -> Column:
+def month_start(day: str) -> Column:
     """The first day of the month of ``day``."""
-    return F.trunc(day, "month")
+    return F.expr(f"trunc({day}, 'month')")

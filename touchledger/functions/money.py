@@ -1,4 +1,4 @@
-"""Rounding and summing of dollar amounts.
+"""Rounding and summing of dollar amounts, which are given as column names or SQL text.
 
 Amounts are doubles. To make totals exact and independent of row order they are added up as whole numbers of
 a small unit, still held in doubles: such sums are exact below 2**53 units, and beyond that they lose digits
@@ -10,46 +10,50 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-_FAST_ROUNDING_BELOW = 1e6
-_UNITS_PER_DOLLAR = 10_000.0
 
+def round_cents_sql(amount: str) -> str:
+    """The SQL that rounds to 8 decimals and then to 2, halves away from zero.
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    The first step removes binary noise, so that 129.575 rounds up however it was computed. ``round`` goes
+    through text for every value, so everyday amounts take the same two steps in plain arithmetic. Adding zero
+    turns a negative zero into zero.
+    """
+    arithmetic = f"signum({amount}) * floor((rint(abs({amount}) * 1e8) + 5e5) / 1e6) / 100 + 0D"
+    return f"if(abs({amount}) < 1e6, {arithmetic}, round(round({amount}, 8), 2))"
 
 
-def round_cents(amount: Column) -> Column:
-    """Round to 8 decimals and then to 2, halves away from zero.
+def round_cents(amount: str) -> Column:
+    """The amount in whole cents; see :func:`round_cents_sql`."""
+    return F.expr(round_cents_sql(amount))
 
-    The first step removes binary noise, so that 129.575 rounds up however it was computed. ``round`` goes
-    through text for every value, so everyday amounts take the same steps in plain arithmetic.
-    """
-    size = F.abs(amount)
-    cents = F.floor((F.rint(size * 1e8) + 5e5) / 1e6)
-    fast = F.signum(amount) * cents / 100.0 + 0.0
-    return F.when(size < _FAST_ROUNDING_BELOW, fast).otherwise(F.round(F.round(amount, 8), 2))
 
+def rounded_ratio_sql(numerator: str, denominator: str, per: int = 1) -> str:
+    """The SQL for ``numerator / denominator * per`` in cents; null unless the denominator is above zero."""
+    return f"if({denominator} > 0, {round_cents_sql(f'({numerator}) / ({denominator}) * {per}')}, NULL)"
 
-def rounded_ratio(numerator: Column | str, denominator: Column | str, per: float = 1.0) -> Column:
-    """``numerator / denominator * per`` in cents; null unless the denominator is above zero."""
-    return F.when(_column(denominator) > 0, round_cents(_column(numerator) / _column(denominator) * per))
 
+def rounded_ratio(numerator: str, denominator: str, per: int = 1) -> Column:
+    """The ratio in whole cents; see :func:`rounded_ratio_sql`."""
+    return F.expr(rounded_ratio_sql(numerator, denominator, per))
 
-def cents_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
+
+def cents_sum(amount: str) -> Column:
     """Exact sum of amounts that are whole cents, such as credits; 0 if there is nothing to sum."""
-    total = F.sum(F.rint(_column(amount) * 100.0))
-    return F.coalesce(total.over(over) if over else total, F.lit(0.0)) / 100.0
+    return F.expr(f"coalesce(sum(rint(({amount}) * 100)), 0) / 100")
+
+
+def _units_and_rest(amount: str) -> tuple[str, str]:
+    units = f"rint(({amount}) * 1e4)"
+    return f"sum({units})", f"sum(({amount}) - {units} / 1e4)"
 
 
-def money_sum_or_null(amount: Column | str, over: WindowSpec | None = None) -> Column:
-    """Sum of any amounts, exact for those of up to four decimals; null if there is nothing to sum."""
-    units = F.rint(_column(amount) * _UNITS_PER_DOLLAR)
-    whole, rest = F.sum(units), F.sum(_column(amount) - units / _UNITS_PER_DOLLAR)
-    if over:
-        whole, rest = whole.over(over), rest.over(over)
-    return whole / _UNITS_PER_DOLLAR + rest
+def money_sum(amount: str, if_empty: str = "0") -> Column:
+    """Sum of any amounts, exact for those of up to four decimals; ``if_empty`` if there is nothing to sum."""
+    units, rest = _units_and_rest(amount)
+    return F.expr(f"coalesce({units} / 1e4 + {rest}, {if_empty})")
 
 
-def money_sum(amount: Column | str, over: WindowSpec | None = None) -> Column:
-    """Like :func:`money_sum_or_null`, but 0 if there is nothing to sum."""
-    return F.coalesce(money_sum_or_null(amount, over), F.lit(0.0))
+def money_sum_over(amount: str, window: WindowSpec) -> Column:
+    """Like :func:`money_sum`, over a window frame; null for an empty frame."""
+    units, rest = (F.expr(part).over(window) for part in _units_and_rest(amount))
+    return units / 1e4 + rest

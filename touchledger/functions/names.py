@@ -1,10 +1,12 @@
-"""Channel names and page paths."""
+"""Channel names and page paths, which are given as column names or SQL text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from touchledger.functions.columns import quoted
+
 # The channel names that tracking is expected to send, and those of them that carry ad spend.
 CHANNELS = ("paid_search", "organic_search", "email", "social_media", "direct", "referral", "paid_social")
 PAID_CHANNELS = ("paid_search", "paid_social", "social_media", "email")
@@ -14,17 +16,36 @@ OTHER_CHANNEL = "other"
 CHANNEL_GROUPS = tuple(sorted((*CHANNELS, OTHER_CHANNEL)))
 
 
-def channel_group(channel: Column) -> Column:
+def tidy_name_sql(name: str) -> str:
+    """The SQL that makes spellings of a name comparable: no outer spaces, lower case."""
+    return f"lower(trim({name}))"
+
+
+def channel_group(channel: str) -> Column:
     """The channel if it is a known one, else 'other' (for null too)."""
-    return F.when(channel.isin(*CHANNELS), channel).otherwise(OTHER_CHANNEL)
+    return F.expr(f"if({channel} IN ({quoted(*CHANNELS)}), {channel}, '{OTHER_CHANNEL}')")
+
+
+def channel_group_no(channel: str) -> Column:
+    """The index of the channel's group in ``CHANNEL_GROUPS``, which is cheaper to sort and aggregate."""
+    known = " ".join(f"WHEN '{name}' THEN {CHANNEL_GROUPS.index(name)}" for name in CHANNELS)
+    return F.expr(f"tinyint(CASE {channel} {known} ELSE {CHANNEL_GROUPS.index(OTHER_CHANNEL)} END)")
+
+
+def group_name_sql(group_no: str) -> str:
+    """The SQL that turns an index into ``CHANNEL_GROUPS`` back into the name."""
+    return f"get(array({quoted(*CHANNEL_GROUPS)}), int({group_no}))"
+
+
+def _path_sql(page: str) -> str:
+    return f"substring_index(substring_index({page}, '?', 1), '#', 1)"
 
 
-def page_path(page: Column) -> Column:
+def page_path(page: str) -> Column:
     """The page without its query string and fragment."""
-    return F.substring_index(F.substring_index(page, "?", 1), "#", 1)
+    return F.expr(_path_sql(page))
 
 
-def page_section(page: Column) -> Column:
+def page_section(page: str) -> Column:
     """The first segment of the path in lower case; null unless the page starts with a slash."""
-    segment = F.substring_index(F.substr(page_path(page), F.lit(2)), "/", 1)
-    return F.when(page.startswith("/"), F.lower(segment))
+    return F.expr(f"if(startswith({page}, '/'), lower(substring_index(substr({_path_sql(page)}, 2), '/', 1)), NULL)")

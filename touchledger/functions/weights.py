@@ -11,34 +11,33 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HALF_LIFE_DAYS = 7.0
+from touchledger.functions.columns import quoted, stacked
+
+HALF_LIFE_DAYS = 7
 # The U-shaped model's shares for the first touch, for all touches between, and for the last touch.
 U_SHAPE = (0.4, 0.2, 0.4)
-
-
-def days_to_order() -> Column:
-    """Calendar days from the touch to its order."""
-    return F.datediff("conversion_date", "event_date")
+# Age is counted in calendar days, not in spans of 24 hours.
+DAYS_TO_ORDER = "datediff(conversion_date, event_date)"
 
 
 def first_touch() -> Column:
     """Everything to the touch that opened the journey."""
-    return (F.col("touchpoint_position") == 1).cast("double")
+    return F.expr("double(touchpoint_position = 1)")
 
 
 def last_touch() -> Column:
     """Everything to the touch that closed the journey."""
-    return (F.col("touchpoint_position") == F.col("total_touchpoints")).cast("double")
+    return F.expr("double(touchpoint_position = total_touchpoints)")
 
 
 def linear() -> Column:
     """The same share to every touch."""
-    return 1.0 / F.col("total_touchpoints")
+    return F.expr("1D / total_touchpoints")
 
 
-def time_decay(half_life_days: Column | float = HALF_LIFE_DAYS) -> Column:
+def time_decay(half_life_days: float | str = HALF_LIFE_DAYS) -> Column:
     """A raw weight that halves every ``half_life_days`` before the order; see :func:`normalised`."""
-    return F.pow(2.0, -days_to_order() / half_life_days)
+    return F.expr(f"pow(2, -{DAYS_TO_ORDER} / double({half_life_days}))")
 
 
 def u_shaped(shares: tuple[float, float, float] = U_SHAPE, renormalize: bool = False) -> Column:
@@ -48,16 +47,18 @@ def u_shaped(shares: tuple[float, float, float] = U_SHAPE, renormalize: bool = F
     to the two ends in proportion to their own shares.
     """
     opening, middle, closing = shares
-    position, length = F.col("touchpoint_position"), F.col("total_touchpoints")
-    end_share = F.when(position == 1, opening).when(position == length, closing)
-    if renormalize:
-        end_share = end_share / F.when(length == 2, opening + closing).otherwise(1.0)
-    return F.when(length == 1, 1.0).otherwise(F.coalesce(end_share, middle / F.greatest(length - 2, F.lit(1))))
+    both_ends = opening + closing if renormalize else 1.0
+    end_share = f"if(touchpoint_position = 1, {opening}D, {closing}D)"
+    in_middle = "touchpoint_position NOT IN (1, total_touchpoints)"
+    return F.expr(
+        f"CASE total_touchpoints WHEN 1 THEN 1D WHEN 2 THEN {end_share} / {both_ends}D"
+        f" ELSE if({in_middle}, {middle}D / (total_touchpoints - 2), {end_share}) END"
+    )
 
 
-def normalised(weight: Column, journey_total: Column) -> Column:
+def normalised(weight: str, journey_total: str) -> Column:
     """A raw weight as a share of its journey's total; 0 where the total has underflowed to 0."""
-    return F.when(journey_total > 0, weight / journey_total).otherwise(0.0)
+    return F.expr(f"coalesce(try_divide({weight}, {journey_total}), 0D)")
 
 
 RULES: dict[str, Callable[[], Column]] = {
@@ -77,14 +78,10 @@ def attribution_weight(model: str) -> Column:
     return RULES[model]() if model in RULES else F.lit(None).cast("double")
 
 
-def per_model(**prefixes: str) -> Column:
+def per_model(*measures: str) -> Column:
     """Turn columns that hold the models side by side into one row per model.
 
-    ``per_model(revenue="revenue")`` generates the columns ``model`` and ``revenue`` from ``revenue_linear``
-    and its siblings.
+    ``per_model("revenue")`` generates the columns ``model`` and ``revenue`` from ``revenue_linear`` and its
+    siblings.
     """
-    rows = [
-        F.struct(F.lit(model).alias("model"), *[F.col(f"{prefix}_{model}").alias(n) for n, prefix in prefixes.items()])
-        for model in MODELS
-    ]
-    return F.inline(F.array(*rows))
+    return stacked({"model": quoted(model), **{name: f"{name}_{model}" for name in measures}} for model in MODELS)

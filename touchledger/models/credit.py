@@ -2,37 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions import weights
 from touchledger.functions.money import cents_sum, round_cents
 from touchledger.functions.weights import MODELS, REVENUES, attribution_weight
+from touchledger.models.touchpoints import heavy_users, number_touches, pair_touches
 from touchledger.operators.groups import Groups
 
 
-def credit_columns(decay_total: Column) -> dict[str, Column]:
-    """The final ``weight_*`` of a numbered touch, given its journey's sum of raw decay weights."""
+def weight_columns(decay_total: str) -> dict[str, Column]:
+    """The final ``weight_*`` of a numbered touch, from ``weight_time_decay_raw`` and its journey's sum of those."""
     final = {f"weight_{model}": attribution_weight(model) for model in MODELS}
-    final["weight_time_decay"] = weights.normalised(F.col("weight_time_decay_raw"), decay_total)
-    return final
+    return final | {"weight_time_decay": weights.normalised("weight_time_decay_raw", decay_total)}
 
 
 def revenue_columns() -> dict[str, Column]:
     """The ``revenue_*`` of a weighted touch. Each is rounded by itself, and left-over cents go to nobody."""
-    return {f"revenue_{model}": round_cents(F.col("order_value") * F.col(f"weight_{model}")) for model in MODELS}
+    return {f"revenue_{model}": round_cents(f"order_value * weight_{model}") for model in MODELS}
+
+
+def revenue_sums() -> dict[str, Column]:
+    """The exact sum of each ``revenue_*`` column, under its own name."""
+    return {name: cents_sum(name) for name in REVENUES}
 
 
 def credit_touches(journeys: Groups) -> Groups:
     """Add weights and revenues under every model to numbered journeys."""
+    raw_decay = weights.time_decay()
     return (
-        journeys.with_totals(decay_total=F.sum(weights.time_decay()))
-        .with_columns(weight_time_decay_raw=weights.time_decay())
-        .with_columns(**credit_columns(F.col("decay_total")))
+        journeys.with_totals(decay_total=F.sum(raw_decay))
+        .with_columns(weight_time_decay_raw=raw_decay)
+        .with_columns(**weight_columns("decay_total"))
         .with_columns(**revenue_columns())
     )
 
 
-def revenue_sums() -> list[Column]:
-    """The exact sum of each ``revenue_*`` column, under its own name."""
-    return [cents_sum(name).alias(name) for name in REVENUES]
+def credit_journeys(events: DataFrame, conversions: DataFrame, through: str) -> Groups:
+    """Pair, number and credit staged rows, keeping the event columns as far as ``through``."""
+    pairs = pair_touches(events, conversions, heavy_users(events, conversions))
+    return credit_touches(number_touches(pairs, through))

@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchledger.functions.columns import named
+from touchledger.functions.weights import REVENUES
 from touchledger.models import credit, marts, staging, steps, touchpoints
 from touchledger.operators.groups import Groups
+from touchledger.operators.skew import HeavyKeys
+from touchledger.sources.store import Store
 from touchledger.sources.tables import read_table
 
+JOURNEY_TABLE = "int_user_touchpoints"
+REVENUE_MART = "mart_attributed_revenue"
+REPORT_MART = "mart_roas_by_channel"
+
 
 class Models:
-    """The models as DataFrames that nothing has stored; ``raw`` gives an input table by its name.
+    """The models as DataFrames. ``raw`` gives an input table by its name.
 
     >>> Models.from_folder(spark, "/data/marketing").report.show()
+
+    The journey table and the marts are computed from the inputs unless ``built`` holds them under their names.
     """
 
-    def __init__(self, raw: Callable[[str], DataFrame]):
+    def __init__(self, raw: Callable[[str], DataFrame], built: Mapping[str, DataFrame] | None = None):
         self.raw = raw
+        self._built = dict(built or {})
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> Models:
+        """The models themselves, or those of a data folder."""
+        return source if isinstance(source, Models) else cls.from_folder(spark, source)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Models:
@@ -28,9 +45,14 @@ class Models:
 
     @classmethod
     def from_frames(cls, **tables: DataFrame) -> Models:
-        """The models over DataFrames given as ``raw_events=``, ``conversions=`` and ``ad_spend=``."""
+        """The models over DataFrames given as ``raw_events=``, ``conversions=``, ``ad_spend=`` and so on."""
         return cls(tables.__getitem__)
 
+    def using(self, store: Store) -> Models:
+        """The same models, reading the journey table and the marts from a store where it has them."""
+        stored = [table for table in (JOURNEY_TABLE, REVENUE_MART, REPORT_MART) if table in store]
+        return Models(self.raw, {table: store.read(table) for table in stored})
+
     @cached_property
     def events(self) -> DataFrame:
         """Staged touches."""
@@ -46,47 +68,73 @@ class Models:
         """Staged ad spend."""
         return staging.SPEND.stage(self.raw("ad_spend"))
 
+    @cached_property
+    def heavy_users(self) -> HeavyKeys:
+        """The users who must be spread over several tasks. Probing the raw events reads only their ids."""
+        return touchpoints.heavy_users(self.raw("raw_events"), self.conversions)
+
+    @cached_property
+    def _built_journeys(self) -> Groups:
+        return Groups.of(self._built[JOURNEY_TABLE].select(*touchpoints.TOUCHPOINT_COLUMNS), "user_id")
+
     @cached_property
     def pairs(self) -> Groups:
         """Touches paired with the orders they precede, not yet numbered."""
-        return touchpoints.pair_touches(self.events, self.conversions)
+        if JOURNEY_TABLE in self._built:
+            return self._built_journeys.transform(lambda rows: rows.drop(*touchpoints.NUMBERING))
+        return touchpoints.pair_touches(self.events, self.conversions, self.heavy_users)
 
-    @cached_property
-    def journeys(self) -> Groups:
-        """The pairs numbered within each user."""
-        return touchpoints.number_touches(self.pairs)
+    def journeys(self, through: str = touchpoints.WHOLE_EVENT) -> Groups:
+        """The pairs numbered within each user, with the event columns as far as ``through``."""
+        return self._built_journeys if JOURNEY_TABLE in self._built else touchpoints.number_touches(self.pairs, through)
+
+    def credited(self, through: str = touchpoints.WHOLE_EVENT) -> Groups:
+        """The journeys with weights and revenues under all models."""
+        return credit.credit_touches(self.journeys(through))
 
     @cached_property
     def touchpoints(self) -> DataFrame:
         """The journey table."""
-        return self.journeys.rows().select(*touchpoints.TOUCHPOINT_COLUMNS)
-
-    @cached_property
-    def credited(self) -> Groups:
-        """The journeys with weights and revenues under all models."""
-        return credit.credit_touches(self.journeys)
+        return self.journeys().rows().select(*touchpoints.TOUCHPOINT_COLUMNS)
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """One row per credited touch."""
-        return self.credited.rows()
+        """One row per credited touch, with its channel and campaign."""
+        return self.credited(through="campaign").rows()
 
     @cached_property
     def revenue(self) -> DataFrame:
         """The revenue mart."""
-        return marts.attributed_revenue(self.ledger)
+        return self._built[REVENUE_MART] if REVENUE_MART in self._built else marts.attributed_revenue(self.ledger)
 
     @cached_property
     def report(self) -> DataFrame:
         """The return-on-spend mart."""
-        return marts.roas_report(self.revenue, self.spend)
+        return self._built[REPORT_MART] if REPORT_MART in self._built else marts.roas_report(self.revenue, self.spend)
+
+    def report_between(self, first: date, last: date) -> DataFrame:
+        """The report's rows for a range of dates, which are picked before revenue and spend are summed."""
+        in_range = f"BETWEEN DATE '{first}' AND DATE '{last}'"
+        return marts.roas_report(self.revenue.where(f"event_date {in_range}"), self.spend.where(f"spend_date {in_range}"))
+
+    def report_totals(self, *keys: str) -> DataFrame:
+        """The report's spend, impressions and revenues summed by ``keys``, without building its daily rows first."""
+        if REPORT_MART in self._built:
+            facts = self.report
+        else:
+            facts = marts.with_spend_facts(self.ledger.select(*marts.REVENUE_KEY, *REVENUES), self.spend)
+        return facts.groupBy(*keys).agg(*named(**marts.spend_sums(), **credit.revenue_sums()))
 
     @cached_property
     def steps(self) -> Groups:
         """The steps of buyers and non-buyers, not yet numbered."""
-        return steps.user_steps(self.events, self.conversions)
+        return steps.user_steps(self.events, self.conversions, touchpoints.heavy_users(self.raw("raw_events")))
 
     @cached_property
     def profiles(self) -> DataFrame:
         """One row per user of the steps."""
         return steps.user_profiles(self.steps)
+
+
+# What a job reads: a data folder, or models that are already wired to DataFrames or to a store.
+Source = str | Models

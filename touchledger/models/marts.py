@@ -2,36 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from touchledger.functions.columns import Expression, named
 from touchledger.functions.money import money_sum, rounded_ratio
 from touchledger.functions.weights import MODELS, REVENUES
 from touchledger.models.credit import revenue_sums
 
 CAMPAIGN = ("channel", "campaign")
+IS_CAMPAIGN = "channel IS NOT NULL AND campaign IS NOT NULL"
+IS_CAMPAIGN_DAY = f"report_date IS NOT NULL AND {IS_CAMPAIGN}"
 REVENUE_KEY = ("event_date", *CAMPAIGN)
 REPORT_KEY = ("report_date", *CAMPAIGN)
 # A key that holds a null can have a spend row and a revenue row, which converted_users tells apart.
 REPORT_ORDER = (*REPORT_KEY, "converted_users")
 
 
-def spend_sums() -> list[Column]:
+def spend_sums() -> dict[str, Expression]:
     """The sums of ``total_spend`` and ``total_impressions``, 0 where there is nothing to sum."""
-    return [
-        money_sum("total_spend").alias("total_spend"),
-        F.coalesce(F.sum("total_impressions"), F.lit(0)).alias("total_impressions"),
-    ]
+    return {"total_spend": money_sum("total_spend"), "total_impressions": "coalesce(sum(total_impressions), 0)"}
 
 
 def attributed_revenue(ledger: DataFrame) -> DataFrame:
     """Credited revenue and distinct buyers by the date, channel and campaign of the touch."""
-    return ledger.groupBy(*REVENUE_KEY).agg(F.count_distinct("user_id").alias("converted_users"), *revenue_sums())
+    return ledger.groupBy(*REVENUE_KEY).agg(*named(converted_users="count(DISTINCT user_id)", **revenue_sums()))
 
 
 def regroup_revenue(revenue: DataFrame, *keys: str) -> DataFrame:
-    """Sum the revenue mart by ``keys``. Above its own grain a buyer counts once for each row they are in."""
-    return revenue.groupBy(*keys).agg(F.sum("converted_users").alias("converted_users"), *revenue_sums())
+    """Sum rows of the revenue mart by ``keys``. A buyer counts once for each row that they are in."""
+    return revenue.groupBy(*keys).agg(*named(converted_users="sum(converted_users)", **revenue_sums()))
 
 
 def spend_facts(spend: DataFrame) -> DataFrame:
@@ -40,9 +39,18 @@ def spend_facts(spend: DataFrame) -> DataFrame:
     return spend.drop("cpm").withColumnsRenamed(names)
 
 
+def with_spend_facts(touches: DataFrame, spend: DataFrame) -> DataFrame:
+    """Rows about touches and staged spend rows in one table by ``report_date``, null where a column is not theirs.
+
+    Summing this sets revenue against spend at any grain in one shuffle, with null keys falling together.
+    """
+    dated = touches.withColumnRenamed("event_date", "report_date")
+    return dated.unionByName(spend_facts(spend), allowMissingColumns=True)
+
+
 def daily_spend(spend: DataFrame) -> DataFrame:
     """Staged spend and impressions summed by day, channel and campaign."""
-    return spend_facts(spend).groupBy(*REPORT_KEY).agg(*spend_sums())
+    return spend_facts(spend).groupBy(*REPORT_KEY).agg(*named(**spend_sums()))
 
 
 def match_spend(revenue: DataFrame, spend_by_day: DataFrame) -> DataFrame:
@@ -52,13 +60,13 @@ def match_spend(revenue: DataFrame, spend_by_day: DataFrame) -> DataFrame:
     """
     both = revenue.withColumnRenamed("event_date", "report_date").join(spend_by_day, list(REPORT_KEY), "full")
     amounts = ("total_spend", "total_impressions", *REVENUES)
-    return both.select(*REPORT_ORDER, *[F.coalesce(name, F.lit(0)).alias(name) for name in amounts])
+    return both.selectExpr(*REPORT_ORDER, *[f"coalesce({name}, 0) AS {name}" for name in amounts])
 
 
 def with_metrics(matched: DataFrame) -> DataFrame:
     """Add return on ad spend under each model, cost per thousand impressions and cost per acquisition."""
     metrics = {f"roas_{model}": rounded_ratio(f"revenue_{model}", "total_spend") for model in MODELS}
-    metrics["cpm"] = rounded_ratio("total_spend", "total_impressions", per=1000.0)
+    metrics["cpm"] = rounded_ratio("total_spend", "total_impressions", per=1000)
     metrics["cpa_linear"] = rounded_ratio("total_spend", "converted_users")
     return matched.withColumns(metrics)
 

@@ -12,12 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEPT = "kept"
-
+from touchledger.functions.money import rounded_ratio_sql
+from touchledger.functions.names import tidy_name_sql
 
-def tidy_name(column: str) -> str:
-    """The SQL that makes spellings of a name comparable: no outer spaces, lower case."""
-    return f"lower(trim({column}))"
+KEPT = "kept"
 
 
 @dataclass(frozen=True)
@@ -26,6 +24,7 @@ class StagingModel:
 
     name: str
     source: str
+    description: str
     columns: Mapping[str, str]
     requirements: Mapping[str, str]
 
@@ -41,30 +40,31 @@ class StagingModel:
         """The staged rows, led by the raw columns named in ``carried``."""
         return raw.where(self._condition).selectExpr(*carried, *self._selection)
 
-    def project(self, raw: DataFrame, *carried: str) -> DataFrame:
-        """The staged columns of all raw rows, also of those that staging would drop."""
-        return raw.selectExpr(*carried, *self._selection)
-
     def view_text(self, source_table: str) -> str:
         """The same model as a SELECT over a catalog table."""
         return f"SELECT {', '.join(self._selection)} FROM {source_table} WHERE {self._condition}"
 
     def outcome(self) -> Column:
         """For a raw row, the first reason to drop it, or 'kept'."""
-        reasons = [F.when(F.expr(f"({rule}) IS NOT TRUE"), reason) for reason, rule in self.requirements.items()]
-        return F.coalesce(*reasons, F.lit(KEPT))
+        reasons = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in self.requirements.items())
+        return F.expr(f"CASE {reasons} ELSE '{KEPT}' END")
+
+    def dropped(self, raw: DataFrame) -> DataFrame:
+        """The raw rows that staging drops, each with its ``reason``."""
+        return raw.withColumn("reason", self.outcome()).where(f"reason <> '{KEPT}'")
 
 
 EVENTS = StagingModel(
     name="stg_raw_events",
     source="raw_events",
+    description="Touches that have both ids and a time, with tidy names and their date, hour and weekday",
     columns={
         "session_id": "session_id",
         "user_id": "user_id",
         "event_timestamp": "event_timestamp::timestamp_ntz",
-        "channel": tidy_name("channel"),
-        "campaign": tidy_name("campaign"),
-        "device": tidy_name("device"),
+        "channel": tidy_name_sql("channel"),
+        "campaign": tidy_name_sql("campaign"),
+        "device": tidy_name_sql("device"),
         "page_visited": "trim(page_visited)",
         "session_duration_seconds": "bigint(session_duration_seconds)",
         "event_date": "date(event_timestamp)",
@@ -81,6 +81,7 @@ EVENTS = StagingModel(
 CONVERSIONS = StagingModel(
     name="stg_conversions",
     source="conversions",
+    description="Completed orders that have a time and a value",
     columns={
         "user_id": "user_id",
         "conversion_timestamp": "conversion_timestamp::timestamp_ntz",
@@ -97,13 +98,14 @@ CONVERSIONS = StagingModel(
 SPEND = StagingModel(
     name="stg_ad_spend",
     source="ad_spend",
+    description="Billed spend rows above zero, with tidy names and their cost per thousand impressions",
     columns={
         "spend_date": "date(spend_date)",
-        "channel": tidy_name("channel"),
-        "campaign": tidy_name("campaign"),
+        "channel": tidy_name_sql("channel"),
+        "campaign": tidy_name_sql("campaign"),
         "spend_usd": "double(spend_usd)",
         "impressions": "bigint(impressions)",
-        "cpm": "if(impressions > 0, round(round(double(spend_usd) / impressions * 1000, 8), 2), NULL)",
+        "cpm": rounded_ratio_sql("double(spend_usd)", "impressions", per=1000),
     },
     requirements={
         "null_spend": "spend_usd IS NOT NULL",

@@ -5,94 +5,61 @@ Unlike the journey table, these know one order per user, the earliest, so no eve
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from touchledger.functions.columns import Expression, derived, named
 from touchledger.functions.money import money_sum
-from touchledger.functions.names import CHANNEL_GROUPS, channel_group
-from touchledger.models.touchpoints import EVENT_ORDER
+from touchledger.functions.names import CHANNEL_GROUPS, channel_group, channel_group_no
+from touchledger.models.touchpoints import WHOLE_EVENT, event_order, first_orders, in_event_order
 from touchledger.operators.groups import Groups, position
-from touchledger.operators.skew import find_heavy_keys
-
-STEP_COLUMNS = (
-    "user_id",
-    "step_no",
-    "total_steps",
-    "session_id",
-    "event_timestamp",
-    "channel",
-    "channel_group",
-    "campaign",
-    "device",
-    "page_visited",
-    "session_duration_seconds",
-    "converted",
-    "conversion_timestamp",
-    "order_value",
-)
-USER_OUTCOME = ("user_id", "converted", "conversion_timestamp", "order_value")
-
-
-def first_orders(conversions: DataFrame) -> DataFrame:
-    """Each user's earliest staged conversion; of several at that time, the smallest."""
-    earliest = F.min(F.struct("conversion_timestamp", "conversion_date", "order_value")).alias("earliest")
-    identified = conversions.where(F.col("user_id").isNotNull())
-    return identified.groupBy("user_id").agg(earliest).select("user_id", "earliest.*")
-
-
-def user_steps(events: DataFrame, conversions: DataFrame) -> Groups:
+from touchledger.operators.skew import HeavyKeys
+
+# What became of a user; the same on all of their steps.
+OUTCOME = ("converted", "conversion_timestamp", "order_value")
+OUTCOME_COUNTS = {"users": "count(*)", "converters": "count_if(converted)"}
+GROUP_STEPS = tuple(f"steps_{group}" for group in CHANNEL_GROUPS)
+# The channel groups that a profile has met, as a number whose bit i stands for CHANNEL_GROUPS[i].
+CHANNEL_SET = " + ".join(f"if({steps} > 0, {1 << bit}, 0)" for bit, steps in enumerate(GROUP_STEPS))
+
+
+def user_steps(events: DataFrame, conversions: DataFrame, heavy: HeavyKeys) -> Groups:
     """Every staged event up to its user's first order, with that order if there is one, grouped by user."""
-    converted = F.col("conversion_timestamp").isNotNull()
     orders = first_orders(conversions).drop("conversion_date")
     return (
-        Groups.of_join(events.drop("event_hour", "event_dow"), orders, find_heavy_keys(events, "user_id"), "left")
-        .where(~converted | (F.col("event_timestamp") <= F.col("conversion_timestamp")))
-        .with_columns(converted=converted, channel_group=channel_group(F.col("channel")))
+        Groups.of_join(events.drop("event_hour", "event_dow"), orders, heavy, "left")
+        .where("(event_timestamp > conversion_timestamp) IS NOT TRUE")
+        .with_columns(converted="conversion_timestamp IS NOT NULL", group_no=channel_group_no("channel"))
     )
 
 
-def number_steps(steps: Groups) -> Groups:
-    """Add ``step_no`` and ``total_steps``."""
-    return steps.in_order(*EVENT_ORDER).with_totals(total_steps=F.count("*")).with_measures(step_no=position())
-
-
-def steps_in(group: str) -> Column:
-    """The profile column that counts a user's steps in one channel group."""
-    return F.col(f"steps_{group}")
+def number_steps(steps: Groups, through: str = WHOLE_EVENT) -> Groups:
+    """Add ``step_no`` and ``total_steps``, keeping the event columns as far as ``through``."""
+    return in_event_order(steps, through).with_totals(total_steps="count(*)").with_measures(step_no=position())
 
 
-def user_profiles(steps: Groups) -> DataFrame:
-    """One row per user with the outcome, the steps per channel group and the whole ``first_step``.
+def user_profiles(steps: Groups, through: str = "channel", **more: Expression) -> DataFrame:
+    """One row per user with the outcome, the steps per channel group, the ``first_step`` and ``more`` aggregates.
 
-    These are plain aggregates: nothing is sorted, and a reader pays only for the columns it selects.
+    These are plain aggregates, which Spark combines before the shuffle, and a reader pays only for the columns
+    that it selects.
     """
-    aggregates = [
-        F.count("*").alias("total_steps"),
-        F.min(F.struct(*EVENT_ORDER)).alias("first_step"),
-        *[F.count_if(F.col("channel_group") == group).alias(f"steps_{group}") for group in CHANNEL_GROUPS],
-    ]
-    profiles = steps.apply(lambda rows: rows.groupBy(*USER_OUTCOME).agg(*aggregates))
-    first_step = F.col("first_step")
-    return profiles.withColumns(
-        {"first_seen": first_step["event_timestamp"], "first_channel": channel_group(first_step["channel"])}
+    profiles = steps.aggregated(
+        *OUTCOME,
+        total_steps="count(*)",
+        first_step=f"min(struct({', '.join(event_order(through))}))",
+        **{name: f"count_if(group_no = {number})" for number, name in enumerate(GROUP_STEPS)},
+        **more,
     )
+    opening = derived(first_seen="first_step.event_timestamp", first_channel=channel_group("first_step.channel"))
+    return profiles.withColumns(opening)
 
 
 def channel_sets(profiles: DataFrame) -> DataFrame:
-    """Users and converters by the set of channel groups met: at most 255 rows, whatever the traffic.
-
-    Bit ``i`` of ``channel_set`` stands for ``CHANNEL_GROUPS[i]``.
-    """
-    bits = sum((steps_in(group) > 0).cast("int") * (1 << bit) for bit, group in enumerate(CHANNEL_GROUPS))
-    return profiles.groupBy(bits.alias("channel_set")).agg(*outcome_counts())
-
-
-def outcome_counts() -> list[Column]:
-    """``users`` and ``converters`` among rows that each stand for one user."""
-    return [F.count("*").alias("users"), F.count_if("converted").alias("converters")]
+    """Users and converters by their ``CHANNEL_SET``: at most 255 rows, whatever the traffic."""
+    return profiles.groupBy(*named(channel_set=CHANNEL_SET)).agg(*named(**OUTCOME_COUNTS))
 
 
-def outcome_measures() -> list[Column]:
-    """The outcome counts with ``conversion_rate`` and the converters' ``revenue``."""
-    rate = F.count_if("converted") / F.count("*")
-    return [*outcome_counts(), rate.alias("conversion_rate"), money_sum("order_value").alias("revenue")]
+def outcome_measures() -> dict[str, Expression]:
+    """``converters``, ``conversion_rate`` and the converters' ``revenue`` among rows that each stand for one user."""
+    converters = OUTCOME_COUNTS["converters"]
+    return {"converters": converters, "conversion_rate": f"{converters} / count(*)", "revenue": money_sum("order_value")}

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.functions.columns import named
 from touchledger.operators.groups import Groups, position
-from touchledger.operators.skew import HeavyKeys, find_heavy_keys, spread_join
+from touchledger.operators.skew import HeavyKeys, find_heavy_keys, join_on, spread_join
 
 # Time decides the order of a journey. The other columns only settle ties, so that reruns agree.
 EVENT_ORDER = (
@@ -18,8 +19,11 @@ EVENT_ORDER = (
     "page_visited",
     "session_duration_seconds",
 )
-TOUCH_ORDER = (*EVENT_ORDER, "conversion_timestamp", "order_value")
+WHOLE_EVENT = EVENT_ORDER[-1]
+# Of a user's orders, the first is the earliest, and of several at that time the smallest.
+CONVERSION_ORDER = ("conversion_timestamp", "order_value")
 
+NUMBERING = ("touchpoint_position", "total_touchpoints", "is_first_touch", "is_last_touch", "touchpoint_type")
 TOUCHPOINT_COLUMNS = (
     "session_id",
     "user_id",
@@ -33,61 +37,97 @@ TOUCHPOINT_COLUMNS = (
     "conversion_timestamp",
     "conversion_date",
     "order_value",
-    "touchpoint_position",
-    "total_touchpoints",
-    "is_first_touch",
-    "is_last_touch",
-    "touchpoint_type",
+    *NUMBERING,
 )
 
+_PRECEDES_ORDER = "event_timestamp <= conversion_timestamp"
 _PAIR_TIMES = ("event_timestamp", "conversion_timestamp")
 
 
-def _precedes_order() -> Column:
-    return F.col("event_timestamp") <= F.col("conversion_timestamp")
+def event_order(through: str) -> tuple[str, ...]:
+    """``EVENT_ORDER`` up to the last of its columns that a result reads.
+
+    Events that agree that far are interchangeable for it, so the later columns, long page addresses above all,
+    need not be scanned, shuffled or compared.
+    """
+    return EVENT_ORDER[: EVENT_ORDER.index(through) + 1]
+
+
+def in_event_order(events: Groups, through: str, *then_by: str) -> Groups:
+    """Order each user's events by :func:`event_order`, dropping the event columns beyond it."""
+    order = event_order(through)
+    return events.transform(lambda rows: rows.drop(*EVENT_ORDER[len(order) :])).in_order(*order, *then_by)
 
 
-def heavy_users(events: DataFrame, conversions: DataFrame) -> HeavyKeys:
+def heavy_users(events: DataFrame, conversions: DataFrame | None = None) -> HeavyKeys:
     """The users with too many touches or orders for one task."""
-    return find_heavy_keys(events, "user_id", partners=conversions.where(F.col("user_id").isNotNull()))
+    orders = None if conversions is None else conversions.where("user_id IS NOT NULL")
+    return find_heavy_keys(events.where("user_id IS NOT NULL"), "user_id", partners=orders)
 
 
-def pair_touches(events: DataFrame, conversions: DataFrame, heavy: HeavyKeys | None = None) -> Groups:
+def pair_touches(events: DataFrame, conversions: DataFrame, heavy: HeavyKeys) -> Groups:
     """Pair each staged event with each order of its user at or after it, grouped by user.
 
     Later events cannot have caused the order and are left out. A user is expected to have one order; one with
     several has a pair for each, and all pairs form one journey.
     """
-    heavy = heavy_users(events, conversions) if heavy is None else heavy
     events = events.drop("event_hour", "event_dow")
-    return Groups.of_join(events, conversions, heavy, condition=_precedes_order(), spread_by=_PAIR_TIMES)
+    return Groups.of_join(events, conversions, heavy, condition=F.expr(_PRECEDES_ORDER), spread_by=_PAIR_TIMES)
 
 
-def number_touches(pairs: Groups) -> Groups:
+def number_touches(pairs: Groups, through: str = WHOLE_EVENT) -> Groups:
     """Add each touch's position, the journey's length and the flags for its two ends."""
-    opens = F.col("touchpoint_position") == 1
-    closes = F.col("touchpoint_position") == F.col("total_touchpoints")
+    opens, closes = "touchpoint_position = 1", "touchpoint_position = total_touchpoints"
     return (
-        pairs.in_order(*TOUCH_ORDER)
-        .with_totals(total_touchpoints=F.count("*"))
+        in_event_order(pairs, through, *CONVERSION_ORDER)
+        .with_totals(total_touchpoints="count(*)")
         .with_measures(touchpoint_position=position())
         .with_columns(
             is_first_touch=opens,
             is_last_touch=closes,
-            touchpoint_type=F.when(~opens & ~closes, "middle").otherwise(F.when(opens, "first").otherwise("last")),
+            touchpoint_type=f"if({opens}, 'first', if({closes}, 'last', 'middle'))",
         )
     )
 
 
-def flag_events(events: DataFrame, conversions: DataFrame) -> DataFrame:
+def first_orders(conversions: DataFrame) -> DataFrame:
+    """Each user's first staged conversion."""
+    first = f"min(struct({', '.join(CONVERSION_ORDER)}, conversion_date))"
+    identified = conversions.where("user_id IS NOT NULL")
+    return identified.groupBy("user_id").agg(*named(earliest=first)).select("user_id", "earliest.*")
+
+
+def last_order_times(conversions: DataFrame) -> DataFrame:
+    """Each user's latest ``conversion_timestamp``."""
+    return conversions.groupBy("user_id").agg(*named(conversion_timestamp="max(conversion_timestamp)"))
+
+
+def affected_users(new_events: DataFrame, changed_orders: DataFrame, all_orders: DataFrame) -> DataFrame:
+    """The users whose journey may change: their orders did, or a new touch precedes one. Most new touches do not."""
+    touched = new_events.groupBy("user_id").agg(*named(event_timestamp="min(event_timestamp)"))
+    buyers = join_on(touched, last_order_times(all_orders), ["user_id"], "left_semi", F.expr(_PRECEDES_ORDER))
+    return buyers.select("user_id").union(changed_orders.select("user_id")).distinct()
+
+
+def first_per_session(events: DataFrame, through: str, *constant: str) -> DataFrame:
+    """One event per user and session: the first, with the columns of :func:`event_order`.
+
+    ``constant`` names further columns to keep, which must depend on the user alone.
+    """
+    order = ", ".join(name for name in event_order(through) if name != "session_id")
+    session = ("user_id", "session_id", *constant)
+    firsts = events.groupBy(*session).agg(*named(opening=f"min(struct({order}, event_date))"))
+    return firsts.select(*session, "opening.*")
+
+
+def flag_events(events: DataFrame, conversions: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """All staged events with the orders they precede; ``is_converted_user`` is false where there is none."""
-    heavy = heavy_users(events, conversions)
+    precedes = F.expr(_PRECEDES_ORDER)
     if heavy.has_many_partners:
         # An outer join cannot cut up a user's orders, so the events that match none are found separately.
-        pairs = spread_join(events, conversions, heavy, "inner", _precedes_order(), spread_by=_PAIR_TIMES)
-        latest = conversions.groupBy("user_id").agg(F.max("conversion_timestamp").alias("conversion_timestamp"))
-        unmatched = spread_join(events, latest, heavy, "left_anti", _precedes_order())
+        pairs = spread_join(events, conversions, heavy, "inner", precedes, spread_by=_PAIR_TIMES)
+        unmatched = spread_join(events, last_order_times(conversions), heavy, "left_anti", precedes)
         flagged = pairs.unionByName(unmatched, allowMissingColumns=True)
     else:
-        flagged = spread_join(events, conversions, heavy, "left", _precedes_order())
-    return flagged.withColumn("is_converted_user", F.col("conversion_timestamp").isNotNull())
+        flagged = spread_join(events, conversions, heavy, "left", precedes)
+    return flagged.withColumn("is_converted_user", F.expr("conversion_timestamp IS NOT NULL"))

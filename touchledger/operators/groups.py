@@ -13,13 +13,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from touchledger.functions.columns import Expression, column, derived, named
 from touchledger.operators.skew import HeavyKeys, find_heavy_keys, join_on, spread_join
-from touchledger.session import heavy_key_rows, shuffle_partitions
+from touchledger.session import shuffle_partitions
 from touchledger.sources.scratch import materialize
 
 _SLICE = "_slice"
-_MAX_FAN_IN = 5_000
-_SPELLING_LEVELS = 3
 
 
 @dataclass(frozen=True)
@@ -32,67 +31,43 @@ class Measure:
     combined: Callable[[Column, Column], Column]
 
 
-def _up_to_here(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _before_here(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _added(own: Column, carried: Column) -> Column:
-    return F.coalesce(own + carried, own, carried)
-
-
-def _running(aggregate: Callable[[Column], Column], value: Column, combined: Callable) -> Measure:
+def _running(
+    aggregate: Callable[[Column], Column], value: Expression, combined: Callable[[Column, Column], Column]
+) -> Measure:
+    total = aggregate(column(value))
     return Measure(
-        within=lambda window: aggregate(value).over(_up_to_here(window)),
-        summary=lambda _: aggregate(value),
-        carried=lambda summary, slices: aggregate(summary).over(_before_here(slices)),
+        within=lambda window: total.over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        summary=lambda _: total,
+        carried=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
         combined=combined,
     )
 
 
-def running_sum(value: Column) -> Measure:
-    """The sum of ``value`` up to and including the row."""
-    return _running(F.sum, value, _added)
+def running_sum(value: Expression) -> Measure:
+    """The sum of ``value``, which must never be null, up to and including the row."""
+    return _running(F.sum, value, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
 
 
-def running_max(value: Column) -> Measure:
+def running_max(value: Expression) -> Measure:
     """The greatest non-null ``value`` up to and including the row."""
     return _running(F.max, value, F.greatest)
 
 
-def running_min(value: Column) -> Measure:
-    """The least non-null ``value`` up to and including the row."""
-    return _running(F.min, value, F.least)
-
-
 def position() -> Measure:
     """The row's number in its group, from 1, as a 64-bit integer."""
-    return running_sum(F.lit(1))
+    return running_sum("1")
 
 
-def previous(value: Column) -> Measure:
+def previous(value: Expression) -> Measure:
     """``value``, which must never be null, of the row before; null on the first row."""
     return Measure(
-        within=lambda window: F.lag(value).over(window),
-        summary=lambda order: F.max_by(value, order),
+        within=lambda window: F.lag(column(value)).over(window),
+        summary=lambda order: F.max_by(column(value), order),
         carried=lambda summary, slices: F.lag(summary).over(slices),
         combined=F.coalesce,
     )
 
 
-def following(value: Column) -> Measure:
-    """``value``, which must never be null, of the row after; null on the last row."""
-    return Measure(
-        within=lambda window: F.lead(value).over(window),
-        summary=lambda order: F.min_by(value, order),
-        carried=lambda summary, slices: F.lead(summary).over(slices),
-        combined=F.coalesce,
-    )
-
-
 @dataclass(frozen=True)
 class Groups:
     """Rows grouped by ``keys``, with those of heavy keys held apart. ``heavy`` is None if there are none."""
@@ -129,19 +104,21 @@ class Groups:
         sides = heavy.heavy_rows(rows), heavy.heavy_rows(partners)
         return cls(heavy.columns, light, spread_join(*sides, heavy, how, condition, spread_by=spread_by))
 
-    def _map(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
+        """Run a step that treats each row by itself and keeps the columns that it does not know."""
         return replace(self, light=step(self.light), heavy=None if self.heavy is None else step(self.heavy))
 
-    def where(self, condition: Column) -> Groups:
+    def where(self, condition: Expression) -> Groups:
         """Keep the rows that meet ``condition``."""
-        return self._map(lambda rows: rows.where(condition))
+        return self.transform(lambda rows: rows.where(condition))
 
-    def with_columns(self, **columns: Column) -> Groups:
+    def with_columns(self, **expressions: Expression) -> Groups:
         """Add columns that depend on the row alone."""
-        return self._map(lambda rows: rows.withColumns(columns))
+        columns = derived(**expressions)
+        return self.transform(lambda rows: rows.withColumns(columns))
 
     def apply(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Run a step that treats each key by itself, such as an aggregation by key, and return all its rows.
+        """Run a step that treats each key by itself and return all its rows.
 
         Light keys keep their partitioning, so the step needs no further shuffle for them.
         """
@@ -152,6 +129,11 @@ class Groups:
         """All rows, of light and heavy keys."""
         return self.apply(lambda rows: rows)
 
+    def aggregated(self, *by: str, **aggregates: Expression) -> DataFrame:
+        """One row for each key and value of the further columns ``by``."""
+        columns = named(**aggregates)
+        return self.apply(lambda rows: rows.groupBy(*self.keys, *by).agg(*columns))
+
     def in_order(self, *order: str) -> Groups:
         """Order each group by the columns, ascending with nulls first. Rows that tie must be interchangeable.
 
@@ -167,17 +149,17 @@ class Groups:
         )
         return replace(self, order=order, heavy=materialize(sliced, "slices"))
 
-    def with_totals(self, **aggregates: Column) -> Groups:
-        """Give every row the aggregates of its whole group."""
+    def with_totals(self, **aggregates: Expression) -> Groups:
+        """Give every row the aggregates of its whole group. Each must be a single aggregate function."""
         window = Window.partitionBy(*self.keys)
         if self.order:
             # With the same ordering as the measures, Spark evaluates both in one pass over the group.
             window = window.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        light = self.light.withColumns({name: total.over(window) for name, total in aggregates.items()})
+        light = self.light.withColumns({name: column(total).over(window) for name, total in aggregates.items()})
         if self.heavy is None:
             return replace(self, light=light)
         # One row per heavy key, and their number is bounded.
-        totals = self.heavy.groupBy(*self.keys).agg(*[total.alias(name) for name, total in aggregates.items()])
+        totals = self.heavy.groupBy(*self.keys).agg(*named(**aggregates))
         return replace(self, light=light, heavy=join_on(self.heavy, F.broadcast(totals), self.keys, null_safe=True))
 
     def with_measures(self, **measures: Measure) -> Groups:
@@ -203,26 +185,3 @@ class Groups:
             .withColumns({n: m.combined(m.within(window), F.col(f"_carried_{n}")) for n, m in measures.items()})
             .drop(*carried)
         )
-
-    def spelled(self, letter: Column, shorten: Callable[[Column], Column], **constants: Column) -> DataFrame:
-        """One row per key whose ``text`` joins the ``letter`` of its rows in order, skipping nulls.
-
-        A heavy key is never held whole. Its text is built as a tree of short pieces, and ``shorten`` drops from
-        each piece the letters that cannot matter to the caller wherever the piece stands. ``constants`` name
-        values to keep: each is null or the same on all rows of a key.
-        """
-
-        def joined(pieces: DataFrame, *by: Column) -> DataFrame:
-            text = F.array_join(F.sort_array(F.collect_list(F.struct("_place", "text")))["text"], "")
-            return pieces.groupBy(*self.keys, *by).agg(text.alias("text"), *[F.max(n).alias(n) for n in constants])
-
-        letters = self.with_measures(_place=position()).with_columns(text=letter, **constants)
-        light = joined(letters.light)
-        if self.heavy is None:
-            return light
-        fan_in = min(heavy_key_rows(self.light.sparkSession), _MAX_FAN_IN)
-        pieces = letters.heavy
-        for _ in range(_SPELLING_LEVELS):
-            pieces = joined(pieces, F.expr(f"_place div {fan_in}").alias("_place"))
-            pieces = pieces.withColumn("text", shorten(F.col("text")))
-        return light.unionByName(joined(pieces))

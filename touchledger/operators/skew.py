@@ -7,15 +7,13 @@ only how the work is laid out: every row is processed either way, with the same
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.session import heavy_key_rows, shuffle_partitions
+from touchledger.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, shuffle_partitions, size_limit
 from touchledger.sources.tables import small_frame
 
 # A key at the limit shows up this often in the probe, which measures it to about ten percent.
@@ -24,6 +22,10 @@ _PROBES_AT_LIMIT = 100
 _PARTNER_WEIGHT = 100
 
 
+def _key_hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"
+
+
 @dataclass(frozen=True)
 class HeavyKey:
     """The hash of a heavy key, and into how many parts each side of a join is cut for it."""
@@ -48,22 +50,24 @@ class HeavyKeys:
         """Whether some key is heavy on the partner side."""
         return any(key.partner_parts > 1 for key in self.found)
 
-    def _matches(self) -> Column:
-        return F.xxhash64(*self.columns).isin([key.key_hash for key in self.found])
+    def _matches(self) -> str:
+        return f"{_key_hash(self.columns)} IN ({', '.join(f'{key.key_hash}L' for key in self.found)})"
 
     def light_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        return rows.where(~self._matches()) if self else rows
+        return rows.where(f"NOT {self._matches()}") if self else rows
 
     def heavy_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the heavy keys."""
-        return rows.where(self._matches())
+        return rows.where(self._matches() if self else "false")
 
 
-def _probe(rows: DataFrame, columns: Sequence[str], limit: float, load: str) -> DataFrame:
+def _probe(rows: DataFrame, columns: Sequence[str], limit: float, is_partner: bool) -> DataFrame:
     rate = min(1.0, _PROBES_AT_LIMIT / limit)
-    probes = rows.select(*columns).sample(rate, seed=0)
-    return probes.select(F.xxhash64(*columns).alias("key_hash"), F.lit(1.0 / (rate * limit)).alias(load))
+    load = f"{1.0 / (rate * limit)}D"
+    row_load, partner_load = ("0D", load) if is_partner else (load, "0D")
+    probes = rows.selectExpr(*columns).sample(rate, seed=0)
+    return probes.selectExpr(f"{_key_hash(columns)} key_hash", f"{row_load} row_load", f"{partner_load} partner_load")
 
 
 def find_heavy_keys(rows: DataFrame, *columns: str, partners: DataFrame | None = None) -> HeavyKeys:
@@ -73,17 +77,15 @@ def find_heavy_keys(rows: DataFrame, *columns: str, partners: DataFrame | None =
     partition is reported, the heaviest first, so a key that is left out fills at most one average task.
     """
     spark = rows.sparkSession
-    limit, tasks = heavy_key_rows(spark), shuffle_partitions(spark)
-    probes = _probe(rows, columns, limit, "row_load").withColumn("partner_load", F.lit(0.0))
+    limit, tasks = size_limit(spark, HEAVY_KEY_ROWS), shuffle_partitions(spark)
+    probes = _probe(rows, columns, limit, is_partner=False)
     if partners is not None:
-        partner_probes = _probe(partners, columns, max(limit / _PARTNER_WEIGHT, 2.0), "partner_load")
-        probes = probes.unionByName(partner_probes.withColumn("row_load", F.lit(0.0)))
-    load = F.col("row_load") + F.col("partner_load")
+        probes = probes.union(_probe(partners, columns, max(limit / _PARTNER_WEIGHT, 2.0), is_partner=True))
     heaviest = (
         probes.groupBy("key_hash")
-        .agg(F.sum("row_load").alias("row_load"), F.sum("partner_load").alias("partner_load"))
-        .where(load >= 1.0)
-        .orderBy(load.desc())
+        .agg(F.expr("sum(row_load) AS row_load"), F.expr("sum(partner_load) AS partner_load"))
+        .where("row_load + partner_load >= 1")
+        .orderBy(F.expr("-row_load - partner_load"))
         .take(tasks)
     )
 
@@ -103,29 +105,28 @@ def join_on(
 ) -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, which the result holds once."""
     renamed = {key: f"_partner_{key}" for key in keys}
-    equal = Column.eqNullSafe if null_safe else operator.eq
-    tests = [equal(F.col(key), F.col(partner_key)) for key, partner_key in renamed.items()]
-    on = reduce(operator.and_, tests if condition is None else [*tests, condition])
-    return rows.join(partners.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
+    equal = F.expr(" AND ".join(f"{key} {'<=>' if null_safe else '='} {other}" for key, other in renamed.items()))
+    joined = rows.join(partners.withColumnsRenamed(renamed), equal if condition is None else equal & condition, how)
+    return joined.drop(*renamed.values())
 
 
-def _salted(rows: DataFrame, heavy: HeavyKeys, own: str, other: str, copied: bool, spread_by: Sequence[str]):
+def _salted(
+    rows: DataFrame, heavy: HeavyKeys, own: str, other: str, copied: bool, spread_by: Sequence[str]
+) -> DataFrame:
     """Put each row of a heavy key into one part of its own side and, if ``copied``, into all of the other's.
 
     The part follows from the input partition, which also spreads identical rows and, unlike a random number,
     stays the same when a lost task runs again.
     """
-    sizes = [(key.key_hash, key.row_parts, key.partner_parts) for key in heavy.found]
-    sizes = small_frame(rows.sparkSession, sizes, "_key_hash bigint, _row_parts int, _partner_parts int")
-    sized = rows.join(F.broadcast(sizes), F.xxhash64(*heavy.columns) == F.col("_key_hash"), "left")
-    origin = F.spark_partition_id().cast("bigint")
-    if spread_by:
-        origin = origin + F.hash(*[name for name in spread_by if name in rows.columns], F.lit(0))
-    own_parts, other_parts = (F.coalesce(f"_{side}_parts", F.lit(1)) for side in (own, other))
-    other_part = F.explode(F.sequence(F.lit(0), other_parts - 1)) if copied else F.lit(0)
+    parts = [(key.key_hash, key.row_parts, key.partner_parts) for key in heavy.found]
+    sizes = small_frame(rows.sparkSession, parts, "_key_hash bigint, _row_parts int, _partner_parts int")
+    varying = ", ".join([name for name in spread_by if name in rows.columns] or ["0"])
+    own_part = f"int(pmod(bigint(spark_partition_id()) + hash({varying}), coalesce(_{own}_parts, 1)))"
+    other_part = f"explode(sequence(0, coalesce(_{other}_parts, 1) - 1))" if copied else "0"
     return (
-        sized.withColumn(f"_{own}_part", F.pmod(origin, own_parts).cast("int"))
-        .withColumn(f"_{other}_part", other_part)
+        rows.join(F.broadcast(sizes), F.expr(f"{_key_hash(heavy.columns)} = _key_hash"), "left")
+        .withColumn(f"_{own}_part", F.expr(own_part))
+        .withColumn(f"_{other}_part", F.expr(other_part))
         .drop(*sizes.columns)
     )
 
@@ -155,9 +156,10 @@ def spread_join(
     return join_on(rows, partners, (*heavy.columns, *salts), how, condition, null_safe).drop(*salts)
 
 
-def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left", null_safe: bool = False) -> DataFrame:
-    """Join ``rows`` with a ``table`` that has one row per key, however skewed ``rows`` are.
-
-    ``rows`` are read twice, once for their heavy keys, so they should be cheap to compute.
-    """
-    return spread_join(rows, table, find_heavy_keys(rows, *keys), how, null_safe=null_safe)
+def sized_join(
+    rows: DataFrame, table: DataFrame, table_bytes: int, keys: Sequence[str], how: str, condition: Column | None = None
+) -> DataFrame:
+    """A null-safe join with a stored ``table`` of few rows per key: broadcast if it measures small, else salted."""
+    if table_bytes <= size_limit(rows.sparkSession, BROADCAST_BYTES):
+        return join_on(rows, F.broadcast(table), keys, how, condition, null_safe=True)
+    return spread_join(rows, table, find_heavy_keys(rows, *keys), how, condition, null_safe=True)

@@ -1,18 +1,25 @@
-"""The Spark session and the few settings that the library reads from it."""
+"""The Spark session, the few settings that the library reads from it, and running actions side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import contextvars
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 HEAVY_KEY_ROWS = "spark.touchledger.heavyKeyRows"
-DEFAULT_HEAVY_KEY_ROWS = 50_000
+SMALL_GRAPH_EDGES = "spark.touchledger.smallGraphEdges"
+BROADCAST_BYTES = "spark.touchledger.broadcastBytes"
+DEFAULT_LIMITS = {HEAVY_KEY_ROWS: 50_000, SMALL_GRAPH_EDGES: 1_000_000, BROADCAST_BYTES: 16 << 20}
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -30,6 +37,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which one key is split over several tasks."""
-    return int(spark.conf.get(HEAVY_KEY_ROWS, str(DEFAULT_HEAVY_KEY_ROWS)))
+def size_limit(spark: SparkSession, setting: str) -> int:
+    """One of the ``DEFAULT_LIMITS``, as the session has it. They choose between plans with equal results."""
+    return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle.
+
+    Returns their results in order. If one fails, its error is raised after all have ended.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        inheriting = [inheritable_thread_target(spark)(action) for action in actions]
+        running = [pool.submit(contextvars.copy_context().run, action) for action in inheriting]
+    return [action.result() for action in running]

@@ -11,13 +11,14 @@ class Folder:
     """A folder on the session's Hadoop file system, such as HDFS, an object store or a shared mount."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop
-        self._fs = self._hadoop.fs.Path(str(path)).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(self._hadoop.fs.Path(str(path)))
+        self._new_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
+        self._fs = given.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(given)
         self.path: str = self._path.toString()
 
     def _child(self, name: str):
-        return self._hadoop.fs.Path(self._path, name)
+        return self._new_path(self._path, name)
 
     def exists(self) -> bool:
         """Whether there is a folder, and not a file or nothing, at the path."""
@@ -29,9 +30,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def holds(self, name: str) -> bool:
-        """Whether the folder has an entry of that name."""
-        return self._fs.exists(self._child(name))
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -49,13 +50,20 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(draft, self._child(name)):
+        if self._fs.exists(self._child(name)) or not self._fs.rename(draft, self._child(name)):
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that is removed when the application ends, and return its path."""
-        folder = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
-        return folder.toString()
+
+class TemporaryFolder(Folder):
+    """A new folder with a random name inside ``parent``. It is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/touchledger-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

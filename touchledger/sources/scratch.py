@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.sources.files import Folder
+from touchledger.sources.files import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def _checkpoint_dir(spark: SparkSession) -> str:
@@ -23,13 +28,26 @@ def _checkpoint_dir(spark: SparkSession) -> str:
 
 
 @cache
-def _run_folder(spark: SparkSession, checkpoint_dir: str) -> str:
-    return Folder(spark, checkpoint_dir).create_temporary("touchledger")
+def _run_folder(spark: SparkSession, checkpoint_dir: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, checkpoint_dir)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet. What is written there lasts until the application ends."""
-    return f"{_run_folder(spark, _checkpoint_dir(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+    """A path that nothing has used yet. What is written there lasts until the application or the scope ends."""
+    folder = _scope.get() or _run_folder(spark, _checkpoint_dir(spark))
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give the block scratch space of its own and remove it afterwards, so that long jobs do not pile it up."""
+    folder = TemporaryFolder(spark, _checkpoint_dir(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
