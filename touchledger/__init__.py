@@ -1,6 +1,13 @@
 """Multi-touch marketing attribution on Spark: from touches, orders and ad spend to return on spend."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from touchledger.models.lineage import Models
 from touchledger.session import build_session
 
+# The few functions that run in Python workers travel with their tasks, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["Models", "build_session"]
