@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.functions.columns import named, stacked
+from touchledger.functions.columns import derived, named, stacked
 from touchledger.functions.money import cents_sum
 from touchledger.functions.weights import MODELS, REVENUES, per_model
-from touchledger.models.credit import credit_journeys, revenue_sums
+from touchledger.models.credit import credit_ledger, revenue_sums
 from touchledger.models.lineage import Models, Source
-from touchledger.models.touchpoints import first_orders, first_per_session, heavy_users
+from touchledger.models.touchpoints import (
+    CONVERSION_ORDER,
+    PRECEDES_ORDER,
+    first_orders,
+    first_per_session,
+    heavy_users,
+    pair_touches,
+)
 from touchledger.operators.components import connected_components
 from touchledger.operators.groups import Groups, running_sum
 from touchledger.operators.skew import spread_join
@@ -36,7 +43,7 @@ def linked_ids(events: DataFrame) -> DataFrame:
 
 
 def _alone_unless_linked(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"person_id": F.coalesce("person_id", "user_id"), "person_size": F.expr("nvl(person_size, 1)")})
+    return rows.withColumns(derived(person_id="coalesce(person_id, user_id)", person_size="coalesce(person_size, 1)"))
 
 
 def stitch_user_ids(spark: SparkSession, source: Source, warehouse: Warehouse | str | None = None) -> DataFrame:
@@ -55,16 +62,16 @@ def stitched_attribution(spark: SparkSession, source: Source) -> DataFrame:
     persons = linked_ids(models.events)
 
     def by_person(rows: DataFrame) -> DataFrame:
-        mapped = _alone_unless_linked(spread_join(rows.where("user_id IS NOT NULL"), persons, heavy_users(rows), "left"))
-        return mapped.drop("user_id").withColumnRenamed("person_id", "user_id")
+        mapped = spread_join(rows.where("user_id IS NOT NULL"), persons, heavy_users(rows), "left")
+        return _alone_unless_linked(mapped).drop("user_id").withColumnRenamed("person_id", "user_id")
 
     sessions, orders = side_by_side(
         spark,
         lambda: materialize(first_per_session(by_person(models.events), "channel", "person_size"), "sessions"),
         lambda: materialize(first_orders(by_person(models.conversions)), "orders"),
     )
-    touches = credit_journeys(sessions, orders, through="channel")
-    per_person = touches.aggregated("person_size", "channel", touches="count(*)", **revenue_sums())
+    ledger = credit_ledger(pair_touches(sessions, orders), "channel", "person_size")
+    per_person = ledger.aggregated("person_size", "channel", touches="sum(touches)", **revenue_sums())
     counts = named(touches="sum(touches)", converted_persons="count(*)", stitched_persons="count_if(person_size > 1)")
     return per_person.groupBy("channel").agg(*counts, *named(**revenue_sums()))
 
@@ -87,8 +94,7 @@ def automated_users(
         sessions.with_totals(sessions="count(*)")
         .where(f"sessions >= {min(burst_sessions, volume_sessions):d}")
         .transform(lambda rows: rows.select("user_id", "sessions", marks))
-        .in_order("moment", "change")
-        .with_measures(still_inside=running_sum("change"))
+        .windowed(("moment", "change"), still_inside=running_sum("change"))
         .where("change = -1")
         .aggregated("sessions", peak="min(struct(-still_inside - 1 AS negated_sessions, moment))")
         .selectExpr("user_id", "sessions", "-peak.negated_sessions AS peak_sessions", "peak.moment AS peak_start")
@@ -106,27 +112,27 @@ def automated_traffic_users(
     return automated_users(Groups.split(sessions, heavy_users(events)), burst_sessions, volume_sessions)
 
 
+def _cleaned_ledger(models: Models) -> Groups:
+    """Channel credit from one event per session and one order per user, without automated users."""
+    buyers = Groups.of_join(models.events, first_orders(models.conversions), models.heavy_users)
+    openings = buyers.transform(lambda rows: first_per_session(rows, "channel", *CONVERSION_ORDER, "conversion_date"))
+    # Users who are automated by volume alone go first, which leaves no heavy ones.
+    moderate = openings.with_totals(volume="count(*)").where(f"volume < {VOLUME_SESSIONS}")
+    sessions = Groups(("user_id",), materialize(moderate.rows(), "sessions"))
+    robots = automated_users(sessions).select("user_id")
+    humans = sessions.transform(lambda rows: rows.join(robots, "user_id", "left_anti"))
+    return credit_ledger(humans.where(PRECEDES_ORDER), "channel")
+
+
 def cleaned_traffic_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Show how far repeated rows and automated users move channel credit, by recomputing it without them."""
     models = Models.of(spark, source)
-
-    def cleaned_credit() -> Groups:
-        sessions = materialize(first_per_session(models.events, "channel"), "sessions")
-        robots = automated_users(Groups.of(sessions, "user_id")).select("user_id")
-        # Without an order a user has no journey, and there are far fewer orders to filter than events.
-        orders = materialize(first_orders(models.conversions).join(robots, "user_id", "left_anti"), "orders")
-        return credit_journeys(sessions, orders, through="channel")
-
-    before, after = (
-        touches.rows().selectExpr("channel", *REVENUES, f"'{side}' AS side")
-        for side, touches in zip(
-            ("before", "after"), side_by_side(spark, lambda: models.credited("channel"), cleaned_credit), strict=True
-        )
-    )
-    sums = {}
-    for side in ("before", "after"):
-        sums[f"touches_{side}"] = f"count_if(side = '{side}')"
+    ledgers = {"before": models.ledger(through="channel"), "after": _cleaned_ledger(models)}
+    facts, sums = [], {}
+    for side, ledger in ledgers.items():
+        facts.append(ledger.rows().selectExpr("channel", "touches", *REVENUES, f"'{side}' AS side"))
+        sums[f"touches_{side}"] = f"sum(if(side = '{side}', touches, 0))"
         sums |= {f"revenue_{side}_{model}": cents_sum(f"if(side = '{side}', revenue_{model}, 0)") for model in MODELS}
-    channels = before.union(after).groupBy("channel").agg(*named(**sums))
+    channels = DataFrame.union(*facts).groupBy("channel").agg(*named(**sums))
     by_model = channels.select("*", per_model("revenue_before", "revenue_after"))
     return by_model.select("channel", "model", "touches_before", "touches_after", "revenue_before", "revenue_after")

@@ -27,7 +27,7 @@ def events_with_conversion_flag(spark: SparkSession, source: Source) -> DataFram
 
 def touchpoint_weights(spark: SparkSession, source: Source) -> DataFrame:
     """Give every touch of a buyer's journey its weight under all five models, and its raw decay weight."""
-    touches = Models.of(spark, source).credited().rows()
+    touches = Models.of(spark, source).credited.rows()
     return touches.select(
         "user_id",
         "touchpoint_position",
@@ -46,7 +46,7 @@ def touchpoint_weights(spark: SparkSession, source: Source) -> DataFrame:
 def attributed_touchpoints(spark: SparkSession, source: Source) -> DataFrame:
     """The ledger behind the marts: the revenue of each touch under all five models, in whole cents."""
     touch = ("user_id", "touchpoint_position", "session_id", "event_date", "conversion_date", *CAMPAIGN)
-    return Models.of(spark, source).credited().rows().select(*touch, "order_value", *REVENUES)
+    return Models.of(spark, source).credited.rows().select(*touch, "order_value", *REVENUES)
 
 
 def attribution_by_model_name(
@@ -58,17 +58,16 @@ def attribution_by_model_name(
         revenue, weight = (f"revenue_{model}", f"weight_{model}") if model in MODELS else ("double(NULL)",) * 2
         return {"model": quoted(model), "revenue": revenue, "credited_conversions": weight}
 
-    sums = named(touches="count(*)", **revenue_sums(), **{weight: f"sum({weight})" for weight in WEIGHTS})
-    campaigns = Models.of(spark, source).ledger.groupBy(*CAMPAIGN).agg(*sums)
+    sums = named(touches="sum(touches)", **revenue_sums(), **{weight: f"sum({weight})" for weight in WEIGHTS})
+    campaigns = Models.of(spark, source).ledger().rows().groupBy(*CAMPAIGN).agg(*sums)
     by_model = campaigns.select("*", stacked(map(figures, dict.fromkeys(model_names))))
     return by_model.select("model", *CAMPAIGN, "touches", "revenue", "credited_conversions")
 
 
 def revenue_by_conversion_date(spark: SparkSession, source: Source) -> DataFrame:
     """Book credit on the day of the order, as finance does, with the part that earlier months' touches earned."""
-    sums = named(
-        converted_users="count(DISTINCT user_id)",
-        **revenue_sums(),
-        prior_month_linear=cents_sum("if(event_date < trunc(conversion_date, 'month'), revenue_linear, 0)"),
-    )
-    return Models.of(spark, source).ledger.groupBy("conversion_date", *CAMPAIGN).agg(*sums)
+    key = ("conversion_date", *CAMPAIGN)
+    earned_earlier = cents_sum("if(event_date < trunc(conversion_date, 'month'), revenue_linear, 0)")
+    buyers = Models.of(spark, source).ledger().aggregated(*key, **revenue_sums(), prior_month_linear=earned_earlier)
+    sums = named(converted_users="count(*)", **revenue_sums(), prior_month_linear=cents_sum("prior_month_linear"))
+    return buyers.groupBy(*key).agg(*sums)

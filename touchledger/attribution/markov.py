@@ -27,7 +27,7 @@ _CHANNEL_CREDIT = (
 def _arrivals(models: Models, state: str, through: str) -> DataFrame:
     """The steps in each ``target`` state by their ``origin``, null at the start, and how many led to an order."""
     closes = "converted AND step_no = total_steps"
-    steps = number_steps(models.steps, through).with_columns(target=state).with_measures(origin=previous("target"))
+    steps = number_steps(models.steps.with_columns(target=state), through, origin=previous("target"))
     sums = named(moves="count(*)", orders=f"count_if({closes})", revenue=money_sum(f"if({closes}, order_value, 0)"))
     return steps.rows().groupBy("origin", "target").agg(*sums)
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchledger.functions.columns import named
 from touchledger.functions.money import money_sum
 from touchledger.models.lineage import Models, Source
 from touchledger.models.marts import CAMPAIGN, REVENUE_KEY
-from touchledger.models.touchpoints import CONVERSION_ORDER, event_order, last_order_times, pair_touches
+from touchledger.models.touchpoints import event_order, last_order_times, pair_order, pair_touches
 from touchledger.operators.groups import Groups, position, previous, running_sum
 from touchledger.operators.skew import join_on
 
@@ -19,11 +20,11 @@ def last_non_direct_attribution(spark: SparkSession, source: Source) -> DataFram
     A direct visit mostly returns to what another channel began. ``moved_users`` counts the buyers for whom this
     differs from plain last-touch credit.
     """
-    touch = ", ".join((*event_order("campaign"), *CONVERSION_ORDER, "event_date"))
+    touch = (*pair_order("campaign"), "event_date")
     buyers = (
         Models.of(spark, source)
         .pairs.with_columns(is_named="(channel <> 'direct') IS TRUE")
-        .aggregated(chosen=f"max(struct(is_named, {touch}))", closing=f"max(struct({touch}, is_named))")
+        .aggregated(chosen=F.max(F.struct("is_named", *touch)), closing=F.max(F.struct(*touch, "is_named")))
     )
     return (
         buyers.selectExpr("chosen.*", "chosen.is_named AND NOT closing.is_named AS is_moved")
@@ -65,8 +66,12 @@ def _order_timelines(models: Models) -> Groups:
     rows = touches.selectExpr("user_id", *event_order("channel"), "false AS is_order").unionByName(orders, True)
     return (
         Groups.split(rows, models.heavy_users)
-        .in_order("event_timestamp", "is_order", "session_id", "channel")
-        .with_measures(place=position(), orders_so_far=running_sum("int(is_order)"), after_order=previous("is_order"))
+        .windowed(
+            ("event_timestamp", "is_order", "session_id", "channel"),
+            place=position(),
+            orders_so_far=running_sum("int(is_order)"),
+            after_order=previous("is_order"),
+        )
         .with_columns(order_no="orders_so_far - int(is_order)")
     )
 

@@ -6,7 +6,11 @@ WITH players AS (
     GROUP BY channel_group
 ), sets AS (
     SELECT flags, count(*) AS users, count(*) FILTER (converted) AS converters
-    FROM (SELECT converted, bit_or(flag) AS flags FROM journey_steps JOIN players USING (channel_group) GROUP BY user_id, converted)
+    FROM (
+        SELECT converted, bit_or(flag) AS flags
+        FROM journey_steps JOIN players USING (channel_group)
+        GROUP BY user_id, converted
+    )
     GROUP BY flags
 ), worths AS (
     SELECT coalition, coalesce(sum(converters) / sum(users), 0) AS worth

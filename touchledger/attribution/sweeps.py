@@ -1,12 +1,9 @@
-"""How credit depends on the rules' settings.
-
-Each sweep computes all its settings as columns of one pass over the journeys and turns them into rows only
-afterwards, so further settings add no shuffle of touches.
-"""
+"""How credit depends on the rules' settings. Each sweep reads and joins the touches once for all its settings."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,50 +11,32 @@ from pyspark.sql import functions as F
 from touchledger.functions import weights
 from touchledger.functions.columns import named, quoted, stacked
 from touchledger.functions.money import cents_sum, round_cents
-from touchledger.models.credit import revenue_columns, revenue_sums, weight_columns
+from touchledger.models.credit import credit_ledger, revenue_sums
 from touchledger.models.lineage import Models, Source
 from touchledger.models.marts import CAMPAIGN
-from touchledger.models.touchpoints import CONVERSION_ORDER, in_event_order
-from touchledger.operators.groups import running_sum
 
 
 def lookback_window_attribution(
     spark: SparkSession, source: Source, window_days: Sequence[int] = (1, 7, 30, 90)
 ) -> DataFrame:
     """Credit channels by all five models when only touches within so many days of the order count."""
-    within = {days: f"conversion_timestamp - event_timestamp <= INTERVAL '{days:d}' DAY" for days in window_days}
-    pairs = Models.of(spark, source).pairs.where(within[max(within)])
-    numbered = (
-        in_event_order(pairs.with_columns(weight_time_decay_raw=weights.time_decay()), "channel", *CONVERSION_ORDER)
-        .with_totals(
-            **{f"length_{days}": f"count_if({kept})" for days, kept in within.items()},
-            **{f"decay_{days}": f"sum(if({kept}, weight_time_decay_raw, 0))" for days, kept in within.items()},
-        )
-        .with_measures(**{f"position_{days}": running_sum(f"int({kept})") for days, kept in within.items()})
-    )
-    each_window = stacked(
-        {
-            "window_days": days,
-            "is_kept": kept,
-            "touchpoint_position": f"position_{days}",
-            "total_touchpoints": f"length_{days}",
-            "decay_total": f"decay_{days}",
-        }
-        for days, kept in within.items()
-    )
-    return (
-        numbered.rows()
-        .select("user_id", "channel", "order_value", "weight_time_decay_raw", each_window)
-        .where("is_kept")
-        .withColumns(weight_columns("decay_total"))
-        .withColumns(revenue_columns())
-        .groupBy("window_days", "channel")
-        .agg(*named(touches="count(*)", converted_users="count(DISTINCT user_id)", **revenue_sums()))
+    each_window = f"explode(array({', '.join(f'{days:d}' for days in set(window_days))}))"
+    kept = (
+        Models.of(spark, source)
+        .pairs.with_columns(window_days=each_window)
+        .where("conversion_timestamp - event_timestamp <= make_dt_interval(window_days)")
     )
+    # What a window leaves of a user's touches is a journey of its own.
+    journeys = replace(kept, keys=("user_id", "window_days"))
+    buyers = credit_ledger(journeys, "channel").aggregated("channel", touches="sum(touches)", **revenue_sums())
+    sums = named(touches="sum(touches)", converted_users="count(*)", **revenue_sums())
+    return buyers.groupBy("window_days", "channel").agg(*sums)
 
 
 def half_life_sweep(spark: SparkSession, source: Source, half_lives: Sequence[int] = (1, 3, 7, 14, 30)) -> DataFrame:
     """Credit campaigns by time decay under several half-lives, with each campaign's share of the revenue."""
+    if min(half_lives) <= 0:
+        raise ValueError("Half-lives must be above zero.")
     raw = {days: weights.time_decay(days) for days in half_lives}
     touches = (
         Models.of(spark, source)
@@ -75,8 +54,8 @@ def half_life_sweep(spark: SparkSession, source: Source, half_lives: Sequence[in
     )
     # One row per half-life.
     totals = F.broadcast(campaigns.groupBy("half_life_days").agg(*named(all_revenue=cents_sum("revenue"))))
-    shares = campaigns.join(totals, "half_life_days").withColumn("revenue_share", F.try_divide("revenue", "all_revenue"))
-    return shares.drop("all_revenue")
+    share = F.try_divide("revenue", "all_revenue")
+    return campaigns.join(totals, "half_life_days").withColumn("revenue_share", share).drop("all_revenue")
 
 
 def _shares(split: str) -> tuple[float, float, float]:
@@ -90,12 +69,15 @@ def position_split_sweep(
     spark: SparkSession, source: Source, splits: Sequence[str] = ("40/20/40", "30/40/30", "60/20/20", "20/20/60")
 ) -> DataFrame:
     """Credit channels by U-shaped models of several first/middle/last splits, two-touch journeys in full."""
-    shapes = {split: weights.u_shaped(_shares(split), renormalize=True) for split in splits}
-    touches = Models.of(spark, source).journeys(through="channel").rows()
-    weighted = touches.withColumns({f"weight_{index}": weight for index, weight in enumerate(shapes.values())})
-    each_split = stacked({"split_name": quoted(name), "weight": f"weight_{index}"} for index, name in enumerate(shapes))
+    columns = {split: f"split_{index}" for index, split in enumerate(splits)}
+    shapes = {name: weights.u_shaped(_shares(split), renormalize=True) for split, name in columns.items()}
+    each_split = stacked({"split_name": quoted(split), "weight": name} for split, name in columns.items())
     return (
-        weighted.select("channel", "order_value", each_split)
+        Models.of(spark, source)
+        .ledger(through="channel")
+        .rows()
+        .withColumns(shapes)
+        .select("channel", "order_value", "touches", each_split)
         .groupBy("split_name", "channel")
-        .agg(*named(credited_conversions="sum(weight)", revenue="sum(order_value * weight)"))
+        .agg(*named(credited_conversions="sum(touches * weight)", revenue="sum(touches * weight * order_value)"))
     )

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.functions.columns import named
 from touchledger.functions.money import cents_sum, money_sum
-from touchledger.models.credit import credit_journeys
+from touchledger.models.credit import credit_ledger
 from touchledger.models.lineage import Models, Source
+from touchledger.models.touchpoints import pair_touches
 from touchledger.sources.scratch import materialize
 
 _HASH_RANGE = 1 << 32
 _DRAWS_PER_BLOCK = 1 << 18
+_RESAMPLED = "channel string, replicate int, cents double, users double"
 
 
 def sampled_attribution_estimate(spark: SparkSession, source: Source, share: float = 0.1, seed: int = 0) -> DataFrame:
@@ -26,9 +28,10 @@ def sampled_attribution_estimate(spark: SparkSession, source: Source, share: flo
         raise ValueError("The share of users must be above 0 and at most 1.")
     models = Models.of(spark, source)
     is_drawn = f"pmod(xxhash64(user_id, {seed:d}), {_HASH_RANGE}) < {round(share * _HASH_RANGE)}"
-    touches = credit_journeys(models.events.where(is_drawn), models.conversions.where(is_drawn), through="channel")
-    estimates = named(sampled_users="count(DISTINCT user_id)", approx_revenue_linear=cents_sum("revenue_linear") / share)
-    return touches.rows().groupBy("channel").agg(*estimates)
+    pairs = pair_touches(models.events.where(is_drawn), models.conversions.where(is_drawn))
+    buyers = credit_ledger(pairs, "channel").aggregated("channel", revenue=cents_sum("revenue_linear"))
+    estimates = named(sampled_users="count(*)", approx_revenue_linear=cents_sum("revenue") / share)
+    return buyers.groupBy("channel").agg(*estimates)
 
 
 def _resampled_sums(replicates: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -48,8 +51,8 @@ def _resampled_sums(replicates: int, batches: Iterator[pd.DataFrame]) -> Iterato
             for start in range(0, len(rows), block_rows):
                 hashes = np.outer(users[start : start + block_rows], multipliers) >> np.uint64(48)
                 sums += amounts[start : start + block_rows].T @ times_drawn[hashes.view(np.int64)]
-            name = None if pd.isna(channel) else channel
-            yield pd.DataFrame({"channel": name, "replicate": np.arange(replicates), "cents": sums[0], "users": sums[1]})
+            labels = {"channel": None if pd.isna(channel) else channel, "replicate": np.arange(replicates)}
+            yield pd.DataFrame({**labels, "cents": sums[0], "users": sums[1]})
 
 
 def roas_confidence_intervals(spark: SparkSession, source: Source, replicates: int = 1000, seed: int = 0) -> DataFrame:
@@ -60,12 +63,12 @@ def roas_confidence_intervals(spark: SparkSession, source: Source, replicates: i
     """
     models = Models.of(spark, source)
     # Each buyer has exactly one first touch, so `users` adds up to the number of buyers.
-    credits = models.credited(through="channel").aggregated(
-        "channel", cents="sum(rint(revenue_linear * 100))", users="count_if(is_first_touch)"
+    credits = models.ledger(through="channel").aggregated(
+        "channel", cents="sum(rint(revenue_linear * 100))", users="count_if(touchpoint_position = 1)"
     )
     credits = materialize(credits.selectExpr(f"xxhash64(user_id, {seed:d}) user_hash", "channel", "cents", "users"))
     resampled = (
-        credits.mapInPandas(partial(_resampled_sums, replicates), "channel string, replicate int, cents double, users double")
+        credits.mapInPandas(partial(_resampled_sums, replicates), _RESAMPLED)
         .groupBy("channel", "replicate")
         .agg(*named(cents="sum(cents)", users="sum(users)"))
         .selectExpr("channel", "try_divide(cents, sum(users) OVER (PARTITION BY replicate)) AS cents_per_buyer")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchledger.functions.clock import hours_between
-from touchledger.functions.columns import named, quoted, stacked
+from touchledger.functions.columns import named, quoted, stacked, struct_sql
 from touchledger.models.lineage import Models, Source
 from touchledger.models.marts import CAMPAIGN
+from touchledger.models.touchpoints import pair_order
 from touchledger.sources.warehouse import Warehouse
 
 # 2**14 registers err by 0.8% as a rule. Ids are hashed first, because the sketch would skip the empty id.
@@ -59,25 +60,22 @@ def approx_converted_users_rollup(
 def approx_journey_quantiles(
     spark: SparkSession, source: Source, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Estimate each channel's spread of session length, hours from touch to order, and value of the orders it closed."""
+    """Estimate each channel's spread of session length, hours from touch to order, and value of orders it closed."""
     models = Models.of(spark, source)
     sessions = models.events.selectExpr(
         "channel", "'session_seconds' AS measure_name", "double(session_duration_seconds) AS value"
     )
-    touch_measures = stacked(
-        [
-            {"measure_name": "'hours_to_order'", "value": "hours"},
-            {"measure_name": "'order_value'", "value": "if(is_last_touch, order_value, NULL)"},
-        ]
-    )
-    journeys = models.journeys("channel").with_columns(hours=hours_between("event_timestamp", "conversion_timestamp"))
+    hours = named(measure_name="'hours_to_order'", value=hours_between("event_timestamp", "conversion_timestamp"))
+    closing = f"max({struct_sql(*pair_order('channel'))})"
+    orders = models.pairs.aggregated(last=closing).selectExpr("last.channel", "'order_value'", "last.order_value")
     fractions = ", ".join(f"{percent / 100}D" for percent in percentiles)
     summary = named(
         value_count="count(*)", quantiles=f"approx_percentile(value, array({fractions}), {_QUANTILE_ACCURACY})"
     )
     each = stacked({"percentile": p, "approx_value": f"quantiles[{index}]"} for index, p in enumerate(percentiles))
     return (
-        sessions.union(journeys.rows().select("channel", touch_measures))
+        sessions.union(models.pairs.rows().select("channel", *hours))
+        .union(orders)
         .where("value IS NOT NULL")
         .groupBy("measure_name", "channel")
         .agg(*summary)

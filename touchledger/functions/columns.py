@@ -37,6 +37,11 @@ def quoted(*texts: str) -> str:
     return ", ".join("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
 
 
+def struct_sql(*columns: str) -> str:
+    """The SQL for a struct of the columns. Structs compare field by field, so ``min`` picks a whole row."""
+    return f"struct({', '.join(columns)})"
+
+
 def stacked(rows: Iterable[Mapping[str, str | int]]) -> Column:
     """A generator that turns each input row into one row per mapping of column names to SQL text."""
     structs = (", ".join(f"'{name}', {value}" for name, value in row.items()) for row in rows)

@@ -21,6 +21,11 @@ def tidy_name_sql(name: str) -> str:
     return f"lower(trim({name}))"
 
 
+def bare_name(name: str) -> Column:
+    """Only the letters and digits of a name, which survive tabs, odd spaces and other punctuation."""
+    return F.regexp_replace(name, r"[^\p{L}\p{N}]", "")
+
+
 def channel_group(channel: str) -> Column:
     """The channel if it is a known one, else 'other' (for null too)."""
     return F.expr(f"if({channel} IN ({quoted(*CHANNELS)}), {channel}, '{OTHER_CHANNEL}')")

@@ -11,8 +11,8 @@ from touchledger.estimates import sampling, sketches
 from touchledger.journeys import funnel, paths, roles, timing, users
 from touchledger.learning import channel_odds, half_lives, incrementality, media_mix, scoring, segments
 from touchledger.plans import build, export, feeds, load, refresh, restate
-from touchledger.quality import audits, freshness, schema_tests
-from touchledger.reports import campaigns, channels, costs, trends
+from touchledger.quality import audits, freshness, profile, schema_tests
+from touchledger.reports import campaigns, channels, costs, maturity, months, trends
 from touchledger.streaming import credit, feed, traffic
 
 _JOBS = (
@@ -41,6 +41,8 @@ _JOBS = (
     audits.staging_drop_audit,
     audits.revenue_reconciliation,
     audits.spend_match_audit,
+    audits.campaign_name_repairs,
+    profile.profile_model_columns,
     ledger.events_with_conversion_flag,
     ledger.touchpoint_weights,
     ledger.attributed_touchpoints,
@@ -61,7 +63,10 @@ _JOBS = (
     shapley.shapley_channel_attribution,
     channels.channel_model_comparison,
     channels.roas_rollup,
-    channels.revenue_maturation,
+    maturity.revenue_maturation,
+    maturity.projected_weekly_roas,
+    months.model_stability,
+    months.roas_change_breakdown,
     channels.daypart_performance,
     campaigns.campaign_model_disagreement,
     campaigns.top_campaigns_by_roas,
@@ -86,6 +91,7 @@ _JOBS = (
     roles.post_conversion_touches,
     timing.time_to_convert,
     timing.acquisition_cohorts,
+    timing.conversion_survival,
     funnel.funnel_stage_attribution,
     funnel.funnel_progression,
     sketches.approx_campaign_reach,

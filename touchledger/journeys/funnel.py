@@ -2,78 +2,68 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.functions.columns import named
+from touchledger.functions.columns import named, struct_sql
 from touchledger.functions.names import group_name_sql, page_section
 from touchledger.models.credit import revenue_sums
 from touchledger.models.lineage import Models, Source
 from touchledger.models.steps import OUTCOME_COUNTS
-from touchledger.models.touchpoints import event_order, in_event_order
+from touchledger.models.touchpoints import cut_events, event_order
+from touchledger.operators.groups import Groups
 from touchledger.operators.sequences import sequences, state_changing
-from touchledger.sources.tables import small_frame
-
-_MAX_SECTIONS = 10_000
+from touchledger.operators.skew import lookup_join
 
 
-@dataclass(frozen=True)
-class Funnel:
-    """The hand-kept map from site sections to stages, and the stages' ``stage_order`` values in ascending order."""
+def _with_stages(touches: Groups, models: Models) -> Groups:
+    """Add the ``funnel_stage`` and ``stage_order`` of each ``page_section``; null for one that is not mapped."""
+    return touches.transform(lambda rows: lookup_join(rows, models.raw("page_stages"), ["page_section"], "left"))
 
-    sections: DataFrame
-    stage_orders: list[int]
 
-    @classmethod
-    def of(cls, page_stages: DataFrame) -> Funnel:
-        """Read the map, making sure that it is small enough to broadcast."""
-        rows = page_stages.select("page_section", "funnel_stage", "stage_order").take(_MAX_SECTIONS + 1)
-        if len(rows) > _MAX_SECTIONS:
-            raise ValueError(f"page_stages lists more than {_MAX_SECTIONS} sections.")
-        orders = sorted({row.stage_order for row in rows})
-        sections = small_frame(
-            page_stages.sparkSession,
-            [(*row, orders.index(row.stage_order)) for row in rows],
-            "page_section string, funnel_stage string, stage_order int, stage_no int",
-        )
-        return cls(sections, orders)
-
-    def with_stages(self, touches: DataFrame) -> DataFrame:
-        """Add ``funnel_stage``, ``stage_order`` and its index ``stage_no``; all null for a page that is not mapped."""
-        sectioned = touches.withColumn("page_section", page_section("page_visited"))
-        return sectioned.join(F.broadcast(self.sections), "page_section", "left").drop("page_section")
+def funnel_steps(models: Models) -> Groups:
+    """The steps of buyers and non-buyers with the ``stage_order`` of their pages."""
+    return _with_stages(models.steps.with_columns(page_section=page_section("page_visited")), models)
 
 
 def funnel_stage_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Split each channel's credited revenue by the funnel stage of the page that was visited."""
     models = Models.of(spark, source)
-    touches = Funnel.of(models.raw("page_stages")).with_stages(models.credited(through="page_visited").rows())
-    return (
-        touches.fillna({"funnel_stage": "unmapped", "stage_order": 0})
-        .groupBy("funnel_stage", "stage_order", "channel")
-        .agg(*named(touches="count(*)", converted_users="count(DISTINCT user_id)", **revenue_sums()))
+    key = ("funnel_stage", "stage_order", "channel")
+    buyers = (
+        _with_stages(models.ledger("page_visited", page_section=page_section("page_visited")), models)
+        .with_columns(funnel_stage="coalesce(funnel_stage, 'unmapped')", stage_order="coalesce(stage_order, 0)")
+        .aggregated(*key, touches="sum(touches)", **revenue_sums())
     )
+    return buyers.groupBy(*key).agg(*named(touches="sum(touches)", converted_users="count(*)", **revenue_sums()))
 
 
 def _advanced(stages_reached: Column, stage_no: Column) -> Column:
     return stages_reached + (stage_no == stages_reached).cast("int")
 
 
-def funnel_progression(spark: SparkSession, source: Source) -> DataFrame:
-    """Count by opening channel how many users pass through the funnel stages in order, skipping none."""
-    models = Models.of(spark, source)
-    funnel = Funnel.of(models.raw("page_stages"))
-    opening = f"struct({', '.join(event_order('channel'))}, group_no)"
-    steps = in_event_order(models.steps.transform(funnel.with_stages), "page_visited").with_columns(opening=opening)
+def _progress(models: Models, stage_orders: Column) -> DataFrame:
+    """Each user's ``first_channel``, whether they converted, and how many stages they ``reached`` in order."""
+    steps = cut_events(funnel_steps(models), "page_visited").with_columns(
+        stage_no=F.array_position(stage_orders, F.col("stage_order")).cast("int") - 1,
+        opening=struct_sql(*event_order("channel"), "group_no"),
+    )
     # Of a piece of a long journey, only the steps matter that advance a user who enters the piece at some stage.
     advancing = state_changing(
-        F.sequence(F.lit(0), F.lit(len(funnel.stage_orders))),
+        F.sequence(F.lit(0), F.size(stage_orders)),
         lambda entered_at, stage_no: F.transform(entered_at, lambda reached: _advanced(reached, stage_no)),
     )
-    progress = named(first_channel=group_name_sql("opening.group_no"), reached=F.aggregate("symbols", F.lit(0), _advanced))
-    users = sequences(steps, "stage_no", advancing, least=["opening", "converted"])
+    users = sequences(steps, event_order("page_visited"), "stage_no", advancing, least=["opening", "converted"])
+    reached = F.aggregate("symbols", F.lit(0), _advanced)
+    return users.select("converted", *named(first_channel=group_name_sql("opening.group_no"), reached=reached))
+
+
+def funnel_progression(spark: SparkSession, source: Source) -> DataFrame:
+    """Count by opening channel how many users pass through the funnel stages in order, skipping none."""
+    models = Models.of(spark, source)
+    # The funnel is kept by hand and has a handful of stages.
+    stages = sorted(row.stage_order for row in models.raw("page_stages").select("stage_order").distinct().collect())
+    stage_orders = F.lit(stages).cast("array<int>")
     counts = named(
         all_users="sum(users)",
         reached_users="sum(if(reached > stage_no, users, 0))",
@@ -81,9 +71,10 @@ def funnel_progression(spark: SparkSession, source: Source) -> DataFrame:
         step_rate="try_divide(sum(if(reached > stage_no, users, 0)), sum(if(reached >= stage_no, users, 0)))",
     )
     return (
-        users.groupBy(*progress)
+        _progress(models, stage_orders)
+        .groupBy("first_channel", "reached")
         .agg(*named(**OUTCOME_COUNTS))
-        .select("*", F.posexplode(F.lit(funnel.stage_orders).cast("array<int>")).alias("stage_no", "stage_order"))
+        .select("*", F.posexplode(stage_orders).alias("stage_no", "stage_order"))
         .groupBy("first_channel", "stage_order")
         .agg(*counts)
     )

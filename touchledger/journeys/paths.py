@@ -12,13 +12,15 @@ from touchledger.functions.money import money_sum
 from touchledger.functions.names import CHANNEL_GROUPS, group_name_sql
 from touchledger.models.lineage import Models, Source
 from touchledger.models.steps import OUTCOME, OUTCOME_COUNTS, number_steps
-from touchledger.models.touchpoints import in_event_order
+from touchledger.models.touchpoints import cut_events, event_order
 from touchledger.operators.groups import Groups, previous
 from touchledger.operators.sequences import Shorten, sequences, state_changing, without_runs
+from touchledger.session import shuffle_partitions
 from touchledger.sources.scratch import materialize
 
 # Paths are handled as one digit per step. Groups are numbered in the order of their names, so digits sort alike.
 _DIGITS = "array_join(cast(symbols AS array<string>), '')"
+_STEP_ORDER = event_order("channel")
 
 
 def _spelled(digits: str) -> str:
@@ -27,8 +29,10 @@ def _spelled(digits: str) -> str:
 
 def channel_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """Count how users move from channel to channel, and from where they convert or drop out."""
-    steps = number_steps(Models.of(spark, source).steps, "channel").with_measures(group_before=previous("group_no"))
-    arrivals = steps.aggregated("converted", "group_before", "group_no", arrived="count(*)", ends="any(step_no = total_steps)")
+    steps = number_steps(Models.of(spark, source).steps, "channel", group_before=previous("group_no"))
+    arrivals = steps.aggregated(
+        "converted", "group_before", "group_no", arrived="count(*)", ends="any(step_no = total_steps)"
+    )
     here, before = group_name_sql("group_no"), f"coalesce({group_name_sql('group_before')}, 'start')"
     outcome = "if(ends, if(converted, 'conversion', 'no_conversion'), NULL)"
     moves = stacked(
@@ -47,7 +51,7 @@ def channel_transitions(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _count_paths(steps: Groups) -> DataFrame:
-    users = sequences(steps, "group_no", without_runs, least=OUTCOME)
+    users = sequences(steps, _STEP_ORDER, "group_no", without_runs, least=OUTCOME)
     merged = users.withColumn("symbols", without_runs(F.col("symbols")))
     return merged.groupBy(*named(digits=_DIGITS)).agg(*named(**OUTCOME_COUNTS, revenue=money_sum("order_value")))
 
@@ -58,7 +62,8 @@ def _contenders(steps: Groups, light_paths: DataFrame, top: int) -> list[str]:
     Such a path may be too long for any one row. It cannot have more converters than the best light path of its
     length and the heavy converters of that length together, which nearly always rules it out.
     """
-    changes = steps.with_measures(group_before=previous("group_no")).heavy.where("NOT group_no <=> group_before")
+    moves = steps.windowed(_STEP_ORDER, group_before=previous("group_no")).heavy
+    changes = moves.where("NOT group_no <=> group_before")
     heavy = changes.groupBy("user_id", "converted").agg(*named(length="count(*)")).collect()
     rivals = light_paths.where(F.length("digits").isin([user.length for user in heavy]))
     converters = dict(rivals.groupBy(F.length("digits")).max("converters").collect())
@@ -71,7 +76,7 @@ def _contenders(steps: Groups, light_paths: DataFrame, top: int) -> list[str]:
 
 def top_conversion_paths(spark: SparkSession, source: Source, top: int = 100) -> DataFrame:
     """List the channel paths that led to the most conversions. Repeated steps in one channel count as one."""
-    steps = in_event_order(Models.of(spark, source).steps, "channel")
+    steps = cut_events(Models.of(spark, source).steps, "channel")
     paths = _count_paths(replace(steps, heavy=None))
     if steps.heavy is not None:
         paths = materialize(paths, "paths")
@@ -125,9 +130,11 @@ def frequent_channel_sequences(
     spark: SparkSession, source: Source, min_percent: float = 5.0, max_length: int = 4
 ) -> DataFrame:
     """Find the ordered channel patterns, gaps allowed, that are common among buyers, and how well they convert."""
-    steps = in_event_order(Models.of(spark, source).steps, "channel")
-    users = sequences(steps, "group_no", keeping_patterns(max_length), least=["converted"])
+    steps = cut_events(Models.of(spark, source).steps, "channel")
+    users = sequences(steps, _STEP_ORDER, "group_no", keeping_patterns(max_length), least=["converted"])
     journeys = users.groupBy(*named(digits=_DIGITS)).agg(*named(**OUTCOME_COUNTS))
+    # Each of these small rows is much work, so they must not be coalesced into few tasks by their size.
+    journeys = journeys.repartition(shuffle_partitions(spark))
     # Eight groups make a few thousand patterns at most, and every buyer's journey contains the empty one.
     return (
         _contained_patterns(journeys, max_length)

@@ -7,36 +7,34 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.functions.columns import named, quoted, stacked
+from touchledger.functions.columns import named, quoted, stacked, struct_sql
 from touchledger.functions.money import money_sum
 from touchledger.functions.names import CHANNEL_GROUPS
 from touchledger.models.lineage import Models, Source
 from touchledger.models.marts import CAMPAIGN
 from touchledger.models.steps import GROUP_STEPS, channel_sets, outcome_measures
-from touchledger.models.touchpoints import CONVERSION_ORDER, heavy_users, last_order_times
+from touchledger.models.touchpoints import heavy_users, last_order_times, pair_order
 from touchledger.operators.skew import spread_join
 
 
 def channel_assists(spark: SparkSession, source: Source) -> DataFrame:
     """Count the buyers whose journey each channel opened, assisted, closed or made up alone."""
-    # A journey ends on its last touch paired with the user's last order.
-    last_order = f"max(struct({', '.join(CONVERSION_ORDER)}))"
-    journeys = Models.of(spark, source).journeys(through="channel").with_totals(last_order=last_order)
-    roles = journeys.aggregated(
-        "channel",
-        opens="any(is_first_touch)",
-        assists="any(NOT is_last_touch)",
-        closes="any(is_last_touch)",
-        is_alone="count(*) = max(total_touchpoints)",
-        worth="max(last_order.order_value)",
+    touch = struct_sql(*pair_order("channel"))
+    extent = named(touches="count(*)", earliest=f"min({touch})", latest=f"max({touch})")
+    roles = (
+        Models.of(spark, source)
+        .pairs.transform(lambda rows: rows.groupBy("user_id", "channel").agg(*extent))
+        .with_totals(channels="count(*)", opening="min(earliest)", closing="max(latest)")
+        .with_columns(opens="earliest = opening", closes="latest = closing", assists="latest <> closing OR touches > 1")
+        .rows()
     )
     counts = named(
         opened="count_if(opens)",
         assisted="count_if(assists)",
         closed="count_if(closes)",
-        alone="count_if(is_alone)",
-        assisted_revenue=money_sum("if(assists, worth, 0)"),
-        closed_revenue=money_sum("if(closes, worth, 0)"),
+        alone="count_if(channels = 1)",
+        assisted_revenue=money_sum("if(assists, closing.order_value, 0)"),
+        closed_revenue=money_sum("if(closes, closing.order_value, 0)"),
     )
     return roles.groupBy("channel").agg(*counts).withColumn("assist_ratio", F.try_divide("assisted", "closed"))
 

@@ -2,7 +2,8 @@
 WITH events AS (
     SELECT *, event_timestamp > last_order AS is_post
     FROM stg_raw_events
-    LEFT JOIN (SELECT user_id, max(conversion_timestamp) AS last_order FROM stg_conversions GROUP BY ALL) USING (user_id)
+    LEFT JOIN (SELECT user_id, max(conversion_timestamp) AS last_order FROM stg_conversions GROUP BY ALL)
+        USING (user_id)
 )
 SELECT channel, campaign, count(*) FILTER (is_post) AS post_touches,
     count(DISTINCT user_id) FILTER (is_post) AS post_users,

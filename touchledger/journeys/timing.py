@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.clock import hours_between, week_start
 from touchledger.functions.columns import named
 from touchledger.functions.money import money_sum
 from touchledger.models.lineage import Models, Source
-from touchledger.operators.groups import Groups, position
+from touchledger.operators.groups import Groups, group_size, position
 from touchledger.sources.scratch import materialize
 
 _PERCENTILES = (50, 90, 99)
@@ -26,12 +28,7 @@ def time_to_convert(spark: SparkSession, source: Source) -> DataFrame:
         is_same_day="date(first_seen) = date(conversion_timestamp)",
     )
     buyers = materialize(Models.of(spark, source).profiles.where("converted").select("total_steps", *lags), "lags")
-    ranked = (
-        Groups.of(buyers, "first_channel")
-        .in_order("lag_hours")
-        .with_totals(buyers="count(*)")
-        .with_measures(place=position())
-    )
+    ranked = Groups.of(buyers, "first_channel").windowed(["lag_hours"], place=position(), buyers=group_size())
     percentiles = {
         f"p{percent}_hours": f"max(lag_hours) FILTER (WHERE place = (buyers * {percent} + 99) div 100)"
         for percent in _PERCENTILES
@@ -61,3 +58,30 @@ def acquisition_cohorts(spark: SparkSession, source: Source, last_week: int = 8)
         .agg(*so_far)
         .withColumn("conversion_rate", F.expr("converters / cohort_users"))
     )
+
+
+def conversion_survival(spark: SparkSession, source: Source, as_of: date | str | None = None) -> DataFrame:
+    """Estimate by opening channel the share of new users who have ordered within so many days of their first touch.
+
+    Plain rates count recent users as lost although they may still buy. The Kaplan-Meier estimate counts each user
+    only for the days that they were watched, up to ``as_of``, by default the last day of the data. There is one row
+    for each ``day_no`` with an order, and ``std_error`` follows Greenwood's formula.
+    """
+    models = Models.of(spark, source)
+    today = f"DATE '{as_of or models.last_day}'"
+    watched_days = f"datediff(least(date(conversion_timestamp), {today}), date(first_seen))"
+    days = (
+        models.profiles.where(f"date(first_seen) <= {today}")
+        .groupBy("first_channel", *named(day_no=watched_days))
+        .agg(*named(leaving="count(*)", converters=f"count_if(date(conversion_timestamp) <= {today})"))
+    )
+    channel = Window.partitionBy("first_channel")
+    so_far = channel.orderBy("day_no")
+    unconverted = F.product(F.expr("1 - converters / at_risk")).over(so_far)
+    variance = F.sum(F.expr("converters / at_risk / greatest(at_risk - converters, 1)")).over(so_far)
+    estimates = named(converted_share=1 - unconverted, std_error=unconverted * F.sqrt(variance))
+    return (
+        days.withColumn("at_risk", F.sum("leaving").over(channel.orderBy(F.desc("day_no"))))
+        .where("converters > 0")
+        .select("first_channel", "day_no", "at_risk", "converters", *estimates)
+    )

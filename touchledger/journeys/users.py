@@ -34,18 +34,20 @@ def journey_steps(spark: SparkSession, source: Source) -> DataFrame:
 def user_journey_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One profile row per user: how the journey began and ended, what it touched and whether it converted."""
     timed = Models.of(spark, source).steps.with_columns(seconds="session_duration_seconds")
-    steps = number_steps(timed, "campaign").with_measures(date_before=previous("event_date"))
+    steps = number_steps(timed, "campaign", date_before=previous("event_date"))
+    # Groups that the user never met sort last and are cut off.
     first_appearances = ", ".join(
-        f"struct(min(if(group_no = {number}, step_no, NULL)) AS step_no, '{group}' AS name)"
+        f"struct(min(if(group_no = {number}, step_no, total_steps + 1)) AS step_no, '{group}' AS name)"
         for number, group in enumerate(CHANNEL_GROUPS)
     )
+    groups_met = "bit_count(bit_or(shiftleft(1, group_no)))"
     summary = {
         "total_steps": "count(*)",
         "first_seen": "min(event_timestamp)",
         "last_seen": "max(event_timestamp)",
         "first_channel": group_name_sql("min_by(group_no, step_no)"),
         "last_channel": group_name_sql("max_by(group_no, step_no)"),
-        "channel_groups": f"sort_array(filter(array({first_appearances}), met -> met.step_no IS NOT NULL)).name",
+        "channel_groups": f"slice(sort_array(array({first_appearances})).name, 1, {groups_met})",
         "campaigns": "count(DISTINCT campaign)",
         "active_days": "count_if(NOT event_date <=> date_before)",
         "total_seconds": "coalesce(sum(seconds), 0)",
@@ -68,8 +70,8 @@ def landing_page_attribution(spark: SparkSession, source: Source) -> DataFrame:
 
 def cross_device_journeys(spark: SparkSession, source: Source) -> DataFrame:
     """Show on which device journeys start and end, and how switching devices relates to conversion."""
-    steps = number_steps(Models.of(spark, source).steps.where("device IS NOT NULL"), "device")
-    users = steps.with_measures(device_before=previous("device")).aggregated(
+    steps = Models.of(spark, source).steps.where("device IS NOT NULL")
+    users = number_steps(steps, "device", device_before=previous("device")).aggregated(
         *OUTCOME,
         first_device="min_by(device, step_no)",
         last_device="max_by(device, step_no)",

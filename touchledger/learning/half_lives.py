@@ -55,7 +55,9 @@ def _partition_loss(parameters: np.ndarray, batches: Iterator[pa.RecordBatch]) -
         cells = batch["history"].value_parent_indices().to_numpy() * _GROUPS + groups
         fading = ages * decay_rates[groups]
         left = touches * np.exp(-fading)
-        stock, stock_slope = (np.bincount(cells, x, len(batch) * _GROUPS).reshape(-1, _GROUPS) for x in (left, left * fading))
+        # For each history and channel: the stock, and its derivative by the log half-life.
+        stock = np.bincount(cells, left, len(batch) * _GROUPS).reshape(-1, _GROUPS)
+        stock_slope = np.bincount(cells, left * fading, len(batch) * _GROUPS).reshape(-1, _GROUPS)
         slopes = np.column_stack([np.log1p(stock), effects * stock_slope / (1 + stock), np.ones(len(batch))])
         log_odds = np.log1p(stock) @ effects + parameters[-1]
         loss = log_loss(log_odds, slopes, batch["users"].to_numpy(), batch["converters"].to_numpy())

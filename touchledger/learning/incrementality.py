@@ -56,7 +56,8 @@ def channel_incrementality(spark: SparkSession, source: Source) -> DataFrame:
         matched_converters=f"coalesce(sum(exposed_converters) {matched}, 0)",
         expected_converters="sum(exposed * try_divide(control_converters, controls))",
         std_error=f"sqrt(sum(if(exposed > 0 AND controls > 0, {variance}, NULL)))",
-        naive_lift="try_divide(sum(exposed_converters), sum(exposed)) - try_divide(sum(control_converters), sum(controls))",
+        exposed_rate="try_divide(sum(exposed_converters), sum(exposed))",
+        control_rate="try_divide(sum(control_converters), sum(controls))",
     )
     excess = "if(matched_users > 0, matched_converters - expected_converters, NULL)"
     effects = named(
@@ -64,7 +65,8 @@ def channel_incrementality(spark: SparkSession, source: Source) -> DataFrame:
         incremental_low=f"{excess} - {_Z_95}D * std_error",
         incremental_high=f"{excess} + {_Z_95}D * std_error",
         lift=f"try_divide({excess}, matched_users)",
+        naive_lift="exposed_rate - control_rate",
     )
     strata = _strata(user_profiles(Models.of(spark, source).steps, through="device"))
     channels = strata.groupBy("channel").agg(*sums).where("exposed_users > 0")
-    return channels.select("channel", "exposed_users", "matched_users", "matched_converters", *effects, "naive_lift")
+    return channels.select("channel", "exposed_users", "matched_users", "matched_converters", *effects)

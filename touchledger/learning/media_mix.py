@@ -44,7 +44,8 @@ class _Fit:
 
 def _daily_series(models: Models) -> np.ndarray:
     """The day number, the revenue and each paid channel's spend, from the first to the last day with such spend."""
-    facts = with_spend_facts(models.conversions.selectExpr("conversion_date AS report_date", "order_value"), models.spend)
+    orders = models.conversions.selectExpr("conversion_date AS report_date", "order_value")
+    facts = with_spend_facts(orders, models.spend)
     spend = {channel: money_sum(f"if(channel = '{channel}', total_spend, 0)") for channel in PAID_CHANNELS}
     days = facts.where("report_date IS NOT NULL").groupBy(*named(day="unix_date(report_date)"))
     rows = days.agg(*named(revenue=money_sum("order_value"), **spend)).collect()
@@ -136,5 +137,6 @@ def media_mix_model(spark: SparkSession, source: Source) -> DataFrame:
         share = roas * total / revenue.sum() if revenue.sum() else None
         marginal = roas * (saturation @ (1 - saturation)) / saturation.sum()
         curve = (carry_over, half_level * total / len(days)) if roas else (None, None)
-        rows.append((PAID_CHANNELS[paid[index]], total, *curve, roas * total, error * total, share, roas, marginal, *holdout))
+        contribution = (roas * total, error * total, share)
+        rows.append((PAID_CHANNELS[paid[index]], total, *curve, *contribution, roas, marginal, *holdout))
     return small_frame(spark, rows, _COLUMNS)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from touchledger.functions.clock import timestamp
 from touchledger.functions.columns import named
 from touchledger.functions.names import CHANNEL_GROUPS
-from touchledger.journeys.funnel import Funnel
+from touchledger.journeys.funnel import funnel_steps
 from touchledger.models.lineage import Models, Source
 from touchledger.models.steps import GROUP_STEPS, user_profiles
 from touchledger.operators.groups import Groups
@@ -57,10 +57,9 @@ def conversion_propensity(
     A logistic model learns from users first seen before ``train_before``. Those first seen from ``score_from`` on
     are scored, and ``bought`` tells what they have done so far.
     """
-    models = Models.of(spark, source)
     first_day_end = "arrived_at + INTERVAL '24' HOUR"
     first_days = (
-        models.steps.transform(Funnel.of(models.raw("page_stages")).with_stages)
+        funnel_steps(Models.of(spark, source))
         .with_totals(arrived_at="min(event_timestamp)")
         .where(f"event_timestamp <= {first_day_end} AND (conversion_timestamp <= {first_day_end}) IS NOT TRUE")
     )
@@ -91,7 +90,8 @@ def order_value_model(spark: SparkSession, source: Source, score_from: date | st
 
     examples, lowest, highest = training.selectExpr("count(*)", "min(label)", "max(label)").first()
     if examples and lowest < highest:
-        scored = LinearRegression(regParam=_PENALTY_EXAMPLES / examples, solver="normal").fit(training).transform(scored)
+        model = LinearRegression(regParam=_PENALTY_EXAMPLES / examples, solver="normal").fit(training)
+        scored = model.transform(scored)
     else:
         scored = scored.withColumn("prediction", F.lit(lowest or 0.0))
     return scored.selectExpr("user_id", "order_value", "prediction AS predicted_log_value")

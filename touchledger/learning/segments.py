@@ -67,5 +67,7 @@ def journey_segments(spark: SparkSession, source: Source) -> DataFrame:
     shares = {share: f"{steps} / total_steps" for share, steps in zip(_SHARES, GROUP_STEPS, strict=True)}
     users = materialize(Models.of(spark, source).profiles.select("user_id", "converted", *named(**shares)), "users")
     assigning, means = _settle(materialize(users.groupBy(*_SHARES).agg(*named(users="count(*)")), "mixes"))
-    placement = named(main_channel=group_name_sql(_MAIN_GROUP), segment="segment", distance=f"{_distances(means)}[segment]")
+    placement = named(
+        main_channel=group_name_sql(_MAIN_GROUP), segment="segment", distance=f"{_distances(means)}[segment]"
+    )
     return _assigned(users, assigning).select("user_id", "converted", *placement)

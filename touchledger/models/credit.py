@@ -1,45 +1,90 @@
-"""The credit ledger: each touch's weight and revenue under all five models, side by side."""
+"""Each touch's weight and revenue under all five models, side by side."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from touchledger.functions import weights
+from touchledger.functions.columns import named, stacked, struct_sql
 from touchledger.functions.money import cents_sum, round_cents
-from touchledger.functions.weights import MODELS, REVENUES, attribution_weight
-from touchledger.models.touchpoints import heavy_users, number_touches, pair_touches
-from touchledger.operators.groups import Groups
+from touchledger.functions.weights import MODELS, REVENUES, WEIGHTS, attribution_weight
+from touchledger.models.touchpoints import WHOLE_EVENT, event_order, number_touches, pair_order
+from touchledger.operators.groups import Groups, total
 
 
-def weight_columns(decay_total: str) -> dict[str, Column]:
-    """The final ``weight_*`` of a numbered touch, from ``weight_time_decay_raw`` and its journey's sum of those."""
+def revenue_sums() -> dict[str, Column]:
+    """The exact sum of each ``revenue_*`` column, under its own name."""
+    return {name: cents_sum(name) for name in REVENUES}
+
+
+def _with_credit(journeys: Groups) -> Groups:
+    """Add ``weight_*`` and ``revenue_*``. Each revenue is rounded by itself, and left-over cents go to nobody."""
     final = {f"weight_{model}": attribution_weight(model) for model in MODELS}
-    return final | {"weight_time_decay": weights.normalised("weight_time_decay_raw", decay_total)}
+    final["weight_time_decay"] = weights.normalised("weight_time_decay_raw", "decay_total")
+    revenues = {f"revenue_{model}": round_cents(f"order_value * weight_{model}") for model in MODELS}
+    return journeys.with_columns(**final).with_columns(**revenues)
 
 
-def revenue_columns() -> dict[str, Column]:
-    """The ``revenue_*`` of a weighted touch. Each is rounded by itself, and left-over cents go to nobody."""
-    return {f"revenue_{model}": round_cents(f"order_value * weight_{model}") for model in MODELS}
+def credit_pairs(pairs: Groups, through: str = WHOLE_EVENT) -> Groups:
+    """Number and credit touches that are paired with orders, keeping the event columns as far as ``through``."""
+    decayed = pairs.with_columns(weight_time_decay_raw=weights.time_decay())
+    return _with_credit(number_touches(decayed, through, decay_total=total("weight_time_decay_raw")))
 
 
-def revenue_sums() -> dict[str, Column]:
-    """The exact sum of each ``revenue_*`` column, under its own name."""
-    return {name: cents_sum(name) for name in REVENUES}
+def credit_numbered(journeys: Groups) -> Groups:
+    """Credit the rows of a stored journey table."""
+    decayed = journeys.with_columns(weight_time_decay_raw=weights.time_decay())
+    return _with_credit(decayed.with_totals(decay_total="sum(weight_time_decay_raw)"))
 
 
-def credit_touches(journeys: Groups) -> Groups:
-    """Add weights and revenues under every model to numbered journeys."""
-    raw_decay = weights.time_decay()
+def _bundles(pairs: Groups, through: str, alike: Sequence[str]) -> Groups:
+    """One numbered row for all ``touches`` of a journey that agree in the columns ``alike`` and in their role.
+
+    No model tells one middle touch from another, so they all get position 2, and the journey's two ends are a
+    minimum and a maximum. Spark computes such bundles before the shuffle, and no journey has to be put in order.
+    """
+    touch = struct_sql(*pair_order(through))
+    extent = named(size="count(*)", earliest=f"min({touch})", latest=f"max({touch})")
+    roles = stacked(
+        [
+            {"touchpoint_position": "1L", "touches": "opens"},
+            {"touchpoint_position": "2L", "touches": "size - opens - closes"},
+            {"touchpoint_position": "total_touchpoints", "touches": "closes"},
+        ]
+    )
     return (
-        journeys.with_totals(decay_total=F.sum(raw_decay))
-        .with_columns(weight_time_decay_raw=raw_decay)
-        .with_columns(**weight_columns("decay_total"))
-        .with_columns(**revenue_columns())
+        pairs.transform(lambda rows: rows.groupBy(*alike, *pairs.keys).agg(*extent))
+        .with_columns(weight_time_decay_raw=weights.time_decay())
+        .with_totals(
+            total_touchpoints="sum(size)",
+            decay_total="sum(size * weight_time_decay_raw)",
+            opening="min(earliest)",
+            closing="max(latest)",
+        )
+        .with_columns(opens="bigint(earliest = opening)", closes="bigint(latest = closing AND total_touchpoints > 1)")
+        .transform(lambda rows: rows.select("*", roles))
+        .where("touches > 0")
     )
 
 
-def credit_journeys(events: DataFrame, conversions: DataFrame, through: str) -> Groups:
-    """Pair, number and credit staged rows, keeping the event columns as far as ``through``."""
-    pairs = pair_touches(events, conversions, heavy_users(events, conversions))
-    return credit_touches(number_touches(pairs, through))
+def credit_ledger(pairs: Groups, through: str, *more: str) -> Groups:
+    """Credit in a form that is only good for adding up: a row stands for ``touches`` touches and holds their sum.
+
+    Rows keep both dates, ``order_value``, the channel and the campaign as far as ``through``, and the columns in
+    ``more``, which must follow from the user and the event columns up to ``through``.
+    """
+    single = credit_pairs(replace(pairs, heavy=None), through).with_columns(touches="1L")
+    if pairs.heavy is None:
+        return single
+    names = [name for name in ("channel", "campaign") if name in event_order(through)]
+    alike = ("event_date", *names, *more, "conversion_date", "order_value")
+    kept = (*pairs.keys, *alike, "touchpoint_position", "total_touchpoints", "touches")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*kept, *[f"{figure} * touches AS {figure}" for figure in (*WEIGHTS, *REVENUES)])
+
+    bundled = _with_credit(_bundles(pairs, through, alike))
+    return replace(bundled, light=single.light).transform(summed)

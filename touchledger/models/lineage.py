@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.functions.columns import named
+from touchledger.functions.columns import Expression, named
 from touchledger.functions.weights import REVENUES
 from touchledger.models import credit, marts, staging, steps, touchpoints
 from touchledger.operators.groups import Groups
@@ -20,6 +20,17 @@ JOURNEY_TABLE = "int_user_touchpoints"
 REVENUE_MART = "mart_attributed_revenue"
 REPORT_MART = "mart_roas_by_channel"
 
+# The six published models in dependency order, each with the attribute of Models that holds its rows.
+_ATTRIBUTES = {
+    staging.EVENTS.name: "events",
+    staging.CONVERSIONS.name: "conversions",
+    staging.SPEND.name: "spend",
+    JOURNEY_TABLE: "touchpoints",
+    REVENUE_MART: "revenue",
+    REPORT_MART: "report",
+}
+MODEL_NAMES = tuple(_ATTRIBUTES)
+
 
 class Models:
     """The models as DataFrames. ``raw`` gives an input table by its name.
@@ -30,7 +41,8 @@ class Models:
     """
 
     def __init__(self, raw: Callable[[str], DataFrame], built: Mapping[str, DataFrame] | None = None):
-        self.raw = raw
+        # A table's files are listed once, so that all models see the same ones.
+        self.raw = cache(raw)
         self._built = dict(built or {})
 
     @classmethod
@@ -53,6 +65,10 @@ class Models:
         stored = [table for table in (JOURNEY_TABLE, REVENUE_MART, REPORT_MART) if table in store]
         return Models(self.raw, {table: store.read(table) for table in stored})
 
+    def __getitem__(self, model: str) -> DataFrame:
+        """One of the six models by its published name."""
+        return getattr(self, _ATTRIBUTES[model])
+
     @cached_property
     def events(self) -> DataFrame:
         """Staged touches."""
@@ -68,6 +84,12 @@ class Models:
         """Staged ad spend."""
         return staging.SPEND.stage(self.raw("ad_spend"))
 
+    @cached_property
+    def last_day(self) -> date:
+        """The date of the latest touch or order."""
+        dates = self.events.select("event_date").union(self.conversions.select("conversion_date"))
+        return dates.selectExpr("max(event_date)").first()[0] or date.min
+
     @cached_property
     def heavy_users(self) -> HeavyKeys:
         """The users who must be spread over several tasks. Probing the raw events reads only their ids."""
@@ -75,7 +97,7 @@ class Models:
 
     @cached_property
     def _built_journeys(self) -> Groups:
-        return Groups.of(self._built[JOURNEY_TABLE].select(*touchpoints.TOUCHPOINT_COLUMNS), "user_id")
+        return Groups.of(self.touchpoints, "user_id")
 
     @cached_property
     def pairs(self) -> Groups:
@@ -84,46 +106,63 @@ class Models:
             return self._built_journeys.transform(lambda rows: rows.drop(*touchpoints.NUMBERING))
         return touchpoints.pair_touches(self.events, self.conversions, self.heavy_users)
 
-    def journeys(self, through: str = touchpoints.WHOLE_EVENT) -> Groups:
-        """The pairs numbered within each user, with the event columns as far as ``through``."""
-        return self._built_journeys if JOURNEY_TABLE in self._built else touchpoints.number_touches(self.pairs, through)
-
-    def credited(self, through: str = touchpoints.WHOLE_EVENT) -> Groups:
-        """The journeys with weights and revenues under all models."""
-        return credit.credit_touches(self.journeys(through))
-
     @cached_property
     def touchpoints(self) -> DataFrame:
         """The journey table."""
-        return self.journeys().rows().select(*touchpoints.TOUCHPOINT_COLUMNS)
+        is_built = JOURNEY_TABLE in self._built
+        rows = self._built[JOURNEY_TABLE] if is_built else touchpoints.number_touches(self.pairs).rows()
+        return rows.select(*touchpoints.TOUCHPOINT_COLUMNS)
 
     @cached_property
-    def ledger(self) -> DataFrame:
-        """One row per credited touch, with its channel and campaign."""
-        return self.credited(through="campaign").rows()
+    def credited(self) -> Groups:
+        """The rows of the journey table with their weights and revenues under all models."""
+        if JOURNEY_TABLE in self._built:
+            return credit.credit_numbered(self._built_journeys)
+        return credit.credit_pairs(self.pairs)
+
+    def ledger(self, through: str = "campaign", **more: Expression) -> Groups:
+        """Credit for adding up, with ``more`` columns to add it up by; see :func:`credit.credit_ledger`."""
+        if JOURNEY_TABLE in self._built:
+            return self.credited.with_columns(touches="1L", **more)
+        return credit.credit_ledger(self.pairs.with_columns(**more), through, *more)
+
+    @cached_property
+    def _revenue_parts(self) -> DataFrame:
+        """Rows that add up to the revenue mart."""
+        if REVENUE_MART in self._built:
+            return self._built[REVENUE_MART]
+        return self.ledger().transform(marts.buyer_revenue).rows()
 
     @cached_property
     def revenue(self) -> DataFrame:
         """The revenue mart."""
-        return self._built[REVENUE_MART] if REVENUE_MART in self._built else marts.attributed_revenue(self.ledger)
+        if REVENUE_MART in self._built:
+            return self._built[REVENUE_MART]
+        return marts.regroup_revenue(self._revenue_parts, *marts.REVENUE_KEY)
 
     @cached_property
     def report(self) -> DataFrame:
         """The return-on-spend mart."""
-        return self._built[REPORT_MART] if REPORT_MART in self._built else marts.roas_report(self.revenue, self.spend)
+        if REPORT_MART in self._built:
+            return self._built[REPORT_MART]
+        return marts.roas_report(self._revenue_parts, self.spend)
 
     def report_between(self, first: date, last: date) -> DataFrame:
         """The report's rows for a range of dates, which are picked before revenue and spend are summed."""
         in_range = f"BETWEEN DATE '{first}' AND DATE '{last}'"
-        return marts.roas_report(self.revenue.where(f"event_date {in_range}"), self.spend.where(f"spend_date {in_range}"))
+        revenue = self._revenue_parts.where(f"event_date {in_range}")
+        return marts.roas_report(revenue, self.spend.where(f"spend_date {in_range}"))
+
+    @cached_property
+    def report_facts(self) -> DataFrame:
+        """Rows whose spend, impressions and revenues add up to the report's, without building its daily rows first."""
+        is_built = REPORT_MART in self._built
+        facts = self.report if is_built else marts.with_spend_facts(self.ledger().rows(), self.spend)
+        return facts.select(*marts.REPORT_KEY, "total_spend", "total_impressions", *REVENUES)
 
     def report_totals(self, *keys: str) -> DataFrame:
-        """The report's spend, impressions and revenues summed by ``keys``, without building its daily rows first."""
-        if REPORT_MART in self._built:
-            facts = self.report
-        else:
-            facts = marts.with_spend_facts(self.ledger.select(*marts.REVENUE_KEY, *REVENUES), self.spend)
-        return facts.groupBy(*keys).agg(*named(**marts.spend_sums(), **credit.revenue_sums()))
+        """The report's spend, impressions and revenues summed by ``keys``, with null keys falling together."""
+        return self.report_facts.groupBy(*keys).agg(*named(**marts.spend_sums(), **credit.revenue_sums()))
 
     @cached_property
     def steps(self) -> Groups:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from touchledger.functions.columns import Expression, named
 from touchledger.functions.money import money_sum, rounded_ratio
-from touchledger.functions.weights import MODELS, REVENUES
+from touchledger.functions.weights import MODELS
 from touchledger.models.credit import revenue_sums
 
 CAMPAIGN = ("channel", "campaign")
@@ -23,13 +23,13 @@ def spend_sums() -> dict[str, Expression]:
     return {"total_spend": money_sum("total_spend"), "total_impressions": "coalesce(sum(total_impressions), 0)"}
 
 
-def attributed_revenue(ledger: DataFrame) -> DataFrame:
-    """Credited revenue and distinct buyers by the date, channel and campaign of the touch."""
-    return ledger.groupBy(*REVENUE_KEY).agg(*named(converted_users="count(DISTINCT user_id)", **revenue_sums()))
+def buyer_revenue(ledger: DataFrame) -> DataFrame:
+    """Each buyer's own rows of the revenue mart. All their figures add up, the count of distinct buyers too."""
+    return ledger.groupBy("user_id", *REVENUE_KEY).agg(*named(converted_users="1L", **revenue_sums())).drop("user_id")
 
 
 def regroup_revenue(revenue: DataFrame, *keys: str) -> DataFrame:
-    """Sum rows of the revenue mart by ``keys``. A buyer counts once for each row that they are in."""
+    """Sum rows of the revenue mart, or of single buyers, by ``keys``. A buyer counts once for each of their rows."""
     return revenue.groupBy(*keys).agg(*named(converted_users="sum(converted_users)", **revenue_sums()))
 
 
@@ -42,7 +42,7 @@ def spend_facts(spend: DataFrame) -> DataFrame:
 def with_spend_facts(touches: DataFrame, spend: DataFrame) -> DataFrame:
     """Rows about touches and staged spend rows in one table by ``report_date``, null where a column is not theirs.
 
-    Summing this sets revenue against spend at any grain in one shuffle, with null keys falling together.
+    Summing this sets revenue against spend at any grain like a full outer join, but in one shuffle and without a sort.
     """
     dated = touches.withColumnRenamed("event_date", "report_date")
     return dated.unionByName(spend_facts(spend), allowMissingColumns=True)
@@ -53,14 +53,14 @@ def daily_spend(spend: DataFrame) -> DataFrame:
     return spend_facts(spend).groupBy(*REPORT_KEY).agg(*named(**spend_sums()))
 
 
-def match_spend(revenue: DataFrame, spend_by_day: DataFrame) -> DataFrame:
+def match_spend(revenue: DataFrame, spend: DataFrame) -> DataFrame:
     """Put revenue and spend side by side, keeping unpaid channels as well as spend that earned nothing.
 
     A null key matches nothing. Missing amounts are 0, but ``converted_users`` stays null without revenue.
     """
-    both = revenue.withColumnRenamed("event_date", "report_date").join(spend_by_day, list(REPORT_KEY), "full")
-    amounts = ("total_spend", "total_impressions", *REVENUES)
-    return both.selectExpr(*REPORT_ORDER, *[f"coalesce({name}, 0) AS {name}" for name in amounts])
+    kept_apart = named(is_unkeyed_spend=f"converted_users IS NULL AND NOT ({IS_CAMPAIGN_DAY})")
+    sums = named(converted_users="sum(converted_users)", **spend_sums(), **revenue_sums())
+    return with_spend_facts(revenue, spend).groupBy(*REPORT_KEY, *kept_apart).agg(*sums).drop("is_unkeyed_spend")
 
 
 def with_metrics(matched: DataFrame) -> DataFrame:
@@ -72,5 +72,5 @@ def with_metrics(matched: DataFrame) -> DataFrame:
 
 
 def roas_report(revenue: DataFrame, spend: DataFrame) -> DataFrame:
-    """The main report, from the revenue mart and staged spend."""
-    return with_metrics(match_spend(revenue, daily_spend(spend)))
+    """The main report, from staged spend and the revenue mart or rows that add up to it."""
+    return with_metrics(match_spend(revenue, spend))

@@ -1,0 +1,3 @@
+-- The date of the latest touch or order.
+SELECT max(event_date) AS last_day
+FROM (SELECT event_date FROM stg_raw_events UNION ALL SELECT conversion_date FROM stg_conversions)

@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from touchledger.functions.columns import Expression, derived, named
+from touchledger.functions.columns import Expression, derived, named, struct_sql
 from touchledger.functions.money import money_sum
 from touchledger.functions.names import CHANNEL_GROUPS, channel_group, channel_group_no
-from touchledger.models.touchpoints import WHOLE_EVENT, event_order, first_orders, in_event_order
-from touchledger.operators.groups import Groups, position
+from touchledger.models.touchpoints import WHOLE_EVENT, cut_events, event_order, first_orders
+from touchledger.operators.groups import Groups, Measure, group_size, position
 from touchledger.operators.skew import HeavyKeys
 
 # What became of a user; the same on all of their steps.
@@ -32,9 +32,10 @@ def user_steps(events: DataFrame, conversions: DataFrame, heavy: HeavyKeys) -> G
     )
 
 
-def number_steps(steps: Groups, through: str = WHOLE_EVENT) -> Groups:
-    """Add ``step_no`` and ``total_steps``, keeping the event columns as far as ``through``."""
-    return in_event_order(steps, through).with_totals(total_steps="count(*)").with_measures(step_no=position())
+def number_steps(steps: Groups, through: str = WHOLE_EVENT, **more: Measure) -> Groups:
+    """Add ``step_no``, ``total_steps`` and ``more`` measures, keeping the event columns as far as ``through``."""
+    order = event_order(through)
+    return cut_events(steps, through).windowed(order, step_no=position(), total_steps=group_size(), **more)
 
 
 def user_profiles(steps: Groups, through: str = "channel", **more: Expression) -> DataFrame:
@@ -46,7 +47,7 @@ def user_profiles(steps: Groups, through: str = "channel", **more: Expression) -
     profiles = steps.aggregated(
         *OUTCOME,
         total_steps="count(*)",
-        first_step=f"min(struct({', '.join(event_order(through))}))",
+        first_step=f"min({struct_sql(*event_order(through))})",
         **{name: f"count_if(group_no = {number})" for number, name in enumerate(GROUP_STEPS)},
         **more,
     )
@@ -61,5 +62,8 @@ def channel_sets(profiles: DataFrame) -> DataFrame:
 
 def outcome_measures() -> dict[str, Expression]:
     """``converters``, ``conversion_rate`` and the converters' ``revenue`` among rows that each stand for one user."""
-    converters = OUTCOME_COUNTS["converters"]
-    return {"converters": converters, "conversion_rate": f"{converters} / count(*)", "revenue": money_sum("order_value")}
+    return {
+        "converters": "count_if(converted)",
+        "conversion_rate": "count_if(converted) / count(*)",
+        "revenue": money_sum("order_value"),
+    }

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.functions.columns import named
-from touchledger.operators.groups import Groups, position
+from touchledger.functions.columns import named, struct_sql
+from touchledger.operators.groups import Groups, Measure, group_size, position
 from touchledger.operators.skew import HeavyKeys, find_heavy_keys, join_on, spread_join
 
 # Time decides the order of a journey. The other columns only settle ties, so that reruns agree.
@@ -40,8 +40,7 @@ TOUCHPOINT_COLUMNS = (
     *NUMBERING,
 )
 
-_PRECEDES_ORDER = "event_timestamp <= conversion_timestamp"
-_PAIR_TIMES = ("event_timestamp", "conversion_timestamp")
+PRECEDES_ORDER = "event_timestamp <= conversion_timestamp"
 
 
 def event_order(through: str) -> tuple[str, ...]:
@@ -53,10 +52,15 @@ def event_order(through: str) -> tuple[str, ...]:
     return EVENT_ORDER[: EVENT_ORDER.index(through) + 1]
 
 
-def in_event_order(events: Groups, through: str, *then_by: str) -> Groups:
-    """Order each user's events by :func:`event_order`, dropping the event columns beyond it."""
-    order = event_order(through)
-    return events.transform(lambda rows: rows.drop(*EVENT_ORDER[len(order) :])).in_order(*order, *then_by)
+def pair_order(through: str) -> tuple[str, ...]:
+    """The order of a journey whose touches are paired with orders: that of the events, then that of the orders."""
+    return (*event_order(through), *CONVERSION_ORDER)
+
+
+def cut_events(events: Groups, through: str) -> Groups:
+    """Drop the event columns beyond those of :func:`event_order`."""
+    unread = EVENT_ORDER[len(event_order(through)) :]
+    return events.transform(lambda rows: rows.drop(*unread))
 
 
 def heavy_users(events: DataFrame, conversions: DataFrame | None = None) -> HeavyKeys:
@@ -65,34 +69,34 @@ def heavy_users(events: DataFrame, conversions: DataFrame | None = None) -> Heav
     return find_heavy_keys(events.where("user_id IS NOT NULL"), "user_id", partners=orders)
 
 
-def pair_touches(events: DataFrame, conversions: DataFrame, heavy: HeavyKeys) -> Groups:
+def pair_touches(events: DataFrame, conversions: DataFrame, heavy: HeavyKeys | None = None) -> Groups:
     """Pair each staged event with each order of its user at or after it, grouped by user.
 
     Later events cannot have caused the order and are left out. A user is expected to have one order; one with
     several has a pair for each, and all pairs form one journey.
     """
+    heavy = heavy_users(events, conversions) if heavy is None else heavy
     events = events.drop("event_hour", "event_dow")
-    return Groups.of_join(events, conversions, heavy, condition=F.expr(_PRECEDES_ORDER), spread_by=_PAIR_TIMES)
+    return Groups.of_join(events, conversions, heavy, condition=F.expr(PRECEDES_ORDER))
 
 
-def number_touches(pairs: Groups, through: str = WHOLE_EVENT) -> Groups:
-    """Add each touch's position, the journey's length and the flags for its two ends."""
+def number_touches(pairs: Groups, through: str = WHOLE_EVENT, **more: Measure) -> Groups:
+    """Add each touch's position, the journey's length, the flags for its two ends and ``more`` measures."""
     opens, closes = "touchpoint_position = 1", "touchpoint_position = total_touchpoints"
     return (
-        in_event_order(pairs, through, *CONVERSION_ORDER)
-        .with_totals(total_touchpoints="count(*)")
-        .with_measures(touchpoint_position=position())
+        cut_events(pairs, through)
+        .windowed(pair_order(through), touchpoint_position=position(), total_touchpoints=group_size(), **more)
         .with_columns(
             is_first_touch=opens,
             is_last_touch=closes,
-            touchpoint_type=f"if({opens}, 'first', if({closes}, 'last', 'middle'))",
+            touchpoint_type=f"CASE WHEN {opens} THEN 'first' WHEN {closes} THEN 'last' ELSE 'middle' END",
         )
     )
 
 
 def first_orders(conversions: DataFrame) -> DataFrame:
     """Each user's first staged conversion."""
-    first = f"min(struct({', '.join(CONVERSION_ORDER)}, conversion_date))"
+    first = f"min({struct_sql(*CONVERSION_ORDER, 'conversion_date')})"
     identified = conversions.where("user_id IS NOT NULL")
     return identified.groupBy("user_id").agg(*named(earliest=first)).select("user_id", "earliest.*")
 
@@ -105,7 +109,7 @@ def last_order_times(conversions: DataFrame) -> DataFrame:
 def affected_users(new_events: DataFrame, changed_orders: DataFrame, all_orders: DataFrame) -> DataFrame:
     """The users whose journey may change: their orders did, or a new touch precedes one. Most new touches do not."""
     touched = new_events.groupBy("user_id").agg(*named(event_timestamp="min(event_timestamp)"))
-    buyers = join_on(touched, last_order_times(all_orders), ["user_id"], "left_semi", F.expr(_PRECEDES_ORDER))
+    buyers = join_on(touched, last_order_times(all_orders), ["user_id"], "left_semi", F.expr(PRECEDES_ORDER))
     return buyers.select("user_id").union(changed_orders.select("user_id")).distinct()
 
 
@@ -114,18 +118,18 @@ def first_per_session(events: DataFrame, through: str, *constant: str) -> DataFr
 
     ``constant`` names further columns to keep, which must depend on the user alone.
     """
-    order = ", ".join(name for name in event_order(through) if name != "session_id")
+    event = struct_sql(*[name for name in event_order(through) if name != "session_id"], "event_date")
     session = ("user_id", "session_id", *constant)
-    firsts = events.groupBy(*session).agg(*named(opening=f"min(struct({order}, event_date))"))
+    firsts = events.groupBy(*session).agg(*named(opening=f"min({event})"))
     return firsts.select(*session, "opening.*")
 
 
 def flag_events(events: DataFrame, conversions: DataFrame, heavy: HeavyKeys) -> DataFrame:
     """All staged events with the orders they precede; ``is_converted_user`` is false where there is none."""
-    precedes = F.expr(_PRECEDES_ORDER)
+    precedes = F.expr(PRECEDES_ORDER)
     if heavy.has_many_partners:
         # An outer join cannot cut up a user's orders, so the events that match none are found separately.
-        pairs = spread_join(events, conversions, heavy, "inner", precedes, spread_by=_PAIR_TIMES)
+        pairs = spread_join(events, conversions, heavy, "inner", precedes)
         unmatched = spread_join(events, last_order_times(conversions), heavy, "left_anti", precedes)
         flagged = pairs.unionByName(unmatched, allowMissingColumns=True)
     else:

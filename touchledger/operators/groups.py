@@ -1,16 +1,16 @@
 """Window functions over groups of any size.
 
 A Spark window sorts each group in one task. :class:`Groups` keeps that single-shuffle plan for ordinary keys
-and takes heavy keys another way: their rows are range-partitioned into ordered slices, each slice runs its own
-window, and a summary of one row per slice carries counts, sums and neighbours across the borders.
+and takes heavy keys another way: their rows are range-partitioned into ordered slices, and a summary of one row
+per slice carries counts, sums and neighbours across the borders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.columns import Expression, column, derived, named
@@ -19,63 +19,120 @@ from touchledger.session import shuffle_partitions
 from touchledger.sources.scratch import materialize
 
 _SLICE = "_slice"
+# Rises by one from row to row of a slice.
+_SERIAL = "_serial"
+
+_ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A value that depends on a row's place in its group, and how to continue it from slice to slice."""
+    """A window function, and how to continue it from slice to slice. Each part makes SQL from a window's SQL.
+
+    ``in_group`` is the value over a whole group's rows. ``carried`` aggregates each slice and, over the group's
+    slices, gives what one must know of the others. ``in_slice`` is the value from that and the slice's own rows.
+    """
 
-    within: Callable[[WindowSpec], Column]
-    summary: Callable[[Column], Column]
-    carried: Callable[[Column, WindowSpec], Column]
-    combined: Callable[[Column, Column], Column]
+    in_group: Callable[[str], str]
+    carried: Callable[[str], str]
+    in_slice: Callable[[str, str], str]
 
 
-def _running(
-    aggregate: Callable[[Column], Column], value: Expression, combined: Callable[[Column, Column], Column]
-) -> Measure:
-    total = aggregate(column(value))
+def position() -> Measure:
+    """The row's number in its group, from 1, as a 64-bit integer."""
     return Measure(
-        within=lambda window: total.over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        summary=lambda _: total,
-        carried=lambda summary, slices: aggregate(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1)),
-        combined=combined,
+        in_group=lambda rows: f"bigint(row_number() OVER ({rows}))",
+        carried=lambda slices: f"sum(count(*)) OVER ({slices} {_SO_FAR}) - max({_SERIAL})",
+        in_slice=lambda rows, carried: f"{_SERIAL} + {carried}",
     )
 
 
-def running_sum(value: Expression) -> Measure:
-    """The sum of ``value``, which must never be null, up to and including the row."""
-    return _running(F.sum, value, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
+def total(value: str) -> Measure:
+    """The sum of ``value`` over the whole group."""
+    return Measure(
+        in_group=lambda rows: f"sum({value}) OVER ({rows} {_ALL})",
+        carried=lambda slices: f"sum(sum({value})) OVER ({slices} {_ALL})",
+        in_slice=lambda rows, carried: carried,
+    )
 
 
-def running_max(value: Expression) -> Measure:
-    """The greatest non-null ``value`` up to and including the row."""
-    return _running(F.max, value, F.greatest)
+def group_size() -> Measure:
+    """The number of rows in the whole group."""
+    return total("1")
 
 
-def position() -> Measure:
-    """The row's number in its group, from 1, as a 64-bit integer."""
-    return running_sum("1")
+def running_sum(value: str) -> Measure:
+    """The sum of ``value``, which must never be null, up to and including the row."""
+    return Measure(
+        in_group=lambda rows: f"sum({value}) OVER ({rows} {_SO_FAR})",
+        carried=lambda slices: f"sum(sum({value})) OVER ({slices} {_EARLIER})",
+        in_slice=lambda rows, carried: f"sum({value}) OVER ({rows} {_SO_FAR}) + coalesce({carried}, 0)",
+    )
+
+
+def running_max(value: str) -> Measure:
+    """The greatest non-null ``value`` up to and including the row."""
+    return Measure(
+        in_group=lambda rows: f"max({value}) OVER ({rows} {_SO_FAR})",
+        carried=lambda slices: f"max(max({value})) OVER ({slices} {_EARLIER})",
+        in_slice=lambda rows, carried: f"greatest(max({value}) OVER ({rows} {_SO_FAR}), {carried})",
+    )
 
 
-def previous(value: Expression) -> Measure:
+def previous(value: str) -> Measure:
     """``value``, which must never be null, of the row before; null on the first row."""
     return Measure(
-        within=lambda window: F.lag(column(value)).over(window),
-        summary=lambda order: F.max_by(column(value), order),
-        carried=lambda summary, slices: F.lag(summary).over(slices),
-        combined=F.coalesce,
+        in_group=lambda rows: f"lag({value}) OVER ({rows})",
+        carried=lambda slices: f"lag(max_by({value}, {_SERIAL})) OVER ({slices})",
+        in_slice=lambda rows, carried: f"coalesce(lag({value}) OVER ({rows}), {carried})",
     )
 
 
+def _window(keys: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)}"
+
+
+def _stored_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the rows into sorted ranges, and store them, as range borders are sampled and all readers need the same.
+
+    The input partition is the last range key, so that a flood of copies is cut up too.
+    """
+    return materialize(
+        rows.withColumn(_SLICE, F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, _SLICE)
+        .sortWithinPartitions(*order)
+        .withColumns({_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}),
+        "slices",
+    )
+
+
+def _across_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
+    slices, slice_key = _stored_slices(rows, (*keys, *order)), (*keys, _SLICE)
+    carried = {f"_carried_{name}": measure.carried(_window(keys, [_SLICE])) for name, measure in measures.items()}
+    # Slices are ranges of (key, order), so there are at most as many rows here as slices plus heavy keys.
+    borders = F.broadcast(slices.groupBy(*slice_key).agg(*named(**carried)))
+    own_rows = _window(slice_key, [_SERIAL])
+    values = {name: measure.in_slice(own_rows, f"_carried_{name}") for name, measure in measures.items()}
+    bordered = join_on(slices, borders, slice_key, null_safe=True)
+    return bordered.withColumns(derived(**values)).drop(_SLICE, _SERIAL, *carried)
+
+
 @dataclass(frozen=True)
 class Groups:
-    """Rows grouped by ``keys``, with those of heavy keys held apart. ``heavy`` is None if there are none."""
+    """Rows grouped by ``keys``, with those of heavy keys held apart. ``heavy`` is None if there are none.
+
+    ``are_light_keys_small`` is false if there were too many heavy keys to hold all of them apart. The rest can still
+    be sorted in a task each, but might not fit into memory.
+    """
 
     keys: tuple[str, ...]
     light: DataFrame
     heavy: DataFrame | None = None
-    order: tuple[str, ...] = ()
+    are_light_keys_small: bool = True
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> Groups:
@@ -85,27 +142,32 @@ class Groups:
     @classmethod
     def split(cls, rows: DataFrame, heavy: HeavyKeys) -> Groups:
         """Group ``rows`` whose heavy keys are already known."""
-        return cls(heavy.columns, heavy.light_rows(rows), heavy.heavy_rows(rows) if heavy else None)
+        return cls(heavy.columns, heavy.light_rows(rows), heavy.heavy_rows(rows) if heavy else None, heavy.is_complete)
 
     @classmethod
     def of_join(
-        cls,
-        rows: DataFrame,
-        partners: DataFrame,
-        heavy: HeavyKeys,
-        how: str = "inner",
-        condition: Column | None = None,
-        spread_by: Sequence[str] = (),
+        cls, rows: DataFrame, partners: DataFrame, heavy: HeavyKeys, how: str = "inner", condition: Column | None = None
     ) -> Groups:
-        """Group a join by its key. For light keys the join's shuffle also serves every later window."""
+        """Group a join by its key. Unless the probe for ``heavy`` has counted the partners, a key may have only one.
+
+        For light keys the join's shuffle also serves every later window. The rows of heavy keys stay where they are
+        if their partners are few enough to broadcast, and are salted if not.
+        """
         light = join_on(heavy.light_rows(rows), heavy.light_rows(partners), heavy.columns, how, condition)
         if not heavy:
             return cls(heavy.columns, light)
-        sides = heavy.heavy_rows(rows), heavy.heavy_rows(partners)
-        return cls(heavy.columns, light, spread_join(*sides, heavy, how, condition, spread_by=spread_by))
+        rows, partners = heavy.heavy_rows(rows), heavy.heavy_rows(partners)
+        if heavy.has_many_partners:
+            joined = spread_join(rows, partners, heavy, how, condition)
+        else:
+            joined = join_on(rows, F.broadcast(partners), heavy.columns, how, condition)
+        return cls(heavy.columns, light, joined, heavy.is_complete)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Groups:
-        """Run a step that treats each row by itself and keeps the columns that it does not know."""
+        """Run a step that treats each key by itself and keeps the key columns.
+
+        Light keys keep their partitioning, so a step that groups by them needs no further shuffle.
+        """
         return replace(self, light=step(self.light), heavy=None if self.heavy is None else step(self.heavy))
 
     def where(self, condition: Expression) -> Groups:
@@ -115,73 +177,34 @@ class Groups:
     def with_columns(self, **expressions: Expression) -> Groups:
         """Add columns that depend on the row alone."""
         columns = derived(**expressions)
-        return self.transform(lambda rows: rows.withColumns(columns))
-
-    def apply(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Run a step that treats each key by itself and return all its rows.
-
-        Light keys keep their partitioning, so the step needs no further shuffle for them.
-        """
-        light = step(self.light)
-        return light if self.heavy is None else light.unionByName(step(self.heavy.drop(_SLICE)))
+        return self.transform(lambda rows: rows.withColumns(columns)) if columns else self
 
     def rows(self) -> DataFrame:
         """All rows, of light and heavy keys."""
-        return self.apply(lambda rows: rows)
+        return self.light if self.heavy is None else self.light.unionByName(self.heavy)
 
     def aggregated(self, *by: str, **aggregates: Expression) -> DataFrame:
         """One row for each key and value of the further columns ``by``."""
         columns = named(**aggregates)
-        return self.apply(lambda rows: rows.groupBy(*self.keys, *by).agg(*columns))
-
-    def in_order(self, *order: str) -> Groups:
-        """Order each group by the columns, ascending with nulls first. Rows that tie must be interchangeable.
-
-        The slices of heavy keys are stored, because range borders are sampled and all readers must see the
-        same ones. The input partition is the last range key, so that a flood of copies is cut up too.
-        """
-        if self.heavy is None:
-            return replace(self, order=order)
-        sliced = (
-            self.heavy.withColumn(_SLICE, F.spark_partition_id())
-            .repartitionByRange(shuffle_partitions(self.heavy.sparkSession), *self.keys, *order, _SLICE)
-            .withColumn(_SLICE, F.spark_partition_id())
-        )
-        return replace(self, order=order, heavy=materialize(sliced, "slices"))
+        return self.transform(lambda rows: rows.groupBy(*self.keys, *by).agg(*columns)).rows()
 
     def with_totals(self, **aggregates: Expression) -> Groups:
         """Give every row the aggregates of its whole group. Each must be a single aggregate function."""
         window = Window.partitionBy(*self.keys)
-        if self.order:
-            # With the same ordering as the measures, Spark evaluates both in one pass over the group.
-            window = window.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        light = self.light.withColumns({name: column(total).over(window) for name, total in aggregates.items()})
+        light = self.light.withColumns({name: column(value).over(window) for name, value in aggregates.items()})
         if self.heavy is None:
             return replace(self, light=light)
         # One row per heavy key, and their number is bounded.
-        totals = self.heavy.groupBy(*self.keys).agg(*named(**aggregates))
-        return replace(self, light=light, heavy=join_on(self.heavy, F.broadcast(totals), self.keys, null_safe=True))
-
-    def with_measures(self, **measures: Measure) -> Groups:
-        """Give every row values that depend on its place in the order set by :meth:`in_order`."""
-        if not self.order:
-            raise ValueError("Call in_order before asking for measures.")
-        window = Window.partitionBy(*self.keys).orderBy(*self.order)
-        light = self.light.withColumns({name: measure.within(window) for name, measure in measures.items()})
-        return replace(self, light=light, heavy=None if self.heavy is None else self._across_slices(measures))
-
-    def _across_slices(self, measures: dict[str, Measure]) -> DataFrame:
-        slice_keys = (*self.keys, _SLICE)
-        summaries = self.heavy.groupBy(*slice_keys).agg(
-            *[measure.summary(F.struct(*self.order)).alias(name) for name, measure in measures.items()]
-        )
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carried = {f"_carried_{name}": measure.carried(F.col(name), slices) for name, measure in measures.items()}
-        # Slices are ranges of (key, order), so there are at most as many rows here as slices plus heavy keys.
-        borders = F.broadcast(summaries.withColumns(carried).select(*slice_keys, *carried))
-        window = Window.partitionBy(*slice_keys).orderBy(*self.order)
-        return (
-            join_on(self.heavy, borders, slice_keys, null_safe=True)
-            .withColumns({n: m.combined(m.within(window), F.col(f"_carried_{n}")) for n, m in measures.items()})
-            .drop(*carried)
-        )
+        totals = F.broadcast(self.heavy.groupBy(*self.keys).agg(*named(**aggregates)))
+        return replace(self, light=light, heavy=join_on(self.heavy, totals, self.keys, null_safe=True))
+
+    def windowed(self, order: Sequence[str], **measures: Measure) -> Groups:
+        """Give every row values that depend on its place in the group.
+
+        Groups are ordered by the columns in ``order``, ascending with nulls first. Rows that tie must be
+        interchangeable.
+        """
+        window = _window(self.keys, order)
+        light = self.light.withColumns({name: F.expr(measure.in_group(window)) for name, measure in measures.items()})
+        heavy = None if self.heavy is None else _across_slices(self.heavy, self.keys, order, measures)
+        return replace(self, light=light, heavy=heavy)

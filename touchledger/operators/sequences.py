@@ -18,29 +18,37 @@ _FAN_IN = 2_000
 _LEVELS = 3
 
 
-def sequences(groups: Groups, symbol: str, shorten: Shorten, least: Sequence[str] = ()) -> DataFrame:
-    """One row per key whose ``symbols`` list the non-null ``symbol`` of its ordered rows.
+def sequences(
+    groups: Groups, order: Sequence[str], symbol: str, shorten: Shorten, least: Sequence[str] = ()
+) -> DataFrame:
+    """One row per key whose ``symbols`` list the non-null ``symbol`` of its rows in ``order``.
 
     A heavy key's list is built as a tree of short pieces, and ``shorten`` drops from each piece the symbols that
     cannot matter to the caller wherever the piece stands. Of each column in ``least`` the minimum is kept.
     """
-    listed = f"collect_list(if({symbol} IS NULL, NULL, struct({', '.join(groups.order)}, {symbol} AS _symbol)))"
     minima = {name: f"min({name})" for name in least}
-    light = groups.light.groupBy(*groups.keys).agg(*named(symbols=f"sort_array({listed})._symbol", **minima))
-    if groups.heavy is None:
-        return light
+    fan_in = min(max(size_limit(groups.light.sparkSession, HEAVY_KEY_ROWS), 2), _FAN_IN)
+
+    def at_once(rows: DataFrame) -> DataFrame:
+        listed = f"collect_list(if({symbol} IS NULL, NULL, struct({', '.join(order)}, {symbol} AS _symbol)))"
+        return rows.groupBy(*groups.keys).agg(*named(symbols=f"sort_array({listed})._symbol", **minima))
 
     def joined(pieces: DataFrame, *by: Column) -> DataFrame:
         in_order = "flatten(sort_array(collect_list(struct(_place, symbols))).symbols)"
-        kept = named(symbols=in_order, **minima)
-        return pieces.groupBy(*groups.keys, *by).agg(*kept).withColumn("symbols", shorten(F.col("symbols")))
-
-    fan_in = min(max(size_limit(light.sparkSession, HEAVY_KEY_ROWS), 2), _FAN_IN)
-    placed = groups.with_measures(_place=position())
-    pieces = placed.with_columns(symbols=f"if({symbol} IS NULL, array(), array({symbol}))").heavy
-    for _ in range(_LEVELS):
-        pieces = joined(pieces, *named(_place=f"_place div {fan_in}"))
-    return light.unionByName(joined(pieces))
+        longer = pieces.groupBy(*groups.keys, *by).agg(*named(symbols=in_order, **minima))
+        return longer.withColumn("symbols", shorten(F.col("symbols")))
+
+    def piece_by_piece(rows: DataFrame) -> DataFrame:
+        pieces = rows.withColumn("symbols", F.expr(f"if({symbol} IS NULL, array(), array({symbol}))"))
+        for _ in range(_LEVELS):
+            pieces = joined(pieces, *named(_place=f"_place div {fan_in}"))
+        return joined(pieces)
+
+    if groups.heavy is None:
+        return at_once(groups.light)
+    placed = groups.windowed(order, _place=position())
+    light = at_once(groups.light) if groups.are_light_keys_small else piece_by_piece(placed.light)
+    return light.unionByName(piece_by_piece(placed.heavy))
 
 
 def without_runs(symbols: Column) -> Column:

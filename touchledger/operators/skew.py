@@ -7,92 +7,93 @@ only how the work is laid out: every row is processed either way, with the same
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, shuffle_partitions, size_limit
-from touchledger.sources.tables import small_frame
+from touchledger.session import HEAVY_KEY_ROWS, shuffle_partitions, size_limit
+from touchledger.sources.tables import is_small
 
 # A key at the limit shows up this often in the probe, which measures it to about ten percent.
 _PROBES_AT_LIMIT = 100
 # Join partners multiply a key's rows, so that many times fewer of them make it heavy.
 _PARTNER_WEIGHT = 100
-
-
-def _key_hash(columns: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(columns)})"
-
-
-@dataclass(frozen=True)
-class HeavyKey:
-    """The hash of a heavy key, and into how many parts each side of a join is cut for it."""
-
-    key_hash: int
-    row_parts: int
-    partner_parts: int
+# Parts go to tasks by their hash, which evens out only if there are several for each.
+_PARTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The heavy values of some key columns. There are never more than the session has shuffle partitions."""
+    """The heavy values of some key ``columns``, known by their hashes.
+
+    ``row_parts`` lists each, heaviest first, with the number of parts into which a join cuts its rows.
+    ``partner_parts`` does the same for the other side, and is empty if all of them together have few partners.
+    """
 
     columns: tuple[str, ...]
-    found: tuple[HeavyKey, ...] = ()
+    row_parts: Mapping[int, int] = field(default_factory=dict)
+    partner_parts: Mapping[int, int] = field(default_factory=dict)
+    is_complete: bool = True
 
     def __bool__(self) -> bool:
-        return bool(self.found)
+        return bool(self.row_parts)
 
     @property
     def has_many_partners(self) -> bool:
-        """Whether some key is heavy on the partner side."""
-        return any(key.partner_parts > 1 for key in self.found)
+        """Whether the heavy keys have too many join partners to copy them to every task."""
+        return bool(self.partner_parts)
 
-    def _matches(self) -> str:
-        return f"{_key_hash(self.columns)} IN ({', '.join(f'{key.key_hash}L' for key in self.found)})"
+    @property
+    def key_hash(self) -> str:
+        """The SQL for the hash of a row's key."""
+        return f"xxhash64({', '.join(self.columns)})"
+
+    @property
+    def is_heavy(self) -> str:
+        """The SQL that tells whether a row has a heavy key."""
+        return f"{self.key_hash} IN ({', '.join(f'{key}L' for key in self.row_parts)})" if self else "false"
 
     def light_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        return rows.where(f"NOT {self._matches()}") if self else rows
+        return rows.where(f"NOT {self.is_heavy}") if self else rows
 
     def heavy_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the heavy keys."""
-        return rows.where(self._matches() if self else "false")
+        return rows.where(self.is_heavy)
 
 
-def _probe(rows: DataFrame, columns: Sequence[str], limit: float, is_partner: bool) -> DataFrame:
+def _probe(rows: DataFrame, key_hash: str, limit: float, side: str) -> DataFrame:
+    """A sample of the keys, in which the ``load`` of a key with ``limit`` rows adds up to about 1."""
     rate = min(1.0, _PROBES_AT_LIMIT / limit)
-    load = f"{1.0 / (rate * limit)}D"
-    row_load, partner_load = ("0D", load) if is_partner else (load, "0D")
-    probes = rows.selectExpr(*columns).sample(rate, seed=0)
-    return probes.selectExpr(f"{_key_hash(columns)} key_hash", f"{row_load} row_load", f"{partner_load} partner_load")
+    probes = rows.selectExpr(f"{key_hash} AS key_hash", f"{1 / (rate * limit)}D AS load", f"'{side}' AS side")
+    return probes.sample(rate, seed=0)
 
 
 def find_heavy_keys(rows: DataFrame, *columns: str, partners: DataFrame | None = None) -> HeavyKeys:
     """Estimate which keys have too many rows, or too many join ``partners``, for one task.
 
-    This costs one scan of the key columns and shuffles only a small probe of them. At most one key per shuffle
-    partition is reported, the heaviest first, so a key that is left out fills at most one average task.
+    This costs one scan of the key columns and shuffles only a small probe of them; small inputs need none. At most
+    one key per shuffle partition is reported, so a key that is left out fills at most one average task.
     """
-    spark = rows.sparkSession
-    limit, tasks = size_limit(spark, HEAVY_KEY_ROWS), shuffle_partitions(spark)
-    probes = _probe(rows, columns, limit, is_partner=False)
+    nothing = HeavyKeys(columns)
+    if is_small(rows) and (partners is None or is_small(partners)):
+        return nothing
+    limit, tasks = size_limit(rows.sparkSession, HEAVY_KEY_ROWS), shuffle_partitions(rows.sparkSession)
+    probes = _probe(rows, nothing.key_hash, limit, "row")
     if partners is not None:
-        probes = probes.union(_probe(partners, columns, max(limit / _PARTNER_WEIGHT, 2.0), is_partner=True))
-    heaviest = (
-        probes.groupBy("key_hash")
-        .agg(F.expr("sum(row_load) AS row_load"), F.expr("sum(partner_load) AS partner_load"))
-        .where("row_load + partner_load >= 1")
-        .orderBy(F.expr("-row_load - partner_load"))
-        .take(tasks)
-    )
+        probes = probes.union(_probe(partners, nothing.key_hash, max(limit / _PARTNER_WEIGHT, 2), "partner"))
+    loads = [F.expr(f"sum(if(side = '{side}', load, 0)) AS {side}_load") for side in ("row", "partner")]
+    overloaded = probes.groupBy("key_hash").agg(*loads).where("row_load + partner_load >= 1")
+    heaviest = overloaded.orderBy(F.expr("-row_load - partner_load")).take(tasks)
 
-    def parts(side_load: float) -> int:
-        return max(1, min(tasks, math.ceil(side_load)))
+    def parts(load: str) -> dict[int, int]:
+        return {key.key_hash: max(1, min(_PARTS_PER_TASK * tasks, math.ceil(key[load]))) for key in heaviest}
 
-    return HeavyKeys(columns, tuple(HeavyKey(k.key_hash, parts(k.row_load), parts(k.partner_load)) for k in heaviest))
+    has_many_partners = sum(key.partner_load for key in heaviest) > 1
+    partner_parts = parts("partner_load") if has_many_partners else {}
+    return HeavyKeys(columns, parts("row_load"), partner_parts, is_complete=len(heaviest) < tasks)
 
 
 def join_on(
@@ -110,25 +111,23 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
-def _salted(
-    rows: DataFrame, heavy: HeavyKeys, own: str, other: str, copied: bool, spread_by: Sequence[str]
-) -> DataFrame:
-    """Put each row of a heavy key into one part of its own side and, if ``copied``, into all of the other's.
+def _part_count(heavy: HeavyKeys, parts: Mapping[int, int]) -> str:
+    """The SQL for the number of parts of a row's key, which is 1 for a light key."""
+    counts = ", ".join(f"{key}L, {count}" for key, count in parts.items())
+    return f"if({heavy.is_heavy}, map({counts})[{heavy.key_hash}], 1)" if parts else "1"
 
-    The part follows from the input partition, which also spreads identical rows and, unlike a random number,
-    stays the same when a lost task runs again.
+
+def _one_part(rows: DataFrame, count: str) -> Column:
+    """A part that follows from the row's times and whole numbers and, to spread copies too, from its input partition.
+
+    Unlike a random number, it stays the same when a lost task runs again.
     """
-    parts = [(key.key_hash, key.row_parts, key.partner_parts) for key in heavy.found]
-    sizes = small_frame(rows.sparkSession, parts, "_key_hash bigint, _row_parts int, _partner_parts int")
-    varying = ", ".join([name for name in spread_by if name in rows.columns] or ["0"])
-    own_part = f"int(pmod(bigint(spark_partition_id()) + hash({varying}), coalesce(_{own}_parts, 1)))"
-    other_part = f"explode(sequence(0, coalesce(_{other}_parts, 1) - 1))" if copied else "0"
-    return (
-        rows.join(F.broadcast(sizes), F.expr(f"{_key_hash(heavy.columns)} = _key_hash"), "left")
-        .withColumn(f"_{own}_part", F.expr(own_part))
-        .withColumn(f"_{other}_part", F.expr(other_part))
-        .drop(*sizes.columns)
-    )
+    varying = [name for name, kind in rows.dtypes if kind in ("timestamp_ntz", "bigint")]
+    return F.expr(f"pmod(hash({', '.join(['spark_partition_id()', *varying])}), {count})")
+
+
+def _every_part(count: str) -> Column:
+    return F.expr(f"explode(sequence(0, {count} - 1))")
 
 
 def spread_join(
@@ -138,28 +137,31 @@ def spread_join(
     how: str = "inner",
     condition: Column | None = None,
     null_safe: bool = False,
-    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join on the columns of ``heavy``, salting the heavy keys; without any, it is a plain join.
 
-    An inner join cuts both sides of a heavy key, so each pair meets in exactly one cell of a grid. The other
-    kinds cut only ``rows``, since each row must see all of its partners. ``spread_by`` names columns of either
-    side that vary within a key, for joins that multiply rows.
+    Each row of a heavy key goes into one part, and its partners are copied to all. An inner join with many partners
+    cuts both sides, so each pair meets in exactly one cell of a grid. The other kinds cannot, since a row must see
+    all of its partners.
     """
-    if not heavy:
-        return join_on(rows, partners, heavy.columns, how, condition, null_safe)
-    if how != "inner":
-        heavy = HeavyKeys(heavy.columns, tuple(HeavyKey(key.key_hash, key.row_parts, 1) for key in heavy.found))
-    salts = ("_row_part", "_partner_part")
-    rows = _salted(rows, heavy, "row", "partner", heavy.has_many_partners, spread_by)
-    partners = _salted(partners, heavy, "partner", "row", True, spread_by)
+    salts = []
+    if heavy:
+        count = _part_count(heavy, heavy.row_parts)
+        rows = rows.withColumn("_row_part", _one_part(rows, count))
+        partners = partners.withColumn("_row_part", _every_part(count))
+        salts.append("_row_part")
+    if heavy.has_many_partners and how == "inner":
+        count = _part_count(heavy, heavy.partner_parts)
+        partners = partners.withColumn("_partner_part", _one_part(partners, count))
+        rows = rows.withColumn("_partner_part", _every_part(count))
+        salts.append("_partner_part")
     return join_on(rows, partners, (*heavy.columns, *salts), how, condition, null_safe).drop(*salts)
 
 
-def sized_join(
-    rows: DataFrame, table: DataFrame, table_bytes: int, keys: Sequence[str], how: str, condition: Column | None = None
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, condition: Column | None = None
 ) -> DataFrame:
     """A null-safe join with a stored ``table`` of few rows per key: broadcast if it measures small, else salted."""
-    if table_bytes <= size_limit(rows.sparkSession, BROADCAST_BYTES):
+    if is_small(table):
         return join_on(rows, F.broadcast(table), keys, how, condition, null_safe=True)
     return spread_join(rows, table, find_heavy_keys(rows, *keys), how, condition, null_safe=True)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +21,8 @@ from touchledger.sources.scratch import scratch_scope
 from touchledger.sources.tables import table_path
 from touchledger.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 STAGING = "staging"
 
 
@@ -32,19 +33,12 @@ class TableModel:
     name: str
     layer: str
     description: str
-    rows: Callable[[Models], DataFrame]
     order: tuple[str, ...] = ()
 
 
-JOURNEYS = TableModel(
-    JOURNEY_TABLE, "intermediate", "Each buyer's touches up to the order, numbered", attrgetter("touchpoints")
-)
-REVENUE = TableModel(
-    REVENUE_MART, "marts", "Revenue credited by five models per day and campaign", attrgetter("revenue"), marts.REVENUE_KEY
-)
-REPORT = TableModel(
-    REPORT_MART, "marts", "Return on spend, CPM and CPA per day and campaign", attrgetter("report"), marts.REPORT_ORDER
-)
+JOURNEYS = TableModel(JOURNEY_TABLE, "intermediate", "Each buyer's touches up to the order, numbered")
+REVENUE = TableModel(REVENUE_MART, "marts", "Revenue credited by five models per day and campaign", marts.REVENUE_KEY)
+REPORT = TableModel(REPORT_MART, "marts", "Return on spend, CPM and CPA per day and campaign", marts.REPORT_ORDER)
 TABLE_MODELS = (JOURNEYS, REVENUE, REPORT)
 
 # The column whose sum shows at a glance whether a model has changed from one build to the next.
@@ -72,9 +66,10 @@ def _build_table(warehouse: Warehouse, model: TableModel, models: Models, run_id
     store, note, run_id = warehouse.store, f"{model.name} built by", run_id or uuid.uuid4().hex
     if store.notes.get(note) != run_id:
         with store.transaction():
-            rows = model.rows(models)
+            rows = models[model.name]
             store.replace(model.name, rows.sortWithinPartitions(*model.order) if model.order else rows)
             store.notes[note] = run_id
+        log.info("Built %s.%s.", model.layer, model.name)
     return warehouse.publish_rebuilt(model.layer, model.name, model.description)
 
 
@@ -93,25 +88,24 @@ def build_models(warehouse: Warehouse, run_id: str | None = None) -> Models:
     return Models(raw, built)
 
 
-def _staging_view(spark: SparkSession, data_dir: str, warehouse: Warehouse | str | None, model) -> DataFrame:
-    warehouse = Warehouse.of(spark, warehouse)
+def _staging_view(warehouse: Warehouse, data_dir: str, model: staging.StagingModel) -> DataFrame:
     _attach_raw(warehouse, data_dir, model.source)
     return _publish_view(warehouse, model)
 
 
 def stg_raw_events(spark: SparkSession, data_dir: str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Publish and return the view of usable touches, with tidy names and their date, hour and weekday."""
-    return _staging_view(spark, data_dir, warehouse, staging.EVENTS)
+    return _staging_view(Warehouse.of(spark, warehouse), data_dir, staging.EVENTS)
 
 
 def stg_conversions(spark: SparkSession, data_dir: str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Publish and return the view of completed orders with their time and value."""
-    return _staging_view(spark, data_dir, warehouse, staging.CONVERSIONS)
+    return _staging_view(Warehouse.of(spark, warehouse), data_dir, staging.CONVERSIONS)
 
 
 def stg_ad_spend(spark: SparkSession, data_dir: str, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Publish and return the view of spend rows above zero, each with its cost per thousand impressions."""
-    return _staging_view(spark, data_dir, warehouse, staging.SPEND)
+    return _staging_view(Warehouse.of(spark, warehouse), data_dir, staging.SPEND)
 
 
 def int_user_touchpoints(spark: SparkSession, source: Source, warehouse: Warehouse | str | None = None) -> DataFrame:

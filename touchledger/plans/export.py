@@ -56,8 +56,8 @@ def read_export(store: Store) -> DataFrame:
     rows = reader.csv(current_export(store), mode="FAILFAST").selectExpr(
         "*", "_metadata.file_name", "monotonically_increasing_id() AS place_in_file"
     )
-    months = Groups.of(rows, "report_month").in_order("file_name", "place_in_file")
-    return months.with_measures(row_no=position()).rows().select("report_month", "row_no", *schema.names[1:])
+    numbered = Groups.of(rows, "report_month").windowed(("file_name", "place_in_file"), row_no=position())
+    return numbered.rows().select("report_month", "row_no", *schema.names[1:])
 
 
 def export_dashboard_files(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:

@@ -5,22 +5,26 @@ Applying a batch looks at what is stored, so a replay adds nothing and the order
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.functions.columns import derived, named, quoted
+from touchledger.functions.columns import derived, named
 from touchledger.functions.names import tidy_name_sql
 from touchledger.models.lineage import Models, Source
-from touchledger.operators.skew import find_heavy_keys, join_on, spread_join
+from touchledger.operators.skew import join_on, lookup_join
+from touchledger.session import side_by_side
 from touchledger.sources.schemas import RAW_TABLES
 from touchledger.sources.scratch import materialize, scratch_scope
 from touchledger.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -35,26 +39,44 @@ class Feed:
         """Add ``delivered_on``. Scans skip files by a date, which they cannot do by a timestamp without a zone."""
         return deliveries.selectExpr("*", f"date({self.time}) AS delivered_on")
 
-    def starting_rows(self, raw: DataFrame) -> DataFrame:
+    def _starting_rows(self, inputs: Models) -> DataFrame:
         """The raw table in its stored form, in which rows that no delivery brought have a null ``id``."""
         undelivered = f"bigint(NULL) AS {self.id}", f"cast(NULL AS timestamp_ntz) AS {self.time}"
-        return self._dated(raw.selectExpr(*undelivered, *RAW_TABLES[self.table].names))
-
-    def apply(self, store: Store, deliveries: DataFrame, day: date) -> DataFrame:
-        """Apply the day's deliveries to the stored table, and return those that changed it."""
-        # Copies agree in their time too, so only that day's stored ids can be the same.
-        on_day = f"delivered_on = DATE '{day}'"
-        seen = store.read(self.table).where(on_day).select(self.id)
-        unseen = self._dated(deliveries).where(on_day).distinct().join(seen, self.id, "left_anti")
+        return self._dated(inputs.raw(self.table).selectExpr(*undelivered, *RAW_TABLES[self.table].names))
+
+    def _merge(self, store: Store, batch: DataFrame, applied: DataFrame | None) -> DataFrame:
+        unseen = batch.distinct()
+        if applied is not None:
+            unseen = unseen.join(applied.select(self.id), self.id, "left_anti")
         return store.append(self.table, unseen).rows
 
+    def start(self, store: Store, inputs: Models) -> None:
+        """Store a copy of the raw table, for the batches to be applied to."""
+        store.replace(self.table, self._starting_rows(inputs))
+
+    def batch(self, inputs: Models, day: date) -> DataFrame:
+        """The deliveries of one day."""
+        return self._dated(inputs.raw(self.name)).where(f"delivered_on = DATE '{day}'")
+
+    def apply(self, store: Store, inputs: Models, day: date) -> DataFrame:
+        """Apply the day's deliveries to the stored table, and return those that changed it.
+
+        Only deliveries of the same or a later day can make one redundant, so a batch that comes in order reads
+        nothing of the table.
+        """
+        note = f"latest day of {self.name}"
+        latest = store.notes.get(note, "")
+        store.notes[note] = max(latest, str(day))
+        applied = store.history(self.table).where(f"delivered_on >= DATE '{day}'") if latest >= str(day) else None
+        return self._merge(store, self.batch(inputs, day), applied)
+
     def current(self, store: Store) -> DataFrame:
         """The stored table as the feed has left it."""
         return store.read(self.table)
 
-    def folded(self, raw: DataFrame, deliveries: DataFrame) -> DataFrame:
+    def folded(self, inputs: Models) -> DataFrame:
         """What :meth:`current` gives after all deliveries, computed in one pass and without a store."""
-        return self.starting_rows(raw).unionByName(self._dated(deliveries).distinct())
+        return self._starting_rows(inputs).unionByName(self._dated(inputs.raw(self.name)).distinct())
 
 
 @dataclass(frozen=True)
@@ -67,8 +89,8 @@ class ChangeFeed(Feed):
     key: Mapping[str, str]
     is_deletion: str = "false"
 
-    def starting_rows(self, raw: DataFrame) -> DataFrame:
-        return super().starting_rows(raw).withColumns(derived(**self.key, is_deleted="false"))
+    def _starting_rows(self, inputs: Models) -> DataFrame:
+        return super()._starting_rows(inputs).withColumns(derived(**self.key, is_deleted="false"))
 
     def _winners(self, deliveries: DataFrame) -> DataFrame:
         changes = deliveries.withColumns(derived(**self.key, is_deleted=self.is_deletion))
@@ -76,27 +98,22 @@ class ChangeFeed(Feed):
         latest = named(winner=f"max(struct({self.time}, {self.id}, {', '.join(values)}))")
         return changes.groupBy(*self.key).agg(*latest).select(*self.key, "winner.*")
 
-    def apply(self, store: Store, deliveries: DataFrame, day: date) -> DataFrame:
-        version = f"struct({self.time}, {self.id})"
-        # Any change applied before that is as new as a winner rules it out, whether it is still current or not.
-        applied = store.history(self.table).where(f"delivered_on >= DATE '{day}'")
-        newer = join_on(
-            self._winners(self._dated(deliveries).where(f"delivered_on = DATE '{day}'")),
-            applied.selectExpr(*self.key, f"{version} AS applied_version"),
-            tuple(self.key),
-            "left_anti",
-            F.expr(f"applied_version >= {version}"),
-            null_safe=True,
-        )
-        return store.upsert(self.table, newer, tuple(self.key)).rows
+    def _merge(self, store: Store, batch: DataFrame, applied: DataFrame | None) -> DataFrame:
+        key, winners = tuple(self.key), self._winners(batch)
+        if applied is not None:
+            # A change that is at least as new rules a winner out, whether it is still current itself or not.
+            version = f"struct({self.time}, {self.id})"
+            rivals = applied.selectExpr(*key, f"{version} AS rival")
+            winners = join_on(winners, rivals, key, "left_anti", F.expr(f"rival >= {version}"), null_safe=True)
+        return store.upsert(self.table, winners, key).rows
 
     def current(self, store: Store) -> DataFrame:
         return store.read(self.table).where("NOT is_deleted")
 
-    def folded(self, raw: DataFrame, deliveries: DataFrame) -> DataFrame:
-        start, winners = self.starting_rows(raw), materialize(self._winners(self._dated(deliveries)), "winners")
-        heavy = find_heavy_keys(start, *self.key)
-        unchanged = spread_join(start, winners.select(*self.key), heavy, "left_anti", null_safe=True)
+    def folded(self, inputs: Models) -> DataFrame:
+        start = self._starting_rows(inputs)
+        winners = materialize(self._winners(self._dated(inputs.raw(self.name))), "winners")
+        unchanged = lookup_join(start, winners.select(*self.key), tuple(self.key), "left_anti")
         return unchanged.unionByName(winners).where("NOT is_deleted")
 
 
@@ -114,7 +131,11 @@ SPEND_RESTATEMENTS = ChangeFeed(
     "ad_spend",
     id="restatement_id",
     time="reported_at",
-    key={"spend_date": "spend_date", "channel_key": tidy_name_sql("channel"), "campaign_key": tidy_name_sql("campaign")},
+    key={
+        "spend_date": "spend_date",
+        "channel_key": tidy_name_sql("channel"),
+        "campaign_key": tidy_name_sql("campaign"),
+    },
 )
 FEEDS = (EVENT_FEED, CONVERSION_CHANGES, SPEND_RESTATEMENTS)
 
@@ -122,7 +143,7 @@ FEEDS = (EVENT_FEED, CONVERSION_CHANGES, SPEND_RESTATEMENTS)
 def _fingerprints(inputs: Models, feeds: Sequence[Feed]) -> dict[date, str]:
     """Each day that has deliveries, with a text that changes when more of them come. One row a day is collected."""
     deliveries = (
-        inputs.raw(feed.name).selectExpr(f"date({feed.time}) day", f"xxhash64({quoted(feed.name)}, {feed.id}) id_hash")
+        inputs.raw(feed.name).select(*named(day=f"date({feed.time})", id_hash=f"xxhash64('{feed.name}', {feed.id})"))
         for feed in feeds
     )
     fingerprint = named(fingerprint="concat_ws(':', count(*), bit_xor(id_hash))")
@@ -140,20 +161,22 @@ def apply_daily(store: Store, inputs: Models, feeds: Sequence[Feed], apply_day:
             with scratch_scope(store.spark), store.transaction():
                 apply_day(day)
                 store.notes[note] = fingerprint
+            log.info("Applied %s.", note)
             store.compact()
 
 
-def corrected(inputs: Models) -> Models:
+def corrected(spark: SparkSession, inputs: Models) -> Models:
     """The models over the raw tables with all three feeds folded in."""
-    return Models.from_frames(**{f.table: f.folded(inputs.raw(f.table), inputs.raw(f.name)) for f in FEEDS})
+    tables = side_by_side(spark, *[partial(feed.folded, inputs) for feed in FEEDS])
+    return Models.from_frames(**{feed.table: rows for feed, rows in zip(FEEDS, tables, strict=True)})
 
 
 def _follow(spark: SparkSession, source: Source, store_dir: str | None, feed: Feed) -> DataFrame:
     inputs, store = Models.of(spark, source), Store(spark, store_dir)
     if feed.table not in store:
         with store.transaction():
-            store.replace(feed.table, feed.starting_rows(inputs.raw(feed.table)))
-    apply_daily(store, inputs, [feed], lambda day: feed.apply(store, inputs.raw(feed.name), day))
+            feed.start(store, inputs)
+    apply_daily(store, inputs, [feed], partial(feed.apply, store, inputs))
     return feed.current(store)
 
 

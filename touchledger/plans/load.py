@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.functions.columns import named, quoted
 from touchledger.models.lineage import Models, Source
-from touchledger.operators.skew import sized_join
+from touchledger.operators.skew import lookup_join
 from touchledger.session import side_by_side
 from touchledger.sources.csv_lines import LINE_COLUMNS, parse_lines
 from touchledger.sources.schemas import RAW_TABLES
@@ -39,8 +39,7 @@ def _new_lines(store: Store, lines: DataFrame, targets: Sequence[str]) -> DataFr
     wanted = lines.where(f"target IN ({quoted(*targets)})")
     if LOADED_FILES not in store:
         return wanted
-    size = sum(part.size for part in store.parts(LOADED_FILES))
-    new = sized_join(wanted, store.read(LOADED_FILES).select(*_FILE), size, _FILE, "left_anti")
+    new = lookup_join(wanted, store.read(LOADED_FILES).select(*_FILE), _FILE, "left_anti")
     return None if all(target in store for target in targets) and new.isEmpty() else new
 
 

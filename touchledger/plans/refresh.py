@@ -12,15 +12,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchledger.functions.columns import named
 from touchledger.functions.weights import REVENUES
 from touchledger.models import marts, staging
-from touchledger.models.credit import credit_journeys
+from touchledger.models.credit import credit_pairs
 from touchledger.models.lineage import JOURNEY_TABLE, REPORT_MART, REVENUE_MART, Models, Source
-from touchledger.models.marts import REPORT_KEY, REPORT_ORDER, REVENUE_KEY
-from touchledger.models.touchpoints import TOUCHPOINT_COLUMNS, WHOLE_EVENT, affected_users
+from touchledger.models.marts import REPORT_KEY, REVENUE_KEY
+from touchledger.models.touchpoints import TOUCHPOINT_COLUMNS, affected_users, pair_touches
 from touchledger.operators.groups import Groups
 from touchledger.plans.feeds import CONVERSION_CHANGES, EVENT_FEED, FEEDS, SPEND_RESTATEMENTS, apply_daily
 from touchledger.session import side_by_side
+from touchledger.sources.scratch import reusable
 from touchledger.sources.store import Store, Written
 
 
@@ -31,50 +33,60 @@ def _journey_rows(credited: Groups) -> DataFrame:
 
 def _start(store: Store, inputs: Models) -> None:
     def build_models() -> None:
-        journeys = store.replace(JOURNEY_TABLE, _journey_rows(inputs.credited())).rows
-        revenue = store.replace(REVENUE_MART, marts.attributed_revenue(journeys)).rows
+        journeys = store.replace(JOURNEY_TABLE, _journey_rows(inputs.credited)).rows
+        revenue = store.replace(REVENUE_MART, marts.regroup_revenue(marts.buyer_revenue(journeys), *REVENUE_KEY)).rows
         store.replace(REPORT_MART, marts.roas_report(revenue, inputs.spend))
 
-    copies = [partial(store.replace, feed.table, feed.starting_rows(inputs.raw(feed.table))) for feed in FEEDS]
     with store.transaction():
-        side_by_side(store.spark, build_models, *copies)
+        side_by_side(store.spark, build_models, *[partial(feed.start, store, inputs) for feed in FEEDS])
 
 
-def _recredit(store: Store, users: Written) -> DataFrame:
-    """Replace the users' journeys, and return the rows that must be added to the revenue mart for it."""
-    before = users.matches_in(store.read(JOURNEY_TABLE), "user_id")
-    events = staging.EVENTS.stage(users.matches_in(EVENT_FEED.current(store), "user_id"))
-    orders = staging.CONVERSIONS.stage(users.matches_in(CONVERSION_CHANGES.current(store), "user_id"))
-    journeys = _journey_rows(credit_journeys(events, orders, WHOLE_EVENT))
-    after = store.upsert(JOURNEY_TABLE, journeys, ["user_id"], replacing=users).rows
-    negated = [f"-{figure} AS {figure}" for figure in ("converted_users", *REVENUES)]
-    return marts.attributed_revenue(after).union(marts.attributed_revenue(before).selectExpr(*REVENUE_KEY, *negated))
+def _concerned_users(store: Store, inputs: Models, day: date) -> DataFrame:
+    """The users whose journey the day's deliveries may change. Naming one too many only costs a little work."""
+    return affected_users(
+        new_events=staging.EVENTS.stage(EVENT_FEED.batch(inputs, day)),
+        changed_orders=CONVERSION_CHANGES.batch(inputs, day),
+        all_orders=staging.CONVERSIONS.stage(store.history(CONVERSION_CHANGES.table)),
+    )
+
 
+def _replace_journeys(store: Store, users: Written) -> DataFrame:
+    """Credit the users afresh from their stored touches and orders, and return their new journeys."""
+    events = reusable(staging.EVENTS.stage(users.matches_in(EVENT_FEED.current(store), "user_id")))
+    orders = reusable(staging.CONVERSIONS.stage(users.matches_in(CONVERSION_CHANGES.current(store), "user_id")))
+    journeys = _journey_rows(credit_pairs(pair_touches(events, orders)))
+    return store.upsert(JOURNEY_TABLE, journeys, ["user_id"], replacing=users).rows
 
-def _revise_marts(store: Store, revenue_changes: DataFrame, restated: DataFrame) -> None:
-    """Rewrite the rows of both marts for the days and campaigns whose credit or spend has changed."""
-    restated_keys = restated.selectExpr("spend_date event_date", "channel_key channel", "campaign_key campaign")
-    changes = marts.regroup_revenue(revenue_changes.unionByName(restated_keys, allowMissingColumns=True), *REVENUE_KEY)
-    changed = store.write("mart_changes", changes.selectExpr("*", "event_date AS report_date"))
 
-    summands = changed.matches_in(store.read(REVENUE_MART), *REVENUE_KEY).unionByName(changed.rows.drop("report_date"))
+def _mart_changes(old_journeys: DataFrame, new_journeys: DataFrame, restated: DataFrame) -> DataFrame:
+    """What to add to the revenue mart, with a row for every day and campaign whose credit or spend has changed."""
+    negated = [f"-{figure} AS {figure}" for figure in ("converted_users", *REVENUES)]
+    taken_back = marts.buyer_revenue(old_journeys).selectExpr(*REVENUE_KEY, *negated)
+    restated_keys = restated.select(*named(event_date="spend_date", channel="channel_key", campaign="campaign_key"))
+    changes = marts.buyer_revenue(new_journeys).union(taken_back).unionByName(restated_keys, allowMissingColumns=True)
+    return marts.regroup_revenue(changes, *REVENUE_KEY).selectExpr("*", "event_date AS report_date")
+
+
+def _revise_marts(store: Store, changes: Written) -> None:
+    """Rewrite the changed rows of both marts. Those left without buyers and spend disappear."""
+    summands = changes.matches_in(store.read(REVENUE_MART), *REVENUE_KEY).unionByName(changes.rows.drop("report_date"))
     revenue = marts.regroup_revenue(summands, *REVENUE_KEY).where("converted_users > 0")
-    spend = staging.SPEND.stage(SPEND_RESTATEMENTS.current(store)).withColumnRenamed("spend_date", "report_date")
-    report = marts.roas_report(revenue, changed.matches_in(spend, *REPORT_KEY))
-    side_by_side(
-        store.spark,
-        partial(store.upsert, REVENUE_MART, revenue, REVENUE_KEY, replacing=changed),
-        partial(store.upsert, REPORT_MART, report, REPORT_KEY, replacing=changed),
-    )
+
+    def revise_report() -> None:
+        spend = staging.SPEND.stage(SPEND_RESTATEMENTS.current(store)).withColumnRenamed("spend_date", "report_date")
+        report = marts.roas_report(revenue, changes.matches_in(spend, *REPORT_KEY))
+        store.upsert(REPORT_MART, report, REPORT_KEY, replacing=changes)
+
+    side_by_side(store.spark, partial(store.upsert, REVENUE_MART, revenue, REVENUE_KEY, changes), revise_report)
 
 
 def _refresh_day(store: Store, inputs: Models, day: date) -> None:
-    applying = [partial(feed.apply, store, inputs.raw(feed.name), day) for feed in FEEDS]
-    new_events, changed_orders, restated = side_by_side(store.spark, *applying)
-    # An order that has since been replaced only adds a user whose journey comes out the same.
-    orders_ever = staging.CONVERSIONS.stage(store.history(CONVERSION_CHANGES.table))
-    users = store.write("affected_users", affected_users(staging.EVENTS.stage(new_events), changed_orders, orders_ever))
-    _revise_marts(store, _recredit(store, users), restated)
+    list_users = partial(store.write, "affected_users", _concerned_users(store, inputs, day))
+    apply_feeds = [partial(feed.apply, store, inputs, day) for feed in FEEDS]
+    users, *_, restated = side_by_side(store.spark, list_users, *apply_feeds)
+    old_journeys = users.matches_in(store.read(JOURNEY_TABLE), "user_id")
+    new_journeys = _replace_journeys(store, users)
+    _revise_marts(store, store.write("mart_changes", _mart_changes(old_journeys, new_journeys, restated)))
 
 
 def incremental_roas_refresh(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
@@ -87,4 +99,4 @@ def incremental_roas_refresh(spark: SparkSession, source: Source, store_dir: str
     if REPORT_MART not in store:
         _start(store, inputs)
     apply_daily(store, inputs, FEEDS, partial(_refresh_day, store, inputs))
-    return store.read(REPORT_MART).orderBy(*REPORT_ORDER)
+    return store.read(REPORT_MART)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.functions.columns import named
+from touchledger.functions.money import money_sum
 from touchledger.functions.weights import MODELS, REVENUES
 from touchledger.models.lineage import Models, Source
-from touchledger.models.marts import REPORT_KEY, REPORT_ORDER
+from touchledger.models.marts import REPORT_KEY
 from touchledger.plans.feeds import corrected
+from touchledger.session import side_by_side
 from touchledger.sources.store import Store
 
 BACKFILLED_REPORT = "backfilled_report"
@@ -33,27 +36,30 @@ def backfill_report_dates(
     if first > last:
         raise ValueError(f"The range begins on {first}, after its end on {last}.")
     inputs, store = Models.of(spark, source), Store(spark, store_dir)
-    if BACKFILLED_REPORT not in store:
-        with store.transaction():
-            store.replace(BACKFILLED_REPORT, inputs.report.selectExpr("*", "false AS rebuilt"))
-    rebuilt = corrected(inputs).report_between(first, last).selectExpr("*", "true AS rebuilt")
-    days = spark.range((last - first).days + 1, numPartitions=1)
+
+    def rebuilt_rows() -> DataFrame:
+        return corrected(spark, inputs).report_between(first, last).selectExpr("*", "true AS rebuilt")
+
+    def start() -> None:
+        if BACKFILLED_REPORT not in store:
+            with store.transaction():
+                store.replace(BACKFILLED_REPORT, inputs.report.selectExpr("*", "false AS rebuilt"))
+
+    rebuilt, _ = side_by_side(spark, rebuilt_rows, start)
+    days = spark.sql(f"SELECT explode(sequence(DATE '{first}', DATE '{last}')) AS report_date")
     with store.transaction():
-        dates = store.write("backfilled_dates", days.selectExpr(f"date_add(DATE '{first}', int(id)) AS report_date"))
-        store.upsert(BACKFILLED_REPORT, rebuilt, ["report_date"], replacing=dates)
-    return store.read(BACKFILLED_REPORT).orderBy(*REPORT_ORDER)
+        store.upsert(BACKFILLED_REPORT, rebuilt, ["report_date"], replacing=store.write("backfilled_dates", days))
+    return store.read(BACKFILLED_REPORT)
 
 
 def report_differences(before: Models, after: Models) -> DataFrame:
     """The days and campaigns whose spend or revenue differs between two reports, and under which models."""
-    sides = [
-        models.report_totals(*REPORT_KEY).selectExpr("*", f"'{side}' AS side")
-        for side, models in (("before", before), ("after", after))
-    ]
+    sides = {"before": before, "after": after}
+    facts = [models.report_facts.selectExpr("*", f"'{side}' AS side") for side, models in sides.items()]
     figures = {
-        f"{figure}_{side}": f"max({figure}) FILTER (WHERE side = '{side}')"
+        f"{figure}_{side}": money_sum(f"if(side = '{side}', coalesce({figure}, 0), NULL)", if_empty="NULL")
         for figure in ("total_spend", *REVENUES)
-        for side in ("before", "after")
+        for side in sides
     }
 
     def differs(figure: str) -> str:
@@ -72,11 +78,11 @@ def report_differences(before: Models, after: Models) -> DataFrame:
         linear_after="revenue_linear_after",
         changed_models=f"concat({changed})",
     )
-    both = sides[0].union(sides[1]).groupBy(*REPORT_KEY).agg(*named(**figures))
+    both = reduce(DataFrame.unionByName, facts).groupBy(*REPORT_KEY).agg(*named(**figures))
     return both.select(*REPORT_KEY, *comparison).where("change_kind IS NOT NULL")
 
 
 def report_restatement_diff(spark: SparkSession, source: Source) -> DataFrame:
     """List the report figures that the three feeds change, so that published numbers can be restated."""
     inputs = Models.of(spark, source)
-    return report_differences(inputs, corrected(inputs))
+    return report_differences(inputs, corrected(spark, inputs))

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.columns import named, quoted
 from touchledger.functions.money import cents_sum, money_sum
+from touchledger.functions.names import bare_name
 from touchledger.functions.weights import MODELS, per_model
 from touchledger.models.lineage import Models, Source
-from touchledger.models.marts import CAMPAIGN, IS_CAMPAIGN
+from touchledger.models.marts import CAMPAIGN, IS_CAMPAIGN, with_spend_facts
 from touchledger.models.staging import STAGING_MODELS, StagingModel
 from touchledger.operators.skew import find_heavy_keys, spread_join
 from touchledger.quality.schema_tests import AUDIT
 from touchledger.session import side_by_side
 from touchledger.sources.schemas import RAW_TABLES
+from touchledger.sources.scratch import materialize
 from touchledger.sources.warehouse import Warehouse
 
 _AMOUNTS = {"raw_events": "double(NULL)", "conversions": "order_value", "ad_spend": "spend_usd"}
@@ -72,10 +74,10 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
         totals[f"unrounded_credit_{model}"] = money_sum(f"unrounded_{model}")
         totals[f"reported_credit_{model}"] = cents_sum(f"revenue_{model}")
         totals[f"short_users_{model}"] = f"count_if(weight_{model} < {_FULL_WEIGHT})"
-    users = models.credited(through="event_timestamp").aggregated(**per_user)
+    users = models.ledger(through="event_timestamp").aggregated(**per_user)
     figures = users.unionByName(_orders_with_touched_value(models), allowMissingColumns=True).agg(*named(**totals))
-    by_model = figures.select("*", per_model("unrounded_credit", "reported_credit", "short_users"))
-    return by_model.select("model", "order_total", "touched_total", "unrounded_credit", "reported_credit", "short_users")
+    measures = ("unrounded_credit", "reported_credit", "short_users")
+    return figures.select("*", per_model(*measures)).select("model", "order_total", "touched_total", *measures)
 
 
 def spend_match_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -96,3 +98,22 @@ def spend_match_audit(spark: SparkSession, source: Source) -> DataFrame:
     highest_spend = F.max("total_spend").over(Window.partitionBy(*CAMPAIGN))
     report = Models.of(spark, source).report.withColumn("highest_spend", highest_spend)
     return report.groupBy("channel", *named(match_state=match_state)).agg(*sums)
+
+
+def campaign_name_repairs(spark: SparkSession, source: Source) -> DataFrame:
+    """Propose the billed campaign for touches whose names miss it only by tabs, odd spaces or punctuation.
+
+    Their revenue never meets the campaign's spend in the report. Of several candidates the most billed is proposed.
+    """
+    models = Models.of(spark, source)
+    bare = {"bare_channel": bare_name("channel"), "bare_campaign": bare_name("campaign")}
+    names = (
+        with_spend_facts(models.events.select("user_id", *CAMPAIGN), models.spend)
+        .groupBy(*CAMPAIGN)
+        .agg(*named(touches="count(user_id)", spend=money_sum("total_spend")))
+        .withColumns(bare)
+    )
+    names = materialize(names, "names").where("bare_channel <> '' AND bare_campaign <> ''")
+    billed = names.where("spend > 0").groupBy(*bare).agg(*named(best="max(struct(spend, channel, campaign))"))
+    proposal = named(billed_channel="best.channel", billed_campaign="best.campaign", billed_spend="best.spend")
+    return names.where("spend = 0").join(billed, list(bare)).select(*CAMPAIGN, "touches", *proposal)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.clock import hours_between, timestamp
 from touchledger.models.lineage import Models, Source
+from touchledger.quality.schema_tests import ValidationError
 
 WARN_AFTER_HOURS = 24
 ERROR_AFTER_HOURS = 48
@@ -23,15 +24,19 @@ def freshness_status(age_hours: Column) -> Column:
 
 
 def check_source_freshness(
-    spark: SparkSession, source: Source, as_of: Sequence[datetime | str] = DEFAULT_CHECK_TIMES
+    spark: SparkSession, source: Source, as_of: Sequence[datetime | str] = DEFAULT_CHECK_TIMES, strict: bool = False
 ) -> DataFrame:
     """Tell for each check time whether the raw event log is fresh, stale enough to warn, or stale enough to fail.
 
     Every raw row counts, also one that staging drops. The times are given, so a check can be repeated later.
+    If ``strict``, the status 'error' raises :class:`ValidationError`.
     """
     latest = Models.of(spark, source).raw("raw_events").selectExpr("max(event_timestamp) AS latest_event")
-    return (
+    checks = (
         latest.select(F.explode(F.array(*map(timestamp, as_of))).alias("as_of"), "latest_event")
         .withColumn("age_hours", hours_between("latest_event", "as_of"))
         .withColumn("status", freshness_status(F.col("age_hours")))
     )
+    if strict and (stale := checks.where("status = 'error'").first()):
+        raise ValidationError(f"raw_events is stale as of {stale.as_of}: its latest event is {stale.latest_event}.")
+    return checks

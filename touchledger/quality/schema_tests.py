@@ -6,13 +6,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from touchledger.functions.columns import named, quoted, stacked
 from touchledger.functions.names import CHANNELS
-from touchledger.models.lineage import REPORT_MART, REVENUE_MART, Models, Source
+from touchledger.models.lineage import JOURNEY_TABLE, REPORT_MART, REVENUE_MART, Models, Source
 from touchledger.models.staging import CONVERSIONS, EVENTS, SPEND
 from touchledger.sources.tables import small_frame
 from touchledger.sources.warehouse import Warehouse
@@ -22,17 +21,11 @@ log = logging.getLogger(__name__)
 AUDIT = "audit"
 TEST_RESULTS = "test_results"
 
-_ROWS = {
-    EVENTS.name: attrgetter("events"),
-    CONVERSIONS.name: attrgetter("conversions"),
-    SPEND.name: attrgetter("spend"),
-    REVENUE_MART: attrgetter("revenue"),
-    REPORT_MART: attrgetter("report"),
-}
 _TIMES = {
     EVENTS.name: "event_timestamp",
     CONVERSIONS.name: "conversion_timestamp",
     SPEND.name: "spend_date",
+    JOURNEY_TABLE: "event_timestamp",
     REVENUE_MART: "event_date",
     REPORT_MART: "report_date",
 }
@@ -47,7 +40,7 @@ class NotNull:
 
     def failures(self, models: Models) -> DataFrame:
         """One row per column: ``test_name``, ``model``, ``column_name`` and ``failures``."""
-        nulls = _ROWS[self.model](models).agg(*named(**{name: f"count_if({name} IS NULL)" for name in self.columns}))
+        nulls = models[self.model].agg(*named(**{name: f"count_if({name} IS NULL)" for name in self.columns}))
         labels = {"test_name": "'not_null'", "model": quoted(self.model)}
         return nulls.select(stacked({**labels, "column_name": quoted(name), "failures": name} for name in self.columns))
 
@@ -69,7 +62,7 @@ class ValueTest:
         """Each offending value with its number of rows and when it was first and last seen."""
         time = f"cast({_TIMES[self.model]} AS timestamp_ntz)"
         values = (
-            _ROWS[self.model](models)
+            models[self.model]
             .where(f"{self.column} IS NOT NULL")
             .groupBy(*named(failing_value=self.column))
             .agg(*named(row_count="count(*)", first_seen=f"min({time})", last_seen=f"max({time})"))
@@ -115,7 +108,7 @@ class Relationship(ValueTest):
     failure_count = "coalesce(sum(row_count), 0)"
 
     def _offending(self, values: DataFrame, models: Models) -> DataFrame:
-        known = _ROWS[self.parent](models).selectExpr(f"{self.parent_column} AS failing_value").distinct()
+        known = models[self.parent].selectExpr(f"{self.parent_column} AS failing_value").distinct()
         return values.join(known, "failing_value", "left_anti")
 
 
@@ -151,7 +144,7 @@ class Validation:
 
 
 class ValidationError(Exception):
-    """Schema tests have failed. The argument is their :class:`Validation`."""
+    """The data has failed a check that was asked to be strict."""
 
 
 def validate(models: Models, tests: Sequence[SchemaTest] = DECLARED_TESTS) -> Validation:
@@ -173,9 +166,9 @@ def run_schema_tests(
     validation = validate(Models.of(spark, source))
     if warehouse is not None:
         Warehouse.of(spark, warehouse).save(AUDIT, TEST_RESULTS, validation.results, "The latest run of schema tests")
-    log.log(logging.INFO if validation.passed else logging.WARNING, "%s", validation)
     if strict and not validation.passed:
-        raise ValidationError(validation)
+        raise ValidationError(str(validation))
+    log.log(logging.INFO if validation.passed else logging.WARNING, "%s", validation)
     return validation.results
 
 

@@ -57,7 +57,7 @@ def fractional_cpa(spark: SparkSession, source: Source) -> DataFrame:
     """Cost per acquisition with each buyer shared among campaigns by model weight, so that none counts twice."""
     models = Models.of(spark, source)
     weight_sums = {weight: f"coalesce(sum({weight}), 0)" for weight in WEIGHTS}
-    buyers = models.credited(through="campaign").aggregated(*CAMPAIGN, **weight_sums)
+    buyers = models.ledger().aggregated(*CAMPAIGN, **weight_sums)
     campaigns = (
         with_spend_facts(buyers, models.spend)
         .groupBy(*CAMPAIGN)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchledger.functions.clock import month_start, week_start
-from touchledger.functions.columns import named, stacked
+from touchledger.functions.clock import month_start
+from touchledger.functions.columns import named
 from touchledger.functions.money import cents_sum, money_sum, money_sum_over
 from touchledger.functions.weights import per_model
 from touchledger.models.credit import revenue_sums
@@ -35,14 +33,19 @@ def roas_rollup(spark: SparkSession, source: Source) -> DataFrame:
     Buyers are counted afresh at every level, since adding up daily counts would count many of them twice.
     """
     models = Models.of(spark, source)
-    by_month = models.credited(through="campaign").with_columns(event_date=month_start("event_date"))
+    by_month = models.ledger().with_columns(event_date=month_start("event_date"))
     buyers = by_month.aggregated("event_date", *CAMPAIGN, **revenue_sums())
     sums = {"converted_users": "count(DISTINCT user_id)", **spend_sums(), **revenue_sums()}
+    level = """
+        CASE WHEN grouping(report_month) = 1 THEN 'total'
+             WHEN grouping(channel) = 1 THEN 'month'
+             WHEN grouping(campaign) = 1 THEN 'channel'
+             ELSE 'campaign' END"""
     levels = (
         with_spend_facts(buyers, models.spend)
         .withColumn("report_month", month_start("report_date"))
         .rollup("report_month", *CAMPAIGN)
-        .agg(*named(rollup_level="array('campaign', 'channel', 'month', 'total')[bit_count(grouping_id())]", **sums))
+        .agg(*named(rollup_level=level, **sums))
     )
     ratios = named(
         roas_linear="try_divide(revenue_linear, total_spend)",
@@ -52,46 +55,17 @@ def roas_rollup(spark: SparkSession, source: Source) -> DataFrame:
     return levels.select("rollup_level", "report_month", *CAMPAIGN, *sums, *ratios)
 
 
-def revenue_maturation(
-    spark: SparkSession, source: Source, horizon_days: Sequence[int] = (0, 1, 7, 14, 30, 60)
-) -> DataFrame:
-    """Show how the return on each week's spend builds up as orders come in, so that young weeks are judged fairly."""
-    models = Models.of(spark, source)
-    touches = models.credited(through="channel").rows()
-    delayed = touches.selectExpr("event_date", "channel", "revenue_linear", "datediff(conversion_date, event_date) delay")
-    earned = {days: cents_sum(f"if(delay <= {days:d}, revenue_linear, 0)") for days in horizon_days}
-    sums = named(
-        final_revenue=cents_sum("revenue_linear"),
-        total_spend=money_sum("total_spend"),
-        **{f"earned_{days}": revenue for days, revenue in earned.items()},
-    )
-    facts = with_spend_facts(delayed, models.spend).where("report_date IS NOT NULL AND channel IS NOT NULL")
-    each_horizon = stacked({"horizon_days": days, "revenue": f"earned_{days}"} for days in earned)
-    return (
-        facts.groupBy(*named(week_start=week_start("report_date")), "channel")
-        .agg(*sums)
-        .select("week_start", "channel", each_horizon, "final_revenue", "total_spend")
-        .withColumn("roas", F.try_divide("revenue", "total_spend"))
-    )
-
-
 def daypart_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each channel's traffic and credited revenue by weekday and hour, to schedule bids and sends."""
     models = Models.of(spark, source)
     daypart = ("channel", "event_dow", "event_hour")
     traffic = models.events.groupBy(*daypart).agg(*named(touches="count(*)", users="count(DISTINCT user_id)"))
-    touches = models.credited(through="channel").rows()
-    credits = touches.selectExpr(
-        "channel",
-        "dayofweek(event_date) AS event_dow",
-        "hour(event_timestamp) AS event_hour",
-        "revenue_linear",
-        "revenue_time_decay",
-    )
+    ledger = models.ledger("channel", event_dow="dayofweek(event_date)", event_hour="hour(event_timestamp)")
+    credits = ledger.rows().selectExpr(*daypart, "touches AS credited_touches", "revenue_linear", "revenue_time_decay")
     sums = named(
         touches="sum(touches)",
         users="sum(users)",
-        credited_touches="count(revenue_linear)",
+        credited_touches="coalesce(sum(credited_touches), 0)",
         revenue_linear=cents_sum("revenue_linear"),
         revenue_time_decay=cents_sum("revenue_time_decay"),
     )

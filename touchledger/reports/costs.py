@@ -53,9 +53,8 @@ def _affordable_level(campaigns: DataFrame, min_factor: float, max_factor: float
     Each pass sums it at many levels and narrows the search, until one straight piece is left.
     """
     earning = "FILTER (WHERE squared_return > 0)"
-    budget, worst, best = campaigns.select(
-        money_sum("current_spend"), *named(worst=f"min(squared_return) {earning}", best=f"max(squared_return) {earning}")
-    ).first()
+    extremes = named(worst=f"min(squared_return) {earning}", best=f"max(squared_return) {earning}")
+    budget, worst, best = campaigns.select(money_sum("current_spend"), *extremes).first()
     if best is None:
         return 0.0
     low, high = min_factor / best, max_factor / worst

@@ -9,6 +9,7 @@ SELECT *, median(cpm) OVER earlier AS baseline_cpm, count(*) OVER earlier::INTEG
     if(cpm > baseline_cpm, 'high', 'low') AS direction
 FROM days
 WINDOW earlier AS (
-    PARTITION BY channel, campaign ORDER BY spend_date RANGE BETWEEN INTERVAL 14 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+    PARTITION BY channel, campaign ORDER BY spend_date
+    RANGE BETWEEN INTERVAL 14 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
 )
 QUALIFY baseline_days >= 7 AND round(cpm / baseline_cpm, 6) NOT BETWEEN 0.25 AND 4

@@ -7,5 +7,6 @@ WITH shares AS (
     ) USING (event_date, channel, campaign)
 )
 SELECT user_id, count(*) AS touches, count(cost) AS paid_touches, coalesce(fsum(cost), 0) AS media_cost, order_total
-FROM shares LEFT JOIN (SELECT user_id, fsum(order_value) AS order_total FROM stg_conversions GROUP BY ALL) USING (user_id)
+FROM shares
+LEFT JOIN (SELECT user_id, fsum(order_value) AS order_total FROM stg_conversions GROUP BY ALL) USING (user_id)
 GROUP BY ALL

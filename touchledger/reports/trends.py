@@ -49,7 +49,7 @@ def wasted_spend_streaks(spark: SparkSession, source: Source, min_days: int = 7)
 def campaign_payback(spark: SparkSession, source: Source) -> DataFrame:
     """Find the day from which each campaign's linear credit, booked when the order comes, covers its spend for good."""
     models = Models.of(spark, source)
-    credits = models.ledger.selectExpr("conversion_date AS report_date", *CAMPAIGN, "revenue_linear")
+    credits = models.ledger().rows().selectExpr("conversion_date AS report_date", *CAMPAIGN, "revenue_linear")
     days = (
         with_spend_facts(credits, models.spend)
         .where(IS_CAMPAIGN_DAY)

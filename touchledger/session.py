@@ -12,8 +12,8 @@ from pyspark.sql import SparkSession
 
 HEAVY_KEY_ROWS = "spark.touchledger.heavyKeyRows"
 SMALL_GRAPH_EDGES = "spark.touchledger.smallGraphEdges"
-BROADCAST_BYTES = "spark.touchledger.broadcastBytes"
-DEFAULT_LIMITS = {HEAVY_KEY_ROWS: 50_000, SMALL_GRAPH_EDGES: 1_000_000, BROADCAST_BYTES: 16 << 20}
+SMALL_TABLE_BYTES = "spark.touchledger.smallTableBytes"
+DEFAULT_LIMITS = {HEAVY_KEY_ROWS: 50_000, SMALL_GRAPH_EDGES: 1_000_000, SMALL_TABLE_BYTES: 16 << 20}
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",

@@ -57,7 +57,9 @@ def _value_sql(text: str, field: StructField) -> str:
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's columns to rows with a ``line_text``, and a ``reason`` that is null unless it is rejected."""
     texts = {field.name: f"get(fields, {index})" for index, field in enumerate(schema)}
-    unreadable = " ".join(f"WHEN {name} IS NULL AND {text} <> '' THEN 'unreadable_{name}'" for name, text in texts.items())
+    unreadable = " ".join(
+        f"WHEN {name} IS NULL AND {text} <> '' THEN 'unreadable_{name}'" for name, text in texts.items()
+    )
     reason = (
         "CASE WHEN fields IS NULL THEN 'broken_quoting'"
         f" WHEN size(fields) <> {len(schema)} THEN 'wrong_field_count' {unreadable} END"
@@ -77,11 +79,11 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in splits, and their lines numbered across the splits.
     """
     lines = spark.read.text(f"{folder}/*/*.csv*").selectExpr(
-        "_metadata.file_name",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "element_at(split(_metadata.file_path, '/'), -2) AS target",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS place_in_split",
         "value AS line_text",
     )
-    files = Groups.of(lines, "file_name", "target").in_order("split_start", "place_in_split")
-    return files.with_measures(line_no=position()).rows().select(*LINE_COLUMNS)
+    files = Groups.of(lines, "file_name", "target")
+    return files.windowed(("split_start", "place_in_split"), line_no=position()).rows().select(*LINE_COLUMNS)

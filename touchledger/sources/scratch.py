@@ -12,6 +12,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.sources.files import TemporaryFolder
+from touchledger.sources.tables import is_small
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -59,3 +60,8 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def reusable(rows: DataFrame) -> DataFrame:
+    """Prepare rows that will be read several times: materialize them, unless their inputs are small."""
+    return rows if is_small(rows) else materialize(rows)

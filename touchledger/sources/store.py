@@ -9,69 +9,70 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from touchledger.operators.skew import sized_join
+from touchledger.operators.skew import lookup_join
 from touchledger.sources.files import Folder
 from touchledger.sources.scratch import scratch_path
 from touchledger.sources.tables import small_frame
 
-_COMPACT_FROM_PARTS = 16
+_MAX_PARTS = 16
 
 
-@dataclass(frozen=True)
-class Part:
-    """One write to a table. If it has a ``key``, it replaces the earlier rows of the keys in ``key_folder``."""
+class Part(NamedTuple):
+    """One write to a table. It replaces the earlier rows of the keys in ``key_folder``, if it has one."""
 
     commit: int
     folder: str
-    size: int
-    key: list[str] = field(default_factory=list)
     key_folder: str | None = None
-    key_size: int = 0
 
 
 @dataclass(frozen=True)
 class Written:
-    """Rows that have been written to a folder of the store, and how many bytes they take there."""
+    """Rows that have been written to a folder of the store."""
 
     rows: DataFrame
     folder: str
-    size: int
 
     def matches_in(self, rows: DataFrame, *key: str) -> DataFrame:
         """Those of ``rows`` whose key, null included, is among the written ones."""
-        return sized_join(rows, self.rows.select(*key), self.size, key, "left_semi")
+        return lookup_join(rows, self.rows.select(*key), key, "left_semi")
 
 
 class Store:
-    """The tables in one folder, and notes on how far the jobs that write them have come."""
+    """The tables in one folder, and ``notes`` on how far the jobs that write them have come."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         """Open the store at ``path``. Without one it is a trial store in scratch space."""
         self.spark = spark
         self.path = Folder(spark, path or scratch_path(spark, "store")).path
-        self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self._manifests = self._folder("_manifests")
         latest = max((name for name in self._manifests.names() if name.endswith(".json")), default=None)
         self._restore(self._manifests.read_text(latest) if latest else "{}")
 
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
     def _restore(self, manifest: str) -> None:
         state = json.loads(manifest)
         self.commits: int = state.get("commits", 0)
         self.notes: dict[str, str | int] = state.get("notes", {})
+        self._keys: dict[str, list[str]] = state.get("keys", {})
         self._schemas = {table: StructType.fromJson(schema) for table, schema in state.get("schemas", {}).items()}
-        self._parts = {table: [Part(**part) for part in parts] for table, parts in state.get("parts", {}).items()}
+        self._parts = {table: [Part(*part) for part in parts] for table, parts in state.get("parts", {}).items()}
 
     def _manifest(self) -> str:
         schemas = {table: schema.jsonValue() for table, schema in self._schemas.items()}
-        state = {"commits": self.commits, "notes": self.notes, "schemas": schemas, "parts": self._parts}
-        return json.dumps(state, default=asdict)
+        return json.dumps(
+            {"commits": self.commits, "notes": self.notes, "keys": self._keys, "schemas": schemas, "parts": self._parts}
+        )
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -96,29 +97,33 @@ class Store:
         """The table's columns."""
         return self._schemas[table]
 
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in the folders, each with the ``commit`` that its path names."""
         with_commit = StructType(list(schema)).add("commit", "long")
-        if not paths:
+        if not folders:
             return small_frame(self.spark, [], with_commit)
         reader = self.spark.read.schema(with_commit).option("basePath", self.path)
-        return reader.parquet(*paths).drop("table", "write")
-
-    def history(self, table: str) -> DataFrame:
-        """The table's rows together with those replaced since it was last compacted. This takes no join."""
-        return self._scan((part.folder for part in self._parts[table]), self._schemas[table]).drop("commit")
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("table", "write")
+
+    def _replaced_keys(self, table: str, parts: Sequence[Part]) -> DataFrame | None:
+        folders = [part.key_folder for part in parts if part.key_folder]
+        key = StructType([self._schemas[table][name] for name in self._keys.get(table, [])])
+        return self._scan(folders, key).withColumnRenamed("commit", "replaced_in") if folders else None
+
+    def _rows(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        rows = self._scan([part.folder for part in parts], self._schemas[table])
+        replaced = self._replaced_keys(table, parts[1:])
+        if replaced is not None:
+            rows = lookup_join(rows, replaced, self._keys[table], "left_anti", F.expr("commit < replaced_in"))
+        return rows.drop("commit")
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
-        parts, schema = self._parts[table], self._schemas[table]
-        rows = self._scan((part.folder for part in parts), schema)
-        for key in {tuple(part.key) for part in parts if part.key}:
-            replacing = [part for part in parts if tuple(part.key) == key]
-            keys = self._scan((part.key_folder for part in replacing), StructType([schema[name] for name in key]))
-            keys = keys.withColumnRenamed("commit", "replaced_in")
-            size = sum(part.key_size for part in replacing)
-            rows = sized_join(rows, keys, size, key, "left_anti", F.expr("commit < replaced_in"))
-        return rows.drop("commit")
+        return self._rows(table, self._parts[table])
+
+    def history(self, table: str) -> DataFrame:
+        """The table's rows together with some or all of those that they replaced. This takes no join."""
+        return self._scan([part.folder for part in self._parts[table]], self._schemas[table]).drop("commit")
 
     def new_folder(self, name: str) -> str:
         """An unused folder for this transaction, relative to the store."""
@@ -127,49 +132,58 @@ class Store:
     def write(self, name: str, rows: DataFrame) -> Written:
         """Write rows that belong to no table yet, such as the keys for :meth:`upsert`."""
         folder = self.new_folder(name)
-        path = f"{self.path}/{folder}"
-        rows.write.parquet(path)
-        return Written(self.spark.read.schema(rows.schema).parquet(path), folder, Folder(self.spark, path).size())
+        rows.write.parquet(f"{self.path}/{folder}")
+        return Written(self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}"), folder)
 
     def declare(self, table: str, schema: StructType) -> None:
-        """Create the table, empty, if it is missing."""
-        self._schemas.setdefault(table, schema)
+        """Create the table, empty, if it is missing. One that exists must have the same columns."""
         self._parts.setdefault(table, [])
+        if set(self._schemas.setdefault(table, schema).names) != set(schema.names):
+            raise ValueError(f"{self.path} holds {table} with other columns. Give each job a store of its own.")
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
         written = self.write(table, rows)
-        self._schemas[table] = written.rows.schema
-        self._parts[table] = [Part(self.commits, written.folder, written.size)]
+        self._schemas[table], self._parts[table] = written.rows.schema, [Part(self.commits, written.folder)]
         return written
 
     def append(self, table: str, rows: DataFrame) -> Written:
         """Add ``rows`` to the table, creating it if it is missing."""
-        return self.upsert(table, rows, key=())
+        written = self.write(table, rows)
+        self.declare(table, written.rows.schema)
+        self._parts[table].append(Part(self.commits, written.folder))
+        return written
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], replacing: Written | None = None) -> Written:
         """Add ``rows`` in place of all stored rows with their ``key``; null equals null. Only ``rows`` are written.
 
         If ``replacing`` is given, its keys are the ones whose rows go, so a key without new rows is deleted.
         """
-        written = self.write(table, rows)
-        self.declare(table, written.rows.schema)
-        keys = replacing or written
-        replaced = (list(key), keys.folder, keys.size) if key and self._parts[table] else ()
-        self._parts[table].append(Part(self.commits, written.folder, written.size, *replaced))
+        if self._keys.setdefault(table, list(key)) != list(key):
+            raise ValueError(f"The key of {table} is {self._keys[table]}, not {list(key)}.")
+        written = self.append(table, rows)
+        self._parts[table][-1] = Part(self.commits, written.folder, (replacing or written).folder)
         return written
 
-    def compact(self, force: bool = False) -> None:
-        """Rewrite tables of many parts as one part.
+    def compact(self, max_parts: int = _MAX_PARTS) -> None:
+        """Merge the newest parts of each table that has too many.
 
-        Unless forced, a table waits until its later parts outweigh its first, so that rewriting never costs more
-        than twice what the batches themselves wrote.
+        A part is left alone while it outweighs all later ones, so small batches never cause a large rewrite.
         """
         for table, parts in list(self._parts.items()):
-            is_due = len(parts) >= _COMPACT_FROM_PARTS and sum(part.size for part in parts[1:]) >= parts[0].size
-            if is_due or (force and len(parts) > 1):
-                with self.transaction():
-                    self.replace(table, self.read(table))
+            if len(parts) <= max_parts:
+                continue
+            sizes = [self._folder(part.folder).size() for part in parts]
+            kept = 0
+            while kept < max_parts - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
+                kept += 1
+            with self.transaction():
+                merged = Part(self.commits, self.write(table, self._rows(table, parts[kept:])).folder)
+                replaced = self._replaced_keys(table, parts[kept:]) if kept else None
+                if replaced is not None:
+                    keys = self.write(f"{table}_keys", replaced.drop("replaced_in").distinct())
+                    merged = merged._replace(key_folder=keys.folder)
+                self._parts[table] = [*parts[:kept], merged]
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced or unfinished writes, which a retention job may remove while no job runs."""
@@ -177,5 +191,5 @@ class Store:
         used = {part.folder for part in parts} | {part.key_folder for part in parts} | set(self.notes.values())
         folders = [name for name in Folder(self.spark, self.path).names() if name.startswith("table=")]
         for _ in ("commit", "write"):
-            folders = [f"{up}/{name}" for up in folders for name in Folder(self.spark, f"{self.path}/{up}").names()]
+            folders = [f"{parent}/{name}" for parent in folders for name in self._folder(parent).names()]
         return [f"{self.path}/{folder}" for folder in folders if folder not in used]

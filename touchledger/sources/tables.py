@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchledger.session import SMALL_TABLE_BYTES, size_limit
 from touchledger.sources.files import Folder
 from touchledger.sources.schemas import TABLES
 
@@ -33,6 +34,16 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return reader.parquet(path if Folder(spark, path).exists() else f"{path[:-1]}[{path[-1]}]")
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are small in all. Spark knows their sizes from listing them, so no job runs.
+
+    An input of unknown size counts as huge.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+    return size < size_limit(rows.sparkSession, SMALL_TABLE_BYTES)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few rows of parameters or fitted values as a local relation, which needs no Python worker to read."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

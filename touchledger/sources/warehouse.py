@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from touchledger.functions.columns import quoted
 from touchledger.sources.files import Folder
+from touchledger.sources.glossary import MEANINGS, documented
 from touchledger.sources.store import Store
 
 
@@ -41,10 +42,17 @@ class Warehouse:
         location = quoted(f"{self.store.path}/_layers/{layer}")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.prefix}{layer}` LOCATION {location}")
 
+    def _check_columns(self, name: str, schema: StructType) -> None:
+        if self.spark.table(name).columns != schema.names:
+            raise ValueError(f"{name} exists with other columns. Drop it, or give the warehouse another prefix.")
+
     def publish_view(self, layer: str, view: str, select: str, description: str) -> DataFrame:
         """Create or replace a view."""
         self._create_layer(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, view)} COMMENT {quoted(description)} AS {select}")
+        columns = ", ".join(f"{name} COMMENT {quoted(MEANINGS[name])}" for name in self.spark.sql(select).columns)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name(layer, view)} ({columns}) COMMENT {quoted(description)} AS {select}"
+        )
         return self.table(layer, view)
 
     def publish_files(self, layer: str, table: str, path: str, schema: StructType, description: str) -> DataFrame:
@@ -52,9 +60,8 @@ class Warehouse:
         self._create_layer(layer)
         name, location = self.name(layer, table), Folder(self.spark, path).path
         if not self.spark.catalog.tableExists(name):
-            return self.spark.catalog.createTable(name, location, "parquet", schema, description)
-        if self.spark.table(name).columns != schema.names:
-            raise ValueError(f"{name} exists with other columns. Drop it, or give the warehouse another prefix.")
+            return self.spark.catalog.createTable(name, location, "parquet", documented(schema), description)
+        self._check_columns(name, schema)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
         return self.table(layer, table)
 
@@ -74,10 +81,12 @@ class Warehouse:
         """Publish a table of the store that only grows. Each committed write is the partition of a ``load_no``."""
         self._create_layer(layer)
         name, root = self.name(layer, table), self.store.path
+        columns = documented(self.store.schema(table)).add("load_no", "long")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.store.schema(table).toDDL()}, load_no bigint) USING parquet"
-            f" PARTITIONED BY (load_no) COMMENT {quoted(description)}"
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) USING parquet PARTITIONED BY (load_no)"
+            f" COMMENT {quoted(description)} LOCATION {quoted(f'{root}/table={table}')}"
         )
+        self._check_columns(name, columns)
         loads = [
             f"PARTITION (load_no = {part.commit}) LOCATION {quoted(f'{root}/{part.folder}')}"
             for part in self.store.parts(table)

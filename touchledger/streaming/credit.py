@@ -8,19 +8,20 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.columns import named, stacked
 from touchledger.functions.money import rounded_ratio
 from touchledger.functions.weights import REVENUES
-from touchledger.models.credit import credit_journeys, revenue_sums
+from touchledger.models.credit import credit_ledger, revenue_sums
 from touchledger.models.marts import spend_sums, with_spend_facts
 from touchledger.models.staging import CONVERSIONS, EVENTS, SPEND, StagingModel
-from touchledger.models.touchpoints import CONVERSION_ORDER, affected_users, event_order
+from touchledger.models.touchpoints import CONVERSION_ORDER, affected_users, event_order, pair_touches
 from touchledger.operators.groups import Groups, running_max, running_sum
 from touchledger.operators.skew import find_heavy_keys, join_on
 from touchledger.session import side_by_side
+from touchledger.sources.scratch import reusable
 from touchledger.sources.store import Store, Written
 from touchledger.streaming.runner import CATCH_UP, Pace, RunningTotals, StreamJob
 
@@ -54,7 +55,7 @@ def _take_in(store: Store, result: str, batch: DataFrame) -> tuple[Written, Data
         partial(store.append, orders, _rows_of(batch, CONVERSIONS).where("user_id IS NOT NULL")),
     )
     users = store.write(f"{result}_users", affected_users(new_touches.rows, new_orders.rows, store.read(orders)))
-    return users, users.matches_in(store.read(touches), "user_id"), users.matches_in(store.read(orders), "user_id")
+    return users, *(reusable(users.matches_in(store.read(table), "user_id")) for table in (touches, orders))
 
 
 def credit_in_window(touches: DataFrame, orders: DataFrame, window_hours: int) -> DataFrame:
@@ -73,15 +74,16 @@ def credit_in_window(touches: DataFrame, orders: DataFrame, window_hours: int) -
     rows = marks.select(*_ORDER, "channel", ends).unionByName(
         touches.selectExpr(*timeline, "event_timestamp AS moment", "0 AS side"), allowMissingColumns=True
     )
-    return (
-        Groups.split(rows, find_heavy_keys(touches, "user_id", partners=orders))
-        .in_order("channel", "moment", "side")
-        .with_measures(so_far=running_sum("int(side = 0)"), last=running_max("if(side = 0, struct(channel, moment), NULL)"))
-        .where("side <> 0")
-        .aggregated(*CONVERSION_ORDER, "channel", touches="sum(side * so_far)", last_touch_at="max_by(last.moment, side)")
-        .where("touches > 0")
-        .withColumn("revenue_linear", F.expr(f"order_value * touches / sum(touches) OVER (PARTITION BY {', '.join(_ORDER)})"))
+    counted = Groups.split(rows, find_heavy_keys(touches, "user_id", partners=orders)).windowed(
+        ("channel", "moment", "side"),
+        so_far=running_sum("int(side = 0)"),
+        last=running_max("if(side = 0, struct(channel, moment), NULL)"),
     )
+    channels = counted.where("side <> 0").aggregated(
+        *CONVERSION_ORDER, "channel", touches="sum(side * so_far)", last_touch_at="max_by(last.moment, side)"
+    )
+    order_touches = F.sum("touches").over(Window.partitionBy(*_ORDER))
+    return channels.where("touches > 0").withColumn("revenue_linear", F.expr("order_value * touches") / order_touches)
 
 
 def stream_conversion_credit(
@@ -99,7 +101,8 @@ def stream_conversion_credit(
 
 def _revise_days(store: Store, batch: DataFrame) -> None:
     users, touches, orders = _take_in(store, DAILY_ROAS, batch)
-    credit = credit_journeys(touches, orders, "channel").aggregated("event_date", "channel", **revenue_sums())
+    ledger = credit_ledger(pair_touches(touches, orders), through="channel")
+    credit = ledger.aggregated("event_date", "channel", **revenue_sums())
     store.declare(_USER_CREDIT, credit.schema)
     before = users.matches_in(store.read(_USER_CREDIT), "user_id")
     after = store.upsert(_USER_CREDIT, credit, ["user_id"], replacing=users).rows

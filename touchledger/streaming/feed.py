@@ -61,7 +61,8 @@ def _count_lateness(store: Store, messages: DataFrame) -> None:
     counts = {kind: f"if({test}, 1L, 0L)" for kind, test in kinds.items()}
     new = _first_deliveries(store, "timed_messages", messages)
     lags = new.withColumn("lag_hours", hours_between("event_timestamp", "received_at"))
-    hours.add(store, lags.select(*named(hour_start=hour_start("received_at"), **counts, newest_event="event_timestamp")))
+    increments = named(hour_start=hour_start("received_at"), **counts, newest_event="event_timestamp")
+    hours.add(store, lags.select(*increments))
 
 
 def stream_feed_lateness(

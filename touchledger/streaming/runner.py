@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,7 +13,9 @@ from touchledger.functions.columns import Expression, derived, named
 from touchledger.operators.skew import join_on
 from touchledger.sources.scratch import scratch_scope
 from touchledger.sources.store import Store
-from touchledger.sources.tables import stream_table
+from touchledger.sources.tables import small_frame, stream_table
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,7 @@ class StreamJob:
             with scratch_scope(self._spark), store.transaction():
                 apply_batch(store, batch)
                 store.notes[note] = batch_no
+            log.info("Applied batch %d to %s.", batch_no, result)
             store.compact()
 
         trigger = {"processingTime": self._pace.every} if self._pace.every else {"availableNow": True}
@@ -66,7 +70,7 @@ class StreamJob:
         if result not in store:
             # No file has come yet. An empty batch creates the tables.
             with scratch_scope(self._spark), store.transaction():
-                apply_batch(store, self._spark.createDataFrame([], stream.schema))
+                apply_batch(store, small_frame(self._spark, [], stream.schema))
         return store.read(result)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.clock import hour_start
-from touchledger.functions.columns import named, quoted
+from touchledger.functions.columns import named, quoted, struct_sql
 from touchledger.functions.names import PAID_CHANNELS
 from touchledger.models.staging import EVENTS
 from touchledger.models.touchpoints import event_order
@@ -18,16 +18,17 @@ VISITS = "visits"
 JOURNEY_STATE = "journey_state"
 VISIT_GAP_MINUTES = 30
 
-_TOUCH = f"struct({', '.join(event_order('campaign'))})"
+_TOUCH = struct_sql(*event_order("campaign"))
 
 
 def _count_traffic(store: Store, events: DataFrame) -> None:
     key = ("hour_start", "channel")
     visitors = events.select(*key, "user_id", "event_date")
     new_visitors = append_unseen(store, "hourly_visitors", visitors, (*key, "user_id"), "event_date")
-    increments = events.selectExpr(*key, "1L AS touches", "0L AS users", "session_duration_seconds AS total_seconds")
+    touches = events.selectExpr(*key, "1L AS touches", "session_duration_seconds AS total_seconds")
+    increments = touches.unionByName(new_visitors.selectExpr(*key, "1L AS users"), allowMissingColumns=True)
     sums = {name: f"coalesce(sum({name}), 0)" for name in ("touches", "users", "total_seconds")}
-    RunningTotals(HOURLY_TRAFFIC, key, sums, {}).add(store, increments.union(new_visitors.selectExpr(*key, "0", "1", "0")))
+    RunningTotals(HOURLY_TRAFFIC, key, sums, figures={}).add(store, increments)
 
 
 def stream_hourly_traffic(
