@@ -13,6 +13,9 @@ from tests.odd_tables import odd_tables
 from tests.support import AS_IF_HUGE, settings, write_folder
 from touchledger import build_session
 
+# Tiny inputs never repay the optimizing compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -23,8 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.memory": "6g",
-            # Tiny inputs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -48,6 +50,19 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("odd"), odd_tables(), files=3)
 
 
+@pytest.fixture(params=["odd", "sample"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Run the test on both data folders."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Run the test with the plans for heavy keys and large tables."""
+    with settings(spark, AS_IF_HUGE):
+        yield
+
+
 @pytest.fixture(params=["as small", "as if huge"])
 def either_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run the test twice: with the plans for small data, and with those for heavy keys and large tables."""

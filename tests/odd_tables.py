@@ -37,7 +37,7 @@ def _events(rng: Random) -> list[tuple]:
     events += [_touch(rng, "robot", at(3, seconds=20 * number)) for number in range(45)]
     events += [_touch(rng, "tied", at(2), session="same") for _ in range(40)]
     events += [touch("copied", at(1))] * 60
-    events += [_touch(rng, f"link{number + end}", at(number), f"chain{number}") for number in range(14) for end in (0, 1)]
+    events += [_touch(rng, f"link{hop + end}", at(hop), f"chain{hop}") for hop in range(14) for end in (0, 1)]
     events += [_touch(rng, f"u{number}", at(4), "crowd") for number in range(40, 70)]
     events += [_touch(rng, user, at(5), session) for user in ("u1", "u3", "") for session in ("", "shared")]
     events += [_touch(rng, user, datetime(1970, 1, 1)) for user in ("u4", "unset clock", "unset clock")]
@@ -49,7 +49,8 @@ def _events(rng: Random) -> list[tuple]:
 
 
 def _conversions(rng: Random) -> list[tuple]:
-    buyers = [*(f"u{number}" for number in range(0, 70, 2)), "u2", "u4", "u8", "", "😀", "link3", "link9", "nobody", None]
+    buyers = [f"u{number}" for number in range(0, 70, 2)]
+    buyers += ["u2", "u4", "u8", "", "😀", "link3", "link9", "nobody", None]
     orders = [order(user, at(rng.randrange(-5, 35)), rng.choice(AMOUNTS)) for user in buyers]
     orders += [order("kiosk", at(days), value) for days, value in ((4, 50.0), (4, 20.0), (11, 70.0), (11, 70.0))]
     orders += [order(user, at(40)) for user in ("tied", "copied", "unset clock", "edge")]
@@ -96,11 +97,14 @@ def _feeds(rng: Random) -> dict[str, list[tuple]]:
 
     users = [*(f"u{number}" for number in range(24)), "kiosk", "kiosk", "new", ""]
     times = [None, *(at(days) for days in (-9, 2, 20, 37, 38, 39, 40, 45))]
-    messages = [(number, received(), *_touch(rng, rng.choice([*users, None]), rng.choice(times))) for number in range(70)]
-    changes = [
-        (number, received(), rng.random() < 0.25, rng.choice(users), rng.random() < 0.8, rng.choice(times), rng.choice(AMOUNTS))
-        for number in range(45)
+    messages = [
+        (number, received(), *_touch(rng, rng.choice([*users, None]), rng.choice(times))) for number in range(70)
     ]
+
+    def new_state() -> tuple:
+        return (rng.choice(users), rng.random() < 0.8, rng.choice(times), rng.choice(AMOUNTS))
+
+    changes = [(number, received(), rng.random() < 0.25, *new_state()) for number in range(45)]
     restatements = [
         (number, received(), day(rng.randrange(3, 8)), channel, campaign, rng.choice((7.0, 21.5, 0.0, None)), 900)
         for number in range(50)

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-import math
+import operator
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from touchledger.definitions import definition
 from touchledger.models.lineage import Models
-from touchledger.session import BROADCAST_BYTES, HEAVY_KEY_ROWS, SMALL_GRAPH_EDGES
+from touchledger.session import HEAVY_KEY_ROWS, SMALL_GRAPH_EDGES, SMALL_TABLE_BYTES
+from touchledger.sources.files import Folder
 from touchledger.sources.schemas import TABLES
 from touchledger.sources.tables import small_frame
 
@@ -26,7 +30,7 @@ START = datetime(2025, 1, 27)
 AS_IF_HUGE = {
     HEAVY_KEY_ROWS: "25",
     SMALL_GRAPH_EDGES: "4",
-    BROADCAST_BYTES: "0",
+    SMALL_TABLE_BYTES: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -85,43 +89,74 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def by_sql(data_dir: str, name: str, query: str = "SELECT * FROM stated") -> pa.Table:
-    """The rows of a named SQL definition over a data folder, or of a query that calls them ``stated``."""
-    with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        database.sql(definition(name)).create_view("stated")
-        return database.sql(query).to_arrow_table()
+@contextmanager
+def stopping_at_commit(number: int) -> Iterator[None]:
+    """Expect the block's job to stop as if killed: the files of commit ``number`` are written, but not listed."""
+    create_text = Folder.create_text
+
+    def create_or_stop(folder: Folder, name: str, text: str) -> None:
+        if int(name.removesuffix(".json")) == number:
+            raise RuntimeError("stopped by the test")
+        create_text(folder, name, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Folder, "create_text", create_or_stop)
+        yield
 
 
-def _is_close(one: object, other: object) -> bool:
-    if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-9)
-    return one == other
+def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
+    database = duckdb.connect()
+    for table in TABLES:
+        path = Path(data_dir, f"{table}.parquet")
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    return database
+
 
+def by_sql(data_dir: str, name: str) -> pa.Table:
+    """The rows of a named SQL definition over a data folder."""
+    with _database(data_dir) as database:
+        return database.sql(definition(name)).to_arrow_table()
 
-def _sorted_rows(table: pa.Table) -> list[tuple]:
-    def key(row: tuple) -> list[tuple]:
-        exact = [(value is None, value) for value, is_float in zip(row, floats, strict=True) if not is_float]
-        rough = [(value is None, round(value or 0, 6)) for value, is_float in zip(row, floats, strict=True) if is_float]
-        return exact + rough
 
-    floats = [pa.types.is_floating(field.type) for field in table.schema]
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=key)
+def sql_rows(data_dir: str, name: str, query: str) -> list[tuple]:
+    """The rows of a query that calls those of a named SQL definition ``stated``."""
+    with _database(data_dir) as database:
+        database.sql(definition(name)).create_view("stated")
+        return database.sql(query).fetchall()
 
 
 def _types(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(f.name, pa.list_(f.type.value_type) if pa.types.is_list(f.type) else f.type) for f in table.schema]
 
 
+def _sorted(table: pa.Table) -> pa.Table:
+    """The rows ordered by their exact columns first, so that noise in the last digits cannot change the order."""
+    exact, rough = {}, {}
+    for name, values in zip(table.column_names, table.columns, strict=True):
+        if pa.types.is_floating(values.type):
+            rough[name] = pc.round(values, 6)
+        elif pa.types.is_list(values.type):
+            exact[name] = pc.binary_join(values.cast(pa.list_(pa.string())), "|")
+        else:
+            exact[name] = values
+    return table.take(pc.sort_indices(pa.table(exact | rough), [(name, "ascending") for name in exact | rough]))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order and with doubles equal to nine digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
-    assert _types(actual) == _types(expected)
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=False):
-        assert all(map(_is_close, got, wanted)), f"{actual.column_names}\n   got {got}\nwanted {wanted}"
-    assert actual.num_rows == expected.num_rows
+    assert _types(actual) == _types(expected), f"\n   got {_types(actual)}\nwanted {_types(expected)}"
+    actual, expected, shared = _sorted(actual), _sorted(expected), min(len(actual), len(expected))
+    is_equal = np.full(shared, True)
+    for got, wanted in zip(actual[:shared].columns, expected[:shared].columns, strict=True):
+        if pa.types.is_floating(got.type):
+            same_value = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9)
+        else:
+            same_value = np.array(list(map(operator.eq, got.to_pylist(), wanted.to_pylist())), dtype=bool)
+        is_equal &= same_value | (got.is_null().to_numpy() & wanted.is_null().to_numpy())
+    for row in np.flatnonzero(~is_equal)[:1]:
+        raise AssertionError(f"\n   got {actual.take([row]).to_pylist()}\nwanted {expected.take([row]).to_pylist()}")
+    assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
