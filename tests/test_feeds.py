@@ -69,6 +69,12 @@ def test_a_refresh_survives_a_stop_and_rewrites_only_what_changed(spark, tmp_pat
         assert store.history(table).where("campaign = 'calm'").count() == 1
 
 
+def test_a_backlog_can_be_taken_in_larger_batches(spark, odd_dir, tmp_path):
+    report = incremental_roas_refresh(spark, odd_dir, str(tmp_path), days_per_batch=30)
+    assert_same_rows(report, by_sql(odd_dir, "incremental_roas_refresh"))
+    assert Store(spark, str(tmp_path)).commits == 2
+
+
 def test_a_backfill_replaces_its_dates_from_whole_journeys_and_can_be_repeated(spark, tmp_path):
     late_spend = [*RAW["ad_spend"], (day(5), "email", "late", 10.0, 100)]
     models = models_of(spark, **{**RAW, "ad_spend": late_spend}, **CORRECTIONS)

@@ -10,25 +10,20 @@ from touchledger.functions.money import cents_sum
 from touchledger.functions.weights import MODELS, REVENUES, per_model
 from touchledger.models.credit import credit_ledger, revenue_sums
 from touchledger.models.lineage import Models, Source
-from touchledger.models.touchpoints import (
-    CONVERSION_ORDER,
-    PRECEDES_ORDER,
-    first_orders,
-    first_per_session,
-    heavy_users,
-    pair_touches,
-)
+from touchledger.models.touchpoints import PRECEDES_ORDER, first_orders, first_per_session, heavy_users
 from touchledger.operators.components import connected_components
 from touchledger.operators.groups import Groups, running_sum
-from touchledger.operators.skew import spread_join
+from touchledger.operators.skew import lookup_join, spread_join
 from touchledger.session import side_by_side
-from touchledger.sources.scratch import materialize
+from touchledger.sources.scratch import materialize, reusable
 from touchledger.sources.warehouse import Warehouse
 
 BURST_MINUTES = 10
 BURST_SESSIONS = 20
 VOLUME_SESSIONS = 200
 
+_ORDER = ("conversion_timestamp", "conversion_date", "order_value")
+
 
 def linked_ids(events: DataFrame) -> DataFrame:
     """The ``person_id`` and ``person_size`` of each user id that shares a session with another.
@@ -56,21 +51,23 @@ def stitch_user_ids(spark: SparkSession, source: Source, warehouse: Warehouse |
     return Warehouse.of(spark, warehouse).save("intermediate", "user_persons", id_map, "The person behind each user id")
 
 
+def _buying_ids(models: Models) -> DataFrame:
+    """Every user id of a person who has ordered, with the person and their first order."""
+    persons = materialize(linked_ids(models.events), "persons")
+    orders = _alone_unless_linked(lookup_join(models.conversions, persons, ["user_id"], "left"))
+    firsts = first_orders(orders.withColumn("user_id", F.col("person_id")), "person_id", "person_size")
+    firsts = materialize(firsts, "orders")
+    shared = firsts.where("person_size > 1").drop("user_id", "person_size")
+    return firsts.where("person_size = 1").unionByName(lookup_join(persons, shared, ["person_id"], "inner"))
+
+
 def stitched_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Credit channels by all five models per person instead of per id, with each session and first order once."""
     models = Models.of(spark, source)
-    persons = linked_ids(models.events)
-
-    def by_person(rows: DataFrame) -> DataFrame:
-        mapped = spread_join(rows.where("user_id IS NOT NULL"), persons, heavy_users(rows), "left")
-        return _alone_unless_linked(mapped).drop("user_id").withColumnRenamed("person_id", "user_id")
-
-    sessions, orders = side_by_side(
-        spark,
-        lambda: materialize(first_per_session(by_person(models.events), "channel", "person_size"), "sessions"),
-        lambda: materialize(first_orders(by_person(models.conversions)), "orders"),
-    )
-    ledger = credit_ledger(pair_touches(sessions, orders), "channel", "person_size")
+    touches = spread_join(models.events, _buying_ids(models), heavy_users(models.events)).where(PRECEDES_ORDER)
+    by_person = touches.withColumn("user_id", F.col("person_id"))
+    sessions = materialize(first_per_session(by_person, "channel", "person_size", *_ORDER), "sessions")
+    ledger = credit_ledger(Groups.of(sessions, "user_id"), "channel", "person_size")
     per_person = ledger.aggregated("person_size", "channel", touches="sum(touches)", **revenue_sums())
     counts = named(touches="sum(touches)", converted_persons="count(*)", stitched_persons="count_if(person_size > 1)")
     return per_person.groupBy("channel").agg(*counts, *named(**revenue_sums()))
@@ -108,14 +105,21 @@ def automated_traffic_users(
 ) -> DataFrame:
     """Find robots and shared ids, whose bursts within ten minutes or sheer volume of sessions distort journeys."""
     events = Models.of(spark, source).events
-    sessions = events.groupBy("user_id", "session_id").agg(*named(event_timestamp="min(event_timestamp)"))
-    return automated_users(Groups.split(sessions, heavy_users(events)), burst_sessions, volume_sessions)
+    # Counting rows rules out nearly all users, whose sessions then need not be shuffled.
+    busy = events.groupBy("user_id").count().where(f"count >= {min(burst_sessions, volume_sessions):d}")
+    suspects, heavy = side_by_side(spark, lambda: materialize(busy.select("user_id")), lambda: heavy_users(events))
+    sessions = (
+        lookup_join(events, suspects, ["user_id"], "left_semi")
+        .groupBy("user_id", "session_id")
+        .agg(*named(event_timestamp="min(event_timestamp)"))
+    )
+    return automated_users(Groups.split(reusable(sessions), heavy), burst_sessions, volume_sessions)
 
 
 def _cleaned_ledger(models: Models) -> Groups:
     """Channel credit from one event per session and one order per user, without automated users."""
     buyers = Groups.of_join(models.events, first_orders(models.conversions), models.heavy_users)
-    openings = buyers.transform(lambda rows: first_per_session(rows, "channel", *CONVERSION_ORDER, "conversion_date"))
+    openings = buyers.transform(lambda rows: first_per_session(rows, "channel", *_ORDER))
     # Users who are automated by volume alone go first, which leaves no heavy ones.
     moderate = openings.with_totals(volume="count(*)").where(f"volume < {VOLUME_SESSIONS}")
     sessions = Groups(("user_id",), materialize(moderate.rows(), "sessions"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.columns import named
@@ -11,7 +11,6 @@ from touchledger.models.lineage import Models, Source
 from touchledger.models.marts import CAMPAIGN, REVENUE_KEY
 from touchledger.models.touchpoints import event_order, last_order_times, pair_order, pair_touches
 from touchledger.operators.groups import Groups, position, previous, running_sum
-from touchledger.operators.skew import join_on
 
 
 def last_non_direct_attribution(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,13 +77,19 @@ def _order_timelines(models: Models) -> Groups:
 
 def repeat_order_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Credit each order only to the touches since the user's previous one, and compare first with repeat orders."""
-    timelines = _order_timelines(Models.of(spark, source))
-    orders = timelines.aggregated(
-        "order_no", worth="max(worth)", order_touches="count_if(NOT is_order)", order_place="max(place)"
-    )
-    channels = timelines.where("NOT is_order").aggregated(
-        "order_no", "channel", touches="count(*)", opens="any(after_order IS NOT FALSE)", last_place="max(place)"
+    # One row for each order and one for each channel among its touches.
+    parts = _order_timelines(Models.of(spark, source)).aggregated(
+        "order_no",
+        "is_order",
+        "channel",
+        touches="count_if(NOT is_order)",
+        opens="any(after_order IS NOT FALSE)",
+        last_place="max(place)",
+        worth="max(worth)",
     )
+    of_order = {"worth": F.max("worth"), "order_touches": F.sum("touches"), "order_place": F.max("last_place")}
+    same_order = Window.partitionBy("user_id", "order_no")
+    channels = parts.withColumns({name: value.over(same_order) for name, value in of_order.items()})
     sums = named(
         touches="sum(touches)",
         orders="count(*)",
@@ -93,4 +98,4 @@ def repeat_order_attribution(spark: SparkSession, source: Source) -> DataFrame:
         revenue_linear="sum(worth * touches / order_touches)",
     )
     order_kind = named(order_kind="if(order_no = 0, 'first', 'repeat')")
-    return join_on(channels, orders, ("user_id", "order_no")).groupBy(*order_kind, "channel").agg(*sums)
+    return channels.where("NOT is_order").groupBy(*order_kind, "channel").agg(*sums)

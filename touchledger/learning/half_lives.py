@@ -80,7 +80,8 @@ def fit_half_lives(steps: Groups) -> DataFrame:
         return loss.penalised(parameters - _PRIOR, _PRIOR_STRENGTHS)
 
     start = np.append(_PRIOR[:-1], np.log((converters + 1) / (users - converters + 1)))
-    fitted, loss = minimise(loss_at, start, min_gain=0.05 + 1e-9 * users)
+    # A gain of one half is what moving a parameter by its standard error is worth.
+    fitted, loss = minimise(loss_at, start, min_gain=0.5 + 1e-7 * users)
     errors = np.sqrt(np.linalg.inv(loss.curvature).diagonal())
     rows = [
         (no, group, fitted[no], *np.exp(fitted[_GROUPS + no] + np.array([0.0, -1.96, 1.96]) * errors[_GROUPS + no]))

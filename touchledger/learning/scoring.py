@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,22 +26,25 @@ _NUMBERS = {
     **{f"share_of_{steps}": f"{steps} / total_steps" for steps in GROUP_STEPS},
     **{f"opened_by_{group}": f"double(first_channel = '{group}')" for group in CHANNEL_GROUPS},
 }
-_CATEGORY_SLOTS = 128
+# Values share a fixed number of indicator features, so that unforeseen ones need no pass to list them.
+_DEVICE_SLOTS = 32
+_CATEGORY_SLOTS = 11
 # The ridge penalty weighs as much as this many examples, so it steadies small fits and fades in large ones.
 _PENALTY_EXAMPLES = 50.0
 
 
 def _examples(steps: Groups, *kept: str, **categories: str) -> DataFrame:
-    """One stored row per user with the features, which include the aggregates in ``categories``."""
+    """One row per user with the ``features``, which also tell the values of the aggregates in ``categories`` apart."""
     seconds = "avg(ln(least(session_duration_seconds, 1800))) FILTER (WHERE session_duration_seconds > 0)"
     profiles = user_profiles(steps, through="device", log_seconds=seconds, **categories)
-    features = named(**_NUMBERS, first_device="first_step.device")
-    return materialize(profiles.select("user_id", *map(F.expr, kept), *features, *categories), "examples")
-
-
-def _vectors(examples: DataFrame, categories: Sequence[str] = ()) -> DataFrame:
-    hasher = FeatureHasher(numFeatures=_CATEGORY_SLOTS, inputCols=["first_device", *categories], outputCol="hashed")
-    return VectorAssembler(inputCols=[*_NUMBERS, "hashed"], outputCol="features").transform(hasher.transform(examples))
+    columns = named(**_NUMBERS, first_device="hash(first_step.device)")
+    stored = materialize(profiles.select("user_id", *map(F.expr, kept), *columns, *categories), "examples")
+    indicators = [
+        f"double(pmod({name}, {slots}) <=> {slot})"
+        for name, slots in {"first_device": _DEVICE_SLOTS, **dict.fromkeys(categories, _CATEGORY_SLOTS)}.items()
+        for slot in range(slots)
+    ]
+    return stored.withColumn("features", array_to_vector(F.expr(f"array({', '.join([*_NUMBERS, *indicators])})")))
 
 
 def conversion_propensity(
@@ -64,14 +65,13 @@ def conversion_propensity(
         .where(f"event_timestamp <= {first_day_end} AND (conversion_timestamp <= {first_day_end}) IS NOT TRUE")
     )
     bought = "(conversion_timestamp <= first_seen + INTERVAL '360' HOUR) IS TRUE AS bought"
-    stages = {"lowest_stage": "string(min(stage_order))", "highest_stage": "string(max(stage_order))"}
-    users = _vectors(_examples(first_days, "first_seen", bought, **stages), list(stages))
+    users = _examples(first_days, "first_seen", bought, lowest="min(stage_order)", highest="max(stage_order)")
     training = users.where(F.col("first_seen") < timestamp(train_before)).withColumn("label", F.expr("double(bought)"))
     scored = users.where(F.col("first_seen") >= timestamp(score_from))
 
     examples, buyers = training.selectExpr("count(*)", "count_if(bought)").first()
     if 0 < buyers < examples:
-        model = LogisticRegression(regParam=_PENALTY_EXAMPLES / examples, tol=1e-5).fit(training)
+        model = LogisticRegression(regParam=_PENALTY_EXAMPLES / examples, tol=1e-4).fit(training)
         scored = model.transform(scored).withColumn("score", vector_to_array("probability")[1])
     else:
         scored = scored.withColumn("score", F.lit((buyers + 1) / (examples + 2)))
@@ -84,7 +84,7 @@ def order_value_model(spark: SparkSession, source: Source, score_from: date | st
     A ridge regression learns from the orders before ``score_from`` and scores the later ones.
     """
     steps = Models.of(spark, source).steps.where("order_value > 0")
-    buyers = _vectors(_examples(steps, "conversion_timestamp", "order_value"))
+    buyers = _examples(steps, "conversion_timestamp", "order_value")
     is_scored = F.col("conversion_timestamp") >= timestamp(score_from)
     training, scored = buyers.where(~is_scored).withColumn("label", F.ln("order_value")), buyers.where(is_scored)
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from touchledger.functions import weights
 from touchledger.functions.columns import named, stacked, struct_sql
@@ -28,10 +29,14 @@ def _with_credit(journeys: Groups) -> Groups:
     return journeys.with_columns(**final).with_columns(**revenues)
 
 
-def credit_pairs(pairs: Groups, through: str = WHOLE_EVENT) -> Groups:
-    """Number and credit touches that are paired with orders, keeping the event columns as far as ``through``."""
+def _numbered(pairs: Groups, through: str) -> Groups:
     decayed = pairs.with_columns(weight_time_decay_raw=weights.time_decay())
-    return _with_credit(number_touches(decayed, through, decay_total=total("weight_time_decay_raw")))
+    return number_touches(decayed, through, decay_total=total("weight_time_decay_raw"))
+
+
+def credit_pairs(pairs: Groups) -> Groups:
+    """Number and credit touches that are paired with orders, in a single window."""
+    return _with_credit(_numbered(pairs, WHOLE_EVENT))
 
 
 def credit_numbered(journeys: Groups) -> Groups:
@@ -40,34 +45,30 @@ def credit_numbered(journeys: Groups) -> Groups:
     return _with_credit(decayed.with_totals(decay_total="sum(weight_time_decay_raw)"))
 
 
-def _bundles(pairs: Groups, through: str, alike: Sequence[str]) -> Groups:
-    """One numbered row for all ``touches`` of a journey that agree in the columns ``alike`` and in their role.
+def _bundles(pairs: DataFrame, keys: Sequence[str], through: str, alike: Sequence[str]) -> DataFrame:
+    """One numbered row for all ``touches`` of a heavy journey that agree in the columns ``alike`` and in their role.
 
     No model tells one middle touch from another, so they all get position 2, and the journey's two ends are a
     minimum and a maximum. Spark computes such bundles before the shuffle, and no journey has to be put in order.
     """
     touch = struct_sql(*pair_order(through))
     extent = named(size="count(*)", earliest=f"min({touch})", latest=f"max({touch})")
-    roles = stacked(
-        [
-            {"touchpoint_position": "1L", "touches": "opens"},
-            {"touchpoint_position": "2L", "touches": "size - opens - closes"},
-            {"touchpoint_position": "total_touchpoints", "touches": "closes"},
-        ]
-    )
-    return (
-        pairs.transform(lambda rows: rows.groupBy(*alike, *pairs.keys).agg(*extent))
-        .with_columns(weight_time_decay_raw=weights.time_decay())
-        .with_totals(
-            total_touchpoints="sum(size)",
-            decay_total="sum(size * weight_time_decay_raw)",
-            opening="min(earliest)",
-            closing="max(latest)",
-        )
-        .with_columns(opens="bigint(earliest = opening)", closes="bigint(latest = closing AND total_touchpoints > 1)")
-        .transform(lambda rows: rows.select("*", roles))
-        .where("touches > 0")
+    bundles = pairs.groupBy(*alike, *keys).agg(*extent, *named(weight_time_decay_raw=weights.time_decay()))
+    totals = named(
+        total_touchpoints="sum(size)",
+        decay_total="sum(size * weight_time_decay_raw)",
+        opening="min(earliest)",
+        closing="max(latest)",
     )
+    # One row per heavy journey, and their number is bounded.
+    journeys = F.broadcast(bundles.groupBy(*keys).agg(*totals))
+    opens, closes = "bigint(earliest = opening)", "bigint(latest = closing AND total_touchpoints > 1)"
+    roles = [
+        {"touchpoint_position": "1L", "touches": opens},
+        {"touchpoint_position": "2L", "touches": f"size - {opens} - {closes}"},
+        {"touchpoint_position": "total_touchpoints", "touches": closes},
+    ]
+    return bundles.join(journeys, list(keys)).select("*", stacked(roles)).where("touches > 0")
 
 
 def credit_ledger(pairs: Groups, through: str, *more: str) -> Groups:
@@ -76,9 +77,9 @@ def credit_ledger(pairs: Groups, through: str, *more: str) -> Groups:
     Rows keep both dates, ``order_value``, the channel and the campaign as far as ``through``, and the columns in
     ``more``, which must follow from the user and the event columns up to ``through``.
     """
-    single = credit_pairs(replace(pairs, heavy=None), through).with_columns(touches="1L")
+    single = _numbered(replace(pairs, heavy=None), through).with_columns(touches="1L")
     if pairs.heavy is None:
-        return single
+        return _with_credit(single)
     names = [name for name in ("channel", "campaign") if name in event_order(through)]
     alike = ("event_date", *names, *more, "conversion_date", "order_value")
     kept = (*pairs.keys, *alike, "touchpoint_position", "total_touchpoints", "touches")
@@ -86,5 +87,4 @@ def credit_ledger(pairs: Groups, through: str, *more: str) -> Groups:
     def summed(rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*kept, *[f"{figure} * touches AS {figure}" for figure in (*WEIGHTS, *REVENUES)])
 
-    bundled = _with_credit(_bundles(pairs, through, alike))
-    return replace(bundled, light=single.light).transform(summed)
+    return _with_credit(replace(single, heavy=_bundles(pairs.heavy, pairs.keys, through, alike))).transform(summed)

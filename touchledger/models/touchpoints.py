@@ -94,11 +94,12 @@ def number_touches(pairs: Groups, through: str = WHOLE_EVENT, **more: Measure) -
     )
 
 
-def first_orders(conversions: DataFrame) -> DataFrame:
-    """Each user's first staged conversion."""
+def first_orders(conversions: DataFrame, *constant: str) -> DataFrame:
+    """Each user's first staged conversion, with the ``constant`` columns, which must depend on the user alone."""
     first = f"min({struct_sql(*CONVERSION_ORDER, 'conversion_date')})"
     identified = conversions.where("user_id IS NOT NULL")
-    return identified.groupBy("user_id").agg(*named(earliest=first)).select("user_id", "earliest.*")
+    user = ("user_id", *constant)
+    return identified.groupBy(*user).agg(*named(earliest=first)).select(*user, "earliest.*")
 
 
 def last_order_times(conversions: DataFrame) -> DataFrame:

@@ -117,6 +117,9 @@ def _across_slices(
     borders = F.broadcast(slices.groupBy(*slice_key).agg(*named(**carried)))
     own_rows = _window(slice_key, [_SERIAL])
     values = {name: measure.in_slice(own_rows, f"_carried_{name}") for name, measure in measures.items()}
+    if any(own_rows in value for value in values.values()):
+        # Hashing would put some slices together and leave other tasks idle.
+        slices = slices.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
     bordered = join_on(slices, borders, slice_key, null_safe=True)
     return bordered.withColumns(derived(**values)).drop(_SLICE, _SERIAL, *carried)
 

@@ -7,15 +7,19 @@ never sees half an export or files of an older one.
 from __future__ import annotations
 
 import json
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchledger.functions.columns import named
 from touchledger.models.lineage import Models, Source
 from touchledger.models.marts import REPORT_ORDER
-from touchledger.operators.groups import Groups, position
 from touchledger.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 _EXPORT = "dashboard_export"
 _COLUMNS = "dashboard_export columns"
 _ROWS_PER_FILE = 500_000
@@ -56,12 +60,19 @@ def read_export(store: Store) -> DataFrame:
     rows = reader.csv(current_export(store), mode="FAILFAST").selectExpr(
         "*", "_metadata.file_name", "monotonically_increasing_id() AS place_in_file"
     )
-    numbered = Groups.of(rows, "report_month").windowed(("file_name", "place_in_file"), row_no=position())
-    return numbered.rows().select("report_month", "row_no", *schema.names[1:])
+    file = ("report_month", "file_name")
+    in_earlier_files = "sum(count(*)) OVER (PARTITION BY report_month ORDER BY file_name) - count(*)"
+    place = F.row_number().over(Window.partitionBy(*file).orderBy("place_in_file"))
+    return (
+        rows.withColumn("place_in_file", place)
+        .join(rows.groupBy(*file).agg(*named(in_earlier_files=in_earlier_files)), list(file))
+        .selectExpr("report_month", "in_earlier_files + place_in_file AS row_no", *schema.names[1:])
+    )
 
 
 def export_dashboard_files(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
     """Publish the main report as sorted monthly CSV folders, and return its rows as read back from them."""
     store = Store(spark, store_dir)
     write_export(store, Models.of(spark, source).report)
+    log.info("Exported the report to %s.", current_export(store))
     return read_export(store)

@@ -54,21 +54,22 @@ class Feed:
         """Store a copy of the raw table, for the batches to be applied to."""
         store.replace(self.table, self._starting_rows(inputs))
 
-    def batch(self, inputs: Models, day: date) -> DataFrame:
-        """The deliveries of one day."""
-        return self._dated(inputs.raw(self.name)).where(f"delivered_on = DATE '{day}'")
+    def batch(self, inputs: Models, days: Sequence[date]) -> DataFrame:
+        """The deliveries of some days."""
+        return self._dated(inputs.raw(self.name)).where(F.col("delivered_on").isin(*days))
 
-    def apply(self, store: Store, inputs: Models, day: date) -> DataFrame:
-        """Apply the day's deliveries to the stored table, and return those that changed it.
+    def apply(self, store: Store, inputs: Models, days: Sequence[date]) -> DataFrame:
+        """Apply the days' deliveries to the stored table, and return those that changed it.
 
         Only deliveries of the same or a later day can make one redundant, so a batch that comes in order reads
         nothing of the table.
         """
         note = f"latest day of {self.name}"
-        latest = store.notes.get(note, "")
-        store.notes[note] = max(latest, str(day))
-        applied = store.history(self.table).where(f"delivered_on >= DATE '{day}'") if latest >= str(day) else None
-        return self._merge(store, self.batch(inputs, day), applied)
+        latest, applied = store.notes.get(note, ""), None
+        if latest >= str(min(days)):
+            applied = store.history(self.table).where(F.col("delivered_on") >= min(days))
+        store.notes[note] = max(latest, str(max(days)))
+        return self._merge(store, self.batch(inputs, days), applied)
 
     def current(self, store: Store) -> DataFrame:
         """The stored table as the feed has left it."""
@@ -150,19 +151,28 @@ def _fingerprints(inputs: Models, feeds: Sequence[Feed]) -> dict[date, str]:
     return dict(sorted(reduce(DataFrame.union, deliveries).groupBy("day").agg(*fingerprint).collect()))
 
 
-def apply_daily(store: Store, inputs: Models, feeds: Sequence[Feed], apply_day: Callable[[date], object]) -> None:
-    """Call ``apply_day`` for each day with deliveries that the store has not seen, in a transaction of its own.
+def apply_batches(
+    store: Store,
+    inputs: Models,
+    feeds: Sequence[Feed],
+    apply: Callable[[Sequence[date]], object],
+    days_per_batch: int = 1,
+) -> None:
+    """Call ``apply`` for the days with deliveries that the store has not seen, each batch in a transaction of its own.
 
-    A day is noted as done in the same transaction. One that has grown since is applied again.
+    Its days are noted as done in the same transaction. A day that has grown since is applied again.
     """
-    for day, fingerprint in _fingerprints(inputs, feeds).items():
-        note = f"{', '.join(feed.name for feed in feeds)} of {day}"
-        if store.notes.get(note) != fingerprint:
-            with scratch_scope(store.spark), store.transaction():
-                apply_day(day)
-                store.notes[note] = fingerprint
-            log.info("Applied %s.", note)
-            store.compact()
+    if days_per_batch < 1:
+        raise ValueError("A batch must hold at least one day.")
+    names, fingerprints = ", ".join(feed.name for feed in feeds), _fingerprints(inputs, feeds)
+    pending = [day for day, fingerprint in fingerprints.items() if store.notes.get(f"{names} of {day}") != fingerprint]
+    for start in range(0, len(pending), days_per_batch):
+        days = pending[start : start + days_per_batch]
+        with scratch_scope(store.spark), store.transaction():
+            apply(days)
+            store.notes.update({f"{names} of {day}": fingerprints[day] for day in days})
+        log.info("Applied %s up to %s.", names, days[-1])
+        store.compact()
 
 
 def corrected(spark: SparkSession, inputs: Models) -> Models:
@@ -176,7 +186,7 @@ def _follow(spark: SparkSession, source: Source, store_dir: str | None, feed: Fe
     if feed.table not in store:
         with store.transaction():
             feed.start(store, inputs)
-    apply_daily(store, inputs, [feed], partial(feed.apply, store, inputs))
+    apply_batches(store, inputs, [feed], partial(feed.apply, store, inputs))
     return feed.current(store)
 
 

@@ -7,24 +7,28 @@ credit out of the mart and puts the new credit in. Credits are whole cents, so n
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.functions.columns import named
+from touchledger.functions.columns import derived, named
 from touchledger.functions.weights import REVENUES
 from touchledger.models import marts, staging
 from touchledger.models.credit import credit_pairs
 from touchledger.models.lineage import JOURNEY_TABLE, REPORT_MART, REVENUE_MART, Models, Source
 from touchledger.models.marts import REPORT_KEY, REVENUE_KEY
-from touchledger.models.touchpoints import TOUCHPOINT_COLUMNS, affected_users, pair_touches
+from touchledger.models.touchpoints import TOUCHPOINT_COLUMNS, affected_users, heavy_users, pair_touches
 from touchledger.operators.groups import Groups
-from touchledger.plans.feeds import CONVERSION_CHANGES, EVENT_FEED, FEEDS, SPEND_RESTATEMENTS, apply_daily
+from touchledger.operators.skew import HeavyKeys
+from touchledger.plans.feeds import CONVERSION_CHANGES, EVENT_FEED, FEEDS, SPEND_RESTATEMENTS, apply_batches
 from touchledger.session import side_by_side
 from touchledger.sources.scratch import reusable
 from touchledger.sources.store import Store, Written
 
+_CREDIT = ("converted_users", *REVENUES)
+
 
 def _journey_rows(credited: Groups) -> DataFrame:
     """The journey table with each touch's credit, which is needed to take it back later."""
@@ -41,62 +45,72 @@ def _start(store: Store, inputs: Models) -> None:
         side_by_side(store.spark, build_models, *[partial(feed.start, store, inputs) for feed in FEEDS])
 
 
-def _concerned_users(store: Store, inputs: Models, day: date) -> DataFrame:
-    """The users whose journey the day's deliveries may change. Naming one too many only costs a little work."""
-    return affected_users(
-        new_events=staging.EVENTS.stage(EVENT_FEED.batch(inputs, day)),
-        changed_orders=CONVERSION_CHANGES.batch(inputs, day),
-        all_orders=staging.CONVERSIONS.stage(store.history(CONVERSION_CHANGES.table)),
-    )
-
-
-def _replace_journeys(store: Store, users: Written) -> DataFrame:
+def _replace_journeys(store: Store, users: Written, heavy: HeavyKeys) -> DataFrame:
     """Credit the users afresh from their stored touches and orders, and return their new journeys."""
     events = reusable(staging.EVENTS.stage(users.matches_in(EVENT_FEED.current(store), "user_id")))
     orders = reusable(staging.CONVERSIONS.stage(users.matches_in(CONVERSION_CHANGES.current(store), "user_id")))
-    journeys = _journey_rows(credit_pairs(pair_touches(events, orders)))
+    journeys = _journey_rows(credit_pairs(pair_touches(events, orders, heavy)))
     return store.upsert(JOURNEY_TABLE, journeys, ["user_id"], replacing=users).rows
 
 
 def _mart_changes(old_journeys: DataFrame, new_journeys: DataFrame, restated: DataFrame) -> DataFrame:
     """What to add to the revenue mart, with a row for every day and campaign whose credit or spend has changed."""
-    negated = [f"-{figure} AS {figure}" for figure in ("converted_users", *REVENUES)]
+    negated = [f"-{figure} AS {figure}" for figure in _CREDIT]
     taken_back = marts.buyer_revenue(old_journeys).selectExpr(*REVENUE_KEY, *negated)
     restated_keys = restated.select(*named(event_date="spend_date", channel="channel_key", campaign="campaign_key"))
     changes = marts.buyer_revenue(new_journeys).union(taken_back).unionByName(restated_keys, allowMissingColumns=True)
     return marts.regroup_revenue(changes, *REVENUE_KEY).selectExpr("*", "event_date AS report_date")
 
 
-def _revise_marts(store: Store, changes: Written) -> None:
-    """Rewrite the changed rows of both marts. Those left without buyers and spend disappear."""
+def _revise_revenue(store: Store, changes: Written) -> None:
+    """Rewrite the changed rows of the revenue mart. Those left without buyers disappear."""
     summands = changes.matches_in(store.read(REVENUE_MART), *REVENUE_KEY).unionByName(changes.rows.drop("report_date"))
     revenue = marts.regroup_revenue(summands, *REVENUE_KEY).where("converted_users > 0")
-
-    def revise_report() -> None:
-        spend = staging.SPEND.stage(SPEND_RESTATEMENTS.current(store)).withColumnRenamed("spend_date", "report_date")
-        report = marts.roas_report(revenue, changes.matches_in(spend, *REPORT_KEY))
-        store.upsert(REPORT_MART, report, REPORT_KEY, replacing=changes)
-
-    side_by_side(store.spark, partial(store.upsert, REVENUE_MART, revenue, REVENUE_KEY, changes), revise_report)
-
-
-def _refresh_day(store: Store, inputs: Models, day: date) -> None:
-    list_users = partial(store.write, "affected_users", _concerned_users(store, inputs, day))
-    apply_feeds = [partial(feed.apply, store, inputs, day) for feed in FEEDS]
-    users, *_, restated = side_by_side(store.spark, list_users, *apply_feeds)
+    store.upsert(REVENUE_MART, revenue, REVENUE_KEY, replacing=changes)
+
+
+def _revise_report(store: Store, changes: Written) -> None:
+    """Rewrite the changed rows of the report. Those left without buyers and without spend disappear."""
+    stored = changes.matches_in(store.read(REPORT_MART), *REPORT_KEY)
+    credit = stored.select(*REPORT_KEY, *_CREDIT).union(changes.rows.select(*REPORT_KEY, *_CREDIT))
+    spend = staging.SPEND.stage(SPEND_RESTATEMENTS.current(store)).withColumnRenamed("spend_date", "report_date")
+    matched = (
+        marts.match_spend(credit.where("converted_users IS NOT NULL"), changes.matches_in(spend, *REPORT_KEY))
+        .where("converted_users > 0 OR total_spend > 0")
+        .withColumns(derived(converted_users="if(converted_users > 0, converted_users, NULL)"))
+    )
+    store.upsert(REPORT_MART, marts.with_metrics(matched), REPORT_KEY, replacing=changes)
+
+
+def _refresh(store: Store, inputs: Models, days: Sequence[date]) -> None:
+    # An order that has since been replaced only adds a user whose journey comes out the same.
+    orders_ever = staging.CONVERSIONS.stage(store.history(CONVERSION_CHANGES.table))
+    new_events, changed_orders = EVENT_FEED.batch(inputs, days), CONVERSION_CHANGES.batch(inputs, days)
+    concerned = affected_users(staging.EVENTS.stage(new_events), changed_orders, orders_ever)
+    all_events = store.history(EVENT_FEED.table).unionByName(new_events)
+    users, heavy, *_, restated = side_by_side(
+        store.spark,
+        partial(store.write, "affected_users", concerned),
+        partial(heavy_users, all_events, orders_ever),
+        *[partial(feed.apply, store, inputs, days) for feed in (EVENT_FEED, CONVERSION_CHANGES, SPEND_RESTATEMENTS)],
+    )
     old_journeys = users.matches_in(store.read(JOURNEY_TABLE), "user_id")
-    new_journeys = _replace_journeys(store, users)
-    _revise_marts(store, store.write("mart_changes", _mart_changes(old_journeys, new_journeys, restated)))
+    new_journeys = _replace_journeys(store, users, heavy)
+    changes = store.write("mart_changes", _mart_changes(old_journeys, new_journeys, restated))
+    side_by_side(store.spark, partial(_revise_revenue, store, changes), partial(_revise_report, store, changes))
 
 
-def incremental_roas_refresh(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
+def incremental_roas_refresh(
+    spark: SparkSession, source: Source, store_dir: str | None = None, days_per_batch: int = 1
+) -> DataFrame:
     """Apply late touches, changed orders and restated spend day by day, and return the stored report.
 
-    The first run copies the raw tables and builds the models. Each day then changes all six tables in one
-    transaction, so a restart goes on with the first day that is not done.
+    The first run copies the raw tables and builds the models. Each batch then changes all six tables in one
+    transaction, so a restart goes on with the first day that is not done. A batch scans the stored touches to find
+    those of its users, so a long backlog is cheaper with more ``days_per_batch``.
     """
     inputs, store = Models.of(spark, source), Store(spark, store_dir)
-    if REPORT_MART not in store:
+    if EVENT_FEED.table not in store or REPORT_MART not in store:
         _start(store, inputs)
-    apply_daily(store, inputs, FEEDS, partial(_refresh_day, store, inputs))
+    apply_batches(store, inputs, FEEDS, partial(_refresh, store, inputs), days_per_batch)
     return store.read(REPORT_MART)

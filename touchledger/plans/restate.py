@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.functions.columns import named
-from touchledger.functions.money import money_sum
+from touchledger.functions.columns import derived, named
+from touchledger.functions.money import cents_sum, money_sum
 from touchledger.functions.weights import MODELS, REVENUES
 from touchledger.models.lineage import Models, Source
 from touchledger.models.marts import REPORT_KEY
@@ -54,32 +53,26 @@ def backfill_report_dates(
 
 def report_differences(before: Models, after: Models) -> DataFrame:
     """The days and campaigns whose spend or revenue differs between two reports, and under which models."""
-    sides = {"before": before, "after": after}
-    facts = [models.report_facts.selectExpr("*", f"'{side}' AS side") for side, models in sides.items()]
+    old, new = before.report_facts.selectExpr("*", "-1 AS side"), after.report_facts.selectExpr("*", "1 AS side")
     figures = {
-        f"{figure}_{side}": money_sum(f"if(side = '{side}', coalesce({figure}, 0), NULL)", if_empty="NULL")
-        for figure in ("total_spend", *REVENUES)
-        for side in sides
+        f"{name}_{when}": money_sum(f"if(side = {side}, coalesce({column}, 0), NULL)", if_empty="NULL")
+        for name, column in (("spend", "total_spend"), ("linear", "revenue_linear"))
+        for when, side in (("before", -1), ("after", 1))
     }
-
-    def differs(figure: str) -> str:
-        return f"abs(coalesce({figure}_after, 0) - coalesce({figure}_before, 0)) > {_TOLERANCE}"
-
-    changed = ", ".join(f"if({differs(f'revenue_{model}')}, array('{model}'), array())" for model in MODELS)
+    shifts = {model: cents_sum(f"side * revenue_{model}") for model in MODELS}
+    changed_models = " || ".join(f"if({model} <> 0, array('{model}'), array())" for model in MODELS)
     change_kind = f"""
-        CASE WHEN total_spend_before IS NULL THEN 'added'
-             WHEN total_spend_after IS NULL THEN 'removed'
-             WHEN {" OR ".join(map(differs, ("total_spend", *REVENUES)))} THEN 'changed' END"""
-    comparison = named(
-        change_kind=change_kind,
-        spend_before="total_spend_before",
-        spend_after="total_spend_after",
-        linear_before="revenue_linear_before",
-        linear_after="revenue_linear_after",
-        changed_models=f"concat({changed})",
+        CASE WHEN spend_before IS NULL THEN 'added'
+             WHEN spend_after IS NULL THEN 'removed'
+             WHEN abs(spend_after - spend_before) > {_TOLERANCE} OR size(changed_models) > 0 THEN 'changed' END"""
+    return (
+        old.union(new)
+        .groupBy(*REPORT_KEY)
+        .agg(*named(**figures, **shifts))
+        .withColumns(derived(changed_models=changed_models))
+        .select(*REPORT_KEY, *named(change_kind=change_kind), *figures, "changed_models")
+        .where("change_kind IS NOT NULL")
     )
-    both = reduce(DataFrame.unionByName, facts).groupBy(*REPORT_KEY).agg(*named(**figures))
-    return both.select(*REPORT_KEY, *comparison).where("change_kind IS NOT NULL")
 
 
 def report_restatement_diff(spark: SparkSession, source: Source) -> DataFrame:

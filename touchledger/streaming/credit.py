@@ -7,6 +7,7 @@ both sides are stored, and each batch credits afresh the buyers that it concerns
 from __future__ import annotations
 
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from touchledger.functions.weights import REVENUES
 from touchledger.models.credit import credit_ledger, revenue_sums
 from touchledger.models.marts import spend_sums, with_spend_facts
 from touchledger.models.staging import CONVERSIONS, EVENTS, SPEND, StagingModel
-from touchledger.models.touchpoints import CONVERSION_ORDER, affected_users, event_order, pair_touches
+from touchledger.models.touchpoints import CONVERSION_ORDER, affected_users, event_order, heavy_users, pair_touches
 from touchledger.operators.groups import Groups, running_max, running_sum
-from touchledger.operators.skew import find_heavy_keys, join_on
+from touchledger.operators.skew import HeavyKeys, spread_join
 from touchledger.session import side_by_side
 from touchledger.sources.scratch import reusable
 from touchledger.sources.store import Store, Written
@@ -46,19 +47,34 @@ def _rows_of(batch: DataFrame, model: StagingModel) -> DataFrame:
     return batch.where(f"model = '{model.name}'").select(*_COLUMNS[model.name])
 
 
-def _take_in(store: Store, result: str, batch: DataFrame) -> tuple[Written, DataFrame, DataFrame]:
-    """Store the batch's touches and orders. Return the buyers that it concerns, all their touches and their orders."""
-    touches, orders = f"{result}_touches", f"{result}_orders"
+class _Buyers(NamedTuple):
+    """The ``users`` whom a batch concerns, with all their touches and orders so far."""
+
+    users: Written
+    touches: DataFrame
+    orders: DataFrame
+    heavy: HeavyKeys
+
+
+def _take_in(store: Store, result: str, batch: DataFrame) -> _Buyers:
+    """Store the batch's touches and orders, and look up the buyers that it concerns."""
+    touch_table, order_table = f"{result}_touches", f"{result}_orders"
+    is_first_batch = touch_table not in store
     new_touches, new_orders = side_by_side(
         store.spark,
-        partial(store.append, touches, _rows_of(batch, EVENTS)),
-        partial(store.append, orders, _rows_of(batch, CONVERSIONS).where("user_id IS NOT NULL")),
+        partial(store.append, touch_table, _rows_of(batch, EVENTS)),
+        partial(store.append, order_table, _rows_of(batch, CONVERSIONS).where("user_id IS NOT NULL")),
     )
-    users = store.write(f"{result}_users", affected_users(new_touches.rows, new_orders.rows, store.read(orders)))
-    return users, *(reusable(users.matches_in(store.read(table), "user_id")) for table in (touches, orders))
+    touches, orders = store.read(touch_table), store.read(order_table)
+    heavy = heavy_users(touches, orders)
+    if is_first_batch:
+        return _Buyers(new_orders, touches, orders, heavy)
+    users = store.write(f"{result}_users", affected_users(new_touches.rows, new_orders.rows, orders))
+    touches, orders = (reusable(users.matches_in(rows, "user_id")) for rows in (touches, orders))
+    return _Buyers(users, touches, orders, heavy)
 
 
-def credit_in_window(touches: DataFrame, orders: DataFrame, window_hours: int) -> DataFrame:
+def credit_in_window(touches: DataFrame, orders: DataFrame, heavy: HeavyKeys, window_hours: int) -> DataFrame:
     """Share each distinct order among the channels of its user's touches in the hours up to it.
 
     Touches are never paired with orders. Each order marks the two ends of its window on the timelines of the
@@ -70,11 +86,11 @@ def credit_in_window(touches: DataFrame, orders: DataFrame, window_hours: int) -
     overlaps = F.expr(f"earliest <= conversion_timestamp AND latest >= {window_start}")
     # At equal times a window's start comes before the touches and its end after them, so both ends are included.
     ends = stacked([{"moment": window_start, "side": -1}, {"moment": "conversion_timestamp", "side": 1}])
-    marks = join_on(orders.select(*_ORDER).distinct(), spans, ["user_id"], condition=overlaps)
+    marks = spread_join(spans, orders.select(*_ORDER).distinct(), heavy, condition=overlaps)
     rows = marks.select(*_ORDER, "channel", ends).unionByName(
         touches.selectExpr(*timeline, "event_timestamp AS moment", "0 AS side"), allowMissingColumns=True
     )
-    counted = Groups.split(rows, find_heavy_keys(touches, "user_id", partners=orders)).windowed(
+    counted = Groups.split(rows, heavy).windowed(
         ("channel", "moment", "side"),
         so_far=running_sum("int(side = 0)"),
         last=running_max("if(side = 0, struct(channel, moment), NULL)"),
@@ -92,16 +108,17 @@ def stream_conversion_credit(
     """Credit each order linearly to the channels of its last 30 days, whether the order or the touch arrives first."""
 
     def recredit(store: Store, batch: DataFrame) -> None:
-        users, touches, orders = _take_in(store, ORDER_CREDIT, batch)
-        store.upsert(ORDER_CREDIT, credit_in_window(touches, orders, window_hours), ["user_id"], replacing=users)
+        users, touches, orders, heavy = _take_in(store, ORDER_CREDIT, batch)
+        credit = credit_in_window(touches, orders, heavy, window_hours)
+        store.upsert(ORDER_CREDIT, credit, ["user_id"], replacing=users)
 
     job = StreamJob(spark, data_dir, store_dir, pace)
     return job.run(ORDER_CREDIT, _merged(job, EVENTS, CONVERSIONS), recredit)
 
 
 def _revise_days(store: Store, batch: DataFrame) -> None:
-    users, touches, orders = _take_in(store, DAILY_ROAS, batch)
-    ledger = credit_ledger(pair_touches(touches, orders), through="channel")
+    users, touches, orders, heavy = _take_in(store, DAILY_ROAS, batch)
+    ledger = credit_ledger(pair_touches(touches, orders, heavy), through="channel")
     credit = ledger.aggregated("event_date", "channel", **revenue_sums())
     store.declare(_USER_CREDIT, credit.schema)
     before = users.matches_in(store.read(_USER_CREDIT), "user_id")
