@@ -13,8 +13,17 @@ from tests.odd_tables import odd_tables
 from tests.support import AS_IF_HUGE, settings, write_folder
 from touchledger import build_session
 
-# Tiny inputs never repay the optimizing compiler.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Tiny inputs never repay the optimizing compiler, large memory pages or a file for each shuffle partition.
+FOR_TINY_INPUTS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.memory": "6g",
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.leafNodeDefaultParallelism": "2",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -24,9 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            **FOR_TINY_INPUTS,
             "spark.checkpoint.dir": str(folder / "checkpoints"),
-            "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

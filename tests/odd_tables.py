@@ -83,6 +83,8 @@ def _csv_line(row: tuple, quoting: int) -> str:
 
 def _landing_lines(tables: dict[str, list[tuple]]) -> list[tuple]:
     broken = ['"never closed,a,b,c', 'a,"b"c,d,e', "too,few", ",,,,,,,,,,", "", " ", "a,NaN,2025-02-30,1e999"]
+    for value in ("3.5", "+1", " 1", "1e3", ".5", "1e999", "NaN", "$2", '"1,2"', "99999999999", "2025-02-30", "yes"):
+        broken += [f",,,,,,,{value}", f",,,{value}", f",{value},,", f"{value},,,,", f",,,{value},", f",,,,{value}"]
     lines = [("header only.csv", 1, "ad_spend", "header"), ("stray.csv", 2, "Raw_Events", "a,b")]
     for target, rows in tables.items():
         for part, quoting in enumerate((csv.QUOTE_MINIMAL, csv.QUOTE_ALL)):

@@ -42,6 +42,13 @@ def test_jobs_can_reuse_what_was_built(spark, odd_dir, built, name):
     assert_same_rows(JOBS[name](spark, Models.from_folder(spark, odd_dir).using(built.store)), by_sql(odd_dir, name))
 
 
+def test_missing_inputs_are_named(spark, odd_dir):
+    with pytest.raises(ValueError, match="No model has been built"):
+        Models.from_folder(spark, odd_dir).using(Store(spark))
+    with pytest.raises(ValueError, match="reads raw_events"):
+        mart_roas_by_channel(spark, Models.from_frames(ad_spend=spark.range(0)))
+
+
 def test_a_failed_model_stops_the_build_and_a_restart_completes_it(spark, odd_dir, tmp_path):
     def warehouse() -> Warehouse:
         return Warehouse(spark, str(tmp_path), prefix="restarted_")

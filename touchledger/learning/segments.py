@@ -24,14 +24,23 @@ _MAX_PASSES = 300
 
 
 def _distances(centres: Centres) -> str:
-    """The SQL for a mix's squared distance to each segment's centre, which is null for an empty segment."""
+    """The SQL for a mix's squared distance to each segment's centre, which is null for an empty segment.
+
+    The mix's own squared length is left out, as it is the same for all centres.
+    """
 
     def to(centre: Sequence[float]) -> str:
-        return " + ".join(f"pow({share} - {value:.9f}D, 2)" for share, value in zip(_SHARES, centre, strict=True))
+        products = [f"{share} * {2 * value:.9f}D" for share, value in zip(_SHARES, centre, strict=True)]
+        return " - ".join([f"{sum(value**2 for value in centre):.9f}D", *products])
 
     return f"array({', '.join(to(centres[no]) if no in centres else 'double(NULL)' for no in range(len(_SHARES)))})"
 
 
+def _stored(mixes: DataFrame, label: str) -> DataFrame:
+    """Materialize rows with shares, telling Spark that none is null. Null checks make distances too long to compile."""
+    return materialize(mixes, label).withColumns({share: F.expr(f"coalesce({share}, 0D)") for share in _SHARES})
+
+
 def _assigned(mixes: DataFrame, centres: Centres | None) -> DataFrame:
     """Put each mix into the ``segment`` of the nearest centre or, without centres, of its main channel."""
     if centres is None:
@@ -65,9 +74,9 @@ def journey_segments(spark: SparkSession, source: Source) -> DataFrame:
     run over the distinct mixes, which are far fewer than the users.
     """
     shares = {share: f"{steps} / total_steps" for share, steps in zip(_SHARES, GROUP_STEPS, strict=True)}
-    users = materialize(Models.of(spark, source).profiles.select("user_id", "converted", *named(**shares)), "users")
-    assigning, means = _settle(materialize(users.groupBy(*_SHARES).agg(*named(users="count(*)")), "mixes"))
-    placement = named(
-        main_channel=group_name_sql(_MAIN_GROUP), segment="segment", distance=f"{_distances(means)}[segment]"
-    )
+    users = _stored(Models.of(spark, source).profiles.select("user_id", "converted", *named(**shares)), "users")
+    assigning, means = _settle(_stored(users.groupBy(*_SHARES).agg(*named(users="count(*)")), "mixes"))
+    own_length = " + ".join(f"{share} * {share}" for share in _SHARES)
+    distance = f"greatest({own_length} + {_distances(means)}[segment], 0D)"
+    placement = named(main_channel=group_name_sql(_MAIN_GROUP), segment="segment", distance=distance)
     return _assigned(users, assigning).select("user_id", "converted", *placement)

@@ -58,11 +58,19 @@ class Models:
     @classmethod
     def from_frames(cls, **tables: DataFrame) -> Models:
         """The models over DataFrames given as ``raw_events=``, ``conversions=``, ``ad_spend=`` and so on."""
-        return cls(tables.__getitem__)
+
+        def given(table: str) -> DataFrame:
+            if table not in tables:
+                raise ValueError(f"The job reads {table}, but was given only {', '.join(tables)}.")
+            return tables[table]
+
+        return cls(given)
 
     def using(self, store: Store) -> Models:
         """The same models, reading the journey table and the marts from a store where it has them."""
         stored = [table for table in (JOURNEY_TABLE, REVENUE_MART, REPORT_MART) if table in store]
+        if not stored:
+            raise ValueError(f"No model has been built in {store.path}.")
         return Models(self.raw, {table: store.read(table) for table in stored})
 
     def __getitem__(self, model: str) -> DataFrame:

@@ -97,11 +97,14 @@ def _window(keys: Sequence[str], order: Sequence[str]) -> str:
 def _stored_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the rows into sorted ranges, and store them, as range borders are sampled and all readers need the same.
 
-    The input partition is the last range key, so that a flood of copies is cut up too.
+    The first shuffle sets the rows aside, so that sampling does not scan the table that they come from again. Its
+    partition is the last range key, so that a flood of copies is cut up too.
     """
+    tasks = shuffle_partitions(rows.sparkSession)
     return materialize(
-        rows.withColumn(_SLICE, F.spark_partition_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *order, _SLICE)
+        rows.repartitionById(tasks, F.spark_partition_id())
+        .withColumn(_SLICE, F.spark_partition_id())
+        .repartitionByRange(tasks, *order, _SLICE)
         .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), _SERIAL: F.monotonically_increasing_id()}),
         "slices",

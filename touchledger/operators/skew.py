@@ -89,7 +89,8 @@ def find_heavy_keys(rows: DataFrame, *columns: str, partners: DataFrame | None =
     heaviest = overloaded.orderBy(F.expr("-row_load - partner_load")).take(tasks)
 
     def parts(load: str) -> dict[int, int]:
-        return {key.key_hash: max(1, min(_PARTS_PER_TASK * tasks, math.ceil(key[load]))) for key in heaviest}
+        needed = {key.key_hash: min(tasks, math.ceil(key[load])) for key in heaviest}
+        return {key: count * _PARTS_PER_TASK if count > 1 else 1 for key, count in needed.items()}
 
     has_many_partners = sum(key.partner_load for key in heaviest) > 1
     partner_parts = parts("partner_load") if has_many_partners else {}
@@ -118,12 +119,14 @@ def _part_count(heavy: HeavyKeys, parts: Mapping[int, int]) -> str:
 
 
 def _one_part(rows: DataFrame, count: str) -> Column:
-    """A part that follows from the row's times and whole numbers and, to spread copies too, from its input partition.
+    """A part that follows from the row's values and, to spread copies too, from its input partition.
 
-    Unlike a random number, it stays the same when a lost task runs again.
+    Unlike a random number, it stays the same when a lost task runs again. Times are the cheapest values to read.
+    Doubles are left out, as the last digit of a sum can change from one attempt to the next.
     """
-    varying = [name for name, kind in rows.dtypes if kind in ("timestamp_ntz", "bigint")]
-    return F.expr(f"pmod(hash({', '.join(['spark_partition_id()', *varying])}), {count})")
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    values = times or [name for name, kind in rows.dtypes if kind in ("string", "bigint", "int", "date")]
+    return F.expr(f"pmod(bigint(hash({', '.join(values)})) + spark_partition_id(), {count})")
 
 
 def _every_part(count: str) -> Column:

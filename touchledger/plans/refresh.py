@@ -13,7 +13,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.functions.columns import derived, named
+from touchledger.functions.columns import derived
 from touchledger.functions.weights import REVENUES
 from touchledger.models import marts, staging
 from touchledger.models.credit import credit_pairs
@@ -57,7 +57,7 @@ def _mart_changes(old_journeys: DataFrame, new_journeys: DataFrame, restated: Da
     """What to add to the revenue mart, with a row for every day and campaign whose credit or spend has changed."""
     negated = [f"-{figure} AS {figure}" for figure in _CREDIT]
     taken_back = marts.buyer_revenue(old_journeys).selectExpr(*REVENUE_KEY, *negated)
-    restated_keys = restated.select(*named(event_date="spend_date", channel="channel_key", campaign="campaign_key"))
+    restated_keys = restated.selectExpr(*SPEND_RESTATEMENTS.key.values()).toDF(*REVENUE_KEY)
     changes = marts.buyer_revenue(new_journeys).union(taken_back).unionByName(restated_keys, allowMissingColumns=True)
     return marts.regroup_revenue(changes, *REVENUE_KEY).selectExpr("*", "event_date AS report_date")
 
@@ -88,14 +88,15 @@ def _refresh(store: Store, inputs: Models, days: Sequence[date]) -> None:
     new_events, changed_orders = EVENT_FEED.batch(inputs, days), CONVERSION_CHANGES.batch(inputs, days)
     concerned = affected_users(staging.EVENTS.stage(new_events), changed_orders, orders_ever)
     all_events = store.history(EVENT_FEED.table).unionByName(new_events)
-    users, heavy, *_, restated = side_by_side(
+    users, heavy, *_ = side_by_side(
         store.spark,
         partial(store.write, "affected_users", concerned),
         partial(heavy_users, all_events, orders_ever),
-        *[partial(feed.apply, store, inputs, days) for feed in (EVENT_FEED, CONVERSION_CHANGES, SPEND_RESTATEMENTS)],
+        *[partial(feed.apply, store, inputs, days) for feed in FEEDS],
     )
     old_journeys = users.matches_in(store.read(JOURNEY_TABLE), "user_id")
     new_journeys = _replace_journeys(store, users, heavy)
+    restated = SPEND_RESTATEMENTS.batch(inputs, days)
     changes = store.write("mart_changes", _mart_changes(old_journeys, new_journeys, restated))
     side_by_side(store.spark, partial(_revise_revenue, store, changes), partial(_revise_report, store, changes))
 

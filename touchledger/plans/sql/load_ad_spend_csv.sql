@@ -4,5 +4,6 @@ SELECT file_name, try_strptime(fields[1], '%Y-%m-%d')::DATE AS spend_date, field
 FROM delivered_fields
 WHERE target = 'ad_spend' AND len(fields) = 5
     AND fields[1] IS NOT DISTINCT FROM strftime(spend_date, '%Y-%m-%d')
-    AND (fields[4] IS NULL OR fields[4] ~ '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' AND isfinite(spend_usd))
-    AND (fields[5] IS NULL OR fields[5] ~ '-?\d+' AND impressions IS NOT NULL)
+    AND (fields[4] IS NULL OR regexp_full_match(fields[4], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+        AND isfinite(spend_usd))
+    AND (fields[5] IS NULL OR regexp_full_match(fields[5], '-?\d+') AND impressions IS NOT NULL)

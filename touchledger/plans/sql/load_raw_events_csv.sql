@@ -5,4 +5,4 @@ SELECT file_name, fields[1] AS session_id, fields[2] AS user_id,
 FROM delivered_fields
 WHERE target = 'raw_events' AND len(fields) = 8
     AND fields[3] IS NOT DISTINCT FROM strftime(event_timestamp, '%Y-%m-%d %H:%M:%S')
-    AND (fields[8] IS NULL OR fields[8] ~ '-?\d+' AND session_duration_seconds IS NOT NULL)
+    AND (fields[8] IS NULL OR regexp_full_match(fields[8], '-?\d+') AND session_duration_seconds IS NOT NULL)

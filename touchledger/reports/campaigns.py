@@ -37,7 +37,7 @@ def campaign_model_disagreement(spark: SparkSession, source: Source) -> DataFram
 
 
 def top_campaigns_by_roas(spark: SparkSession, source: Source, top: int = 10, min_spend: float = 50.0) -> DataFrame:
-    """Rank each channel's best campaigns by return under every model, leaving out those too small to judge.
+    """Rank each channel's best campaigns by return under every model, leaving out those too small to tell.
 
     Spark keeps the best of each partition before the shuffle, so no task sorts all campaigns of a channel.
     """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.clock import month_start
 from touchledger.functions.columns import named
-from touchledger.functions.money import cents_sum, money_sum, money_sum_over
+from touchledger.functions.money import cents_sum, money_sum_over
 from touchledger.functions.weights import per_model
 from touchledger.models.credit import revenue_sums
 from touchledger.models.lineage import Models, Source

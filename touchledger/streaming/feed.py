@@ -68,7 +68,7 @@ def _count_lateness(store: Store, messages: DataFrame) -> None:
 def stream_feed_lateness(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count for each hour of arrival the messages that came early, late or undated, and judge the hour's freshness."""
+    """Count for each hour of arrival the messages that came early, late or undated, and rate the hour's freshness."""
     job = StreamJob(spark, data_dir, store_dir, pace)
     messages = job.read("event_feed").select("message_id", "received_at", "event_timestamp")
     return job.run(FEED_LATENESS, messages, _count_lateness)
