@@ -27,7 +27,7 @@ def outcomes(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
     def both(name: str) -> tuple[pa.Table, pa.Table]:
         return JOBS[name](spark, data_dir).toArrow(), by_sql(data_dir, name)
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in request.session.items if "outcomes" in test.fixturenames]
     selected = [case["name"] for case in cases if case["outcomes"] == request.param]
     selected.sort(key=lambda name: name != SLOWEST)
     with settings(spark, AS_IF_HUGE if request.param.endswith("huge") else {}), ThreadPoolExecutor(6) as pool:
@@ -38,3 +38,18 @@ def outcomes(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
 @pytest.mark.parametrize("name", DEFINED)
 def test_job_returns_what_its_definition_states(outcomes, name):
     assert_same_rows(*outcomes[name].result())
+
+
+@pytest.mark.parametrize(
+    "other",
+    [
+        {"name": ["a", ""], "cents": [1.0, 0.0]},
+        {"name": ["a", None], "cents": [1.0, None]},
+        {"name": ["a", None], "cents": [1.0, 0.000001]},
+        {"name": ["a", None], "cents": [1, 0]},
+        {"name": ["a", None, None], "cents": [1.0, 0.0, 0.0]},
+    ],
+)
+def test_the_comparison_notices_small_differences(other):
+    with pytest.raises(AssertionError):
+        assert_same_rows(pa.table({"name": [None, "a"], "cents": [0.0, 1.0]}), pa.table(other))

@@ -8,7 +8,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.support import models_of, rows_of, settings, stopping_at_commit
-from touchledger.plans.load import load_all_csv_files, load_conversions_csv
+from touchledger.plans.load import load_all_csv_files, load_conversions_csv, new_deliveries
 from touchledger.sources.csv_lines import parse_lines, read_csv_folder
 from touchledger.sources.schemas import AD_SPEND, CONVERSIONS
 from touchledger.sources.tables import small_frame
@@ -94,3 +94,18 @@ def test_real_files_keep_their_line_numbers_across_splits(spark, tmp_path):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = sorted(read_csv_folder(spark, str(tmp_path)).collect())
     assert lines == delivery("a +b.csv", "conversions", *records) + delivery("c.csv.gz", "conversions", "c,False,,")
+
+
+def test_loaded_files_are_not_opened_again(spark, tmp_path):
+    def load() -> list[tuple]:
+        loaded = load_conversions_csv(spark, new_deliveries(spark, str(tmp_path), warehouse), warehouse)
+        return rows_of(loaded, "user_id")
+
+    warehouse, folder = Warehouse(spark), tmp_path / "conversions"
+    folder.mkdir()
+    (folder / "day 1.csv.gz").write_bytes(gzip.compress(b"header\na,False,,\n"))
+    assert load() == [("a",)]
+    (folder / "day 1.csv.gz").write_bytes(b"would fail the job if it were read")
+    assert load() == [("a",)]
+    (folder / "day 2.csv").write_text("header\nb,False,,\n")
+    assert load() == [("a",), ("b",)]

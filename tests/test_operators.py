@@ -18,7 +18,12 @@ from touchledger.operators.sequences import sequences, without_runs
 from touchledger.operators.skew import find_heavy_keys, join_on, lookup_join, spread_join
 from touchledger.sources.tables import small_frame
 
-UNCOALESCED = {**AS_IF_HUGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+# Spark must not merge shuffle partitions or files just because they are tiny.
+UNCOALESCED = {
+    **AS_IF_HUGE,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.minPartitionNum": "8",
+}
 
 
 @pytest.fixture

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.support import at, day, models_of, order, rows_of, sql_rows, touch
-from touchledger.attribution.identity import automated_traffic_users
+from touchledger.attribution.robots import automated_traffic_users
 from touchledger.attribution.sweeps import position_split_sweep
 from touchledger.journeys.paths import top_conversion_paths
 from touchledger.journeys.timing import conversion_survival

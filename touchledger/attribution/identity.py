@@ -1,29 +1,20 @@
-"""Who is behind an id: joining the ids of one person, and telling robots and shared devices from people."""
+"""Joining the ids of one person, who gets a new anonymous id whenever a browser forgets the old one."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.functions.columns import derived, named, stacked
-from touchledger.functions.money import cents_sum
-from touchledger.functions.weights import MODELS, REVENUES, per_model
+from touchledger.functions.columns import derived, named
 from touchledger.models.credit import credit_ledger, revenue_sums
 from touchledger.models.lineage import Models, Source
-from touchledger.models.touchpoints import PRECEDES_ORDER, first_orders, first_per_session, heavy_users
+from touchledger.models.touchpoints import ORDER_COLUMNS, PRECEDES_ORDER, first_orders, first_per_session, heavy_users
 from touchledger.operators.components import connected_components
-from touchledger.operators.groups import Groups, running_sum
+from touchledger.operators.groups import Groups
 from touchledger.operators.skew import lookup_join, spread_join
-from touchledger.session import side_by_side
-from touchledger.sources.scratch import materialize, reusable
+from touchledger.sources.scratch import materialize
 from touchledger.sources.warehouse import Warehouse
 
-BURST_MINUTES = 10
-BURST_SESSIONS = 20
-VOLUME_SESSIONS = 200
-
-_ORDER = ("conversion_timestamp", "conversion_date", "order_value")
-
 
 def linked_ids(events: DataFrame) -> DataFrame:
     """The ``person_id`` and ``person_size`` of each user id that shares a session with another.
@@ -66,77 +57,8 @@ def stitched_attribution(spark: SparkSession, source: Source) -> DataFrame:
     models = Models.of(spark, source)
     touches = spread_join(models.events, _buying_ids(models), heavy_users(models.events)).where(PRECEDES_ORDER)
     by_person = touches.withColumn("user_id", F.col("person_id"))
-    sessions = materialize(first_per_session(by_person, "channel", "person_size", *_ORDER), "sessions")
+    sessions = materialize(first_per_session(by_person, "channel", "person_size", *ORDER_COLUMNS), "sessions")
     ledger = credit_ledger(Groups.of(sessions, "user_id"), "channel", "person_size")
     per_person = ledger.aggregated("person_size", "channel", touches="sum(touches)", **revenue_sums())
     counts = named(touches="sum(touches)", converted_persons="count(*)", stitched_persons="count_if(person_size > 1)")
     return per_person.groupBy("channel").agg(*counts, *named(**revenue_sums()))
-
-
-def automated_users(
-    sessions: Groups, burst_sessions: int = BURST_SESSIONS, volume_sessions: int = VOLUME_SESSIONS
-) -> DataFrame:
-    """The users with too many sessions in a short span or in all, from one row per session.
-
-    A span that slides forward takes in a session ten minutes before its time and lets it go just after. A running
-    sum over these two marks counts every span without comparing sessions with each other.
-    """
-    marks = stacked(
-        [
-            {"moment": f"event_timestamp - INTERVAL '{BURST_MINUTES}' MINUTE", "change": 1},
-            {"moment": "event_timestamp", "change": -1},
-        ]
-    )
-    peaks = (
-        sessions.with_totals(sessions="count(*)")
-        .where(f"sessions >= {min(burst_sessions, volume_sessions):d}")
-        .transform(lambda rows: rows.select("user_id", "sessions", marks))
-        .windowed(("moment", "change"), still_inside=running_sum("change"))
-        .where("change = -1")
-        .aggregated("sessions", peak="min(struct(-still_inside - 1 AS negated_sessions, moment))")
-        .selectExpr("user_id", "sessions", "-peak.negated_sessions AS peak_sessions", "peak.moment AS peak_start")
-    )
-    reason = f"if(peak_sessions >= {burst_sessions:d}, 'burst', if(sessions >= {volume_sessions:d}, 'volume', NULL))"
-    return peaks.withColumn("reason", F.expr(reason)).where("reason IS NOT NULL")
-
-
-def automated_traffic_users(
-    spark: SparkSession, source: Source, burst_sessions: int = BURST_SESSIONS, volume_sessions: int = VOLUME_SESSIONS
-) -> DataFrame:
-    """Find robots and shared ids, whose bursts within ten minutes or sheer volume of sessions distort journeys."""
-    events = Models.of(spark, source).events
-    # Counting rows rules out nearly all users, whose sessions then need not be shuffled.
-    busy = events.groupBy("user_id").count().where(f"count >= {min(burst_sessions, volume_sessions):d}")
-    suspects, heavy = side_by_side(spark, lambda: materialize(busy.select("user_id")), lambda: heavy_users(events))
-    sessions = (
-        lookup_join(events, suspects, ["user_id"], "left_semi")
-        .groupBy("user_id", "session_id")
-        .agg(*named(event_timestamp="min(event_timestamp)"))
-    )
-    return automated_users(Groups.split(reusable(sessions), heavy), burst_sessions, volume_sessions)
-
-
-def _cleaned_ledger(models: Models) -> Groups:
-    """Channel credit from one event per session and one order per user, without automated users."""
-    buyers = Groups.of_join(models.events, first_orders(models.conversions), models.heavy_users)
-    openings = buyers.transform(lambda rows: first_per_session(rows, "channel", *_ORDER))
-    # Users who are automated by volume alone go first, which leaves no heavy ones.
-    moderate = openings.with_totals(volume="count(*)").where(f"volume < {VOLUME_SESSIONS}")
-    sessions = Groups(("user_id",), materialize(moderate.rows(), "sessions"))
-    robots = automated_users(sessions).select("user_id")
-    humans = sessions.transform(lambda rows: rows.join(robots, "user_id", "left_anti"))
-    return credit_ledger(humans.where(PRECEDES_ORDER), "channel")
-
-
-def cleaned_traffic_attribution(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how far repeated rows and automated users move channel credit, by recomputing it without them."""
-    models = Models.of(spark, source)
-    ledgers = {"before": models.ledger(through="channel"), "after": _cleaned_ledger(models)}
-    facts, sums = [], {}
-    for side, ledger in ledgers.items():
-        facts.append(ledger.rows().selectExpr("channel", "touches", *REVENUES, f"'{side}' AS side"))
-        sums[f"touches_{side}"] = f"sum(if(side = '{side}', touches, 0))"
-        sums |= {f"revenue_{side}_{model}": cents_sum(f"if(side = '{side}', revenue_{model}, 0)") for model in MODELS}
-    channels = DataFrame.union(*facts).groupBy("channel").agg(*named(**sums))
-    by_model = channels.select("*", per_model("revenue_before", "revenue_after"))
-    return by_model.select("channel", "model", "touches_before", "touches_after", "revenue_before", "revenue_after")

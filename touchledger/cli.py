@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchledger.jobs import JOBS
 from touchledger.models.lineage import Models
+from touchledger.plans.load import new_deliveries
 from touchledger.quality.schema_tests import ValidationError
 from touchledger.session import build_session
-from touchledger.sources.csv_lines import read_csv_folder
-from touchledger.sources.scratch import reusable
 from touchledger.sources.store import Store
 from touchledger.streaming.runner import Pace
 
@@ -23,6 +22,13 @@ log = logging.getLogger(__name__)
 
 Job = Callable[..., DataFrame]
 
+_HELP = {
+    "warehouse": "the folder of the published tables; without it the run is a trial that keeps nothing",
+    "store_dir": "the folder of the job's tables and progress; without it the run is a trial that keeps nothing",
+    "run_id": "a name for the build, under which a restart keeps the tables that are finished",
+    "strict": "end with exit status 1 if the check fails",
+}
+
 
 def _options(job: Job) -> list[inspect.Parameter]:
     """The job's parameters after the session and the input, annotated with their real types."""
@@ -35,23 +41,25 @@ def _converter(annotation: Any) -> type:
 
 
 def _add_option(parser: argparse.ArgumentParser, option: inspect.Parameter) -> None:
-    flag, default = f"--{option.name.replace('_', '-')}", {"default": option.default, "help": "default: %(default)s"}
+    flag = f"--{option.name.replace('_', '-')}"
+    described = {"default": option.default, "help": _HELP.get(option.name, "default: %(default)s")}
     if option.annotation is Pace:
         parser.add_argument("--files-per-batch", type=int, help="take at most so many new files into a batch")
         parser.add_argument("--every", help="keep running, with a batch at an interval such as '1 minute'")
     elif option.annotation is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", **described)
     elif get_origin(option.annotation) is Sequence:
-        parser.add_argument(flag, nargs="+", type=_converter(*get_args(option.annotation)), **default)
+        parser.add_argument(flag, nargs="+", type=_converter(*get_args(option.annotation)), **described)
     else:
-        parser.add_argument(flag, type=_converter(option.annotation), **default)
+        parser.add_argument(flag, type=_converter(option.annotation), **described)
 
 
 def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.set_defaults(job=job, csv=False, built=None)
     parser.add_argument("data_dir", help="the folder with one <table>.parquet for each input table")
-    if "source" in inspect.signature(job).parameters:
+    if "csv" in job.__name__:
         parser.add_argument("--csv", action="store_true", help="read data_dir as delivered files <table>/*.csv")
+    elif "source" in inspect.signature(job).parameters:
         parser.add_argument("--built", metavar="DIR", help="reuse the journey table and marts stored there")
     for option in _options(job):
         _add_option(parser, option)
@@ -72,7 +80,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
 
 def _source(spark: SparkSession, arguments: argparse.Namespace) -> Models | str:
     if arguments.csv:
-        return Models.from_frames(landing_lines=reusable(read_csv_folder(spark, arguments.data_dir)))
+        return new_deliveries(spark, arguments.data_dir, arguments.warehouse)
     if arguments.built:
         return Models.from_folder(spark, arguments.data_dir).using(Store(spark, arguments.built))
     return arguments.data_dir

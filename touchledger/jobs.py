@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from touchledger.attribution import identity, ledger, markov, rules, shapley, sweeps
+from touchledger.attribution import identity, ledger, markov, robots, rules, shapley, sweeps
 from touchledger.estimates import sampling, sketches
 from touchledger.journeys import funnel, paths, roles, timing, users
 from touchledger.learning import channel_odds, half_lives, incrementality, media_mix, scoring, segments
@@ -54,8 +54,8 @@ _JOBS = (
     rules.last_non_direct_attribution,
     rules.engagement_weighted_attribution,
     rules.repeat_order_attribution,
-    identity.automated_traffic_users,
-    identity.cleaned_traffic_attribution,
+    robots.automated_traffic_users,
+    robots.cleaned_traffic_attribution,
     identity.stitch_user_ids,
     identity.stitched_attribution,
     markov.markov_channel_attribution,

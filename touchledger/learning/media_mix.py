@@ -24,6 +24,8 @@ from touchledger.sources.tables import small_frame
 # of its mean daily spend at which it reaches half of its greatest effect.
 _SHAPES = tuple(product((0.0, 0.3, 0.5, 0.7, 0.8, 0.9), (0.5, 1.0, 2.0, 4.0)))
 _MIN_DAYS = 28
+# The first days, at most a fifth of all, depend on unknown earlier spend and are left out of the fit.
+_RUN_IN_DAYS = 21
 _HELD_OUT_SHARE = 0.2
 _YEAR_DAYS = 365.25
 _COLUMNS = (
@@ -64,9 +66,10 @@ def _baseline_terms(days: np.ndarray) -> np.ndarray:
 def _saturations(days: np.ndarray, spend: np.ndarray) -> np.ndarray:
     """For each day, channel and shape, how much of its greatest effect the channel has."""
     carry_over, half_level = np.array(_SHAPES).T
-    # Spend before the first day is unknown and taken to be nothing.
-    carried, stocks = np.zeros((spend.shape[1], len(_SHAPES))), []
-    for gap, amounts in zip(np.diff(days, prepend=days[0]), spend / spend.mean(axis=0), strict=True):
+    levels = spend / spend.mean(axis=0)
+    # Spend before the first day is unknown, and taken to be like the first week's.
+    carried, stocks = np.outer(levels[:7].mean(axis=0), np.ones(len(_SHAPES))), []
+    for gap, amounts in zip(np.diff(days, prepend=days[0] - 1), levels, strict=True):
         carried = carried * carry_over**gap + np.outer(amounts, 1 - carry_over)
         stocks.append(carried)
     return np.array(stocks) / (np.array(stocks) + half_level)
@@ -87,8 +90,8 @@ def _fit_returns(responses: np.ndarray, revenue: np.ndarray, ridge: float) -> _F
 def _fit_shapes(baseline: np.ndarray, responses: np.ndarray, revenue: np.ndarray) -> tuple[list[int], _Fit]:
     """Choose each channel's shape in turn, on what the baseline leaves unexplained, until none improves the fit."""
     projection, channels = np.linalg.pinv(baseline), range(responses.shape[1])
-    # Returns are expected to be of the size that they would have if spend explained all revenue.
-    usual_return = max(np.abs(revenue).sum() / responses[:, :, 0].sum(), 1.0)
+    # Returns are expected to be of the size that they would have if spend explained half of all revenue.
+    usual_return = max(np.abs(revenue).sum() / 2 / max(responses[:, :, -1].sum(), 1e-9), 1.0)
     revenue = revenue - baseline @ (projection @ revenue)
     responses = responses - np.tensordot(baseline, np.tensordot(projection, responses, 1), 1)
     ridge = max(revenue.var(), 1e-6) / usual_return**2
@@ -130,8 +133,9 @@ def media_mix_model(spark: SparkSession, source: Source) -> DataFrame:
     baseline, saturations, totals = _baseline_terms(days), _saturations(days, spend), spend.sum(axis=0)
     # Each response adds up to the channel's spend, so its coefficient is the channel's return.
     responses = saturations / saturations.sum(axis=0) * totals[:, None]
-    shapes, fit = _fit_shapes(baseline, responses, revenue)
-    holdout, rows = _holdout_errors(baseline, responses, revenue), []
+    settled = slice(min(_RUN_IN_DAYS, len(days) // 5), None)
+    shapes, fit = _fit_shapes(baseline[settled], responses[settled], revenue[settled])
+    holdout, rows = _holdout_errors(baseline[settled], responses[settled], revenue[settled]), []
     for index, (shape, total, roas, error) in enumerate(zip(shapes, totals, fit.returns, fit.errors, strict=True)):
         (carry_over, half_level), saturation = _SHAPES[shape], saturations[:, index, shape]
         share = roas * total / revenue.sum() if revenue.sum() else None

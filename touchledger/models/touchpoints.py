@@ -22,6 +22,7 @@ EVENT_ORDER = (
 WHOLE_EVENT = EVENT_ORDER[-1]
 # Of a user's orders, the first is the earliest, and of several at that time the smallest.
 CONVERSION_ORDER = ("conversion_timestamp", "order_value")
+ORDER_COLUMNS = ("conversion_timestamp", "conversion_date", "order_value")
 
 NUMBERING = ("touchpoint_position", "total_touchpoints", "is_first_touch", "is_last_touch", "touchpoint_type")
 TOUCHPOINT_COLUMNS = (
@@ -34,9 +35,7 @@ TOUCHPOINT_COLUMNS = (
     "device",
     "page_visited",
     "session_duration_seconds",
-    "conversion_timestamp",
-    "conversion_date",
-    "order_value",
+    *ORDER_COLUMNS,
     *NUMBERING,
 )
 

@@ -15,8 +15,9 @@ from touchledger.functions.columns import named, quoted
 from touchledger.models.lineage import Models, Source
 from touchledger.operators.skew import lookup_join
 from touchledger.session import side_by_side
-from touchledger.sources.csv_lines import LINE_COLUMNS, parse_lines
+from touchledger.sources.csv_lines import LINE_COLUMNS, parse_lines, read_csv_folder
 from touchledger.sources.schemas import RAW_TABLES
+from touchledger.sources.scratch import reusable
 from touchledger.sources.store import Store
 from touchledger.sources.warehouse import Warehouse
 
@@ -76,6 +77,13 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, targets: Sequence[str] =
         warehouse.publish_appended(RAW, table, DESCRIPTIONS[table])
 
 
+def new_deliveries(spark: SparkSession, csv_dir: str, warehouse: Warehouse | str | None = None) -> Models:
+    """The files ``<csv_dir>/<table>/*.csv`` that the warehouse has not loaded, as a source for the load jobs."""
+    store = Warehouse.of(spark, warehouse).store
+    loaded = store.read(LOADED_FILES) if LOADED_FILES in store else None
+    return Models.from_frames(landing_lines=reusable(read_csv_folder(spark, csv_dir, loaded)))
+
+
 def _loaded(spark: SparkSession, source: Source, warehouse: Warehouse | str | None, *targets: str) -> Store:
     warehouse = Warehouse.of(spark, warehouse)
     load_lines(warehouse, Models.of(spark, source).raw("landing_lines"), targets)

@@ -13,10 +13,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.functions.columns import derived
+from touchledger.functions.columns import derived, named
 from touchledger.functions.weights import REVENUES
 from touchledger.models import marts, staging
-from touchledger.models.credit import credit_pairs
+from touchledger.models.credit import credit_pairs, revenue_sums
 from touchledger.models.lineage import JOURNEY_TABLE, REPORT_MART, REVENUE_MART, Models, Source
 from touchledger.models.marts import REPORT_KEY, REVENUE_KEY
 from touchledger.models.touchpoints import TOUCHPOINT_COLUMNS, affected_users, heavy_users, pair_touches
@@ -57,9 +57,18 @@ def _mart_changes(old_journeys: DataFrame, new_journeys: DataFrame, restated: Da
     """What to add to the revenue mart, with a row for every day and campaign whose credit or spend has changed."""
     negated = [f"-{figure} AS {figure}" for figure in _CREDIT]
     taken_back = marts.buyer_revenue(old_journeys).selectExpr(*REVENUE_KEY, *negated)
-    restated_keys = restated.selectExpr(*SPEND_RESTATEMENTS.key.values()).toDF(*REVENUE_KEY)
-    changes = marts.buyer_revenue(new_journeys).union(taken_back).unionByName(restated_keys, allowMissingColumns=True)
-    return marts.regroup_revenue(changes, *REVENUE_KEY).selectExpr("*", "event_date AS report_date")
+    restated_keys = restated.selectExpr(*SPEND_RESTATEMENTS.key.values(), "true").toDF(*REVENUE_KEY, "is_restated")
+    sums = named(converted_users="sum(converted_users)", **revenue_sums(), is_restated="any(is_restated)")
+    return (
+        marts.buyer_revenue(new_journeys)
+        .union(taken_back)
+        .unionByName(restated_keys, allowMissingColumns=True)
+        .groupBy(*REVENUE_KEY)
+        .agg(*sums)
+        # One more touch in a long journey leaves most of its credit the same to the cent.
+        .where(" OR ".join(["is_restated", *[f"{figure} <> 0" for figure in _CREDIT]]))
+        .selectExpr(*REVENUE_KEY, *_CREDIT, "event_date AS report_date")
+    )
 
 
 def _revise_revenue(store: Store, changes: Written) -> None:

@@ -19,7 +19,7 @@ def _entry(model: str, column: StructField) -> dict[str, str]:
         "model": quoted(model),
         "column_name": quoted(name),
         "data_type": quoted(column.dataType.simpleString()),
-        "meaning": quoted(MEANINGS[name]),
+        "meaning": quoted(MEANINGS.get(name, "")),
         "row_count": "count(*)",
         "null_rows": f"count(*) - count({name})",
         "approx_distinct": f"least(hll_sketch_estimate({sketch}), count({name}))",

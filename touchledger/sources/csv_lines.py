@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from touchledger.functions.columns import derived, quoted
+from touchledger.functions.columns import derived, named, quoted
 from touchledger.operators.groups import Groups, position
 from touchledger.sources.schemas import LANDING_LINES
 
 LINE_COLUMNS = tuple(LANDING_LINES.names)
 
+# Spark gives paths as URIs, in which a plus sign stands for itself.
+_FILE_NAMES = {
+    "file_name": "url_decode(replace(_metadata.file_name, '+', '%2B'))",
+    "target": "element_at(split(_metadata.file_path, '/'), -2)",
+}
+
 # A quoted field with its inner quotes doubled, a plain field, or an empty one. Matching is possessive, so that
 # it takes linear time and no stack, however long the line.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|'
@@ -73,17 +79,18 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_folder(spark: SparkSession, folder: str, known_files: DataFrame | None = None) -> DataFrame:
     """The lines of the files ``<folder>/<target>/*.csv`` (also compressed) in the shape of ``landing_lines``.
 
-    Large files are read in splits, and their lines numbered across the splits.
+    Large files are read in splits, and their lines numbered across the splits. Files whose ``file_name`` and
+    ``target`` are in ``known_files`` are not opened.
     """
-    lines = spark.read.text(f"{folder}/*/*.csv*").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "element_at(split(_metadata.file_path, '/'), -2) AS target",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS place_in_split",
-        "value AS line_text",
-    )
-    files = Groups.of(lines, "file_name", "target")
+    pattern, file = f"{folder}/*/*.csv*", list(_FILE_NAMES)
+    places = named(split_start="_metadata.file_block_start", place_in_split="monotonically_increasing_id()")
+    texts = spark.read.text(pattern)
+    if known_files is not None:
+        listing = spark.read.load(pattern, "binaryFile").select("_metadata.file_path", *named(**_FILE_NAMES))
+        new_paths = [row.file_path for row in listing.join(known_files, file, "left_anti").collect()]
+        texts = texts.where(F.col("_metadata.file_path").isin(new_paths))
+    files = Groups.of(texts.select(*named(**_FILE_NAMES, line_text="value"), *places), *file)
     return files.windowed(("split_start", "place_in_split"), line_no=position()).rows().select(*LINE_COLUMNS)

@@ -66,11 +66,11 @@ def _joined_visits(pieces: DataFrame) -> DataFrame:
 
 
 def _merge_visits(store: Store, events: DataFrame) -> None:
-    pieces = _visit_pieces(events)
+    pieces, users = _visit_pieces(events), None
     if VISITS in store:
-        new = store.write("visit_pieces", pieces)
-        pieces = new.rows.union(new.matches_in(store.read(VISITS), "user_id"))
-    store.upsert(VISITS, _joined_visits(pieces), ["user_id"])
+        users = store.write("visitors", events.select("user_id").distinct())
+        pieces = pieces.union(users.matches_in(store.read(VISITS), "user_id"))
+    store.upsert(VISITS, _joined_visits(pieces), ["user_id"], replacing=users)
 
 
 def stream_visits(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
