@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, by_sql, day, models_of, rows_of, sto
 from touchledger.jobs import JOBS
 from touchledger.models.lineage import JOURNEY_TABLE, REPORT_MART, Models
 from touchledger.models.marts import REPORT_ORDER
-from touchledger.plans.build import build_all_models, csv_to_roas_report, mart_roas_by_channel
+from touchledger.plans.build import build_all_models, csv_to_roas_report, mart_roas_by_channel, stg_ad_spend
 from touchledger.plans.export import current_export, export_dashboard_files
 from touchledger.sources.store import Store
 from touchledger.sources.warehouse import Warehouse
@@ -49,6 +49,13 @@ def test_missing_inputs_are_named(spark, odd_dir):
         mart_roas_by_channel(spark, Models.from_frames(ad_spend=spark.range(0)))
 
 
+def test_a_managed_table_is_never_pointed_at_input_files(spark, odd_dir, tmp_path):
+    spark.sql("CREATE NAMESPACE taken_raw")
+    models_of(spark).raw("ad_spend").write.saveAsTable("taken_raw.ad_spend")
+    with pytest.raises(ValueError, match="another table"):
+        stg_ad_spend(spark, odd_dir, Warehouse(spark, str(tmp_path), prefix="taken_"))
+
+
 def test_a_failed_model_stops_the_build_and_a_restart_completes_it(spark, odd_dir, tmp_path):
     def warehouse() -> Warehouse:
         return Warehouse(spark, str(tmp_path), prefix="restarted_")

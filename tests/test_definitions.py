@@ -13,6 +13,7 @@ from touchledger.definitions import is_defined
 from touchledger.jobs import JOBS
 
 DEFINED = [name for name in JOBS if is_defined(name)]
+# Started first, so that all other jobs run beside it.
 SLOWEST = "incremental_roas_refresh"
 
 

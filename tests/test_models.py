@@ -6,9 +6,10 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_same_rows, at, day, models_of, order, rows_of, touch
+from tests.support import AS_IF_HUGE, assert_same_rows, at, day, models_of, order, rows_of, settings, touch
 from touchledger.functions.weights import REVENUES, WEIGHTS
 from touchledger.models.lineage import Models
+from touchledger.session import HEAVY_KEY_ROWS
 
 
 def test_staging_tidies_names_and_drops_touches_without_ids_or_time(spark):
@@ -65,6 +66,16 @@ def test_of_many_copies_one_opens_the_journey_and_one_closes_it(spark):
     assert rows_of(models.touchpoints, "touchpoint_position") == list(zip(range(1, 103)))
 
 
+def test_short_journeys_get_the_same_credit_when_their_users_count_as_heavy(spark):
+    events = [touch(f"u{length}", at(step // 2, hours=step)) for length in (1, 2, 3, 6) for step in range(length)]
+    tables = {"raw_events": events, "conversions": [order(f"u{length}", at(9)) for length in (1, 2, 3, 3, 6)]}
+    expected = models_of(spark, **tables).revenue.toArrow()
+    with settings(spark, {**AS_IF_HUGE, HEAVY_KEY_ROWS: "1"}):
+        models = models_of(spark, **tables)
+        assert models.pairs.light.isEmpty()
+        assert_same_rows(models.revenue, expected)
+
+
 def test_the_report_keeps_unpaid_revenue_and_idle_spend_and_never_matches_nulls(spark):
     names = {"paid": ("email", "spring"), "unpaid": ("direct", ""), "unnamed": ("email", None)}
     report = models_of(

@@ -61,6 +61,8 @@ def normalised(weight: str, journey_total: str) -> Column:
     return F.expr(f"coalesce(try_divide({weight}, {journey_total}), 0D)")
 
 
+# A rule may ask whether a touch is the first or the last, but not for the position of one between: the middle touches
+# of heavy users are credited in bundles.
 RULES: dict[str, Callable[[], Column]] = {
     "first_touch": first_touch,
     "last_touch": last_touch,

@@ -126,7 +126,7 @@ def _one_part(rows: DataFrame, count: str) -> Column:
     """
     times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
     values = times or [name for name, kind in rows.dtypes if kind in ("string", "bigint", "int", "date")]
-    return F.expr(f"pmod(bigint(hash({', '.join(values)})) + spark_partition_id(), {count})")
+    return F.expr(f"pmod(bigint(hash({', '.join(values) or 0})) + spark_partition_id(), {count})")
 
 
 def _every_part(count: str) -> Column:

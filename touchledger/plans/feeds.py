@@ -44,11 +44,11 @@ class Feed:
         undelivered = f"bigint(NULL) AS {self.id}", f"cast(NULL AS timestamp_ntz) AS {self.time}"
         return self._dated(inputs.raw(self.table).selectExpr(*undelivered, *RAW_TABLES[self.table].names))
 
-    def _merge(self, store: Store, batch: DataFrame, applied: DataFrame | None) -> DataFrame:
+    def _merge(self, store: Store, batch: DataFrame, applied: DataFrame | None) -> None:
         unseen = batch.distinct()
         if applied is not None:
             unseen = unseen.join(applied.select(self.id), self.id, "left_anti")
-        return store.append(self.table, unseen).rows
+        store.append(self.table, unseen)
 
     def start(self, store: Store, inputs: Models) -> None:
         """Store a copy of the raw table, for the batches to be applied to."""
@@ -58,8 +58,8 @@ class Feed:
         """The deliveries of some days."""
         return self._dated(inputs.raw(self.name)).where(F.col("delivered_on").isin(*days))
 
-    def apply(self, store: Store, inputs: Models, days: Sequence[date]) -> DataFrame:
-        """Apply the days' deliveries to the stored table, and return those that changed it.
+    def apply(self, store: Store, inputs: Models, days: Sequence[date]) -> None:
+        """Apply the days' deliveries to the stored table.
 
         Only deliveries of the same or a later day can make one redundant, so a batch that comes in order reads
         nothing of the table.
@@ -69,7 +69,7 @@ class Feed:
         if latest >= str(min(days)):
             applied = store.history(self.table).where(F.col("delivered_on") >= min(days))
         store.notes[note] = max(latest, str(max(days)))
-        return self._merge(store, self.batch(inputs, days), applied)
+        self._merge(store, self.batch(inputs, days), applied)
 
     def current(self, store: Store) -> DataFrame:
         """The stored table as the feed has left it."""
@@ -99,14 +99,14 @@ class ChangeFeed(Feed):
         latest = named(winner=f"max(struct({self.time}, {self.id}, {', '.join(values)}))")
         return changes.groupBy(*self.key).agg(*latest).select(*self.key, "winner.*")
 
-    def _merge(self, store: Store, batch: DataFrame, applied: DataFrame | None) -> DataFrame:
+    def _merge(self, store: Store, batch: DataFrame, applied: DataFrame | None) -> None:
         key, winners = tuple(self.key), self._winners(batch)
         if applied is not None:
             # A change that is at least as new rules a winner out, whether it is still current itself or not.
             version = f"struct({self.time}, {self.id})"
             rivals = applied.selectExpr(*key, f"{version} AS rival")
             winners = join_on(winners, rivals, key, "left_anti", F.expr(f"rival >= {version}"), null_safe=True)
-        return store.upsert(self.table, winners, key).rows
+        store.upsert(self.table, winners, key)
 
     def current(self, store: Store) -> DataFrame:
         return store.read(self.table).where("NOT is_deleted")

@@ -42,9 +42,10 @@ class Warehouse:
         location = quoted(f"{self.store.path}/_layers/{layer}")
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.prefix}{layer}` LOCATION {location}")
 
-    def _check_columns(self, name: str, schema: StructType) -> None:
-        if self.spark.table(name).columns != schema.names:
-            raise ValueError(f"{name} exists with other columns. Drop it, or give the warehouse another prefix.")
+    def _check_table(self, name: str, schema: StructType) -> None:
+        """Refuse a table that is somebody else's. Dropping a managed one would delete the files that it points at."""
+        if self.spark.catalog.getTable(name).tableType != "EXTERNAL" or self.spark.table(name).columns != schema.names:
+            raise ValueError(f"{name} is another table. Drop it, or give the warehouse another prefix.")
 
     def publish_view(self, layer: str, view: str, select: str, description: str) -> DataFrame:
         """Create or replace a view."""
@@ -61,7 +62,7 @@ class Warehouse:
         name, location = self.name(layer, table), Folder(self.spark, path).path
         if not self.spark.catalog.tableExists(name):
             return self.spark.catalog.createTable(name, location, "parquet", documented(schema), description)
-        self._check_columns(name, schema)
+        self._check_table(name, schema)
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
         return self.table(layer, table)
 
@@ -86,7 +87,7 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) USING parquet PARTITIONED BY (load_no)"
             f" COMMENT {quoted(description)} LOCATION {quoted(f'{root}/table={table}')}"
         )
-        self._check_columns(name, columns)
+        self._check_table(name, columns)
         loads = [
             f"PARTITION (load_no = {part.commit}) LOCATION {quoted(f'{root}/{part.folder}')}"
             for part in self.store.parts(table)
