@@ -38,9 +38,9 @@ _GAP, _LETTER, _DIGIT, _SIGN = range(4)
 def _character_kind(character: str) -> int:
     """Letters and digits form runs, while a unit sign or a character of a script without spaces is a token alone."""
     category = unicodedata.category(character)
-    if character in UNITS or (category == "Lo" and unicodedata.east_asian_width(character) == "W"):
+    if category == "Lo" and unicodedata.east_asian_width(character) == "W":
         return _SIGN
-    return {"L": _LETTER, "M": _LETTER, "N": _DIGIT}.get(category[0], _GAP)
+    return {"L": _LETTER, "M": _LETTER, "N": _DIGIT}.get(category[0], _SIGN if character in UNITS else _GAP)
 
 
 def _split(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
