@@ -45,4 +45,4 @@ def connected_components(links: DataFrame) -> DataFrame:
     components = passes.pop() if passes else links.toDF("node", "component")
     for merges in reversed(passes):
         components = stored(relabelled(merges, components, "component"), "components")
-    return components
+    return components.select("node", "component")
