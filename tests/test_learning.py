@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, by_sql, day, models_of, order, rows_of, sql_rows, touch, write_folder
 from touchledger.definitions import is_defined
+from touchledger.functions.names import CHANNELS, PAID_CHANNELS
 from touchledger.jobs import JOBS
 from touchledger.learning.channel_odds import logistic_channel_attribution
 from touchledger.learning.half_lives import learned_decay_half_lives
@@ -98,12 +100,14 @@ def test_propensity_ranks_later_buyers_higher_from_their_first_day_alone(spark,
 
 
 def test_order_values_are_predicted_better_than_by_their_mean_and_without_peeking(spark, sample_dir):
+    sample_dir = str(Path(sample_dir).with_name("sf0.1"))
     predictions = order_value_model(spark, sample_dir)
     training = "SELECT avg(ln(order_value)) FROM stated WHERE order_value > 0 AND conversion_timestamp < '2025-02-01'"
     ((mean,),) = sql_rows(sample_dir, "user_profiles", training)
     orders = predictions.toPandas()
     actual = np.log(orders.order_value)
-    assert np.mean((actual - orders.predicted_log_value) ** 2) < np.mean((actual - mean) ** 2)
+    assert len(orders) >= 1000
+    assert np.mean((actual - orders.predicted_log_value) ** 2) < 0.97 * np.mean((actual - mean) ** 2)
 
     models = Models.from_folder(spark, sample_dir)
     inflated = F.expr("order_value * if(conversion_timestamp >= '2025-02-01', 9, 1)")
@@ -160,9 +164,58 @@ def test_matching_tells_a_cause_from_a_channel_that_only_meets_keen_users(spark)
     events, orders = [], []
     for channels, users, buyers in kinds:
         events += [touch(f"{channels}{user}", at(0), channel) for user in range(users) for channel in channels]
-        orders += [order(f"{channels}{user}", at(1)) for user in range(buyers)]
+        orders += [order(f"{channels}{user}", at(9)) for user in range(buyers)]
     effects = channel_incrementality(spark, models_of(spark, raw_events=events, conversions=orders))
     email, search = effects.orderBy("channel").collect()
     assert (email.lift, email.naive_lift) == pytest.approx((0.0, 0.2))
     assert (search.lift, search.incremental_conversions) == pytest.approx((0.2, 10.0))
     assert email.incremental_low < 0 < search.incremental_low
+
+
+@pytest.mark.parametrize("effect", [0.0, 0.15])
+def test_buyers_having_less_time_to_meet_a_channel_is_not_taken_for_an_effect(spark, tmp_path, effect):
+    rng, events, orders = np.random.default_rng(7), [touch("unset", datetime(1970, 1, 1))], []
+    for user in map(str, range(20_000)):
+        start, count = rng.uniform(0, 14), rng.integers(1, 9)
+        touches = list(zip([0, *rng.uniform(0, 20, count - 1)], rng.choice(CHANNELS, count).tolist(), strict=True))
+        events += [touch(user, at(start + delay), channel) for delay, channel in touches]
+        if rng.random() < 0.3:
+            orders.append(order(user, at(start + rng.uniform(0, 20))))
+        elif rng.random() < effect and any(delay <= 3 and channel == "email" for delay, channel in touches):
+            orders.append(order(user, at(start + 10), 1.0))
+    data_dir = write_folder(tmp_path, {"raw_events": events, "conversions": orders})
+    rows = channel_incrementality(spark, data_dir).collect()
+    assert {row.channel for row in rows} == set(PAID_CHANNELS)
+    for row in rows:
+        caused = sum(value == 1.0 for *_, value in orders) if row.channel == "email" else 0
+        assert row.incremental_low < caused < row.incremental_high < row.incremental_low + 350
+        assert (row.matched_users, row.undated_users) == (row.exposed_users, row.channel == "email")
+
+
+def twenty_days(spark, *more_orders):
+    """The media mix of twenty days of search spend, of which one has neither spend nor orders."""
+    rng = np.random.default_rng(8)
+    amounts = {number: rng.uniform(80, 120) for number in range(20) if number != 9}
+    orders = [order(str(n), at(n), 900 + 2 * amount + rng.normal(0, 99)) for n, amount in amounts.items()]
+    spend = [(day(number), "paid_search", "a", amount, 1) for number, amount in amounts.items()]
+    models = models_of(spark, ad_spend=[*spend, (None, "email", "b", 7.0, 1)], conversions=[*orders, *more_orders])
+    return {row.channel: row for row in media_mix_model(spark, models).collect()}
+
+
+def test_a_short_series_gives_every_paid_channel_a_row_with_wide_errors(spark):
+    fit = twenty_days(spark)
+    assert set(fit) == set(PAID_CHANNELS)
+    assert fit["paid_search"].std_error > 0.3 * fit["paid_search"].total_spend
+    assert (fit["email"].total_spend, fit["email"].undated_spend, fit["email"].roas) == (0, 7.0, None)
+    assert media_mix_model(spark, models_of(spark, conversions=[order("u", at(0))])).count() == len(PAID_CHANNELS)
+
+
+@pytest.mark.parametrize("days", [-2, 0, 22], ids=["before any spend", "on the first day", "after the last spend"])
+def test_every_day_enters_the_media_fit(spark, days):
+    changed = twenty_days(spark, order("more", at(days), 500.0))
+    assert changed["paid_search"].roas != pytest.approx(twenty_days(spark)["paid_search"].roas, rel=1e-3)
+
+
+def test_an_order_with_an_unset_clock_adds_no_decades_of_quiet_days(spark):
+    changed = twenty_days(spark, order("stray", datetime(1970, 1, 1)))
+    assert changed["paid_search"].roas == pytest.approx(twenty_days(spark)["paid_search"].roas, rel=0.05)

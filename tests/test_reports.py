@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import numpy as np
 import pytest
 
@@ -12,7 +14,7 @@ from touchledger.journeys.paths import top_conversion_paths
 from touchledger.journeys.timing import conversion_survival
 from touchledger.reports.costs import budget_reallocation
 from touchledger.reports.maturity import projected_weekly_roas
-from touchledger.reports.months import roas_change_breakdown
+from touchledger.reports.months import model_stability, roas_change_breakdown
 
 
 def one_buyer_each(spark, *campaign_days: tuple[str, int, float, float]):
@@ -50,7 +52,7 @@ def test_moving_budget_to_a_weak_campaign_shows_as_a_mix_effect(spark):
     january = [("strong", 0, 80.0, 320.0), ("weak", 0, 20.0, 20.0)]
     february = [("strong", 9, 20.0, 80.0), ("weak", 9, 80.0, 80.0)]
     (change,) = roas_change_breakdown(spark, one_buyer_each(spark, *january, *february)).collect()
-    assert change[2:] == pytest.approx((3.4, 1.6, 0, 0, 0, -1.8))
+    assert change[2:] == pytest.approx((3.4, 1.6, 0, 0, 0, -1.8, False))
 
 
 def test_a_projection_made_earlier_foresees_what_came(spark):
@@ -102,3 +104,43 @@ def test_a_burst_must_fit_into_less_than_ten_minutes(spark):
 def test_impossible_splits_are_refused(spark, split):
     with pytest.raises(ValueError, match="add up to 100"):
         position_split_sweep(spark, models_of(spark), [split])
+
+
+def test_unset_and_future_clocks_move_neither_the_curve_nor_the_projection(spark):
+    users = [(f"{days} {number}", days, number) for days in range(28) for number in range(30)]
+    events = [touch(user, at(days)) for user, days, _ in users]
+    orders = [order(user, at(days + delay)) for user, days, delay in users if delay < 10 and days + delay < 28]
+    strays = [touch("0 29", datetime(1970, 1, 1)), touch("1 29", at(40)), touch("2 29", at(4000))]
+    strays += [touch("unset", datetime(1970, 1, 1)), touch("future", at(35))]
+    clean, stray = (models_of(spark, raw_events=rows, conversions=orders) for rows in (events, events + strays))
+
+    curve = ("day_no", "at_risk", "converters", "converted_share", "as_of")
+    assert rows_of(conversion_survival(spark, stray), *curve, "undated_users") == [
+        (*row, 2) for row in rows_of(conversion_survival(spark, clean), *curve)
+    ]
+    weeks = ("week_start", "revenue", "projected_revenue", "as_of")
+    projection = rows_of(projected_weekly_roas(spark, stray), *weeks)
+    assert projection == rows_of(projected_weekly_roas(spark, clean), *weeks)
+    assert projection[-1] == (day(21), 2800.0, pytest.approx(7000.0), day(27))
+
+
+def test_a_buyers_clock_starts_at_their_first_usable_touch(spark):
+    events = [touch("u", datetime(1970, 1, 1), "direct"), touch("u", at(0))]
+    curve = conversion_survival(spark, models_of(spark, raw_events=events, conversions=[order("u", at(3))]))
+    assert rows_of(curve, "first_channel", "day_no", "converted_share") == [("email", 3, 1.0)]
+
+
+def test_part_months_are_marked_and_not_pooled_with_whole_ones(spark):
+    # The first of January, the last of February and the second of March.
+    revenues = {-26: (200.0, 50.0), 32: (300.0, 80.0), 34: (10.0, 90.0)}
+    rows = [(name, days, 100.0, revenue) for days, both in revenues.items() for name, revenue in zip("ab", both)]
+    models = one_buyer_each(spark, *rows, ("small", -26, 49.0, 0.0), ("small", 32, 100.0, 900.0))
+    assert rows_of(roas_change_breakdown(spark, models), "report_month", "is_complete") == [
+        (day(5), True),
+        (day(33), False),
+    ]
+    linear = model_stability(spark, models).where("model = 'linear'")
+    assert rows_of(linear, "is_complete", "campaign_months", "correlation", "flip_share") == [
+        (False, 2, pytest.approx(-1), 0.5),
+        (True, 2, pytest.approx(1), 0.0),
+    ]

@@ -6,11 +6,25 @@ around daylight-saving changes. Nothing here does.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A longer silence than this is taken for a wrong clock, not for a quiet spell.
+MAX_PAUSE_DAYS = 60
+
+
+def eras(days: Iterable[int]) -> list[list[int]]:
+    """Day numbers in order, cut wherever they pause for more than ``MAX_PAUSE_DAYS``."""
+    found: list[list[int]] = []
+    for day in sorted(days):
+        if not found or day - found[-1][-1] > MAX_PAUSE_DAYS:
+            found.append([])
+        found[-1].append(day)
+    return found
+
 
 def timestamp(moment: date | str) -> Column:
     """A literal timestamp without a zone; a date stands for its midnight."""

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.clock import hours_between, week_start
-from touchledger.functions.columns import named
+from touchledger.functions.columns import derived, named, struct_sql
 from touchledger.functions.money import money_sum
+from touchledger.functions.names import channel_group
 from touchledger.models.lineage import Models, Source
+from touchledger.models.steps import user_profiles
+from touchledger.models.touchpoints import event_order
 from touchledger.operators.groups import Groups, group_size, position
 from touchledger.sources.scratch import materialize
 
@@ -64,24 +67,41 @@ def conversion_survival(spark: SparkSession, source: Source, as_of: date | str |
     """Estimate by opening channel the share of new users who have ordered within so many days of their first touch.
 
     Plain rates count recent users as lost although they may still buy. The Kaplan-Meier estimate counts each user
-    only for the days that they were watched, up to ``as_of``, by default the last day of the data. There is one row
-    for each ``day_no`` with an order, and ``std_error`` follows Greenwood's formula.
+    only for the days that they were watched, up to ``as_of``, by default the last busy day of the data. There is one
+    row for each ``day_no`` with an order, and ``std_error`` follows Greenwood's formula.
+
+    A user's clock starts at their first touch with a usable time, from the start of the tracked period to ``as_of``.
+    Those who have none are the channel's ``undated_users``. A channel that has some, but no order, gets one row with
+    a null ``day_no``.
     """
     models = Models.of(spark, source)
-    today = f"DATE '{as_of or models.last_day}'"
-    watched_days = f"datediff(least(date(conversion_timestamp), {today}), date(first_seen))"
-    days = (
-        models.profiles.where(f"date(first_seen) <= {today}")
-        .groupBy("first_channel", *named(day_no=watched_days))
-        .agg(*named(leaving="count(*)", converters=f"count_if(date(conversion_timestamp) <= {today})"))
+    today = f"DATE '{as_of or models.period.last}'"
+    is_usable = f"event_date BETWEEN DATE '{models.period.first}' AND {today}"
+    arrival = f"min({struct_sql(*event_order('channel'))}) FILTER (WHERE {is_usable})"
+    watch = named(
+        first_channel=channel_group("coalesce(arrival, first_step).channel"),
+        day_no=f"datediff(least(date(conversion_timestamp), {today}), date(arrival.event_timestamp))",
+    )
+    counts = named(
+        leaving="count(arrival)",
+        converters=f"count(arrival) FILTER (WHERE date(conversion_timestamp) <= {today})",
+        undated="count_if(arrival IS NULL)",
     )
     channel = Window.partitionBy("first_channel")
+    totals = derived(
+        at_risk=F.sum("leaving").over(channel.orderBy(F.desc("day_no"))),
+        undated_users=F.sum("undated").over(channel),
+        all_converters=F.sum("converters").over(channel),
+    )
     so_far = channel.orderBy("day_no")
-    unconverted = F.product(F.expr("1 - converters / at_risk")).over(so_far)
-    variance = F.sum(F.expr("converters / at_risk / greatest(at_risk - converters, 1)")).over(so_far)
+    unconverted = F.product(F.expr("1 - try_divide(converters, at_risk)")).over(so_far)
+    variance = F.sum(F.expr("try_divide(converters, at_risk) / greatest(at_risk - converters, 1)")).over(so_far)
     estimates = named(converted_share=1 - unconverted, std_error=unconverted * F.sqrt(variance))
     return (
-        days.withColumn("at_risk", F.sum("leaving").over(channel.orderBy(F.desc("day_no"))))
-        .where("converters > 0")
-        .select("first_channel", "day_no", "at_risk", "converters", *estimates)
+        user_profiles(models.steps, arrival=arrival)
+        .groupBy(*watch)
+        .agg(*counts)
+        .withColumns(totals)
+        .where("converters > 0 OR day_no IS NULL AND all_converters = 0")
+        .select("first_channel", "day_no", "at_risk", "converters", *estimates, "undated_users", *named(as_of=today))
     )

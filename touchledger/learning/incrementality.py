@@ -1,7 +1,11 @@
 """What paid channels cause, estimated by coarsened exact matching (Iacus, King and Porro, 2012).
 
-Users who met a channel are compared with users who did not but are otherwise alike: they began in the same month
-on the same device, met the same other channels, and took about as many steps in those. This removes the
+Every user is described by an opening window of the same length, and only the orders after it count. Otherwise those
+who buy early would have had less time to meet a channel, and every channel would seem to put buyers off.
+
+Users who met a channel in the window are compared with users who did not but are otherwise alike: they began in the
+same week on the same device, met the same other channels, and took about as many steps in those. A direct visit is no
+marketing, so users who met nothing but the channel are compared with those who came by themselves. This removes the
 differences that the log shows. Unlike an experiment, it cannot remove those that it does not, such as intent.
 """
 
@@ -9,53 +13,91 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.functions.clock import month_start
+from touchledger.functions.clock import week_start
 from touchledger.functions.columns import named, quoted, stacked
 from touchledger.functions.names import CHANNEL_GROUPS, PAID_CHANNELS
 from touchledger.models.lineage import Models, Source
 from touchledger.models.steps import CHANNEL_SET, user_profiles
 
 _Z_95 = 1.96
+_COUNTS = {
+    "exposed": "count_if(is_exposed AND is_open)",
+    "exposed_converters": "count_if(is_exposed AND is_open AND converted)",
+    "controls": "count_if(NOT is_exposed AND is_open)",
+    "control_converters": "count_if(NOT is_exposed AND is_open AND converted)",
+    "early_buyers": "count_if(is_exposed AND NOT is_open)",
+    "undated_users": "count_if(is_exposed AND is_open IS NULL)",
+}
+
+
+def _openings(models: Models, opening_hours: int) -> DataFrame:
+    """Each user's profile in their opening window. ``is_open`` tells whether they had yet to order at its end.
+
+    The window starts at the first touch with a usable time. It is null for a user without one.
+    """
+    first_usable = f"min(if(event_date BETWEEN {models.period.sql_range}, event_timestamp, NULL))"
+    steps = models.steps.with_totals(began=first_usable)
+    steps = steps.with_columns(window_end=f"began + INTERVAL '{opening_hours:d}' HOUR")
+    opening = steps.where("(event_timestamp BETWEEN began AND window_end) IS NOT FALSE")
+    is_open = "max(if(began IS NULL, NULL, (conversion_timestamp > window_end) IS NOT FALSE))"
+    return user_profiles(opening, through="device", is_open=is_open)
 
 
 def _strata(profiles: DataFrame) -> DataFrame:
     """For each paid channel and kind of user, the exposed and the control users with their converters."""
+    direct = 1 << CHANNEL_GROUPS.index("direct")
     each_channel = stacked(
         {
             "channel": quoted(channel),
             "is_exposed": f"steps_{channel} > 0",
-            "other_channels": f"({CHANNEL_SET}) & ~{1 << CHANNEL_GROUPS.index(channel)}",
-            "other_steps": f"ceil(log2(total_steps - steps_{channel}))",
+            "other_channels": f"({CHANNEL_SET}) & ~{1 << CHANNEL_GROUPS.index(channel) | direct}",
+            "other_steps": f"ceil(log2(total_steps - steps_{channel} - steps_direct))",
         }
         for channel in PAID_CHANNELS
     )
-    beginning = named(first_month=month_start("date(first_seen)"), first_device="first_step.device")
-    counts = named(
-        exposed="count_if(is_exposed)",
-        exposed_converters="count_if(is_exposed AND converted)",
-        controls="count_if(NOT is_exposed)",
-        control_converters="count_if(NOT is_exposed AND converted)",
+    beginning = named(first_week=week_start("date(first_seen)"), first_device="first_step.device")
+    users = profiles.select("converted", "is_open", *beginning, each_channel)
+    alike = users.groupBy("channel", "other_channels", "other_steps", "first_week", "first_device")
+    return alike.agg(*named(**_COUNTS))
+
+
+def _matched(strata: DataFrame) -> DataFrame:
+    """For each channel and set of other channels, the converters that the controls predict, and their variance.
+
+    Exposed users whose own stratum has no control are compared with all controls who met the same other channels.
+    """
+    sums = named(
+        **{name: f"sum({name})" for name in _COUNTS},
+        loose="sum(if(controls = 0, exposed, 0))",
+        closely_expected="sum(if(controls = 0, 0, exposed * control_converters / controls))",
+        squared_weights="sum(if(controls = 0, 0, pow(exposed, 2) / controls))",
+    )
+    rate = "try_divide(exposed_converters + control_converters, exposed + controls)"
+    all_squared_weights = "exposed + squared_weights + try_divide(loose, controls) * (2 * exposed - loose)"
+    predictions = named(
+        expected="closely_expected + loose * try_divide(control_converters, controls)",
+        variance=f"{rate} * (1 - {rate}) * ({all_squared_weights})",
     )
-    users = profiles.select("converted", *beginning, each_channel)
-    return users.groupBy("channel", "other_channels", "other_steps", "first_month", "first_device").agg(*counts)
+    return strata.groupBy("channel", "other_channels").agg(*sums).select("*", *predictions)
 
 
-def channel_incrementality(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the conversions that each paid channel caused among its exposed users who have a like control.
+def channel_incrementality(spark: SparkSession, source: Source, opening_hours: int = 72) -> DataFrame:
+    """Estimate the later orders that each paid channel caused among the users who met it in their first hours.
 
     ``incremental_conversions``, with its 95% range, is how many more of the ``matched_users`` converted than
     their controls predict. ``lift`` is that per matched user, and ``naive_lift`` the same without any matching.
+    Exposed users who cannot be judged are counted apart: ``early_buyers`` ordered within the ``opening_hours``, and
+    ``undated_users`` have no touch with a usable time.
     """
     matched = "FILTER (WHERE controls > 0)"
-    rate = "(exposed_converters + control_converters) / (exposed + controls)"
-    # The variance of a stratum's excess conversions if the channel does nothing, from its pooled rate.
-    variance = f"{rate} * (1 - {rate}) * pow(exposed + controls, 2) * exposed / controls / (exposed + controls - 1)"
     sums = named(
         exposed_users="sum(exposed)",
         matched_users=f"coalesce(sum(exposed) {matched}, 0)",
         matched_converters=f"coalesce(sum(exposed_converters) {matched}, 0)",
-        expected_converters="sum(exposed * try_divide(control_converters, controls))",
-        std_error=f"sqrt(sum(if(exposed > 0 AND controls > 0, {variance}, NULL)))",
+        early_buyers="sum(early_buyers)",
+        undated_users="sum(undated_users)",
+        expected_converters="sum(expected)",
+        std_error="sqrt(sum(variance))",
         exposed_rate="try_divide(sum(exposed_converters), sum(exposed))",
         control_rate="try_divide(sum(control_converters), sum(controls))",
     )
@@ -67,6 +109,7 @@ def channel_incrementality(spark: SparkSession, source: Source) -> DataFrame:
         lift=f"try_divide({excess}, matched_users)",
         naive_lift="exposed_rate - control_rate",
     )
-    strata = _strata(user_profiles(Models.of(spark, source).steps, through="device"))
-    channels = strata.groupBy("channel").agg(*sums).where("exposed_users > 0")
-    return channels.select("channel", "exposed_users", "matched_users", "matched_converters", *effects)
+    channels = _matched(_strata(_openings(Models.of(spark, source), opening_hours))).groupBy("channel").agg(*sums)
+    return channels.where("exposed_users + early_buyers + undated_users > 0").select(
+        "channel", "exposed_users", "matched_users", "matched_converters", *effects, "early_buyers", "undated_users"
+    )

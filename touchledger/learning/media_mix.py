@@ -2,7 +2,8 @@
 
 Revenue is a baseline with trend and seasons plus one response per paid channel. Spend carries over to later days
 at a constant rate and saturates (Jin et al., "Bayesian methods for media mix modeling with carryover and shape
-effects", 2017). Spark sums orders and spend to one row a day, so the calendar bounds what is fitted.
+effects", 2017). Every term has a Gaussian prior, so the same model fits any number of days, and few days give wide
+errors. Spark sums orders and spend to one row a day, so the calendar bounds what is fitted.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from itertools import product
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from touchledger.functions.clock import eras
 from touchledger.functions.columns import named
 from touchledger.functions.money import money_sum
 from touchledger.functions.names import PAID_CHANNELS
@@ -22,125 +24,153 @@ from touchledger.sources.tables import small_frame
 
 # The shapes tried for each channel: the share of its effect that carries over to the next day, and the multiple
 # of its mean daily spend at which it reaches half of its greatest effect.
-_SHAPES = tuple(product((0.0, 0.3, 0.5, 0.7, 0.8, 0.9), (0.5, 1.0, 2.0, 4.0)))
-_MIN_DAYS = 28
-# The first days, at most a fifth of all, depend on unknown earlier spend and are left out of the fit.
-_RUN_IN_DAYS = 21
+_CARRY_OVERS = (0.0, 0.3, 0.5, 0.7, 0.8, 0.9)
+_SHAPES = tuple(product(_CARRY_OVERS, (0.5, 1.0, 2.0, 4.0)))
+# How large each part of the baseline, and the noise, is expected to be, as a share of a mean day's revenue.
+_PRIOR = {"level": 10.0, "weekday": 0.2, "yearly trend": 1.0, "season": 0.1, "opening stock": 0.5, "noise": 0.1}
+_PRIOR_NOISE_DAYS = 2
+_NOISE_PASSES = 8
 _HELD_OUT_SHARE = 0.2
 _YEAR_DAYS = 365.25
 _COLUMNS = (
-    "channel string, total_spend double, carry_over double, half_saturation_spend double, contribution double,"
-    " std_error double, revenue_share double, roas double, marginal_roas double, holdout_error double,"
-    " holdout_error_without_media double"
+    "channel string, total_spend double, undated_spend double, carry_over double, half_saturation_spend double,"
+    " contribution double, std_error double, revenue_share double, roas double, marginal_roas double,"
+    " holdout_error double, holdout_error_without_media double"
 )
 
 
 @dataclass(frozen=True)
 class _Fit:
-    """The returns of the responses that were fitted, their standard errors, and the penalised squared error."""
+    """Each response's shape, its return and the standard error of that, and the penalised squared error."""
 
+    shapes: list[int]
     returns: np.ndarray
     errors: np.ndarray
     loss: float
 
 
-def _daily_series(models: Models) -> np.ndarray:
-    """The day number, the revenue and each paid channel's spend, from the first to the last day with such spend."""
+def _daily_sums(models: Models) -> dict[int | None, tuple[float, ...]]:
+    """The revenue and each paid channel's spend by day number, and under None those without a date."""
     orders = models.conversions.selectExpr("conversion_date AS report_date", "order_value")
-    facts = with_spend_facts(orders, models.spend)
     spend = {channel: money_sum(f"if(channel = '{channel}', total_spend, 0)") for channel in PAID_CHANNELS}
-    days = facts.where("report_date IS NOT NULL").groupBy(*named(day="unix_date(report_date)"))
-    rows = days.agg(*named(revenue=money_sum("order_value"), **spend)).collect()
-    series = np.array(sorted(rows), dtype=float).reshape(-1, 2 + len(spend))
-    paid_days = np.flatnonzero(series[:, 2:].any(axis=1))
-    return series[paid_days[0] : paid_days[-1] + 1] if len(paid_days) else series[:0]
+    days = with_spend_facts(orders, models.spend).groupBy(*named(day="unix_date(report_date)"))
+    return {row.day: row[1:] for row in days.agg(*named(revenue=money_sum("order_value"), **spend)).collect()}
 
 
-def _baseline_terms(days: np.ndarray) -> np.ndarray:
-    """A level for each weekday, a trend and, once there is more than a year to tell them from it, yearly waves."""
-    angles = np.outer(days, [1, 2] if len(days) > _YEAR_DAYS else []) * 2 * np.pi / _YEAR_DAYS
-    trend = np.linspace(-1, 1, len(days))
-    return np.column_stack([days[:, None] % 7 == np.arange(7), trend, np.sin(angles), np.cos(angles)])
+def _baseline_terms(calendar: list[np.ndarray]) -> np.ndarray:
+    """The terms that need no spend, each scaled by its prior.
+
+    Each era has its own level, so a stray date says nothing about the others. The spend before an era is unknown;
+    what is left of it fades at one of the carry-over rates, and each of those is a term.
+    """
+    days, lengths = np.concatenate(calendar), [len(era) for era in calendar]
+    age = np.concatenate([era - era[0] for era in calendar])[:, None]
+    angles = np.outer(days, [1, 2]) * 2 * np.pi / _YEAR_DAYS
+    terms = {
+        "level": np.repeat(np.eye(len(calendar)), lengths, axis=0),
+        "weekday": days[:, None] % 7 == np.arange(7),
+        "yearly trend": age / _YEAR_DAYS,
+        "season": np.hstack([np.sin(angles), np.cos(angles)]),
+        "opening stock": np.array(_CARRY_OVERS[1:]) ** (age + 1),
+    }
+    return np.hstack([columns * _PRIOR[name] for name, columns in terms.items()])
 
 
 def _saturations(days: np.ndarray, spend: np.ndarray) -> np.ndarray:
     """For each day, channel and shape, how much of its greatest effect the channel has."""
     carry_over, half_level = np.array(_SHAPES).T
-    levels = spend / spend.mean(axis=0)
-    # Spend before the first day is unknown, and taken to be like the first week's.
-    carried, stocks = np.outer(levels[:7].mean(axis=0), np.ones(len(_SHAPES))), []
-    for gap, amounts in zip(np.diff(days, prepend=days[0] - 1), levels, strict=True):
+    carried, stocks = 0.0, []
+    for gap, amounts in zip(np.diff(days, prepend=days[0]), spend / spend.mean(axis=0), strict=True):
         carried = carried * carry_over**gap + np.outer(amounts, 1 - carry_over)
         stocks.append(carried)
     return np.array(stocks) / (np.array(stocks) + half_level)
 
 
-def _fit_returns(responses: np.ndarray, revenue: np.ndarray, ridge: float) -> _Fit:
-    """Ridge regression with no return below zero, by trying each subset of the few channels."""
-    size = responses.shape[1]
-    products, moments = responses.T @ responses + ridge * np.eye(size), responses.T @ revenue
+def _fit_returns(responses: np.ndarray, shapes: list[int], revenue: np.ndarray, ridge: float) -> _Fit:
+    """Ridge regression on errors of variance 1, with no return below zero, by trying each subset of the channels."""
+    size = len(shapes)
+    chosen = responses[:, range(size), shapes]
+    products, moments = chosen.T @ chosen + ridge * np.eye(size), chosen.T @ revenue
     subsets = np.array(list(product((0.0, 1.0), repeat=size)))
     systems = products * subsets[:, :, None] * subsets[:, None, :] + np.eye(size) * (1 - subsets[:, None, :])
     solutions = np.linalg.solve(systems, (moments * subsets)[:, :, None])[:, :, 0]
     returns = max(solutions[(solutions >= 0).all(axis=1)], key=moments.dot)
     loss = max(revenue @ revenue - moments @ returns, 0.0)
-    return _Fit(returns, np.sqrt(loss / len(revenue) * np.linalg.inv(products).diagonal()), loss)
+    return _Fit(shapes, returns, np.sqrt(np.linalg.inv(products).diagonal()), loss)
+
+
+def _fit_shapes(responses: np.ndarray, revenue: np.ndarray, ridge: float) -> _Fit:
+    """Choose each channel's shape in turn, until none improves the fit."""
+    best, before = _fit_returns(responses, [0] * responses.shape[1], revenue, ridge), None
+    while best is not before:
+        before = best
+        for channel in range(responses.shape[1]):
+            trials = [[*best.shapes[:channel], shape, *best.shapes[channel + 1 :]] for shape in range(len(_SHAPES))]
+            fits = (_fit_returns(responses, shapes, revenue, ridge) for shapes in trials)
+            best = min(best, *fits, key=lambda fit: fit.loss)
+    return best
 
 
-def _fit_shapes(baseline: np.ndarray, responses: np.ndarray, revenue: np.ndarray) -> tuple[list[int], _Fit]:
-    """Choose each channel's shape in turn, on what the baseline leaves unexplained, until none improves the fit."""
-    projection, channels = np.linalg.pinv(baseline), range(responses.shape[1])
+def _fit(baseline: np.ndarray, responses: np.ndarray, revenue: np.ndarray) -> tuple[_Fit, np.ndarray]:
+    """Fit the responses, and give the baseline's coefficients as well.
+
+    The baseline is integrated out by whitening the days against it. That needs the size of the noise, which is
+    adjusted until the whitened errors have variance 1.
+    """
+    scale = np.abs(revenue).mean() or 1.0
     # Returns are expected to be of the size that they would have if spend explained half of all revenue.
-    usual_return = max(np.abs(revenue).sum() / 2 / max(responses[:, :, -1].sum(), 1e-9), 1.0)
-    revenue = revenue - baseline @ (projection @ revenue)
-    responses = responses - np.tensordot(baseline, np.tensordot(projection, responses, 1), 1)
-    ridge = max(revenue.var(), 1e-6) / usual_return**2
+    usual_return = max(scale * len(revenue) / 2 / max(responses[:, :, -1].sum(), 1.0), 1.0)
+    axes, sizes, back = np.linalg.svd(baseline * scale, full_matrices=False)
+    noise = prior_noise = _PRIOR["noise"] * scale
+    for _ in range(_NOISE_PASSES):
+        damped = axes * (1 - noise / np.hypot(noise, sizes))
+        whitened = ((x - np.tensordot(damped, np.tensordot(axes.T, x, 1), 1)) / noise for x in (responses, revenue))
+        fit = _fit_shapes(*whitened, ridge=usual_return**-2)
+        noise = np.sqrt((fit.loss * noise**2 + _PRIOR_NOISE_DAYS * prior_noise**2) / (len(revenue) + _PRIOR_NOISE_DAYS))
+    unexplained = revenue - _media_revenue(responses, fit)
+    return fit, scale * back.T @ (sizes / (sizes**2 + noise**2) * (axes.T @ unexplained))
 
-    def fit(shapes: list[int]) -> _Fit:
-        return _fit_returns(responses[:, channels, shapes], revenue, ridge)
 
-    shapes, before = [0 for _ in channels], None
-    while shapes != before:
-        before = shapes
-        for channel in channels:
-            trials = ([*shapes[:channel], shape, *shapes[channel + 1 :]] for shape in range(len(_SHAPES)))
-            shapes = min(shapes, *trials, key=lambda trial: fit(trial).loss)
-    return shapes, fit(shapes)
+def _media_revenue(responses: np.ndarray, fit: _Fit) -> np.ndarray:
+    return responses[:, range(len(fit.shapes)), fit.shapes] @ fit.returns
 
 
-def _holdout_errors(baseline: np.ndarray, responses: np.ndarray, revenue: np.ndarray) -> list[float]:
-    """The root mean squared error on the last days of a fit to the earlier ones, with and without the responses."""
+def _holdout_error(baseline: np.ndarray, responses: np.ndarray, revenue: np.ndarray) -> float | None:
+    """The root mean squared error on the last days of a fit to the earlier ones; None if no day can be spared."""
     known = round(len(revenue) * (1 - _HELD_OUT_SHARE))
-    shapes, fit = _fit_shapes(baseline[:known], responses[:known], revenue[:known])
-    errors = []
-    for unexplained in (revenue - responses[:, range(len(shapes)), shapes] @ fit.returns, revenue):
-        levels = np.linalg.lstsq(baseline[:known], unexplained[:known], rcond=None)[0]
-        errors.append(np.sqrt(np.mean((unexplained[known:] - baseline[known:] @ levels) ** 2)))
-    return errors
+    fit, levels = _fit(baseline[:known], responses[:known], revenue[:known])
+    errors = (revenue - baseline @ levels - _media_revenue(responses, fit))[known:]
+    return np.sqrt(np.mean(errors**2)) if len(errors) else None
 
 
 def media_mix_model(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate each paid channel's contribution to order revenue from its spend, as a check on touch-based credit.
 
-    ``marginal_roas`` is the return on the last dollar. Spend that hardly varies says little, which shows in
-    ``std_error`` and in a hold-out error no lower than that without media. Less than four weeks give no rows.
+    Every day with an order or spend is fitted, and the quiet days between count as zeros. There is a row for each
+    paid channel, unless there is no dated row at all. ``marginal_roas`` is the return on the last dollar. Spend that
+    hardly varies says little, which shows in ``std_error`` and in a hold-out error no lower than that without media.
     """
-    series = _daily_series(Models.of(spark, source))
-    if len(series) < _MIN_DAYS:
+    sums, nothing = _daily_sums(Models.of(spark, source)), (0.0,) * (1 + len(PAID_CHANNELS))
+    undated = sums.pop(None, nothing)[1:]
+    if not sums:
         return small_frame(spark, [], _COLUMNS)
-    paid = np.flatnonzero(series[:, 2:].any(axis=0))
-    days, revenue, spend = series[:, 0], series[:, 1], series[:, 2 + paid]
-    baseline, saturations, totals = _baseline_terms(days), _saturations(days, spend), spend.sum(axis=0)
+    calendar = [np.arange(era[0], era[-1] + 1) for era in eras(sums)]
+    days = np.concatenate(calendar)
+    series = np.array([sums.get(day, nothing) for day in days])
+    revenue, totals = series[:, 0], series[:, 1:].sum(axis=0)
+    paid = np.flatnonzero(totals)
+    baseline, saturations = _baseline_terms(calendar), _saturations(days, series[:, 1 + paid])
     # Each response adds up to the channel's spend, so its coefficient is the channel's return.
-    responses = saturations / saturations.sum(axis=0) * totals[:, None]
-    settled = slice(min(_RUN_IN_DAYS, len(days) // 5), None)
-    shapes, fit = _fit_shapes(baseline[settled], responses[settled], revenue[settled])
-    holdout, rows = _holdout_errors(baseline[settled], responses[settled], revenue[settled]), []
-    for index, (shape, total, roas, error) in enumerate(zip(shapes, totals, fit.returns, fit.errors, strict=True)):
-        (carry_over, half_level), saturation = _SHAPES[shape], saturations[:, index, shape]
+    responses = saturations / saturations.sum(axis=0) * totals[paid, None]
+    fit, _ = _fit(baseline, responses, revenue)
+    holdout = [_holdout_error(baseline, media, revenue) for media in (responses, responses[:, :0])]
+
+    effects = [(None, None, 0.0, 0.0, 0.0, None, None)] * len(PAID_CHANNELS)
+    for index, (channel, shape, roas, error) in enumerate(zip(paid, fit.shapes, fit.returns, fit.errors, strict=True)):
+        (carry_over, half_level), saturation, total = _SHAPES[shape], saturations[:, index, shape], totals[channel]
         share = roas * total / revenue.sum() if revenue.sum() else None
         marginal = roas * (saturation @ (1 - saturation)) / saturation.sum()
         curve = (carry_over, half_level * total / len(days)) if roas else (None, None)
-        contribution = (roas * total, error * total, share)
-        rows.append((PAID_CHANNELS[paid[index]], total, *curve, *contribution, roas, marginal, *holdout))
-    return small_frame(spark, rows, _COLUMNS)
+        effects[channel] = (*curve, roas * total, error * total, share, roas, marginal)
+    channels = zip(PAID_CHANNELS, totals, undated, effects, strict=True)
+    return small_frame(spark, [(*spend, *effect, *holdout) for *spend, effect in channels], _COLUMNS)

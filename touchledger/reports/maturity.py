@@ -65,10 +65,10 @@ def projected_weekly_roas(
     """Project the linear revenue and return that each week's touches will reach within ``horizon_days``.
 
     This is the chain-ladder method (Mack, 1993): a young day is taken to go on growing as the channel's older days
-    did at its age. It knows only what happened up to ``as_of``, by default the last day of the data.
+    did at its age. It knows only what happened up to ``as_of``, by default the last busy day of the data.
     """
     models = Models.of(spark, source)
-    today = f"DATE '{as_of or models.last_day}'"
+    today = f"DATE '{as_of or models.period.last}'"
     days = (
         _delayed_facts(models)
         .withColumn("age", F.expr(f"least(datediff({today}, report_date), {horizon_days:d})"))
@@ -86,4 +86,4 @@ def projected_weekly_roas(
         roas="try_divide(revenue, total_spend)", projected_roas="try_divide(projected_revenue, total_spend)"
     )
     grown = days.join(_remaining_growth(days), ["channel", "age"], "left")
-    return grown.groupBy("week_start", "channel").agg(*sums).withColumns(ratios)
+    return grown.groupBy("week_start", "channel").agg(*sums).withColumns({**ratios, "as_of": F.expr(today)})

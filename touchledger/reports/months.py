@@ -12,7 +12,10 @@ from touchledger.models.marts import CAMPAIGN, IS_CAMPAIGN_DAY
 
 
 def _month_pairs(models: Models) -> DataFrame:
-    """Each campaign's ``spend_*`` and ``revenue_*_<model>`` in a month, 'now', and in the month 'before' it."""
+    """Each campaign's ``spend_*`` and ``revenue_*_<model>`` in a month, 'now', and in the month 'before' it.
+
+    ``is_complete`` tells whether the tracked period covers both months from their first day to their last.
+    """
     month = "trunc(report_date, 'month')"
     both_roles = stacked(
         [{"report_month": month, "role": "'now'"}, {"report_month": f"add_months({month}, 1)", "role": "'before'"}]
@@ -22,7 +25,9 @@ def _month_pairs(models: Models) -> DataFrame:
         sums[f"spend_{role}"] = money_sum(f"if(role = '{role}', total_spend, 0)")
         sums |= {f"revenue_{role}_{model}": cents_sum(f"if(role = '{role}', revenue_{model}, 0)") for model in MODELS}
     facts = models.report_facts.where(IS_CAMPAIGN_DAY).select("*", both_roles)
-    return facts.groupBy("report_month", *CAMPAIGN).agg(*named(**sums))
+    first, last = models.period
+    is_complete = f"add_months(report_month, -1) >= DATE '{first}' AND last_day(report_month) <= DATE '{last}'"
+    return facts.groupBy("report_month", *CAMPAIGN).agg(*named(**sums, is_complete=is_complete))
 
 
 def model_stability(spark: SparkSession, source: Source, min_spend: float = 50.0) -> DataFrame:
@@ -30,7 +35,8 @@ def model_stability(spark: SparkSession, source: Source, min_spend: float = 50.0
 
     Budgets are set from last month's figures, so the steadier model is the safer one to steer by. It has the higher
     ``correlation`` of log returns and the lower ``flip_share`` of campaigns that go from paying to losing or back.
-    Only campaigns with ``min_spend`` in both months count.
+    Only campaigns with ``min_spend`` in both months count. Pairs with a part month have rows of their own, in which
+    ``is_complete`` is false.
     """
     returns = derived(
         earlier="log1p(greatest(revenue_before, 0) / spend_before)",
@@ -44,9 +50,9 @@ def model_stability(spark: SparkSession, source: Source, min_spend: float = 50.0
     return (
         _month_pairs(Models.of(spark, source))
         .where(f"least(spend_before, spend_now) > 0 AND least(spend_before, spend_now) >= {min_spend}D")
-        .select("channel", "spend_before", "spend_now", per_model("revenue_before", "revenue_now"))
+        .select("channel", "is_complete", "spend_before", "spend_now", per_model("revenue_before", "revenue_now"))
         .withColumns(returns)
-        .groupBy("model", "channel")
+        .groupBy("model", "channel", "is_complete")
         .agg(*figures)
     )
 
@@ -55,16 +61,19 @@ def roas_change_breakdown(spark: SparkSession, source: Source) -> DataFrame:
     """Explain why the linear return of each channel's paid campaigns changed from one month to the next.
 
     The four effects add up to the change (Griliches and Regev, 1995): running campaigns did better or worse, budget
-    moved among them, and campaigns above or below the channel's level started or stopped.
+    moved among them, and campaigns above or below the channel's level started or stopped. Where ``is_complete`` is
+    false, one of the two months is only partly tracked, and its return says little.
     """
     runs_on = "spend_before > 0 AND spend_now > 0"
     gain = "revenue_now_linear / spend_now - revenue_before_linear / spend_before"
+    mean_return = "(revenue_now_linear / spend_now + revenue_before_linear / spend_before) / 2"
     sums = {}
     for role in ("now", "before"):
         paid_revenue = f"if(spend_{role} > 0, revenue_{role}_linear, 0)"
         sums[f"spend_{role}"] = money_sum(f"spend_{role}")
         sums[f"revenue_{role}"] = cents_sum(paid_revenue)
         sums[f"weighted_gain_{role}"] = f"sum(if({runs_on}, spend_{role} * ({gain}), 0))"
+        sums[f"weighted_return_{role}"] = f"sum(if({runs_on}, spend_{role} * {mean_return}, 0))"
         sums[f"spend_only_{role}"] = money_sum(f"if({runs_on}, 0, spend_{role})")
         sums[f"revenue_only_{role}"] = cents_sum(f"if({runs_on}, 0, {paid_revenue})")
     level = "(roas_before + roas) / 2"
@@ -72,14 +81,17 @@ def roas_change_breakdown(spark: SparkSession, source: Source) -> DataFrame:
         return_effect="(weighted_gain_before / spend_before + weighted_gain_now / spend_now) / 2",
         start_effect=f"(revenue_only_now - spend_only_now * {level}) / spend_now",
         stop_effect=f"(spend_only_before * {level} - revenue_only_before) / spend_before",
+        mix_effect=" - ".join(
+            f"(weighted_return_{role} - (spend_{role} - spend_only_{role}) * {level}) / spend_{role}"
+            for role in ("now", "before")
+        ),
     )
-    mix_effect = f"roas - roas_before - ({' + '.join(effects)}) AS mix_effect"
     return (
         _month_pairs(Models.of(spark, source))
-        .groupBy("report_month", "channel")
+        .groupBy("report_month", "channel", "is_complete")
         .agg(*named(**sums))
         .where(runs_on)
         .withColumns(derived(roas_before="revenue_before / spend_before", roas="revenue_now / spend_now"))
         .withColumns(effects)
-        .selectExpr("report_month", "channel", "roas_before", "roas", *effects, mix_effect)
+        .selectExpr("report_month", "channel", "roas_before", "roas", *effects, "is_complete")
     )

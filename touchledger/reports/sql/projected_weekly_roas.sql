@@ -1,6 +1,6 @@
 -- Each day's linear credit within 60 days, times the growth at all the ages that the day has not reached.
 WITH facts AS (
-    SELECT *, (SELECT last_day FROM last_day) - day AS age
+    SELECT *, (SELECT last_day FROM tracked_period) - day AS age
     FROM (
         SELECT event_date AS day, channel, conversion_date - event_date AS delay, revenue_linear, 0 AS spend_usd
         FROM credited_touches
@@ -22,6 +22,7 @@ WITH facts AS (
 )
 SELECT date_trunc('week', day)::DATE AS week_start, channel, fsum(spend_usd) AS total_spend,
     sum(revenue_linear)::DOUBLE AS revenue, fsum(revenue_linear * coalesce(factor, 1)) AS projected_revenue,
-    revenue / nullif(total_spend, 0) AS roas, projected_revenue / nullif(total_spend, 0) AS projected_roas
+    revenue / nullif(total_spend, 0) AS roas, projected_revenue / nullif(total_spend, 0) AS projected_roas,
+    (SELECT last_day FROM tracked_period) AS as_of
 FROM facts LEFT JOIN growth USING (channel, age)
 GROUP BY week_start, channel

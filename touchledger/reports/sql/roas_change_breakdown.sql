@@ -14,7 +14,8 @@ SELECT report_month, channel, fsum(s0 * r0) AS roas_before, fsum(s1 * r1) AS roa
     coalesce(fsum((s0 + s1) / 2 * (r1 - r0)), 0) AS return_effect,
     fsum(if(s0 IS NULL, s1 * (r1 - level), 0)) AS start_effect,
     fsum(if(s1 IS NULL, s0 * (level - r0), 0)) AS stop_effect,
-    coalesce(fsum((s1 - s0) * ((r0 + r1) / 2 - level)), 0) AS mix_effect
-FROM pairs
+    coalesce(fsum((s1 - s0) * ((r0 + r1) / 2 - level)), 0) AS mix_effect,
+    report_month - INTERVAL 1 MONTH >= first_day AND last_day(report_month) <= last_day AS is_complete
+FROM pairs CROSS JOIN tracked_period
 WHERE level IS NOT NULL
-GROUP BY report_month, channel
+GROUP BY report_month, channel, is_complete
