@@ -53,7 +53,7 @@ def test_a_job_runs_although_its_python_workers_cannot_import_the_package(odd_di
     program = f"import sys; sys.path.insert(0, {str(Path(touchledger.__file__).parents[1])!r})"
     program += "; from touchledger.cli import main; sys.exit(main())"
     finished = subprocess.run(
-        [sys.executable, "-c", program, "markov_campaign_values", odd_dir],
+        [sys.executable, "-c", program, "stitch_user_ids", odd_dir],
         cwd=tmp_path,
         env={**os.environ, "PYTHONPATH": ""},
         capture_output=True,
@@ -61,4 +61,4 @@ def test_a_job_runs_although_its_python_workers_cannot_import_the_package(odd_di
         timeout=600,
     )
     assert finished.returncode == 0, finished.stderr
-    assert "conversion_probability" in finished.stdout
+    assert "person_id" in finished.stdout

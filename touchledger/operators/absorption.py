@@ -1,27 +1,23 @@
 """The chance of ever being absorbed, for every state of a large sparse Markov chain.
 
-The chances solve ``x = b + Qx``. Plain sweeps of that equation always converge but can be very slow, so every
-few sweeps their corrections are mixed to leave the least residual, which is reduced rank extrapolation (Sidi,
-"Vector Extrapolation Methods with Applications", 2017). States without a route to absorption stay exactly 0.
+The chances solve ``x = b + Qx``. Plain sweeps of that equation always converge but can be very slow. So runs of states
+with a single exit are first bridged by pointer doubling, and every few sweeps their corrections are mixed to leave the
+least residual, which is reduced rank extrapolation (Sidi, "Vector Extrapolation Methods with Applications", 2017).
+States without a route to absorption stay exactly 0.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.columns import named
 from touchledger.operators.skew import HeavyKeys, find_heavy_keys, spread_join
-from touchledger.session import SMALL_GRAPH_EDGES, size_limit
 from touchledger.sources.scratch import materialize
 
 _TOLERANCE = 1e-13
 _SWEEPS = 8
-_MAX_CYCLES = 500
-# Sweeps in memory cost so little that even a chain which is one long path can be waited for.
-_MAX_CYCLES_IN_MEMORY = 200_000
 
 
 def _mixing_weights(products: np.ndarray) -> np.ndarray:
@@ -38,50 +34,66 @@ def _mixing_weights(products: np.ndarray) -> np.ndarray:
     return 1.0 + extra * is_worthwhile
 
 
-def _solve_in_memory(states: pd.DataFrame, moves: pd.DataFrame) -> pd.DataFrame:
-    number = pd.Index(states["state"]).get_indexer
-    origins, targets, counts = number(moves["origin"]), number(moves["target"]), moves["moves"].to_numpy()
-    leaving = states["leaving"].to_numpy()
+def _shares(states: DataFrame, moves: DataFrame) -> DataFrame:
+    """The ``share`` of the walks from each ``origin`` that go on to each other ``target``, or to null: absorption.
 
-    def swept(values: np.ndarray) -> np.ndarray:
-        return np.bincount(origins, counts * values[targets], len(states)) / leaving
+    Staying in a state does not change where a walk ends. A state with one exit at most ``is_passage``.
+    """
+    exits = named(stays="sum(if(origin = target, moves, 0))", exits="count_if(origin <> target)")
+    origins = states.withColumnRenamed("state", "origin").join(moves.groupBy("origin").agg(*exits), "origin", "left")
+    origins = origins.select(
+        "origin", *named(leaving="visits - coalesce(stays, 0)", is_passage="coalesce(exits, 0) <= 1")
+    )
+    onward = moves.where("origin <> target").select("origin", "target", "moves")
+    onward = onward.union(states.selectExpr("state", "NULL", "absorbed"))
+    shares = spread_join(onward, origins, find_heavy_keys(moves, "origin"))
+    return materialize(shares.selectExpr("origin", "is_passage", "target", "moves / leaving AS share"), "shares")
+
+
+def _bridged(shares: DataFrame) -> DataFrame:
+    """Lead every move into a passage on to where the passage leads. Each pass doubles the length that is bridged.
+
+    In a ring of passages the share that goes on is squared by each pass, until nothing is left of it.
+    """
+    while True:
+        passages = shares.where("is_passage").selectExpr("origin AS target", "target AS beyond", "share AS passing")
+        if passages.join(shares.select("target").distinct(), "target", "left_semi").isEmpty():
+            return shares
+        led_on = spread_join(shares, passages, find_heavy_keys(shares, "target"), "left")
+        led_on = led_on.groupBy("origin", "is_passage", *named(target="if(passing IS NULL, target, beyond)"))
+        led_on = led_on.agg(*named(share="sum(share * coalesce(passing, 1))"))
+        shares = materialize(led_on.where("share > 0 OR target IS NULL"), "shares")
 
-    direct, chances = states["absorbed"].to_numpy() / leaving, np.zeros(len(states))
-    for _ in range(_MAX_CYCLES_IN_MEMORY):
-        corrections = np.zeros((_SWEEPS + 2, len(states)))
-        corrections[0] = direct + swept(chances) - chances
-        if np.abs(corrections[0]).max() <= _TOLERANCE:
-            return states.assign(probability=chances)
-        for sweep in range(_SWEEPS):
-            corrections[sweep + 1] = swept(corrections[sweep])
-        differences = corrections[:-1] - corrections[1:]
-        chances = chances + _mixing_weights(differences @ differences.T) @ corrections[:_SWEEPS]
-    raise RuntimeError("The Markov chain did not converge.")
 
+def _swept(states: DataFrame, links: DataFrame, heavy: HeavyKeys, value: str, result: str) -> DataFrame:
+    """Add as ``result`` the sum of each move's share times the ``value`` of its target.
 
-def _swept(states: DataFrame, moves: DataFrame, heavy: HeavyKeys, value: str) -> DataFrame:
-    """The states with ``swept``: the mean ``value`` of where their leaving moves lead, 0 for moves out of the chain."""
-    reached = spread_join(moves, states.selectExpr("state AS target", f"{value} AS value"), heavy)
-    sums = reached.groupBy(*named(state="origin")).agg(*named(swept="sum(moves * value)"))
-    return states.join(sums, "state", "left").withColumn("swept", F.expr("coalesce(swept, 0) / leaving"))
+    Each state has a link without a share to itself, which carries its own columns through the join. So the states
+    are read once, sweeps can follow each other in one plan, and all of them reuse one shuffle of the links.
+    """
+    carried = {name: f"sum(if(share IS NULL, {name}, 0))" for name in states.columns[1:]}
+    reached = spread_join(links, states.withColumnRenamed("state", "target").hint("shuffle_hash"), heavy)
+    return reached.groupBy(*named(state="origin")).agg(*named(**carried, **{result: f"sum(nvl(share, 0) * {value})"}))
 
 
-def _solve_by_joins(states: DataFrame, moves: DataFrame) -> DataFrame:
-    heavy, own_columns = find_heavy_keys(moves, "target"), states.columns
-    differences = [f"(r{sweep} - r{sweep + 1})" for sweep in range(_SWEEPS)] + [f"r{_SWEEPS}"]
+def _solved(shares: DataFrame) -> DataFrame:
+    """Each ``state`` and its ``probability``, after as many cycles of sweeps as the residual needs to vanish."""
+    links = shares.selectExpr("origin", "nvl(target, origin) AS target", "if(target IS NULL, NULL, share) AS share")
+    heavy, sweeps = find_heavy_keys(links, "target"), range(_SWEEPS)
+    differences = [f"(r{sweep} - r{sweep + 1})" for sweep in sweeps] + [f"r{_SWEEPS}"]
     products = [f"sum({one} * {other})" for one in differences for other in differences]
-    states = states.withColumn("probability", F.lit(0.0))
-    for _ in range(_MAX_CYCLES):
-        residual = F.expr("absorbed / leaving + swept - probability")
-        states = materialize(_swept(states, moves, heavy, "probability").withColumn("r0", residual).drop("swept"))
-        if states.where(f"abs(r0) > {_TOLERANCE}").isEmpty():
-            return states.drop("r0")
-        for sweep in range(_SWEEPS):
-            states = materialize(_swept(states, moves, heavy, f"r{sweep}").withColumnRenamed("swept", f"r{sweep + 1}"))
-        weights = _mixing_weights(np.reshape(states.selectExpr(*products).first(), (_SWEEPS + 1, -1)))
-        mixed = " + ".join(f"{weight:.17e} * r{sweep}" for sweep, weight in enumerate(weights))
-        states = states.selectExpr(*own_columns, f"probability + {mixed} AS probability")
-    raise RuntimeError("The Markov chain did not converge.")
+    states = shares.where("target IS NULL").selectExpr("origin AS state", "share AS direct", "share AS probability")
+    while True:
+        states = _swept(states, links, heavy, "probability", "r0").withColumn("r0", F.expr("direct + r0 - probability"))
+        for sweep in sweeps:
+            states = _swept(states, links, heavy, f"r{sweep}", f"r{sweep + 1}")
+        swept = materialize(states, "sweeps")
+        weights = _mixing_weights(np.reshape(swept.selectExpr(*products).first(), (_SWEEPS + 1, -1)))
+        gain = " + ".join(f"{weights[sweep]:.17e} * r{sweep}" for sweep in sweeps)
+        settled = " + ".join(f"{weights[sweep]:.17e} * {differences[sweep]}" for sweep in sweeps)
+        states = swept.selectExpr("state", "direct", f"probability + {gain} AS probability")
+        if swept.where(f"abs(r0 - ({settled})) > {_TOLERANCE}").isEmpty():
+            return states.drop("direct")
 
 
 def absorption_probabilities(states: DataFrame, moves: DataFrame) -> DataFrame:
@@ -91,15 +103,7 @@ def absorption_probabilities(states: DataFrame, moves: DataFrame) -> DataFrame:
     ``moves``, which should be stored, counts the ``moves`` from each ``origin`` to each ``target``. The remaining
     visits leave the chain. Every walk must end, as it does in counts of observed walks.
 
-    Each sweep is a join, salted for popular targets. A chain that measures small is swept in one task instead.
+    Each sweep is a join, salted for popular targets, whatever the size of the chain.
     """
-    # Staying in a state does not change where a walk ends.
-    stays = moves.where("origin = target").selectExpr("origin AS state", "moves AS stays")
-    states = states.join(stays, "state", "left").selectExpr(*states.columns, "visits - coalesce(stays, 0) AS leaving")
-    moves = moves.where("origin <> target")
-    if moves.count() <= size_limit(moves.sparkSession, SMALL_GRAPH_EDGES):
-        chain = states.groupBy().cogroup(moves.groupBy())
-        solved = chain.applyInPandas(_solve_in_memory, f"{states.schema.toDDL()}, probability double")
-    else:
-        solved = _solve_by_joins(states, moves)
-    return solved.withColumn("probability", F.expr("least(greatest(probability, 0D), 1D)")).drop("leaving")
+    solved = states.join(_solved(_bridged(_shares(states, moves))), "state")
+    return solved.withColumn("probability", F.expr("least(greatest(probability, 0D), 1D)"))
