@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import AS_IF_HUGE, assert_same_rows, rows_of, settings
+from tests.support import AS_IF_HUGE, assert_same_rows, at, order, rows_of, settings, touch, write_folder
 from touchledger.journeys.paths import keeping_patterns
+from touchledger.models.lineage import Models
+from touchledger.operators import bloom
 from touchledger.operators.absorption import absorption_probabilities
 from touchledger.operators.components import connected_components
 from touchledger.operators.groups import Groups, group_size, position, previous, running_max, running_sum, total
@@ -131,3 +133,38 @@ def test_absorption_equals_the_solution_of_the_linear_system(spark):
     chances = [chance for _, chance in rows_of(solved, "state", "probability")]
     assert chances == pytest.approx(np.linalg.solve(np.diag(visits) - moves, absorbed), abs=1e-10)
     assert chances[-2:] == [0.0, 0.0]
+
+
+def test_a_chain_of_five_thousand_states_that_ends_in_a_ring_is_solved(spark):
+    # Each state is visited 5,000 times, absorbs 0 or 1 of the walks, loses the rest of 2, and passes on all others.
+    size = 5000
+    absorbed, following = np.arange(size) % 3 // 2, [*range(1, size), size - 7]
+    solved = absorption_probabilities(
+        small_frame(spark, zip(range(size), [5000] * size, absorbed), "state bigint, visits bigint, absorbed bigint"),
+        small_frame(spark, zip(range(size), following, [4998] * size), "origin bigint, target bigint, moves bigint"),
+    )
+    ring = np.linalg.solve(5000 * np.eye(7) - 4998 * np.roll(np.eye(7), 1, axis=1), absorbed[-7:])
+    expected = list(ring[::-1])
+    for direct in absorbed[-8::-1]:
+        expected.append((direct + 4998 * expected[-1]) / 5000)
+    chances = [chance for _, chance in rows_of(solved, "state", "probability")]
+    assert chances == pytest.approx(expected[::-1], abs=1e-10)
+
+
+def test_a_user_is_heavy_by_touches_times_orders(spark, tmp_path):
+    events = [touch("busy", at(seconds=second)) for second in range(20_000)] + [touch("calm", at(0))]
+    orders = [order("busy", at(seconds=second * 5)) for second in range(200)] + [order("calm", at(1))]
+    models = Models.from_folder(spark, write_folder(tmp_path, {"raw_events": events, "conversions": orders}))
+    assert rows_of(models.heavy_users.heavy_rows(models.conversions).distinct(), "user_id") == [("busy",)] * 200
+    with settings(spark, {"spark.sql.files.minPartitionNum": "8"}):
+        assert largest_task(models.touchpoints) < models.touchpoints.count() / 3
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_a_bloom_filter_keeps_every_match_however_full_it_is(spark, monkeypatch, words):
+    monkeypatch.setattr(bloom, "_FILTER_WORDS", words)
+    rows = spark.range(5000).selectExpr("nullif(string(id), '0') AS key")
+    partners = rows.where("key IS NULL OR key LIKE '%7'")
+    kept = bloom.probably_matching(rows, partners, ["key"])
+    assert partners.exceptAll(kept).isEmpty()
+    assert kept.count() == (5000 if words == 1 else 501)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchledger.functions.columns import named, struct_sql
+from touchledger.operators.bloom import probably_matching
 from touchledger.operators.groups import Groups, Measure, group_size, position
 from touchledger.operators.skew import HeavyKeys, find_heavy_keys, join_on, spread_join
+from touchledger.sources.tables import is_small
 
 # Time decides the order of a journey. The other columns only settle ties, so that reruns agree.
 EVENT_ORDER = (
@@ -109,6 +111,8 @@ def last_order_times(conversions: DataFrame) -> DataFrame:
 def affected_users(new_events: DataFrame, changed_orders: DataFrame, all_orders: DataFrame) -> DataFrame:
     """The users whose journey may change: their orders did, or a new touch precedes one. Most new touches do not."""
     touched = new_events.groupBy("user_id").agg(*named(event_timestamp="min(event_timestamp)"))
+    if not is_small(all_orders):
+        all_orders = probably_matching(all_orders, new_events, ["user_id"])
     buyers = join_on(touched, last_order_times(all_orders), ["user_id"], "left_semi", F.expr(PRECEDES_ORDER))
     return buyers.select("user_id").union(changed_orders.select("user_id")).distinct()
 

@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.functions.columns import Expression, column, derived, named
+from touchledger.operators.bloom import probably_matching
 from touchledger.operators.skew import HeavyKeys, find_heavy_keys, join_on, spread_join
 from touchledger.session import shuffle_partitions
 from touchledger.sources.scratch import materialize
+from touchledger.sources.tables import is_small
 
 _SLICE = "_slice"
 # Rises by one from row to row of a slice.
@@ -157,9 +159,13 @@ class Groups:
         """Group a join by its key. Unless the probe for ``heavy`` has counted the partners, a key may have only one.
 
         For light keys the join's shuffle also serves every later window. The rows of heavy keys stay where they are
-        if their partners are few enough to broadcast, and are salted if not.
+        if their partners are few enough to broadcast, and are salted if not. An inner join with many partners sheds
+        most rows that have none before the shuffle.
         """
-        light = join_on(heavy.light_rows(rows), heavy.light_rows(partners), heavy.columns, how, condition)
+        light = heavy.light_rows(rows)
+        if how == "inner" and not is_small(partners):
+            light = probably_matching(light, partners, heavy.columns)
+        light = join_on(light, heavy.light_rows(partners), heavy.columns, how, condition)
         if not heavy:
             return cls(heavy.columns, light)
         rows, partners = heavy.heavy_rows(rows), heavy.heavy_rows(partners)

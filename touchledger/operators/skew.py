@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchledger.functions.columns import named
 from touchledger.session import HEAVY_KEY_ROWS, shuffle_partitions, size_limit
 from touchledger.sources.tables import is_small
 
@@ -20,6 +21,8 @@ from touchledger.sources.tables import is_small
 _PROBES_AT_LIMIT = 100
 # Join partners multiply a key's rows, so that many times fewer of them make it heavy.
 _PARTNER_WEIGHT = 100
+# So many partners a key cannot make the join of two small tables large.
+_FEW_PARTNERS = 8
 # Parts go to tasks by their hash, which evens out only if there are several for each.
 _PARTS_PER_TASK = 4
 
@@ -71,22 +74,30 @@ def _probe(rows: DataFrame, key_hash: str, limit: float, side: str) -> DataFrame
     return probes.sample(rate, seed=0)
 
 
+def _has_crowded_key(partners: DataFrame, key_hash: str) -> bool:
+    """Whether a key of a small table has so many rows that even a small input joined with them could be huge."""
+    counts = partners.selectExpr(f"{key_hash} AS key_hash").coalesce(1).groupBy("key_hash").count()
+    return not counts.where(f"count > {_FEW_PARTNERS}").isEmpty()
+
+
 def find_heavy_keys(rows: DataFrame, *columns: str, partners: DataFrame | None = None) -> HeavyKeys:
-    """Estimate which keys have too many rows, or too many join ``partners``, for one task.
+    """Estimate which keys have too many rows, join ``partners``, or pairs of the two, for one task.
 
-    This costs one scan of the key columns and shuffles only a small probe of them; small inputs need none. At most
-    one key per shuffle partition is reported, so a key that is left out fills at most one average task.
+    This costs one scan of the key columns and shuffles only a small probe of them. Small inputs need none, unless a
+    key has many partners. At most one key per shuffle partition is reported, so a key that is left out fills at most
+    one average task.
     """
     nothing = HeavyKeys(columns)
-    if is_small(rows) and (partners is None or is_small(partners)):
+    if is_small(rows) and (partners is None or is_small(partners) and not _has_crowded_key(partners, nothing.key_hash)):
         return nothing
     limit, tasks = size_limit(rows.sparkSession, HEAVY_KEY_ROWS), shuffle_partitions(rows.sparkSession)
-    probes = _probe(rows, nothing.key_hash, limit, "row")
+    probes, partner_limit = _probe(rows, nothing.key_hash, limit, "row"), max(limit / _PARTNER_WEIGHT, 2)
     if partners is not None:
-        probes = probes.union(_probe(partners, nothing.key_hash, max(limit / _PARTNER_WEIGHT, 2), "partner"))
-    loads = [F.expr(f"sum(if(side = '{side}', load, 0)) AS {side}_load") for side in ("row", "partner")]
-    overloaded = probes.groupBy("key_hash").agg(*loads).where("row_load + partner_load >= 1")
-    heaviest = overloaded.orderBy(F.expr("-row_load - partner_load")).take(tasks)
+        probes = probes.union(_probe(partners, nothing.key_hash, partner_limit, "partner"))
+    row_load, partner_load = (f"sum(if(side = '{side}', load, 0))" for side in ("row", "partner"))
+    pair_load = f"{row_load} * greatest({partner_load} * {partner_limit}D, 1)"
+    loads = probes.groupBy("key_hash").agg(*named(pair_load=pair_load, partner_load=partner_load))
+    heaviest = loads.where("pair_load + partner_load >= 1").orderBy(F.expr("-pair_load - partner_load")).take(tasks)
 
     def parts(load: str) -> dict[int, int]:
         needed = {key.key_hash: min(tasks, math.ceil(key[load])) for key in heaviest}
@@ -94,7 +105,7 @@ def find_heavy_keys(rows: DataFrame, *columns: str, partners: DataFrame | None =
 
     has_many_partners = sum(key.partner_load for key in heaviest) > 1
     partner_parts = parts("partner_load") if has_many_partners else {}
-    return HeavyKeys(columns, parts("row_load"), partner_parts, is_complete=len(heaviest) < tasks)
+    return HeavyKeys(columns, parts("pair_load"), partner_parts, is_complete=len(heaviest) < tasks)
 
 
 def join_on(

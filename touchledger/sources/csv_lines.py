@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from touchledger.functions.columns import derived, named, quoted
 from touchledger.operators.groups import Groups, position
+from touchledger.operators.skew import lookup_join
 from touchledger.sources.schemas import LANDING_LINES
 
 LINE_COLUMNS = tuple(LANDING_LINES.names)
@@ -22,6 +23,8 @@ _FILE_NAMES = {
     "file_name": "url_decode(replace(_metadata.file_name, '+', '%2B'))",
     "target": "element_at(split(_metadata.file_path, '/'), -2)",
 }
+_BUCKET = "pmod(xxhash64(_metadata.file_path), 4096)"
+_CHANGED = "unix_micros(_metadata.file_modification_time)"
 
 # A quoted field with its inner quotes doubled, a plain field, or an empty one. Matching is possessive, so that
 # it takes linear time and no stack, however long the line.
@@ -83,14 +86,19 @@ def read_csv_folder(spark: SparkSession, folder: str, known_files: DataFrame | N
     """The lines of the files ``<folder>/<target>/*.csv`` (also compressed) in the shape of ``landing_lines``.
 
     Large files are read in splits, and their lines numbered across the splits. Files whose ``file_name`` and
-    ``target`` are in ``known_files`` are not opened.
+    ``target`` are in ``known_files`` give no lines. They are not even opened, unless they are as recent as a new file
+    and fall into the same one of a fixed number of hash buckets.
     """
     pattern, file = f"{folder}/*/*.csv*", list(_FILE_NAMES)
     places = named(split_start="_metadata.file_block_start", place_in_split="monotonically_increasing_id()")
     texts = spark.read.text(pattern)
     if known_files is not None:
-        listing = spark.read.load(pattern, "binaryFile").select("_metadata.file_path", *named(**_FILE_NAMES))
-        new_paths = [row.file_path for row in listing.join(known_files, file, "left_anti").collect()]
-        texts = texts.where(F.col("_metadata.file_path").isin(new_paths))
-    files = Groups.of(texts.select(*named(**_FILE_NAMES, line_text="value"), *places), *file)
-    return files.windowed(("split_start", "place_in_split"), line_no=position()).rows().select(*LINE_COLUMNS)
+        listing = spark.read.load(pattern, "binaryFile").select(*named(bucket=_BUCKET, changed=_CHANGED, **_FILE_NAMES))
+        new_files = listing.join(known_files, file, "left_anti")
+        buckets, since = new_files.agg(F.collect_set("bucket"), F.min("changed")).first()
+        texts = texts.where(F.expr(_BUCKET).isin(buckets) & (F.expr(_CHANGED) >= since))
+    lines = texts.select(*named(**_FILE_NAMES, line_text="value"), *places)
+    if known_files is not None:
+        lines = lookup_join(lines, known_files.select(*file), file, "left_anti")
+    numbered = Groups.of(lines, *file).windowed(("split_start", "place_in_split"), line_no=position())
+    return numbered.rows().select(*LINE_COLUMNS)
