@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from touchledger.functions.columns import Expression, named
 from touchledger.functions.weights import REVENUES
 from touchledger.models import credit, marts, staging, steps, touchpoints
+from touchledger.models.period import Period, tracked_period
 from touchledger.operators.groups import Groups
 from touchledger.operators.skew import HeavyKeys
+from touchledger.sources.schemas import TABLES
+from touchledger.sources.scratch import materialize
 from touchledger.sources.store import Store
 from touchledger.sources.tables import read_table
 
@@ -32,6 +35,10 @@ _ATTRIBUTES = {
 MODEL_NAMES = tuple(_ATTRIBUTES)
 
 
+def _built_in(store: Store) -> dict[str, DataFrame]:
+    return {table: store.read(table) for table in (JOURNEY_TABLE, REVENUE_MART, REPORT_MART) if table in store}
+
+
 class Models:
     """The models as DataFrames. ``raw`` gives an input table by its name.
 
@@ -47,8 +54,24 @@ class Models:
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source) -> Models:
-        """The models themselves, or those of a data folder."""
-        return source if isinstance(source, Models) else cls.from_folder(spark, source)
+        """The models themselves, or those of a data folder or of a warehouse's folder."""
+        if isinstance(source, Models):
+            return source
+        if Store.exists_at(spark, source):
+            return cls.from_store(Store(spark, source))
+        return cls.from_folder(spark, source)
+
+    @classmethod
+    def from_store(cls, store: Store) -> Models:
+        """The models over the raw tables that were loaded or merged into a store, with the tables built there."""
+
+        def stored(table: str) -> DataFrame:
+            if table not in store:
+                raise ValueError(f"The job reads {table}, which {store.path} does not hold.")
+            rows = store.read(table)
+            return (rows.where("NOT is_deleted") if "is_deleted" in rows.columns else rows).select(*TABLES[table].names)
+
+        return cls(stored, _built_in(store))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> Models:
@@ -68,10 +91,16 @@ class Models:
 
     def using(self, store: Store) -> Models:
         """The same models, reading the journey table and the marts from a store where it has them."""
-        stored = [table for table in (JOURNEY_TABLE, REVENUE_MART, REPORT_MART) if table in store]
-        if not stored:
+        built = _built_in(store)
+        if not built:
             raise ValueError(f"No model has been built in {store.path}.")
-        return Models(self.raw, {table: store.read(table) for table in stored})
+        return Models(self.raw, built)
+
+    def sharing(self, model: str) -> Models:
+        """The same models, of which one is computed now and read back by all that follow from it."""
+        if model in self._built:
+            return self
+        return Models(self.raw, {**self._built, model: materialize(self[model], model)})
 
     def __getitem__(self, model: str) -> DataFrame:
         """One of the six models by its published name."""
@@ -93,10 +122,9 @@ class Models:
         return staging.SPEND.stage(self.raw("ad_spend"))
 
     @cached_property
-    def last_day(self) -> date:
-        """The date of the latest touch or order."""
-        dates = self.events.select("event_date").union(self.conversions.select("conversion_date"))
-        return dates.selectExpr("max(event_date)").first()[0] or date.min
+    def period(self) -> Period:
+        """The days that the touches and orders cover, whatever dates stray rows have."""
+        return tracked_period(self.events, self.conversions)
 
     @cached_property
     def heavy_users(self) -> HeavyKeys:
@@ -183,5 +211,5 @@ class Models:
         return steps.user_profiles(self.steps)
 
 
-# What a job reads: a data folder, or models that are already wired to DataFrames or to a store.
+# What a job reads: a data folder, a warehouse's folder, or models that are already wired to DataFrames or to a store.
 Source = str | Models

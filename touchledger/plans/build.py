@@ -13,18 +13,18 @@ from touchledger.functions.columns import named, quoted
 from touchledger.functions.money import money_sum
 from touchledger.models import marts, staging
 from touchledger.models.lineage import JOURNEY_TABLE, REPORT_MART, REVENUE_MART, Models, Source
+from touchledger.models.touchpoints import TOUCHPOINT_COLUMNS
 from touchledger.plans import load
-from touchledger.plans.load import RAW
+from touchledger.plans.feeds import FEEDS
 from touchledger.quality.schema_tests import run_schema_tests
 from touchledger.sources.schemas import RAW_TABLES
 from touchledger.sources.scratch import scratch_scope
+from touchledger.sources.store import Layout, Store
 from touchledger.sources.tables import table_path
-from touchledger.sources.warehouse import Warehouse
+from touchledger.sources.warehouse import MARTS, RAW, STAGING, Publication, Warehouse
 
 log = logging.getLogger(__name__)
 
-STAGING = "staging"
-
 
 @dataclass(frozen=True)
 class TableModel:
@@ -34,26 +34,45 @@ class TableModel:
     layer: str
     description: str
     order: tuple[str, ...] = ()
+    columns: tuple[str, ...] = ()
+
+    @property
+    def publication(self) -> Publication:
+        """The stored table as SQL users see it."""
+        return Publication(self.name, self.layer, self.name, self.description, self.columns)
 
+    def replace(self, store: Store, rows: DataFrame) -> DataFrame:
+        """Store the whole table: a mart by the date that its order begins with, and the journeys by user."""
+        store.lay_out(self.name, Layout.by_date(*self.order) if self.order else Layout.by_user(store.spark))
+        return store.replace(self.name, rows.sortWithinPartitions(*self.order) if self.order else rows).rows
 
-JOURNEYS = TableModel(JOURNEY_TABLE, "intermediate", "Each buyer's touches up to the order, numbered")
-REVENUE = TableModel(REVENUE_MART, "marts", "Revenue credited by five models per day and campaign", marts.REVENUE_KEY)
-REPORT = TableModel(REPORT_MART, "marts", "Return on spend, CPM and CPA per day and campaign", marts.REPORT_ORDER)
+
+JOURNEYS = TableModel(
+    JOURNEY_TABLE, "intermediate", "Each buyer's touches up to the order, numbered", columns=TOUCHPOINT_COLUMNS
+)
+REVENUE = TableModel(REVENUE_MART, MARTS, "Revenue credited by five models per day and campaign", marts.REVENUE_KEY)
+REPORT = TableModel(REPORT_MART, MARTS, "Return on spend, CPM and CPA per day and campaign", marts.REPORT_ORDER)
 TABLE_MODELS = (JOURNEYS, REVENUE, REPORT)
+MODEL_LAYERS = {view.name: STAGING for view in staging.STAGING_MODELS} | {m.name: m.layer for m in TABLE_MODELS}
+
+# The sum of the first of these that a table has shows at a glance whether it has changed from one build to the next.
+_CONTROL_COLUMNS = ("touchpoint_position", "revenue_linear", "session_duration_seconds", "order_value", "spend_usd")
 
-# The column whose sum shows at a glance whether a model has changed from one build to the next.
-_CONTROL_COLUMNS = {
-    staging.EVENTS.name: "session_duration_seconds",
-    staging.CONVERSIONS.name: "order_value",
-    staging.SPEND.name: "spend_usd",
-    JOURNEY_TABLE: "touchpoint_position",
-    REVENUE_MART: "revenue_linear",
-    REPORT_MART: "revenue_linear",
-}
+
+def _publish_raw(warehouse: Warehouse, table: str) -> None:
+    """Publish a raw table of the warehouse's own, which either a feed or the CSV load maintains."""
+    (feed,) = (feed for feed in FEEDS if feed.table == table)
+    if feed.id in warehouse.store.schema(table).names:
+        warehouse.follow(feed.publication)
+    else:
+        warehouse.publish_appended(RAW, table, load.DESCRIPTIONS[table])
 
 
 def _attach_raw(warehouse: Warehouse, data_dir: str, table: str) -> None:
-    warehouse.publish_files(RAW, table, table_path(data_dir, table), RAW_TABLES[table], load.DESCRIPTIONS[table])
+    if table in warehouse.store:
+        _publish_raw(warehouse, table)
+    else:
+        warehouse.publish_files(RAW, table, table_path(data_dir, table), RAW_TABLES[table], load.DESCRIPTIONS[table])
 
 
 def _publish_view(warehouse: Warehouse, model: staging.StagingModel) -> DataFrame:
@@ -66,11 +85,19 @@ def _build_table(warehouse: Warehouse, model: TableModel, models: Models, run_id
     store, note, run_id = warehouse.store, f"{model.name} built by", run_id or uuid.uuid4().hex
     if store.notes.get(note) != run_id:
         with store.transaction():
-            rows = models[model.name]
-            store.replace(model.name, rows.sortWithinPartitions(*model.order) if model.order else rows)
+            model.replace(store, models[model.name])
             store.notes[note] = run_id
         log.info("Built %s.%s.", model.layer, model.name)
-    return warehouse.publish_rebuilt(model.layer, model.name, model.description)
+    warehouse.publish(model.publication)
+    return warehouse.table(model.layer, model.name)
+
+
+def publish_stored(warehouse: Warehouse) -> None:
+    """Enter a built warehouse that holds its own raw tables in the catalog again, as a new catalog needs."""
+    for view in staging.STAGING_MODELS:
+        _publish_raw(warehouse, view.source)
+        _publish_view(warehouse, view)
+    warehouse.follow(*(model.publication for model in TABLE_MODELS))
 
 
 def build_models(warehouse: Warehouse, run_id: str | None = None) -> Models:
@@ -123,23 +150,34 @@ def mart_roas_by_channel(spark: SparkSession, source: Source, warehouse: Warehou
     return _build_table(Warehouse.of(spark, warehouse), REPORT, Models.of(spark, source)).orderBy(*REPORT.order)
 
 
-def _measured(warehouse: Warehouse, model: str, layer: str, stored_as: str) -> DataFrame:
-    labels = named(model=quoted(model), layer=quoted(layer), stored_as=quoted(stored_as))
-    figures = named(row_count="count(*)", control_total=money_sum(f"double({_CONTROL_COLUMNS[model]})"))
-    return warehouse.table(layer, model).select(*labels, *figures)
+def measured(warehouse: Warehouse, layer: str, name: str) -> DataFrame:
+    """The ``relation_name``, ``row_count`` and ``control_total`` of what is published under a name."""
+    rows = warehouse.table(layer, name)
+    control = next(column for column in _CONTROL_COLUMNS if column in rows.columns)
+    figures = named(relation_name=quoted(name), row_count="count(*)", control_total=money_sum(f"double({control})"))
+    return rows.select(*figures)
 
 
 def build_all_models(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Rebuild all six models, and report the row count and a control total of each as published."""
-    warehouse = Warehouse.of(spark, warehouse)
+    """Rebuild all six models, and report the row count and a control total of each as published.
+
+    Raw tables that were loaded or merged into the warehouse are read from there, and the others from ``data_dir``.
+    If that is itself a warehouse, it is by default the one that is built.
+    """
+    is_own_source = warehouse is None and Store.exists_at(spark, data_dir)
+    warehouse = Warehouse.of(spark, data_dir if is_own_source else warehouse)
     for table in RAW_TABLES:
         _attach_raw(warehouse, data_dir, table)
     build_models(warehouse, run_id)
-    views = [_measured(warehouse, model.name, STAGING, "view") for model in staging.STAGING_MODELS]
-    tables = [_measured(warehouse, model.name, model.layer, "table") for model in TABLE_MODELS]
-    return reduce(DataFrame.union, views + tables)
+
+    def described(model: str, layer: str) -> DataFrame:
+        kind = "view" if layer == STAGING else "table"
+        labels = named(model="relation_name", layer=quoted(layer), stored_as=quoted(kind))
+        return measured(warehouse, layer, model).select(*labels, "row_count", "control_total")
+
+    return reduce(DataFrame.union, (described(*model) for model in MODEL_LAYERS.items()))
 
 
 def csv_to_roas_report(spark: SparkSession, source: Source, warehouse: Warehouse | str | None = None) -> DataFrame:

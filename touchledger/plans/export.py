@@ -17,9 +17,12 @@ from touchledger.functions.columns import named
 from touchledger.models.lineage import Models, Source
 from touchledger.models.marts import REPORT_ORDER
 from touchledger.sources.store import Store
+from touchledger.sources.warehouse import Warehouse, job_store
 
 log = logging.getLogger(__name__)
 
+EXPORTS = "exports"
+
 _EXPORT = "dashboard_export"
 _COLUMNS = "dashboard_export columns"
 _ROWS_PER_FILE = 500_000
@@ -35,6 +38,7 @@ _DIALECT = {
 }
 # With the default null marker, Spark would read empty text as null too. Names are in lower case, so none is this.
 _UNUSED_NULL_MARKER = "NULL"
+_READING = {**_DIALECT, "multiLine": True, "nullValue": _UNUSED_NULL_MARKER}
 
 
 def write_export(store: Store, report: DataFrame) -> None:
@@ -55,7 +59,7 @@ def current_export(store: Store) -> str:
 def read_export(store: Store) -> DataFrame:
     """The current export as a reader finds it, with each row's place in its month as ``row_no``."""
     schema = StructType.fromJson(json.loads(store.notes[_COLUMNS]))
-    reader = store.spark.read.schema(schema).options(multiLine=True, nullValue=_UNUSED_NULL_MARKER, **_DIALECT)
+    reader = store.spark.read.schema(schema).options(**_READING)
     # Files with line breaks in values are never split, so the ids rise through each file.
     rows = reader.csv(current_export(store), mode="FAILFAST").selectExpr(
         "*", "_metadata.file_name", "monotonically_increasing_id() AS place_in_file"
@@ -70,9 +74,18 @@ def read_export(store: Store) -> DataFrame:
     )
 
 
-def export_dashboard_files(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
-    """Publish the main report as sorted monthly CSV folders, and return its rows as read back from them."""
-    store = Store(spark, store_dir)
-    write_export(store, Models.of(spark, source).report)
+def export_dashboard_files(
+    spark: SparkSession, source: Source, store_dir: str | None = None, warehouse: Warehouse | str | None = None
+) -> DataFrame:
+    """Publish the main report as sorted monthly CSV folders, and return its rows as read back from them.
+
+    In a ``warehouse``, the CSV table ``exports.dashboard_export`` always points at the current files and no others.
+    """
+    warehouse = warehouse and Warehouse.of(spark, warehouse)
+    store, report = job_store(spark, store_dir, warehouse), Models.of(spark, source).report
+    write_export(store, report)
+    if warehouse:
+        description = "The main report as monthly CSV files"
+        warehouse.publish_files(EXPORTS, _EXPORT, current_export(store), report.schema, description, "csv", _READING)
     log.info("Exported the report to %s.", current_export(store))
     return read_export(store)

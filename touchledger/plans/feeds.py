@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
 
@@ -18,10 +18,12 @@ from touchledger.functions.columns import derived, named
 from touchledger.functions.names import tidy_name_sql
 from touchledger.models.lineage import Models, Source
 from touchledger.operators.skew import join_on, lookup_join
+from touchledger.plans.load import DESCRIPTIONS
 from touchledger.session import side_by_side
 from touchledger.sources.schemas import RAW_TABLES
 from touchledger.sources.scratch import materialize, scratch_scope
-from touchledger.sources.store import Store
+from touchledger.sources.store import Layout, Store
+from touchledger.sources.warehouse import RAW, Publication, Warehouse, job_store
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +37,11 @@ class Feed:
     id: str
     time: str
 
+    @property
+    def publication(self) -> Publication:
+        """The stored table as SQL users see it, with the raw table's columns alone."""
+        return Publication(self.table, RAW, self.table, DESCRIPTIONS[self.table], tuple(RAW_TABLES[self.table].names))
+
     def _dated(self, deliveries: DataFrame) -> DataFrame:
         """Add ``delivered_on``. Scans skip files by a date, which they cannot do by a timestamp without a zone."""
         return deliveries.selectExpr("*", f"date({self.time}) AS delivered_on")
@@ -52,7 +59,10 @@ class Feed:
 
     def start(self, store: Store, inputs: Models) -> None:
         """Store a copy of the raw table, for the batches to be applied to."""
-        store.replace(self.table, self._starting_rows(inputs))
+        rows = self._starting_rows(inputs)
+        by_user = "user_id" in rows.columns
+        store.lay_out(self.table, Layout.by_user(store.spark) if by_user else Layout.by_date("spend_date"))
+        store.replace(self.table, rows)
 
     def batch(self, inputs: Models, days: Sequence[date]) -> DataFrame:
         """The deliveries of some days."""
@@ -90,6 +100,10 @@ class ChangeFeed(Feed):
     key: Mapping[str, str]
     is_deletion: str = "false"
 
+    @property
+    def publication(self) -> Publication:
+        return replace(super().publication, condition="NOT is_deleted")
+
     def _starting_rows(self, inputs: Models) -> DataFrame:
         return super()._starting_rows(inputs).withColumns(derived(**self.key, is_deleted="false"))
 
@@ -181,26 +195,55 @@ def corrected(spark: SparkSession, inputs: Models) -> Models:
     return Models.from_frames(**{feed.table: rows for feed, rows in zip(FEEDS, tables, strict=True)})
 
 
-def _follow(spark: SparkSession, source: Source, store_dir: str | None, feed: Feed) -> DataFrame:
-    inputs, store = Models.of(spark, source), Store(spark, store_dir)
-    if feed.table not in store:
+def start_missing(store: Store, inputs: Models, feeds: Sequence[Feed]) -> None:
+    """Copy those of the feeds' raw tables into the store that it does not hold yet."""
+    missing = [feed for feed in feeds if feed.table not in store]
+    if missing:
         with store.transaction():
-            feed.start(store, inputs)
-    apply_batches(store, inputs, [feed], partial(feed.apply, store, inputs))
+            side_by_side(store.spark, *[partial(feed.start, store, inputs) for feed in missing])
+
+
+def _follow(source: Source, store: Store, feed: Feed, days_per_batch: int) -> DataFrame:
+    inputs = Models.of(store.spark, source)
+    start_missing(store, inputs, [feed])
+    apply_batches(store, inputs, [feed], partial(feed.apply, store, inputs), days_per_batch)
     return feed.current(store)
 
 
-def append_event_feed(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
+def append_event_feed(
+    spark: SparkSession,
+    source: Source,
+    store_dir: str | None = None,
+    days_per_batch: int = 1,
+    warehouse: Warehouse | str | None = None,
+) -> DataFrame:
     """Append each received touchpoint message to the stored raw events once, however late, and return the table."""
-    return _follow(spark, source, store_dir, EVENT_FEED).select("message_id", *RAW_TABLES["raw_events"].names)
+    store = job_store(spark, store_dir, warehouse, EVENT_FEED.publication)
+    rows = _follow(source, store, EVENT_FEED, days_per_batch)
+    return rows.select("message_id", *RAW_TABLES["raw_events"].names)
 
 
-def merge_conversion_changes(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
+def merge_conversion_changes(
+    spark: SparkSession,
+    source: Source,
+    store_dir: str | None = None,
+    days_per_batch: int = 1,
+    warehouse: Warehouse | str | None = None,
+) -> DataFrame:
     """Apply new orders, corrections, refunds and deletions to the stored conversions, and return the table."""
-    merged = _follow(spark, source, store_dir, CONVERSION_CHANGES)
-    return merged.selectExpr(*RAW_TABLES["conversions"].names, "change_id AS last_change_id")
+    store = job_store(spark, store_dir, warehouse, CONVERSION_CHANGES.publication)
+    rows = _follow(source, store, CONVERSION_CHANGES, days_per_batch)
+    return rows.selectExpr(*RAW_TABLES["conversions"].names, "change_id AS last_change_id")
 
 
-def merge_spend_restatements(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
+def merge_spend_restatements(
+    spark: SparkSession,
+    source: Source,
+    store_dir: str | None = None,
+    days_per_batch: int = 1,
+    warehouse: Warehouse | str | None = None,
+) -> DataFrame:
     """Upsert the ad platforms' new and restated daily figures into the stored spend, and return the table."""
-    return _follow(spark, source, store_dir, SPEND_RESTATEMENTS).select(*RAW_TABLES["ad_spend"].names, "restatement_id")
+    store = job_store(spark, store_dir, warehouse, SPEND_RESTATEMENTS.publication)
+    rows = _follow(source, store, SPEND_RESTATEMENTS, days_per_batch)
+    return rows.select(*RAW_TABLES["ad_spend"].names, "restatement_id")

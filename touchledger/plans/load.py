@@ -19,9 +19,8 @@ from touchledger.sources.csv_lines import LINE_COLUMNS, parse_lines, read_csv_fo
 from touchledger.sources.schemas import RAW_TABLES
 from touchledger.sources.scratch import reusable
 from touchledger.sources.store import Store
-from touchledger.sources.warehouse import Warehouse
+from touchledger.sources.warehouse import RAW, Warehouse
 
-RAW = "raw"
 LOADED_FILES = "loaded_files"
 REJECTED_LINES = "rejected_lines"
 DESCRIPTIONS = {
@@ -70,10 +69,12 @@ def _commit_lines(store: Store, lines: DataFrame, targets: Sequence[str]) -> Non
 
 def load_lines(warehouse: Warehouse, lines: DataFrame, targets: Sequence[str] = tuple(RAW_TABLES)) -> None:
     """Load the files in ``lines`` that are meant for ``targets`` and not loaded yet, and publish the raw tables."""
+    tables = (*targets, REJECTED_LINES, LOADED_FILES)
+    warehouse.check_names(RAW, *tables)
     new = _new_lines(warehouse.store, lines, targets)
     if new is not None:
         _commit_lines(warehouse.store, new, targets)
-    for table in (*targets, REJECTED_LINES, LOADED_FILES):
+    for table in tables:
         warehouse.publish_appended(RAW, table, DESCRIPTIONS[table])
 
 

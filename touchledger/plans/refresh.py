@@ -13,19 +13,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchledger.functions.columns import derived, named
+from touchledger.functions.columns import named
 from touchledger.functions.weights import REVENUES
 from touchledger.models import marts, staging
 from touchledger.models.credit import credit_pairs, revenue_sums
 from touchledger.models.lineage import JOURNEY_TABLE, REPORT_MART, REVENUE_MART, Models, Source
 from touchledger.models.marts import REPORT_KEY, REVENUE_KEY
-from touchledger.models.touchpoints import TOUCHPOINT_COLUMNS, affected_users, heavy_users, pair_touches
+from touchledger.models.touchpoints import TOUCHPOINT_COLUMNS, affected_users, pair_touches
 from touchledger.operators.groups import Groups
-from touchledger.operators.skew import HeavyKeys
-from touchledger.plans.feeds import CONVERSION_CHANGES, EVENT_FEED, FEEDS, SPEND_RESTATEMENTS, apply_batches
+from touchledger.plans.build import JOURNEYS, REPORT, REVENUE, TABLE_MODELS
+from touchledger.plans.feeds import (
+    CONVERSION_CHANGES,
+    EVENT_FEED,
+    FEEDS,
+    SPEND_RESTATEMENTS,
+    apply_batches,
+    start_missing,
+)
 from touchledger.session import side_by_side
 from touchledger.sources.scratch import reusable
 from touchledger.sources.store import Store, Written
+from touchledger.sources.warehouse import Warehouse, job_store
 
 _CREDIT = ("converted_users", *REVENUES)
 
@@ -36,20 +44,24 @@ def _journey_rows(credited: Groups) -> DataFrame:
 
 
 def _start(store: Store, inputs: Models) -> None:
-    def build_models() -> None:
-        journeys = store.replace(JOURNEY_TABLE, _journey_rows(inputs.credited)).rows
-        revenue = store.replace(REVENUE_MART, marts.regroup_revenue(marts.buyer_revenue(journeys), *REVENUE_KEY)).rows
-        store.replace(REPORT_MART, marts.roas_report(revenue, inputs.spend))
-
+    """Store whatever is missing. An earlier build's tables are taken over, its journeys with their credit added."""
+    start_missing(store, inputs, FEEDS)
+    is_built = all(model.name in store for model in TABLE_MODELS)
+    if is_built and set(REVENUES) <= set(store.schema(JOURNEY_TABLE).names):
+        return
+    stored = Models.from_store(store)
     with store.transaction():
-        side_by_side(store.spark, build_models, *[partial(feed.start, store, inputs) for feed in FEEDS])
+        journeys = JOURNEYS.replace(store, _journey_rows((stored if is_built else Models(stored.raw)).credited))
+        if not is_built:
+            revenue = REVENUE.replace(store, marts.regroup_revenue(marts.buyer_revenue(journeys), *REVENUE_KEY))
+            REPORT.replace(store, marts.roas_report(revenue, stored.spend))
 
 
-def _replace_journeys(store: Store, users: Written, heavy: HeavyKeys) -> DataFrame:
-    """Credit the users afresh from their stored touches and orders, and return their new journeys."""
-    events = reusable(staging.EVENTS.stage(users.matches_in(EVENT_FEED.current(store), "user_id")))
-    orders = reusable(staging.CONVERSIONS.stage(users.matches_in(CONVERSION_CHANGES.current(store), "user_id")))
-    journeys = _journey_rows(credit_pairs(pair_touches(events, orders, heavy)))
+def _replace_journeys(store: Store, users: Written) -> DataFrame:
+    """Credit the users afresh, and return their new journeys. Only their own touches are probed for heavy users."""
+    events = reusable(staging.EVENTS.stage(store.matching(EVENT_FEED.table, users.rows, "user_id")))
+    orders = store.matching(CONVERSION_CHANGES.table, users.rows, "user_id").where("NOT is_deleted")
+    journeys = _journey_rows(credit_pairs(pair_touches(events, reusable(staging.CONVERSIONS.stage(orders)))))
     return store.upsert(JOURNEY_TABLE, journeys, ["user_id"], replacing=users).rows
 
 
@@ -71,56 +83,51 @@ def _mart_changes(old_journeys: DataFrame, new_journeys: DataFrame, restated: Da
     )
 
 
-def _revise_revenue(store: Store, changes: Written) -> None:
-    """Rewrite the changed rows of the revenue mart. Those left without buyers disappear."""
-    summands = changes.matches_in(store.read(REVENUE_MART), *REVENUE_KEY).unionByName(changes.rows.drop("report_date"))
+def _revise_marts(store: Store, changes: Written) -> None:
+    """Rewrite the changed rows of both marts. Those left without buyers, and in the report without spend, disappear.
+
+    The report's rows follow from the revenue mart and the spend, whatever a backfill has put there meanwhile.
+    """
+    summands = store.matching(REVENUE_MART, changes.rows, *REVENUE_KEY).unionByName(changes.rows.drop("report_date"))
     revenue = marts.regroup_revenue(summands, *REVENUE_KEY).where("converted_users > 0")
-    store.upsert(REVENUE_MART, revenue, REVENUE_KEY, replacing=changes)
-
-
-def _revise_report(store: Store, changes: Written) -> None:
-    """Rewrite the changed rows of the report. Those left without buyers and without spend disappear."""
-    stored = changes.matches_in(store.read(REPORT_MART), *REPORT_KEY)
-    credit = stored.select(*REPORT_KEY, *_CREDIT).union(changes.rows.select(*REPORT_KEY, *_CREDIT))
-    spend = staging.SPEND.stage(SPEND_RESTATEMENTS.current(store)).withColumnRenamed("spend_date", "report_date")
-    matched = (
-        marts.match_spend(credit.where("converted_users IS NOT NULL"), changes.matches_in(spend, *REPORT_KEY))
-        .where("converted_users > 0 OR total_spend > 0")
-        .withColumns(derived(converted_users="if(converted_users > 0, converted_users, NULL)"))
-    )
-    store.upsert(REPORT_MART, marts.with_metrics(matched), REPORT_KEY, replacing=changes)
+    revenue = store.upsert(REVENUE_MART, revenue, REVENUE_KEY, replacing=changes).rows
+    bills = changes.rows.select(*REVENUE_KEY).toDF(*SPEND_RESTATEMENTS.key)
+    spend = store.matching(SPEND_RESTATEMENTS.table, bills, *bills.columns).where("NOT is_deleted")
+    store.upsert(REPORT_MART, marts.roas_report(revenue, staging.SPEND.stage(spend)), REPORT_KEY, replacing=changes)
 
 
 def _refresh(store: Store, inputs: Models, days: Sequence[date]) -> None:
+    new_events = staging.EVENTS.stage(EVENT_FEED.batch(inputs, days))
     # An order that has since been replaced only adds a user whose journey comes out the same.
-    orders_ever = staging.CONVERSIONS.stage(store.history(CONVERSION_CHANGES.table))
-    new_events, changed_orders = EVENT_FEED.batch(inputs, days), CONVERSION_CHANGES.batch(inputs, days)
-    concerned = affected_users(staging.EVENTS.stage(new_events), changed_orders, orders_ever)
-    all_events = store.history(EVENT_FEED.table).unionByName(new_events)
-    users, heavy, *_ = side_by_side(
+    orders_ever = staging.CONVERSIONS.stage(store.history(CONVERSION_CHANGES.table, near=new_events))
+    concerned = affected_users(new_events, CONVERSION_CHANGES.batch(inputs, days), orders_ever)
+    users, *_ = side_by_side(
         store.spark,
         partial(store.write, "affected_users", concerned),
-        partial(heavy_users, all_events, orders_ever),
         *[partial(feed.apply, store, inputs, days) for feed in FEEDS],
     )
-    old_journeys = users.matches_in(store.read(JOURNEY_TABLE), "user_id")
-    new_journeys = _replace_journeys(store, users, heavy)
+    old_journeys = store.matching(JOURNEY_TABLE, users.rows, "user_id")
+    new_journeys = _replace_journeys(store, users)
     restated = SPEND_RESTATEMENTS.batch(inputs, days)
-    changes = store.write("mart_changes", _mart_changes(old_journeys, new_journeys, restated))
-    side_by_side(store.spark, partial(_revise_revenue, store, changes), partial(_revise_report, store, changes))
+    _revise_marts(store, store.write("mart_changes", _mart_changes(old_journeys, new_journeys, restated)))
 
 
 def incremental_roas_refresh(
-    spark: SparkSession, source: Source, store_dir: str | None = None, days_per_batch: int = 1
+    spark: SparkSession,
+    source: Source,
+    store_dir: str | None = None,
+    days_per_batch: int = 1,
+    warehouse: Warehouse | str | None = None,
 ) -> DataFrame:
     """Apply late touches, changed orders and restated spend day by day, and return the stored report.
 
-    The first run copies the raw tables and builds the models. Each batch then changes all six tables in one
-    transaction, so a restart goes on with the first day that is not done. A batch scans the stored touches to find
-    those of its users, so a long backlog is cheaper with more ``days_per_batch``.
+    The first run copies the raw tables and builds the models, unless the store has them. Each batch then changes all
+    six tables in one transaction, so a restart goes on with the first day that is not done. It reads the user buckets
+    and dates that it concerns, and shuffles only the rows of its own users and campaigns. In a ``warehouse``, every
+    batch leaves the published tables current.
     """
-    inputs, store = Models.of(spark, source), Store(spark, store_dir)
-    if EVENT_FEED.table not in store or REPORT_MART not in store:
-        _start(store, inputs)
+    inputs = Models.of(spark, source)
+    store = job_store(spark, store_dir, warehouse, *(table.publication for table in (*FEEDS, *TABLE_MODELS)))
+    _start(store, inputs)
     apply_batches(store, inputs, FEEDS, partial(_refresh, store, inputs), days_per_batch)
     return store.read(REPORT_MART)

@@ -11,11 +11,11 @@ from touchledger.functions.money import cents_sum, money_sum
 from touchledger.functions.weights import MODELS
 from touchledger.models.lineage import Models, Source
 from touchledger.models.marts import REPORT_KEY
+from touchledger.plans.build import REPORT
 from touchledger.plans.feeds import corrected
 from touchledger.session import side_by_side
-from touchledger.sources.store import Store
+from touchledger.sources.warehouse import Warehouse, job_store
 
-BACKFILLED_REPORT = "backfilled_report"
 _TOLERANCE = 1e-6
 
 
@@ -25,30 +25,33 @@ def backfill_report_dates(
     store_dir: str | None = None,
     first_date: date | str = "2025-02-01",
     last_date: date | str = "2025-02-28",
+    warehouse: Warehouse | str | None = None,
 ) -> DataFrame:
     """Rebuild a range of dates in the stored report from corrected inputs, and return the whole report.
 
     Only the range is written, and ``rebuilt`` marks its rows. Their credit comes from whole journeys, since a
-    touch outside the range changes the shares of those within.
+    touch outside the range changes the shares of those within. In a ``warehouse``, this repairs the published report.
     """
     first, last = date.fromisoformat(str(first_date)), date.fromisoformat(str(last_date))
     if first > last:
         raise ValueError(f"The range begins on {first}, after its end on {last}.")
-    inputs, store = Models.of(spark, source), Store(spark, store_dir)
+    inputs, store = Models.of(spark, source), job_store(spark, store_dir, warehouse, REPORT.publication)
 
     def rebuilt_rows() -> DataFrame:
-        return corrected(spark, inputs).report_between(first, last).selectExpr("*", "true AS rebuilt")
+        return corrected(spark, inputs).report_between(first, last)
 
     def start() -> None:
-        if BACKFILLED_REPORT not in store:
+        if REPORT.name not in store:
             with store.transaction():
-                store.replace(BACKFILLED_REPORT, inputs.report.selectExpr("*", "false AS rebuilt"))
+                REPORT.replace(store, inputs.report)
 
     rebuilt, _ = side_by_side(spark, rebuilt_rows, start)
     days = spark.sql(f"SELECT explode(sequence(DATE '{first}', DATE '{last}')) AS report_date")
+    in_range = f"report_date BETWEEN DATE '{first}' AND DATE '{last}'"
     with store.transaction():
-        store.upsert(BACKFILLED_REPORT, rebuilt, ["report_date"], replacing=store.write("backfilled_dates", days))
-    return store.read(BACKFILLED_REPORT)
+        outdated = store.history(REPORT.name, near=days).where(in_range).select(*REPORT_KEY)
+        store.upsert(REPORT.name, rebuilt, REPORT_KEY, replacing=store.write("backfilled_keys", outdated))
+    return store.read(REPORT.name).selectExpr("*", f"({in_range}) IS TRUE AS rebuilt")
 
 
 def report_differences(before: Models, after: Models) -> DataFrame:

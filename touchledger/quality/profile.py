@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from touchledger.functions.columns import quoted, stacked
-from touchledger.models.lineage import MODEL_NAMES, Models, Source
+from touchledger.models.lineage import JOURNEY_TABLE, MODEL_NAMES, REVENUE_MART, Models, Source
 from touchledger.sources.glossary import MEANINGS
 
 
@@ -33,7 +33,7 @@ def profile_model_columns(spark: SparkSession, source: Source) -> DataFrame:
 
     Each model is read once for all its columns, and only one small summary per task is shuffled.
     """
-    models = Models.of(spark, source)
+    models = Models.of(spark, source).sharing(JOURNEY_TABLE).sharing(REVENUE_MART)
     profiles = [
         models[model].agg(stacked(_entry(model, column) for column in models[model].schema)) for model in MODEL_NAMES
     ]

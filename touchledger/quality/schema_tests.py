@@ -163,7 +163,7 @@ def run_schema_tests(
     The overall verdict is logged. If ``strict``, a failure also raises :class:`ValidationError` once all tests
     have run. With a ``warehouse``, the results are kept in ``audit.test_results``.
     """
-    validation = validate(Models.of(spark, source))
+    validation = validate(Models.of(spark, source).sharing(REVENUE_MART))
     if warehouse is not None:
         Warehouse.of(spark, warehouse).save(AUDIT, TEST_RESULTS, validation.results, "The latest run of schema tests")
     if strict and not validation.passed:

@@ -3,27 +3,51 @@
 Spark's plain Parquet writes are not atomic, so every write goes to a new folder, and a small manifest lists
 the folders that count. A job that stops before its manifest is written has changed nothing. Nothing is ever
 overwritten or removed, so running readers are never disturbed. One job at a time may write to a store.
+
+Large writes to a table with a layout are partitioned by user bucket or by date, so that a batch reads only the
+partitions of its own keys.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from touchledger.operators.bloom import probably_matching
 from touchledger.operators.skew import lookup_join
+from touchledger.session import shuffle_partitions
 from touchledger.sources.files import Folder
-from touchledger.sources.scratch import scratch_path
-from touchledger.sources.tables import small_frame
+from touchledger.sources.scratch import reusable, scratch_path
+from touchledger.sources.tables import is_small, small_frame
 
 _MAX_PARTS = 16
+_PARTITION = "partition_key"
+
+
+class Layout(NamedTuple):
+    """The SQL for the number of a row's partition, and the order of the rows within each."""
+
+    partition: str
+    order: Sequence[str]
+
+    @classmethod
+    def by_user(cls, spark: SparkSession) -> Layout:
+        """As many hash buckets of users as the session has shuffle partitions."""
+        return cls(f"pmod(xxhash64(user_id), {shuffle_partitions(spark)})", ("user_id",))
+
+    @classmethod
+    def by_date(cls, day: str, *order: str) -> Layout:
+        """A partition for each value of ``day``."""
+        return cls(f"unix_date({day})", order)
 
 
 class Part(NamedTuple):
@@ -32,6 +56,7 @@ class Part(NamedTuple):
     commit: int
     folder: str
     key_folder: str | None = None
+    is_partitioned: bool = False
 
 
 @dataclass(frozen=True)
@@ -39,24 +64,25 @@ class Written:
     """Rows that have been written to a folder of the store."""
 
     rows: DataFrame
-    folder: str
-
-    def matches_in(self, rows: DataFrame, *key: str) -> DataFrame:
-        """Those of ``rows`` whose key, null included, is among the written ones."""
-        return lookup_join(rows, self.rows.select(*key), key, "left_semi")
+    part: Part
 
 
 class Store:
     """The tables in one folder, and ``notes`` on how far the jobs that write them have come."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    def __init__(self, spark: SparkSession, path: str | None = None, on_commit: Callable[[], None] | None = None):
         """Open the store at ``path``. Without one it is a trial store in scratch space."""
-        self.spark = spark
+        self.spark, self._on_commit = spark, on_commit
         self.path = Folder(spark, path or scratch_path(spark, "store")).path
         self._manifests = self._folder("_manifests")
         latest = max((name for name in self._manifests.names() if name.endswith(".json")), default=None)
         self._restore(self._manifests.read_text(latest) if latest else "{}")
 
+    @staticmethod
+    def exists_at(spark: SparkSession, path: str) -> bool:
+        """Whether the folder holds a store."""
+        return Folder(spark, f"{path}/_manifests").exists()
+
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
@@ -65,14 +91,14 @@ class Store:
         self.commits: int = state.get("commits", 0)
         self.notes: dict[str, str | int] = state.get("notes", {})
         self._keys: dict[str, list[str]] = state.get("keys", {})
+        self._layouts = {table: Layout(*layout) for table, layout in state.get("layouts", {}).items()}
         self._schemas = {table: StructType.fromJson(schema) for table, schema in state.get("schemas", {}).items()}
         self._parts = {table: [Part(*part) for part in parts] for table, parts in state.get("parts", {}).items()}
 
     def _manifest(self) -> str:
         schemas = {table: schema.jsonValue() for table, schema in self._schemas.items()}
-        return json.dumps(
-            {"commits": self.commits, "notes": self.notes, "keys": self._keys, "schemas": schemas, "parts": self._parts}
-        )
+        tables = {"keys": self._keys, "layouts": self._layouts, "schemas": schemas, "parts": self._parts}
+        return json.dumps({"commits": self.commits, "notes": self.notes, **tables})
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -85,6 +111,8 @@ class Store:
         except BaseException:
             self._restore(before)
             raise
+        if self._on_commit:
+            self._on_commit()
 
     def __contains__(self, table: str) -> bool:
         return table in self._parts
@@ -97,6 +125,10 @@ class Store:
         """The table's columns."""
         return self._schemas[table]
 
+    def key_schema(self, table: str) -> StructType:
+        """The columns by which the table is upserted."""
+        return StructType([self._schemas[table][name] for name in self._keys.get(table, [])])
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows in the folders, each with the ``commit`` that its path names."""
         with_commit = StructType(list(schema)).add("commit", "long")
@@ -105,35 +137,87 @@ class Store:
         reader = self.spark.read.schema(with_commit).option("basePath", self.path)
         return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).drop("table", "write")
 
+    def _written_rows(self, table: str, parts: Sequence[Part], near: DataFrame | None = None) -> DataFrame:
+        """All rows of the parts, or at least those in the partitions of ``near``. Their numbers are collected."""
+        schema = self._schemas[table]
+        plain, partitioned = ([part.folder for part in parts if part.is_partitioned == kind] for kind in (False, True))
+        scans = [self._scan(plain, schema)] if plain or not partitioned else []
+        if partitioned:
+            rows = self._scan(partitioned, StructType(list(schema)).add(_PARTITION, "long"))
+            if near is not None:
+                wanted = [row[0] for row in near.selectExpr(self._layouts[table].partition).distinct().collect()]
+                rows = rows.where(F.col(_PARTITION).isin(wanted) | F.isnull(_PARTITION))
+            scans.append(rows.drop(_PARTITION))
+        return reduce(DataFrame.unionByName, scans)
+
     def _replaced_keys(self, table: str, parts: Sequence[Part]) -> DataFrame | None:
         folders = [part.key_folder for part in parts if part.key_folder]
-        key = StructType([self._schemas[table][name] for name in self._keys.get(table, [])])
+        key = self.key_schema(table)
         return self._scan(folders, key).withColumnRenamed("commit", "replaced_in") if folders else None
 
-    def _rows(self, table: str, parts: Sequence[Part]) -> DataFrame:
-        rows = self._scan([part.folder for part in parts], self._schemas[table])
-        replaced = self._replaced_keys(table, parts[1:])
+    def _unreplaced(self, table: str, rows: DataFrame, replaced: DataFrame | None) -> DataFrame:
         if replaced is not None:
             rows = lookup_join(rows, replaced, self._keys[table], "left_anti", F.expr("commit < replaced_in"))
         return rows.drop("commit")
 
+    def _rows(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        return self._unreplaced(table, self._written_rows(table, parts), self._replaced_keys(table, parts[1:]))
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
         return self._rows(table, self._parts[table])
 
-    def history(self, table: str) -> DataFrame:
-        """The table's rows together with some or all of those that they replaced. This takes no join."""
-        return self._scan([part.folder for part in self._parts[table]], self._schemas[table]).drop("commit")
+    def matching(
+        self,
+        table: str,
+        wanted: DataFrame,
+        *key: str,
+        condition: Column | None = None,
+        near: DataFrame | None = None,
+    ) -> DataFrame:
+        """The rows that have the ``key`` of a ``wanted`` row, null included, and meet the ``condition`` with it.
+
+        The wanted rows should be stored. Only their partitions are read, or those of the rows ``near`` if that is
+        given. The table is never shuffled or probed: if the wanted rows are too many to broadcast, a Bloom filter
+        sifts it first.
+        """
+        parts = self._parts[table]
+        rows = self._written_rows(table, parts, wanted if near is None else near)
+        replaced = self._replaced_keys(table, parts[1:])
+        if not is_small(wanted) or (replaced is not None and not is_small(replaced)):
+            rows = reusable(probably_matching(rows, wanted, key))
+        wanted = wanted.select(*key) if condition is None else wanted
+        return self._unreplaced(table, lookup_join(rows, wanted, key, "left_semi", condition), replaced)
+
+    def history(self, table: str, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows together with some or all of those that they replaced. This takes no join.
+
+        With ``near``, rows outside the partitions of those may be left out.
+        """
+        return self._written_rows(table, self._parts[table], near).drop("commit")
+
+    def lay_out(self, table: str, layout: Layout) -> None:
+        """Partition the table's large writes from now on. A table that has a layout keeps it."""
+        self._layouts.setdefault(table, layout)
 
     def new_folder(self, name: str) -> str:
         """An unused folder for this transaction, relative to the store."""
         return f"table={name}/commit={self.commits}/write=w{uuid.uuid4().hex[:12]}"
 
     def write(self, name: str, rows: DataFrame) -> Written:
-        """Write rows that belong to no table yet, such as the keys for :meth:`upsert`."""
-        folder = self.new_folder(name)
-        rows.write.parquet(f"{self.path}/{folder}")
-        return Written(self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}"), folder)
+        """Write rows that belong to no table yet, such as the keys for :meth:`upsert`.
+
+        Rows from small inputs are not worth a file in each partition, and stay together until they are compacted.
+        """
+        layout = self._layouts.get(name)
+        part = Part(self.commits, self.new_folder(name), is_partitioned=layout is not None and not is_small(rows))
+        path, writer = f"{self.path}/{part.folder}", rows.write
+        if part.is_partitioned:
+            # Rebalancing gathers each partition's rows, but splits one that a heavy key makes too large.
+            placed = rows.withColumn(_PARTITION, F.expr(layout.partition)).hint("rebalance", _PARTITION)
+            writer = placed.sortWithinPartitions(_PARTITION, *layout.order).write.partitionBy(_PARTITION)
+        writer.parquet(path)
+        return Written(self.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True), part)
 
     def declare(self, table: str, schema: StructType) -> None:
         """Create the table, empty, if it is missing. One that exists must have the same columns."""
@@ -144,14 +228,14 @@ class Store:
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table."""
         written = self.write(table, rows)
-        self._schemas[table], self._parts[table] = written.rows.schema, [Part(self.commits, written.folder)]
+        self._schemas[table], self._parts[table] = written.rows.schema, [written.part]
         return written
 
     def append(self, table: str, rows: DataFrame) -> Written:
         """Add ``rows`` to the table, creating it if it is missing."""
         written = self.write(table, rows)
         self.declare(table, written.rows.schema)
-        self._parts[table].append(Part(self.commits, written.folder))
+        self._parts[table].append(written.part)
         return written
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str], replacing: Written | None = None) -> Written:
@@ -162,7 +246,10 @@ class Store:
         if self._keys.setdefault(table, list(key)) != list(key):
             raise ValueError(f"The key of {table} is {self._keys[table]}, not {list(key)}.")
         written = self.append(table, rows)
-        self._parts[table][-1] = Part(self.commits, written.folder, (replacing or written).folder)
+        keys = replacing or written
+        if keys.part.is_partitioned:
+            keys = self.write(f"{table}_keys", keys.rows.select(*key))
+        self._parts[table][-1] = written.part._replace(key_folder=keys.part.folder)
         return written
 
     def compact(self, max_parts: int = _MAX_PARTS) -> None:
@@ -178,11 +265,11 @@ class Store:
             while kept < max_parts - 1 and sizes[kept] > sum(sizes[kept + 1 :]):
                 kept += 1
             with self.transaction():
-                merged = Part(self.commits, self.write(table, self._rows(table, parts[kept:])).folder)
+                merged = self.write(table, self._rows(table, parts[kept:])).part
                 replaced = self._replaced_keys(table, parts[kept:]) if kept else None
                 if replaced is not None:
                     keys = self.write(f"{table}_keys", replaced.drop("replaced_in").distinct())
-                    merged = merged._replace(key_folder=keys.folder)
+                    merged = merged._replace(key_folder=keys.part.folder)
                 self._parts[table] = [*parts[:kept], merged]
 
     def unused_folders(self) -> list[str]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,20 +12,40 @@ from pyspark.sql.types import StructType
 from touchledger.functions.columns import quoted
 from touchledger.sources.files import Folder
 from touchledger.sources.glossary import MEANINGS, documented
-from touchledger.sources.store import Store
+from touchledger.sources.store import Part, Store
+
+RAW = "raw"
+STAGING = "staging"
+MARTS = "marts"
+
+_PARTS = "parts"
+_OWNER = "touchledger.warehouse"
+
+
+@dataclass(frozen=True)
+class Publication:
+    """Where SQL users find the stored ``table``, and which of its ``columns`` and rows they see. By default, all."""
+
+    table: str
+    layer: str
+    name: str
+    description: str
+    columns: tuple[str, ...] = ()
+    condition: str = "true"
 
 
 class Warehouse:
     """A store whose tables SQL users find as ``<layer>.<table>``.
 
-    Without a ``path`` it is a trial: files go to scratch space and the layers get a prefix of their own, so that
-    it never takes over the names of a real warehouse.
+    Without a ``path`` it is a trial: files go to scratch space and the layers get a prefix of their own. Every entry
+    in the catalog names the warehouse that made it, and no other warehouse will read, change or drop it.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, prefix: str = ""):
         self.spark = spark
-        self.store = Store(spark, path)
+        self.store = Store(spark, path, on_commit=self._republish)
         self.prefix = prefix if path else f"trial_{uuid.uuid4().hex[:8]}_"
+        self._followed: dict[Publication, list[Part] | None] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, warehouse: Warehouse | str | None) -> Warehouse:
@@ -38,39 +60,72 @@ class Warehouse:
         """What is published under the name."""
         return self.spark.table(self.name(layer, table))
 
-    def _create_layer(self, layer: str) -> None:
-        location = quoted(f"{self.store.path}/_layers/{layer}")
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.prefix}{layer}` LOCATION {location}")
+    def _labels(self, description: str) -> str:
+        return f"COMMENT {quoted(description)} TBLPROPERTIES ({quoted(_OWNER)} = {quoted(self.store.path)})"
+
+    def _claim(self, layer: str, table: str, kind: str, columns: list[str] | None = None) -> bool:
+        """Make sure that the name is free or this warehouse's own, and tell whether its entry can be kept.
 
-    def _check_table(self, name: str, schema: StructType) -> None:
-        """Refuse a table that is somebody else's. Dropping a managed one would delete the files that it points at."""
-        if self.spark.catalog.getTable(name).tableType != "EXTERNAL" or self.spark.table(name).columns != schema.names:
-            raise ValueError(f"{name} is another table. Drop it, or give the warehouse another prefix.")
+        An entry of another kind or with other columns is dropped. Only views and external tables are ever made, so
+        that touches no file.
+        """
+        name = self.name(layer, table)
+        if not self.spark.catalog.tableExists(name):
+            location = quoted(f"{self.store.path}/_layers/{layer}")
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{self.prefix}{layer}` LOCATION {location}")
+            return False
+        self.check_names(layer, table)
+        present = self.spark.catalog.getTable(name).tableType
+        if present == kind and (columns is None or self.spark.table(name).columns == columns):
+            return True
+        self.spark.sql(f"DROP {'VIEW' if present == 'VIEW' else 'TABLE'} {name}")
+        return False
+
+    def check_names(self, layer: str, *tables: str) -> None:
+        """Raise ``ValueError`` if any of the names belongs to somebody else, before work is done for it."""
+        for name in (self.name(layer, table) for table in tables):
+            if not self.spark.catalog.tableExists(name):
+                continue
+            if self.spark.sql(f"SHOW TBLPROPERTIES {name} ({quoted(_OWNER)})").collect()[0].value != self.store.path:
+                raise ValueError(f"{name} is another table. Drop it, or give the warehouse another prefix.")
 
     def publish_view(self, layer: str, view: str, select: str, description: str) -> DataFrame:
         """Create or replace a view."""
-        self._create_layer(layer)
-        columns = ", ".join(f"{name} COMMENT {quoted(MEANINGS[name])}" for name in self.spark.sql(select).columns)
+        self._claim(layer, view, "VIEW")
+        names = self.spark.sql(select).columns
+        columns = ", ".join(f"{name} COMMENT {quoted(MEANINGS.get(name, ''))}" for name in names)
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.name(layer, view)} ({columns}) COMMENT {quoted(description)} AS {select}"
+            f"CREATE OR REPLACE VIEW {self.name(layer, view)} ({columns}) {self._labels(description)} AS {select}"
         )
         return self.table(layer, view)
 
-    def publish_files(self, layer: str, table: str, path: str, schema: StructType, description: str) -> DataFrame:
-        """Point an external table at Parquet files. Readers see either the files it had before or the new ones."""
-        self._create_layer(layer)
+    def publish_files(
+        self,
+        layer: str,
+        table: str,
+        path: str,
+        schema: StructType,
+        description: str,
+        file_format: str = "parquet",
+        options: Mapping[str, object] | None = None,
+    ) -> None:
+        """Point an external table at files. Readers see either the files it had before or the new ones."""
         name, location = self.name(layer, table), Folder(self.spark, path).path
-        if not self.spark.catalog.tableExists(name):
-            return self.spark.catalog.createTable(name, location, "parquet", documented(schema), description)
-        self._check_table(name, schema)
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
-        return self.table(layer, table)
+        if self._claim(layer, table, "EXTERNAL", schema.names):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {quoted(location)}")
+            return
+        # The partitions of a store's own folders are a matter of layout, not columns of the table.
+        options = {"recursiveFileLookup": location.startswith(f"{self.store.path}/table="), **(options or {})}
+        listed = ", ".join(f"{option} = {quoted(str(value))}" for option, value in options.items())
+        self.spark.sql(
+            f"CREATE TABLE {name} ({documented(schema).toDDL()}) USING {file_format} OPTIONS ({listed})"
+            f" {self._labels(description)} LOCATION {quoted(location)}"
+        )
 
     def publish_rebuilt(self, layer: str, table: str, description: str) -> DataFrame:
-        """Publish a table of the store that is always replaced as a whole."""
-        (part,) = self.store.parts(table)
-        path = f"{self.store.path}/{part.folder}"
-        return self.publish_files(layer, table, path, self.store.schema(table), description)
+        """Publish a table of the store under its own name, and return it."""
+        self.publish(Publication(table, layer, table, description))
+        return self.table(layer, table)
 
     def save(self, layer: str, table: str, rows: DataFrame, description: str) -> DataFrame:
         """Replace a table by ``rows`` and publish it."""
@@ -80,17 +135,84 @@ class Warehouse:
 
     def publish_appended(self, layer: str, table: str, description: str) -> None:
         """Publish a table of the store that only grows. Each committed write is the partition of a ``load_no``."""
-        self._create_layer(layer)
         name, root = self.name(layer, table), self.store.path
         columns = documented(self.store.schema(table)).add("load_no", "long")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns.toDDL()}) USING parquet PARTITIONED BY (load_no)"
-            f" COMMENT {quoted(description)} LOCATION {quoted(f'{root}/table={table}')}"
-        )
-        self._check_table(name, columns)
+        if not self._claim(layer, table, "EXTERNAL", columns.names):
+            self.spark.sql(
+                f"CREATE TABLE {name} ({columns.toDDL()}) USING parquet PARTITIONED BY (load_no)"
+                f" {self._labels(description)} LOCATION {quoted(f'{root}/table={table}')}"
+            )
         loads = [
             f"PARTITION (load_no = {part.commit}) LOCATION {quoted(f'{root}/{part.folder}')}"
             for part in self.store.parts(table)
         ]
         if loads:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(loads)}")
+
+    def _part_names(self, table: str) -> set[str]:
+        namespace = f"`{self.prefix}{_PARTS}`"
+        if not self.spark.catalog.databaseExists(namespace):
+            return set()
+        return {row.tableName for row in self.spark.sql(f"SHOW TABLES IN {namespace} LIKE '{table}__*'").collect()}
+
+    def publish(self, publication: Publication) -> None:
+        """Publish a stored table as it is now.
+
+        A whole table in one folder is an external table. Any other is a view over one such table for each of its
+        parts, which leaves out the rows that later parts replace.
+        """
+        table, store = publication.table, self.store
+        place, parts, schema = (publication.layer, publication.name), store.parts(table), store.schema(table)
+        if len(parts) == 1 and publication.condition == "true" and publication.columns in ((), tuple(schema.names)):
+            self.publish_files(*place, f"{store.path}/{parts[0].folder}", schema, publication.description)
+            return
+        outdated = self._part_names(table)
+
+        def union(kind: str, folders: dict[int, str], columns: StructType) -> str:
+            for commit, folder in folders.items():
+                if (part := f"{table}__{kind}_{commit}") in outdated:
+                    outdated.remove(part)
+                else:
+                    self.publish_files(_PARTS, part, f"{store.path}/{folder}", columns, f"Read through {place[1]}")
+            return " UNION ALL ".join(
+                f"SELECT *, {commit} AS commit FROM {self.name(_PARTS, f'{table}__{kind}_{commit}')}"
+                for commit in folders
+            )
+
+        rows = union("rows", {part.commit: part.folder for part in parts}, schema)
+        select = f"SELECT {', '.join(publication.columns or schema.names)} FROM ({rows}) AS stored"
+        if key_folders := {part.commit: part.key_folder for part in parts[1:] if part.key_folder}:
+            key = store.key_schema(table)
+            same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in key.names)
+            select += f" ANTI JOIN ({union('keys', key_folders, key)}) AS later"
+            select += f" ON {same_key} AND stored.commit < later.commit"
+        self.publish_view(*place, f"{select} WHERE {publication.condition}", publication.description)
+        for part in outdated:
+            self.check_names(_PARTS, part)
+            self.spark.sql(f"DROP TABLE {self.name(_PARTS, part)}")
+
+    def follow(self, *publications: Publication) -> None:
+        """Publish tables now, or as soon as they exist, and again after every commit that changes them."""
+        for publication in publications:
+            self.check_names(publication.layer, publication.name)
+            self._followed.setdefault(publication)
+        self._republish()
+
+    def _republish(self) -> None:
+        for publication, shown in self._followed.items():
+            if publication.table in self.store and self.store.parts(publication.table) != shown:
+                self.publish(publication)
+                self._followed[publication] = self.store.parts(publication.table)
+
+
+def job_store(
+    spark: SparkSession, store_dir: str | None, warehouse: Warehouse | str | None, *publications: Publication
+) -> Store:
+    """The store that a job writes to: one of its own, or that of a warehouse, which keeps its tables published."""
+    if warehouse is None:
+        return Store(spark, store_dir)
+    if store_dir is not None:
+        raise ValueError("Give a store_dir or a warehouse, not both.")
+    warehouse = Warehouse.of(spark, warehouse)
+    warehouse.follow(*publications)
+    return warehouse.store

@@ -23,7 +23,8 @@ from touchledger.operators.groups import Groups, running_max, running_sum
 from touchledger.operators.skew import HeavyKeys, spread_join
 from touchledger.session import side_by_side
 from touchledger.sources.scratch import reusable
-from touchledger.sources.store import Store, Written
+from touchledger.sources.store import Layout, Store, Written
+from touchledger.sources.warehouse import MARTS, Publication, Warehouse
 from touchledger.streaming.runner import CATCH_UP, Pace, RunningTotals, StreamJob
 
 ORDER_CREDIT = "order_credit"
@@ -47,31 +48,26 @@ def _rows_of(batch: DataFrame, model: StagingModel) -> DataFrame:
     return batch.where(f"model = '{model.name}'").select(*_COLUMNS[model.name])
 
 
-class _Buyers(NamedTuple):
-    """The ``users`` whom a batch concerns, with all their touches and orders so far."""
+class _Arrivals(NamedTuple):
+    """A batch's own touches and orders, and whether nothing came before them."""
 
-    users: Written
-    touches: DataFrame
-    orders: DataFrame
-    heavy: HeavyKeys
+    touches: Written
+    orders: Written
+    are_first: bool
 
 
-def _take_in(store: Store, result: str, batch: DataFrame) -> _Buyers:
-    """Store the batch's touches and orders, and look up the buyers that it concerns."""
+def _take_in(store: Store, result: str, batch: DataFrame, touch_layout: Layout) -> _Arrivals:
+    """Add the batch's rows to the tables ``<result>_touches`` and ``<result>_orders``."""
     touch_table, order_table = f"{result}_touches", f"{result}_orders"
-    is_first_batch = touch_table not in store
-    new_touches, new_orders = side_by_side(
+    are_first = touch_table not in store
+    store.lay_out(touch_table, touch_layout)
+    store.lay_out(order_table, Layout.by_user(store.spark))
+    written = side_by_side(
         store.spark,
         partial(store.append, touch_table, _rows_of(batch, EVENTS)),
         partial(store.append, order_table, _rows_of(batch, CONVERSIONS).where("user_id IS NOT NULL")),
     )
-    touches, orders = store.read(touch_table), store.read(order_table)
-    heavy = heavy_users(touches, orders)
-    if is_first_batch:
-        return _Buyers(new_orders, touches, orders, heavy)
-    users = store.write(f"{result}_users", affected_users(new_touches.rows, new_orders.rows, orders))
-    touches, orders = (reusable(users.matches_in(rows, "user_id")) for rows in (touches, orders))
-    return _Buyers(users, touches, orders, heavy)
+    return _Arrivals(*written, are_first)
 
 
 def credit_in_window(touches: DataFrame, orders: DataFrame, heavy: HeavyKeys, window_hours: int) -> DataFrame:
@@ -102,26 +98,53 @@ def credit_in_window(touches: DataFrame, orders: DataFrame, heavy: HeavyKeys, wi
     return channels.where("touches > 0").withColumn("revenue_linear", F.expr("order_value * touches") / order_touches)
 
 
+def _recredit(store: Store, batch: DataFrame, window_hours: int) -> None:
+    """Credit the new orders, and those whose window a new touch may lie in, from the touches of their windows' days."""
+    new = _take_in(store, ORDER_CREDIT, batch, Layout.by_date("event_date", "user_id"))
+    touches, orders = new.touches.rows, new.orders
+    if not new.are_first:
+        window_start = f"conversion_timestamp - INTERVAL '{window_hours:d}' HOUR"
+        spans = touches.groupBy("user_id").agg(*named(earliest="min(event_timestamp)", latest="max(event_timestamp)"))
+        overlaps = F.expr(f"earliest <= conversion_timestamp AND latest >= {window_start}")
+        touched = store.matching(f"{ORDER_CREDIT}_orders", reusable(spans), "user_id", condition=overlaps)
+        orders = store.write(f"{ORDER_CREDIT}_revised", touched.union(orders.rows).distinct())
+        ends = named(since=f"min({window_start})", until="max(conversion_timestamp)")
+        windows = orders.rows.groupBy("user_id").agg(*ends)
+        days = orders.rows.selectExpr(f"explode(sequence(date({window_start}), conversion_date)) AS event_date")
+        in_window = F.expr("event_timestamp BETWEEN since AND until")
+        touches = store.matching(f"{ORDER_CREDIT}_touches", windows, "user_id", condition=in_window, near=days)
+        touches = reusable(touches)
+    credit = credit_in_window(touches, orders.rows, heavy_users(touches, orders.rows), window_hours)
+    store.upsert(ORDER_CREDIT, credit, _ORDER, replacing=orders)
+
+
 def stream_conversion_credit(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP, window_hours: int = 720
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    window_hours: int = 720,
+    warehouse: Warehouse | str | None = None,
 ) -> DataFrame:
     """Credit each order linearly to the channels of its last 30 days, whether the order or the touch arrives first."""
-
-    def recredit(store: Store, batch: DataFrame) -> None:
-        users, touches, orders, heavy = _take_in(store, ORDER_CREDIT, batch)
-        credit = credit_in_window(touches, orders, heavy, window_hours)
-        store.upsert(ORDER_CREDIT, credit, ["user_id"], replacing=users)
-
-    job = StreamJob(spark, data_dir, store_dir, pace)
-    return job.run(ORDER_CREDIT, _merged(job, EVENTS, CONVERSIONS), recredit)
+    job = StreamJob(spark, data_dir, store_dir, pace, warehouse)
+    shown = Publication(ORDER_CREDIT, MARTS, "stream_conversion_credit", "Each order's credit by channel, kept current")
+    return job.run(shown, _merged(job, EVENTS, CONVERSIONS), partial(_recredit, window_hours=window_hours))
 
 
 def _revise_days(store: Store, batch: DataFrame) -> None:
-    users, touches, orders, heavy = _take_in(store, DAILY_ROAS, batch)
-    ledger = credit_ledger(pair_touches(touches, orders, heavy), through="channel")
+    by_user = Layout.by_user(store.spark)
+    new = _take_in(store, DAILY_ROAS, batch, by_user)
+    users, touches, orders = new.orders, new.touches.rows, new.orders.rows
+    if not new.are_first:
+        tables = f"{DAILY_ROAS}_touches", f"{DAILY_ROAS}_orders"
+        users = store.write(f"{DAILY_ROAS}_users", affected_users(touches, orders, store.history(tables[1], touches)))
+        touches, orders = (reusable(store.matching(table, users.rows, "user_id")) for table in tables)
+    ledger = credit_ledger(pair_touches(touches, orders), through="channel")
     credit = ledger.aggregated("event_date", "channel", **revenue_sums())
     store.declare(_USER_CREDIT, credit.schema)
-    before = users.matches_in(store.read(_USER_CREDIT), "user_id")
+    store.lay_out(_USER_CREDIT, by_user)
+    before = store.matching(_USER_CREDIT, users.rows, "user_id")
     after = store.upsert(_USER_CREDIT, credit, ["user_id"], replacing=users).rows
     revisions = after.union(before.withColumns({revenue: F.negative(revenue) for revenue in REVENUES}))
     days = RunningTotals(
@@ -134,8 +157,13 @@ def _revise_days(store: Store, batch: DataFrame) -> None:
 
 
 def stream_daily_roas(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    warehouse: Warehouse | str | None = None,
 ) -> DataFrame:
     """Keep each day's spend and five-model revenue per channel current, revising old days as late rows come in."""
-    job = StreamJob(spark, data_dir, store_dir, pace)
-    return job.run(DAILY_ROAS, _merged(job, EVENTS, CONVERSIONS, SPEND), _revise_days)
+    job = StreamJob(spark, data_dir, store_dir, pace, warehouse)
+    shown = Publication(DAILY_ROAS, MARTS, "stream_daily_roas", "Spend and revenue per day and channel, kept current")
+    return job.run(shown, _merged(job, EVENTS, CONVERSIONS, SPEND), _revise_days)

@@ -12,11 +12,13 @@ from touchledger.models.staging import EVENTS
 from touchledger.quality.freshness import ERROR_AFTER_HOURS, WARN_AFTER_HOURS, freshness_status
 from touchledger.session import side_by_side
 from touchledger.sources.store import Store
+from touchledger.sources.warehouse import MARTS, STAGING, Publication, Warehouse
 from touchledger.streaming.runner import CATCH_UP, Pace, RunningTotals, StreamJob, append_unseen
 
 STAGED_MESSAGES = "staged_messages"
 DROPPED_MESSAGES = "dropped_messages"
 FEED_LATENESS = "feed_lateness"
+STAGED_FEED = Publication(STAGED_MESSAGES, STAGING, "stream_stage_events", "Each received touch once, staged")
 
 
 def _first_deliveries(store: Store, table: str, messages: DataFrame) -> DataFrame:
@@ -34,14 +36,18 @@ def _stage_batch(store: Store, messages: DataFrame) -> None:
 
 
 def stream_stage_events(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    warehouse: Warehouse | str | None = None,
 ) -> DataFrame:
     """Turn the feed into a staged table that holds each message once, however much later it is delivered again.
 
     Messages that lack an id or a time are set aside in ``dropped_messages`` with the reason.
     """
-    job = StreamJob(spark, data_dir, store_dir, pace)
-    return job.run(STAGED_MESSAGES, job.read("event_feed"), _stage_batch)
+    job = StreamJob(spark, data_dir, store_dir, pace, warehouse)
+    return job.run(STAGED_FEED, job.read("event_feed"), _stage_batch)
 
 
 def _count_lateness(store: Store, messages: DataFrame) -> None:
@@ -66,9 +72,14 @@ def _count_lateness(store: Store, messages: DataFrame) -> None:
 
 
 def stream_feed_lateness(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    warehouse: Warehouse | str | None = None,
 ) -> DataFrame:
     """Count for each hour of arrival the messages that came early, late or undated, and rate the hour's freshness."""
-    job = StreamJob(spark, data_dir, store_dir, pace)
+    job = StreamJob(spark, data_dir, store_dir, pace, warehouse)
     messages = job.read("event_feed").select("message_id", "received_at", "event_timestamp")
-    return job.run(FEED_LATENESS, messages, _count_lateness)
+    shown = Publication(FEED_LATENESS, MARTS, "stream_feed_lateness", "Early, late and undated messages per hour")
+    return job.run(shown, messages, _count_lateness)

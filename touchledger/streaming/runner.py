@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from touchledger.operators.skew import join_on
 from touchledger.sources.scratch import scratch_scope
 from touchledger.sources.store import Store
 from touchledger.sources.tables import small_frame, stream_table
+from touchledger.sources.warehouse import Publication, Warehouse, job_store
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +34,10 @@ CATCH_UP = Pace()
 class StreamJob:
     """A stream over the tables of a data folder, whose checkpoint lies in the store that it writes to."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None, pace: Pace):
-        self.store = Store(spark, store_dir)
+    def __init__(
+        self, spark: SparkSession, data_dir: str, store_dir: str | None, pace: Pace, warehouse: Warehouse | str | None
+    ):
+        self._open_store = partial(job_store, spark, store_dir, warehouse)
         self._spark, self._data_dir, self._pace = spark, data_dir, pace
 
     def read(self, table: str) -> DataFrame:
@@ -41,13 +45,18 @@ class StreamJob:
         return stream_table(self._spark, self._data_dir, table, self._pace.files_per_batch)
 
     def run(
-        self, result: str, stream: DataFrame, apply_batch: Callable[[Store, DataFrame], object], mode: str = "append"
+        self,
+        shown: Publication,
+        stream: DataFrame,
+        apply_batch: Callable[[Store, DataFrame], object],
+        mode: str = "append",
     ) -> DataFrame:
-        """Apply each batch of the stream in one transaction, and return the table ``result`` once it has stopped.
+        """Apply each batch of the stream in one transaction, and return the table ``shown`` once it has stopped.
 
-        The batch's number is committed with its writes, so a batch that Spark repeats after a stop is skipped.
+        The batch's number is committed with its writes, so a batch that Spark repeats after a stop is skipped. A
+        warehouse publishes the table after every batch.
         """
-        store, note = self.store, f"last batch of {result}"
+        store, result, note = self._open_store(shown), shown.table, f"last batch of {shown.table}"
 
         def commit(batch: DataFrame, batch_no: int) -> None:
             if batch_no <= store.notes.get(note, -1):
@@ -71,7 +80,7 @@ class StreamJob:
             # No file has come yet. An empty batch creates the tables.
             with scratch_scope(self._spark), store.transaction():
                 apply_batch(store, small_frame(self._spark, [], stream.schema))
-        return store.read(result)
+        return store.read(result).selectExpr(*shown.columns or ["*"])
 
 
 def append_unseen(store: Store, table: str, rows: DataFrame, key: Sequence[str], day: str) -> DataFrame:

@@ -10,7 +10,9 @@ from touchledger.functions.columns import named, quoted, struct_sql
 from touchledger.functions.names import PAID_CHANNELS
 from touchledger.models.staging import EVENTS
 from touchledger.models.touchpoints import event_order
-from touchledger.sources.store import Store
+from touchledger.sources.scratch import materialize
+from touchledger.sources.store import Layout, Store
+from touchledger.sources.warehouse import MARTS, Publication, Warehouse
 from touchledger.streaming.runner import CATCH_UP, Pace, RunningTotals, StreamJob, append_unseen
 
 HOURLY_TRAFFIC = "hourly_traffic"
@@ -32,14 +34,19 @@ def _count_traffic(store: Store, events: DataFrame) -> None:
 
 
 def stream_hourly_traffic(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    warehouse: Warehouse | str | None = None,
 ) -> DataFrame:
     """Keep hourly counts of touches, exact distinct users and time on site per channel; late touches included."""
-    job = StreamJob(spark, data_dir, store_dir, pace)
+    job = StreamJob(spark, data_dir, store_dir, pace, warehouse)
     events = EVENTS.stage(job.read("raw_events")).select(
         *named(hour_start=hour_start("event_timestamp")), "channel", "user_id", "event_date", "session_duration_seconds"
     )
-    return job.run(HOURLY_TRAFFIC, events, _count_traffic)
+    shown = Publication(HOURLY_TRAFFIC, MARTS, "stream_hourly_traffic", "Touches and users per hour and channel")
+    return job.run(shown, events, _count_traffic)
 
 
 def _visit_pieces(events: DataFrame) -> DataFrame:
@@ -66,35 +73,54 @@ def _joined_visits(pieces: DataFrame) -> DataFrame:
 
 
 def _merge_visits(store: Store, events: DataFrame) -> None:
-    pieces, users = _visit_pieces(events), None
-    if VISITS in store:
-        users = store.write("visitors", events.select("user_id").distinct())
-        pieces = pieces.union(users.matches_in(store.read(VISITS), "user_id"))
-    store.upsert(VISITS, _joined_visits(pieces), ["user_id"], replacing=users)
-
+    """Rewrite only the stored visits that come within the gap of a new touch.
 
-def stream_visits(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP) -> DataFrame:
+    Visits are partitioned by their last day, so those are found in four days' partitions. The few that last for more
+    than two dates have no partition, and are always read.
+    """
+    last_day = "if(datediff(date(visit_end), date(visit_start)) <= 1, date(visit_end), NULL)"
+    store.lay_out(VISITS, Layout.by_date(last_day, "user_id"))
+    pieces, joined = _visit_pieces(events), None
+    if VISITS in store:
+        pieces, gap = materialize(pieces, "pieces"), f"INTERVAL '{VISIT_GAP_MINUTES}' MINUTE"
+        reach = pieces.select("user_id", *named(since=f"entry.event_timestamp - {gap}", until=f"visit_end + {gap}"))
+        days = reach.selectExpr("explode(sequence(date(since), date(until) + 1)) AS visit_start")
+        adjoins = F.expr("visit_start <= until AND visit_end >= since")
+        near = days.withColumn("visit_end", F.col("visit_start"))
+        joined = store.write("joined_visits", store.matching(VISITS, reach, "user_id", condition=adjoins, near=near))
+        pieces = pieces.union(joined.rows.drop("visit_start"))
+    visits = _joined_visits(pieces).withColumn("visit_start", F.col("entry.event_timestamp"))
+    store.upsert(VISITS, visits, ["user_id", "visit_start"], replacing=joined)
+
+
+def stream_visits(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    warehouse: Warehouse | str | None = None,
+) -> DataFrame:
     """Merge each user's touches into visits, which end after half an hour's pause. A late touch can join two."""
-    job = StreamJob(spark, data_dir, store_dir, pace)
+    job = StreamJob(spark, data_dir, store_dir, pace, warehouse)
     events = EVENTS.stage(job.read("raw_events")).select("user_id", *event_order("campaign"))
-    return job.run(VISITS, events, _merge_visits).selectExpr(
-        "user_id",
-        "entry.event_timestamp AS visit_start",
-        "visit_end",
-        "touches",
-        "entry.channel AS entry_channel",
-        "entry.campaign AS entry_campaign",
-    )
+    entry = ("entry.channel AS entry_channel", "entry.campaign AS entry_campaign")
+    columns = ("user_id", "visit_start", "visit_end", "touches", *entry)
+    shown = Publication(VISITS, MARTS, "stream_visits", "Each user's touches merged into visits", columns)
+    return job.run(shown, events, _merge_visits)
 
 
 def stream_journey_state(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    warehouse: Warehouse | str | None = None,
 ) -> DataFrame:
     """Maintain each user's first, last and last paid touch by event time, ready to credit an order when it comes.
 
     This is a streaming aggregation with one small row of state per user, and a batch writes only its own users.
     """
-    job = StreamJob(spark, data_dir, store_dir, pace)
+    job = StreamJob(spark, data_dir, store_dir, pace, warehouse)
     ends = named(
         touches="count(*)",
         opening=f"min({_TOUCH})",
@@ -111,4 +137,5 @@ def stream_journey_state(
         last_paid_campaign="paid.campaign",
     )
     users = EVENTS.stage(job.read("raw_events")).groupBy("user_id").agg(*ends).select("user_id", "touches", *columns)
-    return job.run(JOURNEY_STATE, users, lambda store, rows: store.upsert(JOURNEY_STATE, rows, ["user_id"]), "update")
+    shown = Publication(JOURNEY_STATE, MARTS, "stream_journey_state", "Each user's first, last and last paid touch")
+    return job.run(shown, users, lambda store, rows: store.upsert(JOURNEY_STATE, rows, ["user_id"]), "update")
