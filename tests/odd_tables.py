@@ -119,8 +119,19 @@ def _feeds(rng: Random) -> dict[str, list[tuple]]:
     }
 
 
+def _assignments(rng: Random) -> list[tuple]:
+    users = [*(f"u{number}" for number in range(75)), *["kiosk"] * 20, "", None]
+    tests = [(channel, campaign) for channel in (" Email ", "paid_search", None) for campaign in CAMPAIGN_SPELLINGS]
+    times = [None, datetime(1970, 1, 1), *(at(days) for days in range(-20, 30, 3))]
+    rows = [(rng.choice(users), *rng.choice(tests), rng.random() < 0.3, rng.choice(times)) for _ in range(500)]
+    rows += [(user, "email", "nobody withheld", arm, at(0)) for user in users[:9] for arm in (False, None)]
+    assignments = [(number, *row) for number, row in enumerate(rows)]
+    return assignments + assignments[:30]
+
+
 def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """All eight input tables, with nulls, copies, ties, heavy users, odd spellings and values on every boundary."""
+    """All input tables, with nulls, copies, ties, heavy users, odd spellings and values on every boundary."""
     rng = Random(seed)
     raw = {"raw_events": _events(rng), "conversions": _conversions(rng), "ad_spend": _ad_spend(rng)}
-    return {**raw, "landing_lines": _landing_lines(raw), **_feeds(rng), "page_stages": PAGE_STAGES}
+    tables = {**raw, "landing_lines": _landing_lines(raw), **_feeds(rng), "page_stages": PAGE_STAGES}
+    return {**tables, "holdout_assignments": _assignments(rng)}

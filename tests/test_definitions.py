@@ -13,8 +13,8 @@ from touchledger.definitions import is_defined
 from touchledger.jobs import JOBS
 
 DEFINED = [name for name in JOBS if is_defined(name)]
-# Started first, so that all other jobs run beside it.
-SLOWEST = "incremental_roas_refresh"
+# Started first, so that all other jobs run beside them.
+SLOWEST = ("incremental_roas_refresh", "keep_catalog_current")
 
 
 @pytest.fixture(scope="module", params=["odd", "odd as if huge", "sample", "empty"])
@@ -30,7 +30,7 @@ def outcomes(request, spark, tmp_path_factory) -> Iterator[dict[str, Future]]:
 
     cases = [test.callspec.params for test in request.session.items if "outcomes" in test.fixturenames]
     selected = [case["name"] for case in cases if case["outcomes"] == request.param]
-    selected.sort(key=lambda name: name != SLOWEST)
+    selected.sort(key=lambda name: name not in SLOWEST)
     with settings(spark, AS_IF_HUGE if request.param.endswith("huge") else {}), ThreadPoolExecutor(6) as pool:
         yield {name: pool.submit(both, name) for name in selected}
         pool.shutdown(cancel_futures=True)

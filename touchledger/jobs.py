@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from touchledger.attribution import identity, ledger, markov, robots, rules, shapley, sweeps
 from touchledger.estimates import sampling, sketches
 from touchledger.journeys import funnel, paths, roles, timing, users
-from touchledger.learning import channel_odds, half_lives, incrementality, media_mix, scoring, segments
-from touchledger.plans import build, export, feeds, load, refresh, restate
+from touchledger.learning import channel_odds, half_lives, holdouts, incrementality, media_mix, scoring, segments
+from touchledger.plans import build, export, feeds, load, refresh, restate, workflows
 from touchledger.quality import audits, freshness, profile, schema_tests
 from touchledger.reports import campaigns, channels, costs, maturity, months, trends
 from touchledger.streaming import credit, feed, traffic
@@ -28,6 +28,8 @@ _JOBS = (
     build.mart_roas_by_channel,
     build.build_all_models,
     build.csv_to_roas_report,
+    workflows.run_warehouse_steps,
+    workflows.keep_catalog_current,
     export.export_dashboard_files,
     feeds.append_event_feed,
     feeds.merge_conversion_changes,
@@ -107,6 +109,9 @@ _JOBS = (
     half_lives.learned_decay_half_lives,
     media_mix.media_mix_model,
     incrementality.channel_incrementality,
+    holdouts.holdout_lift,
+    holdouts.holdout_health_checks,
+    holdouts.holdout_model_calibration,
     feed.stream_stage_events,
     feed.stream_feed_lateness,
     traffic.stream_hourly_traffic,

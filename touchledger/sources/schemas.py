@@ -59,6 +59,16 @@ CONVERSION_CHANGES = StructType(
 )
 SPEND_RESTATEMENTS = StructType(_fields(restatement_id=LongType(), reported_at=TimestampNTZType()) + AD_SPEND.fields)
 PAGE_STAGES = StructType(_fields(page_section=StringType(), funnel_stage=StringType(), stage_order=IntegerType()))
+HOLDOUT_ASSIGNMENTS = StructType(
+    _fields(
+        assignment_id=LongType(),
+        user_id=StringType(),
+        channel=StringType(),
+        campaign=StringType(),
+        is_withheld=BooleanType(),
+        assigned_at=TimestampNTZType(),
+    )
+)
 
 RAW_TABLES = {"raw_events": RAW_EVENTS, "conversions": CONVERSIONS, "ad_spend": AD_SPEND}
 TABLES = {
@@ -68,4 +78,5 @@ TABLES = {
     "conversion_changes": CONVERSION_CHANGES,
     "spend_restatements": SPEND_RESTATEMENTS,
     "page_stages": PAGE_STAGES,
+    "holdout_assignments": HOLDOUT_ASSIGNMENTS,
 }
