@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, by_sql, day, order, settings, touch, write_file, write_folder
 from touchledger.jobs import JOBS
+from touchledger.models.lineage import JOURNEY_TABLE, REVENUE_MART
 from touchledger.plans.refresh import incremental_roas_refresh
 from touchledger.sources.store import Layout, Store
 
@@ -72,10 +73,10 @@ def test_a_stream_batch_prunes_the_history(spark, tmp_path, scans_during, name,
     assert_same_rows(JOBS[name](spark, data_dir, store_dir), by_sql(data_dir, name))
 
 
-def test_a_refresh_batch_prunes_all_six_tables(spark, tmp_path, scans_during):
+def test_a_refresh_batch_prunes_five_tables_and_never_reads_the_report(spark, tmp_path, scans_during):
     data_dir, store_dir = write_folder(tmp_path / "data", HISTORY), str(tmp_path / "store")
     incremental_roas_refresh(spark, data_dir, store_dir)
     write_file(tmp_path / "data", "event_feed", [(1, at(70), *LATE)], "late")
     scans = scans_during(lambda: incremental_roas_refresh(spark, data_dir, store_dir), Store(spark, store_dir).commits)
-    assert len(scans) == 6 and all(is_pruned for _, is_pruned in scans)
+    assert scans == {(table, True) for table in (*HISTORY, JOURNEY_TABLE, REVENUE_MART)}
     assert_same_rows(incremental_roas_refresh(spark, data_dir, store_dir), by_sql(data_dir, "incremental_roas_refresh"))

@@ -246,10 +246,11 @@ class Store:
         if self._keys.setdefault(table, list(key)) != list(key):
             raise ValueError(f"The key of {table} is {self._keys[table]}, not {list(key)}.")
         written = self.append(table, rows)
-        keys = replacing or written
-        if keys.part.is_partitioned:
-            keys = self.write(f"{table}_keys", keys.rows.select(*key))
-        self._parts[table][-1] = written.part._replace(key_folder=keys.part.folder)
+        if len(self._parts[table]) > 1:
+            keys = replacing or written
+            if keys.part.is_partitioned:
+                keys = self.write(f"{table}_keys", keys.rows.select(*key))
+            self._parts[table][-1] = written.part._replace(key_folder=keys.part.folder)
         return written
 
     def compact(self, max_parts: int = _MAX_PARTS) -> None:
