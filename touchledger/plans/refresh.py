@@ -22,14 +22,7 @@ from touchledger.models.marts import REPORT_KEY, REVENUE_KEY
 from touchledger.models.touchpoints import TOUCHPOINT_COLUMNS, affected_users, pair_touches
 from touchledger.operators.groups import Groups
 from touchledger.plans.build import JOURNEYS, REPORT, REVENUE, TABLE_MODELS
-from touchledger.plans.feeds import (
-    CONVERSION_CHANGES,
-    EVENT_FEED,
-    FEEDS,
-    SPEND_RESTATEMENTS,
-    apply_batches,
-    start_missing,
-)
+from touchledger.plans.feeds import CONVERSION_CHANGES, EVENT_FEED, FEEDS, SPEND_RESTATEMENTS, apply_batches
 from touchledger.session import side_by_side
 from touchledger.sources.scratch import reusable
 from touchledger.sources.store import Store, Written
@@ -45,16 +38,22 @@ def _journey_rows(credited: Groups) -> DataFrame:
 
 def _start(store: Store, inputs: Models) -> None:
     """Store whatever is missing. An earlier build's tables are taken over, its journeys with their credit added."""
-    start_missing(store, inputs, FEEDS)
+    missing = [feed for feed in FEEDS if feed.table not in store]
     is_built = all(model.name in store for model in TABLE_MODELS)
-    if is_built and set(REVENUES) <= set(store.schema(JOURNEY_TABLE).names):
+    if is_built and not missing and set(REVENUES) <= set(store.schema(JOURNEY_TABLE).names):
         return
     stored = Models.from_store(store)
-    with store.transaction():
-        journeys = JOURNEYS.replace(store, _journey_rows((stored if is_built else Models(stored.raw)).credited))
+    raw = {feed.table: (inputs if feed in missing else stored).raw(feed.table) for feed in FEEDS}
+    models = stored if is_built else Models.from_frames(**raw)
+
+    def build_models() -> None:
+        journeys = JOURNEYS.replace(store, _journey_rows(models.credited))
         if not is_built:
             revenue = REVENUE.replace(store, marts.regroup_revenue(marts.buyer_revenue(journeys), *REVENUE_KEY))
-            REPORT.replace(store, marts.roas_report(revenue, stored.spend))
+            REPORT.replace(store, marts.roas_report(revenue, models.spend))
+
+    with store.transaction():
+        side_by_side(store.spark, build_models, *[partial(feed.start, store, inputs) for feed in missing])
 
 
 def _replace_journeys(store: Store, users: Written) -> DataFrame:
