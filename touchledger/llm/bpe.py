@@ -213,42 +213,45 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
     return joined.applyInArrow(_assemble, f"key {key_type}, ids array<int>").toDF(id_col, "token_ids")
 
 
-def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join up consecutive pieces. A text begins wherever a piece comes with the ``row`` that it belongs to."""
-    rows, texts = [], []
-
-    def finished(count: int) -> pa.RecordBatch:
-        decoded = [b"".join(parts).decode(errors="replace") for parts in texts[:count]]
-        return pa.record_batch({"row": pa.concat_arrays(rows)[:count], "text": pa.array(decoded, pa.string())})
-
+def _spelled(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """The texts of the rows in a batch that holds the pieces of all their ids."""
+    rows = pieces["row"].drop_null()
+    ids = rows.field("ids")
+    data, bounds = utf8(pieces["piece"].take(pc.index_in(ids.flatten(), pieces["id"])))
+    text_bounds = bounds[bounds_of(ids.value_lengths().fill_null(0).to_numpy())]
+    texts = [data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(text_bounds.tolist())]
+    return pa.record_batch({"row": rows.field("others"), "text": pa.array(texts, pa.string())})
+
+
+def _spell_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces of a text follow each other, and the first comes with the text's ``row``."""
+    pending = []
     for batch in batches:
-        data, bounds = utf8(batch["piece"])
-        firsts = np.flatnonzero(batch["row"].is_valid())
-        continuation, *beginnings = np.split(data, bounds[firsts])
-        if texts:
-            texts[-1].append(continuation.tobytes())
-        if beginnings:
-            rows.append(batch["row"].take(firsts))
-            texts.extend([beginning.tobytes()] for beginning in beginnings)
-            yield finished(len(texts) - 1)
-            rows, texts = [rows[-1][-1:]], texts[-1:]
-    if texts:
-        yield finished(1)
+        for last in np.flatnonzero(batch["row"].is_valid())[-1:]:
+            yield _spelled(pa.concat_batches([*pending, batch[:last]]))
+            pending, batch = [], batch[last:]
+        pending.append(batch)
+    if pending:
+        yield _spelled(pa.concat_batches(pending))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
     """Replace the column of token ids by the ``decoded_text``, special tokens included.
 
-    The ids are joined with the broadcast table of pieces. That keeps them in order, so nothing is shuffled. A null
-    or empty list gives the empty text, null and unknown ids are skipped, and broken UTF-8 becomes U+FFFD. Every row
-    is returned, repeated ones too, and an empty table gives an empty one.
+    The distinct ids of each row are joined with the broadcast table of pieces. That keeps them together, so nothing
+    is shuffled. A null or empty list gives the empty text, null and unknown ids are skipped, and broken UTF-8 becomes
+    U+FFFD. Every row is returned, repeated ones too, and an empty table gives an empty one.
     """
     others = rows.drop(ids_col, "decoded_text").columns
     fields = [F.col("`" + name.replace("`", "``") + "`").alias(f"c{n}") for n, name in enumerate(others)]
-    tokens = rows.select(*fields, F.posexplode_outer(ids_col).alias("position", "id"))
-    carried = tokens.columns[:-2]
-    row = F.when(F.coalesce("position", F.lit(0)) == 0, F.struct(*carried or ["position"]))
+    tokens = rows.select(
+        *fields,
+        F.col(ids_col).cast("array<int>").alias("ids"),
+        F.posexplode_outer(F.array_distinct(ids_col)).alias("position", "id"),
+    )
+    carried = tokens.columns[: len(others)]
+    row = F.when(F.coalesce("position", F.lit(0)) == 0, F.struct(F.struct("position", *carried).alias("others"), "ids"))
     pieces = tokens.join(F.broadcast(vocabulary.pieces(rows.sparkSession)), "id", "left")
-    pieces = pieces.select(row.alias("row"), "piece")
-    texts = pieces.mapInArrow(_concatenate, pieces.select("row").schema.add("text", "string"))
+    pieces = pieces.select(row.alias("row"), "id", "piece")
+    texts = pieces.mapInArrow(_spell_texts, pieces.selectExpr("row.others AS row", "string(piece) AS text").schema)
     return texts.select(*(f"row.{name}" for name in carried), "text").toDF(*others, "decoded_text")
