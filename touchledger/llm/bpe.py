@@ -4,7 +4,8 @@ Each block of texts is split into words and reduced to its own word list and the
 The lists are shuffled by word into the buckets of a distinct-word table, which encodes each word and sends its ids to
 the blocks that hold it. There they are joined back by position. The most common word thus travels once for each block.
 
-Word lists, positions and ids travel as compressed cells. As plain rows they would take several times the corpus.
+Word lists, positions and ids are compressed cells, since as plain rows they would take several times the corpus. The
+blocks are stored in buckets, so the positions are never shuffled.
 """
 
 from __future__ import annotations
@@ -39,11 +40,11 @@ from touchledger.llm.arrays import (
     strings,
     utf8,
 )
-from touchledger.llm.frames import stored, text_of
+from touchledger.llm.frames import stored_in_buckets, text_of
 from touchledger.session import shuffle_partitions
 from touchledger.sources.tables import small_frame
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 8 << 20
 _BUCKET_BYTES = 16 << 20
 _ENCODE_BYTES = 1 << 16
 _MAX_VOCABULARY = 1 << 20
@@ -203,7 +204,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text
         f"block long, keys array<{key_type}>, word_counts binary, positions binary, homes binary, "
         "requests array<struct<bucket int, words binary>>",
     )
-    blocks = stored(blocks, "word_blocks")
+    blocks = stored_in_buckets(blocks, "word_blocks", "block", 2 * buckets)
     tokenizer = spark.sparkContext.broadcast(vocabulary.tokenizer)
     requests = blocks.select("block", F.inline("requests")).groupBy("bucket")
     answers = requests.applyInArrow(

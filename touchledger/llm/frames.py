@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -34,6 +35,21 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
     return _write(rows, scratch_path(rows.sparkSession, label))
 
 
+def stored_in_buckets(rows: DataFrame, label: str, key: str, buckets: int) -> DataFrame:
+    """Store ``rows`` so that they can be grouped or joined by ``key`` without a shuffle.
+
+    Spark learns of buckets only through its catalog. The entry is external and is needed only until it is looked up.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, label)
+    name = f"touchledger_{label}_{uuid.uuid4().hex}"
+    buckets = min(buckets, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path, **_PARQUET_OPTIONS)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Free what the block stores when it ends, except the one result that it passes to the yielded function."""
