@@ -16,18 +16,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import flattened, lists, owners_of, run_bounds
+from touchledger.llm.arrays import flattened, lists, run_bounds, strings, utf8
 from touchledger.llm.frames import stored
 from touchledger.session import shuffle_partitions
 
 BYTES_PER_WORD = 6
 _BLOCK_KEYS = 600_000
 _BUCKET_KEYS = 1_200_000
-_TALLIES = "block long, bucket long, tags array<int>, counts array<long>"
+_TALLIES = "block long, bucket long, tags binary, repeated_tags array<int>, repeats array<long>"
+_TOTALS = "block long, bucket long, tags array<int>, counts array<long>"
 
 CountOf = Callable[[np.ndarray], np.ndarray]
 
@@ -37,36 +37,64 @@ def _cells(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (((keys >> 32) * np.uint64(buckets) >> 32 << 32) | (keys & 0xFFFFFFFF)).view(np.int64)
 
 
+def _find(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the values that are among the sorted ``known`` ones, and where they are among those.
+
+    Few are, so a table of their low bits sifts the values before they are searched for.
+    """
+    mask = (1 << (16 * len(known)).bit_length()) - 1
+    is_possible = np.zeros(mask + 1, bool)
+    is_possible[known & mask] = True
+    positions = np.flatnonzero(is_possible[values & mask])
+    places = np.searchsorted(known, values[positions]).clip(max=len(known) - 1)
+    is_found = known[places] == values[positions]
+    return positions[is_found], places[is_found]
+
+
 def _tally(block: int, cells: np.ndarray) -> pa.RecordBatch:
-    cells, counts = np.unique(cells, return_counts=True)
-    bounds = run_bounds(cells >> 32)
-    sizes = np.diff(bounds)
+    """For each bucket, the block's distinct ``tags`` as raw bytes, and how often those that it repeats come again."""
+    cells = np.sort(cells)
+    runs = run_bounds(cells)
+    cells, repeats = cells[runs[:-1]], np.diff(runs) - 1
+    tags, bounds, repeated = cells.astype(np.int32), run_bounds(cells >> 32), np.flatnonzero(repeats)
+    n_repeated = np.diff(np.searchsorted(repeated, bounds))
     return pa.record_batch(
         {
-            "block": np.full(len(sizes), block),
+            "block": np.full(len(n_repeated), block),
             "bucket": cells[bounds[:-1]] >> 32,
-            "tags": lists(cells.astype(np.int32), sizes),
-            "counts": lists(counts, sizes),
+            "tags": strings(tags.view(np.uint8), bounds * tags.itemsize).view(pa.binary()),
+            "repeated_tags": lists(tags[repeated], n_repeated),
+            "repeats": lists(repeats[repeated], n_repeated),
         }
     )
 
 
 def _repeated_totals(tallies: pa.Table) -> pa.Table:
-    """The tallies of one bucket with total counts in place of their own, and without the keys that occur once."""
-    tags, sizes = flattened(tallies["tags"])
-    slots = pa.array(tags).dictionary_encode().indices.to_numpy()
-    totals = np.bincount(slots, flattened(tallies["counts"])[0]).astype(np.int64)[slots]
-    repeated = totals > 1
-    sizes = np.bincount(owners_of(sizes)[repeated], minlength=len(sizes))
-    answers = {"tags": lists(tags[repeated], sizes), "counts": lists(totals[repeated], sizes)}
+    """For each tally of one bucket, the total ``counts`` of those of its ``tags`` that occur more than once."""
+    data, bounds = utf8(tallies["tags"].combine_chunks())
+    tags = data.view(np.int32)
+    ordered = np.sort(tags)
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    shared, slots = np.unique(np.append(again, flattened(tallies["repeated_tags"])[0]), return_inverse=True)
+    totals = 1 + np.bincount(slots, np.append(np.ones(len(again)), flattened(tallies["repeats"])[0])).astype(np.int64)
+    positions, places = _find(tags, shared)
+    sizes = np.diff(np.searchsorted(positions, bounds // tags.itemsize))
+    answers = {"tags": lists(tags[positions], sizes), "counts": lists(totals[places], sizes)}
     return pa.table({"block": tallies["block"], "bucket": tallies["bucket"], **answers}).filter(sizes > 0)
 
 
 def _lookup(answers: pa.Table, buckets: int) -> CountOf:
     tags, sizes = flattened(answers["tags"])
-    cells = pa.array((np.repeat(answers["bucket"].to_numpy(), sizes) << 32) | tags.view(np.uint32))
-    counts = np.append(flattened(answers["counts"])[0], 1)
-    return lambda keys: counts[pc.index_in(_cells(keys, buckets), cells).fill_null(-1).to_numpy()]
+    cells = (np.repeat(answers["bucket"].to_numpy(), sizes) << 32) | tags.view(np.uint32)
+    cells, first = np.unique(cells, return_index=True)
+    totals = flattened(answers["counts"])[0][first]
+
+    def count_of(keys: np.ndarray) -> np.ndarray:
+        counts, (positions, places) = np.ones(len(keys), np.int64), _find(_cells(keys, buckets), cells)
+        counts[positions] = totals[places]
+        return counts
+
+    return count_of
 
 
 def map_with_counts(
@@ -97,5 +125,5 @@ def map_with_counts(
         return finish(pa.concat_batches(rows.to_batches()), _lookup(answers, buckets))
 
     tallies = blocks.select("block", "text").mapInArrow(tally, _TALLIES)
-    totals = stored(tallies.groupBy("bucket").applyInArrow(_repeated_totals, _TALLIES), "counts")
+    totals = stored(tallies.groupBy("bucket").applyInArrow(_repeated_totals, _TOTALS), "counts")
     return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(finish_block, schema)

@@ -11,84 +11,90 @@ earliest stands for them all, so a million fillings of one template make a milli
 from __future__ import annotations
 
 import math
+import string
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchledger.llm.arrays import ODD, Words, mix, owners_of, ranges, run_bounds
+from touchledger.llm.arrays import ODD, Words, chunks, mix, owners_of, ranges, run_bounds, slices
 from touchledger.llm.counting import BYTES_PER_WORD, CountOf, map_with_counts
-from touchledger.llm.frames import attach, distinct_texts, stored, workspace
+from touchledger.llm.frames import attach, distinct_texts, stored, with_fields, workspace
 
 _POSTINGS = "text_id long, variant long, pattern long, deletions long, first_gap long, last_gap long"
+_RESULTS = ("n_lines", "removed_lines", "kept_text")
 
 
-class _Variants(NamedTuple):
-    """Ways to delete words from lines. A gap is the place in the variant where a word was deleted."""
+class _Level(NamedTuple):
+    """The variants with one more word deleted than their ``parent`` in the level before, at the place ``gap``."""
 
     line: np.ndarray
-    key: np.ndarray
-    deletions: np.ndarray
-    gaps_hash: np.ndarray
-    first_gap: np.ndarray
-    last_gap: np.ndarray
+    parent: np.ndarray
+    gap: np.ndarray
+    polynomial: np.ndarray
 
 
-def _variants(lines: pa.Array, max_edits: int, min_words: int) -> _Variants:
-    """Every way to delete up to ``max_edits`` words from each line.
+def _levels(lines: pa.Array, max_edits: int, min_words: int) -> list[_Level]:
+    """Every way to delete up to ``max_edits`` words from each line, by the number deleted.
 
-    A line's hash is a polynomial in its word hashes. Deleting a word lowers the power of all that follow it, so each
-    variant takes constant time however long the line is.
+    A line is hashed as a polynomial in its word hashes. Deleting a word lowers the power of all that follow it, so
+    each variant takes constant time however long the line is.
     """
     words = Words.of(lines)
     starts, counts = words.bounds[:-1], words.counts
     powers = np.cumprod(np.full(counts.max(initial=0), ODD))
     sums = np.cumulative_sum(words.hashes() * powers[ranges(0, counts)], include_initial=True)
-    none = np.zeros(len(lines), np.int64)
-    found = [_Variants(np.arange(len(lines)), np.diff(sums[words.bounds]), none, none.astype(np.uint64), none, none)]
+    levels = [_Level(*[np.arange(len(lines))] * 2, np.zeros(len(lines), np.int64), np.diff(sums[words.bounds]))]
     for deleted in range(max_edits):
-        shorter = found[-1]
-        choices = np.where(counts >= min_words, counts - deleted, 0)[shorter.line] - shorter.last_gap
-        parent, gap = owners_of(choices), ranges(shorter.last_gap, choices)
-        line = shorter.line[parent]
-        word, total = starts[line] + gap + deleted, sums[words.bounds[1:]][line]
+        longer = levels[-1]
+        choices = np.where(counts >= min_words, counts - deleted, 0)[longer.line] - longer.gap
+        parent, gap = owners_of(choices), ranges(longer.gap, choices)
         before, after = (np.uint64(pow(int(ODD), -lowered, 1 << 64)) for lowered in (deleted, deleted + 1))
-        found.append(
-            _Variants(
-                line=line,
-                key=shorter.key[parent] - (total - sums[word]) * before + (total - sums[word + 1]) * after,
-                deletions=np.full(len(line), deleted + 1),
-                gaps_hash=mix(shorter.gaps_hash[parent] + (gap + 1).astype(np.uint64)),
-                first_gap=shorter.first_gap[parent] if deleted else gap,
-                last_gap=gap,
-            )
-        )
-    variants = _Variants(*map(np.concatenate, zip(*found, strict=True)))
-    return variants._replace(key=mix(variants.key))
-
-
-def _shared_variants(block: pa.RecordBatch, count_of: CountOf, max_edits: int, min_words: int) -> pa.Table:
-    """A row for each line and variant that occurs again, with a ``pattern`` for all the ways that lead to it."""
-    variants = _variants(block["text"], max_edits, min_words)
-    shared = np.flatnonzero(count_of(variants.key) > 1)
-    shared = shared[np.lexsort((variants.key[shared], variants.line[shared]))]
-    ways = _Variants(*(column[shared] for column in variants))
-    first = run_bounds(ways.line, ways.key)[:-1]
-    return pa.table(
+        total = sums[words.bounds[1:]][longer.line]
+        by_parent, by_word = longer.polynomial - total * before + total * after, sums[:-1] * before - sums[1:] * after
+        word = (starts[longer.line] + deleted)[parent] + gap
+        levels.append(_Level(longer.line[parent], parent, gap, by_parent[parent] + by_word[word]))
+    return levels
+
+
+def _variant_keys(lines: pa.Array, max_edits: int, min_words: int) -> np.ndarray:
+    levels = (level for part in slices(lines) for level in _levels(lines[part], max_edits, min_words))
+    return np.concatenate([mix(level.polynomial) for level in levels])
+
+
+def _postings(ids: pa.Array, levels: list[_Level], count_of: CountOf) -> pa.RecordBatch:
+    """A row for each line and variant of the last level that occurs again, with a ``pattern`` for its ways there."""
+    lines, keys = levels[-1].line, mix(levels[-1].polynomial)
+    shared = np.flatnonzero(count_of(keys) > 1)
+    shared = shared[np.lexsort((keys[shared], lines[shared]))]
+    first = run_bounds(lines[shared], keys[shared])[:-1]
+    ways, gaps, gaps_hash = shared, levels[-1].gap[shared], np.zeros(len(shared), np.uint64)
+    for level in reversed(levels[1:]):
+        ways, gaps = level.parent[ways], level.gap[ways]
+        gaps_hash = mix(gaps_hash + (gaps + 1).astype(np.uint64))
+    return pa.record_batch(
         {
-            "text_id": block["text_id"].take(ways.line[first]),
-            "variant": ways.key[first].view(np.int64),
-            "pattern": np.add.reduceat(ways.gaps_hash, first).view(np.int64),
-            "deletions": ways.deletions[first],
-            "first_gap": np.minimum.reduceat(ways.first_gap, first),
-            "last_gap": np.maximum.reduceat(ways.last_gap, first),
+            "text_id": ids.take(lines[shared[first]]),
+            "variant": keys[shared[first]].view(np.int64),
+            "pattern": np.add.reduceat(gaps_hash, first).view(np.int64),
+            "deletions": np.full(len(first), len(levels) - 1),
+            "first_gap": np.minimum.reduceat(gaps, first),
+            "last_gap": np.maximum.reduceat(levels[-1].gap[shared], first),
         }
     )
 
 
+def _shared_variants(block: pa.RecordBatch, count_of: CountOf, max_edits: int, min_words: int) -> pa.Table:
+    found = []
+    for lines in chunks([block]):
+        levels = _levels(lines["text"], max_edits, min_words)
+        found += [_postings(lines["text_id"], levels[: deleted + 1], count_of) for deleted in range(len(levels))]
+    return pa.Table.from_batches(found)
+
+
 def _within(one: list[bytes], other: list[bytes], edits: int) -> bool:
     """Whether so many insertions, deletions and replacements turn one list of words into the other."""
     if edits == 0 or one == other:
@@ -118,7 +124,7 @@ def _near_repeats(lines: DataFrame, max_edits: int, min_words: int) -> DataFrame
     """The ``text_id`` of each distinct line that comes within ``max_edits`` of an earlier one."""
     postings = map_with_counts(
         lines.select("text_id", "size", "text"),
-        lambda block: _variants(block, max_edits, min_words).key,
+        partial(_variant_keys, max_edits=max_edits, min_words=min_words),
         partial(_shared_variants, max_edits=max_edits, min_words=min_words),
         _POSTINGS,
         expected_keys=F.pow(F.col("size") / BYTES_PER_WORD, max(max_edits, 1)) / math.factorial(max_edits),
@@ -136,6 +142,19 @@ def _near_repeats(lines: DataFrame, max_edits: int, min_words: int) -> DataFrame
     return pairs.where(is_near("later_text", "earlier_text")).select(F.col("later").alias("text_id"))
 
 
+def _cut(texts: pa.Array, originals: pa.Array) -> pa.StructArray:
+    """Keep the blank lines of each text, and those that its list of ``originals`` numbers."""
+    counts, removals, rests = [], [], []
+    for text, numbers in zip(texts.cast(pa.large_binary()).to_pylist(), originals.to_pylist(), strict=True):
+        lines, kept = [] if text is None else text.split(b"\n"), set(numbers or ())
+        removed = {number for number, line in enumerate(lines) if number not in kept and line.strip()}
+        counts.append(len(lines))
+        removals.append(sorted(removed))
+        rests.append(b"\n".join(line for n, line in enumerate(lines) if n not in removed) if removed else text)
+    columns = pa.array(counts, pa.int32()), pa.array(removals, pa.list_(pa.int32())), pa.array(rests, pa.binary())
+    return pa.StructArray.from_arrays([*columns[:2], columns[2].view(pa.string())], _RESULTS)
+
+
 def remove_repeated_lines(
     docs: DataFrame, max_edits: int = 1, min_words: int = 8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -156,31 +175,17 @@ def remove_repeated_lines(
     document = F.struct(
         F.isnull(id_col).alias("lacks_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash")
     )
-    all_lines = F.split(text_col, "\n")
-
-    def has_words(line: Column) -> Column:
-        return line.rlike(r"[^\x20\x09-\x0D]")
-
     with workspace(docs.sparkSession, "lines") as keep:
-        placed = F.transform(all_lines, lambda line, number: F.struct(number.alias("number"), line.alias("text")))
-        lines = docs.select(document.alias("document"), placed.alias("lines"))
-        lines = lines.select("document", F.inline_outer("lines")).where(has_words(F.col("text")))
+        lines = docs.select(document.alias("document"), F.col(text_col).alias("whole"))
+        lines = lines.select("document", F.posexplode(F.split("whole", "\n")).alias("number", "text"))
+        lines = lines.where(F.ltrim("text", F.lit(string.whitespace)) != "")
         lines = distinct_texts(lines, F.min(F.struct("document", "number")).alias("place"))
         originals = lines.join(_near_repeats(lines, max_edits, min_words), "text_id", "left_anti")
-        survivors = keep(originals.groupBy("place.document").agg(F.collect_list("place.number").alias("kept")))
-
-    def columns(found: Column) -> dict[str, Column]:
-        nothing = F.array().cast("array<int>")
-        worded = F.array_compact(F.transform(all_lines, lambda line, number: F.when(has_words(line), number)))
-        removed = F.array_except(F.coalesce(worded, nothing), F.coalesce(found.kept, nothing))
-        return {"n_lines": F.coalesce(F.array_size(all_lines), F.lit(0)), "removed_lines": removed}
-
-    @F.arrow_udf("string")
-    def without(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        def rest(text: str, numbers: set[int]) -> str:
-            return "\n".join(line for number, line in enumerate(text.split("\n")) if number not in numbers)
+        survivors = keep(originals.groupBy("place.document").agg(F.collect_list("place.number").alias("originals")))
 
-        rows = zip(texts, removed.to_pylist(), strict=True)
-        return pa.array((rest(text.as_py(), set(gone)) if gone else text.as_py() for text, gone in rows), pa.string())
+    @F.arrow_udf("n_lines int, removed_lines array<int>, kept_text string")
+    def cut(texts: pa.Array, originals: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_cut(texts[part], originals[part]) for part in slices(texts)])
 
-    return attach(docs, document, survivors, columns).withColumn("kept_text", without(text_col, "removed_lines"))
+    results = attach(docs, document, survivors, lambda found: {"kept_text": cut(text_col, found.originals)})
+    return with_fields(results, F.col("kept_text"), *_RESULTS)
