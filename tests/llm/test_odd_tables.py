@@ -47,7 +47,7 @@ OPERATORS = {
         lambda score: score > 0.5,
     ),
     "language": (
-        lambda docs: train_language_model(docs.withColumn("lang", F.expr("if(doc_id = 5, 'x', 'y')"))).identify(docs),
+        lambda docs: train_language_model(docs.withColumn("lang", F.expr("if(doc_id > 4, 'x', 'y')"))).identify(docs),
         "lang_pred",
         lambda language: language == "x",
     ),
