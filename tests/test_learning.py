@@ -172,24 +172,25 @@ def test_matching_tells_a_cause_from_a_channel_that_only_meets_keen_users(spark)
     assert email.incremental_low < 0 < search.incremental_low
 
 
-@pytest.mark.parametrize("effect", [0.0, 0.15])
-def test_buyers_having_less_time_to_meet_a_channel_is_not_taken_for_an_effect(spark, tmp_path, effect):
+@pytest.mark.parametrize("email_works", [False, True])
+def test_buyers_having_less_time_to_meet_a_channel_is_not_taken_for_an_effect(spark, tmp_path, email_works):
+    # Ten users make each journey, and three of them order after 1, 7 and 15 days whatever they have met.
     rng, events, orders = np.random.default_rng(7), [touch("unset", datetime(1970, 1, 1))], []
-    for user in map(str, range(20_000)):
-        start, count = rng.uniform(0, 14), rng.integers(1, 9)
+    for journey in range(2000):
+        start, count, users = rng.uniform(0, 14), rng.integers(1, 9), [f"{journey} {copy}" for copy in range(10)]
         touches = list(zip([0, *rng.uniform(0, 20, count - 1)], rng.choice(CHANNELS, count).tolist(), strict=True))
-        events += [touch(user, at(start + delay), channel) for delay, channel in touches]
-        if rng.random() < 0.3:
-            orders.append(order(user, at(start + rng.uniform(0, 20))))
-        elif rng.random() < effect and any(delay <= 3 and channel == "email" for delay, channel in touches):
-            orders.append(order(user, at(start + 10), 1.0))
+        events += [touch(user, at(start + delay), channel) for user in users for delay, channel in touches]
+        orders += [order(user, at(start + delay)) for user, delay in zip(users, (1, 7, 15))]
+        if email_works and any(delay <= 3 and channel == "email" for delay, channel in touches):
+            orders.append(order(users[-1], at(start + 10), 1.0))
     data_dir = write_folder(tmp_path, {"raw_events": events, "conversions": orders})
     rows = channel_incrementality(spark, data_dir).collect()
     assert {row.channel for row in rows} == set(PAID_CHANNELS)
     for row in rows:
         caused = sum(value == 1.0 for *_, value in orders) if row.channel == "email" else 0
+        assert row.incremental_conversions == pytest.approx(caused, abs=1e-6)
         assert row.incremental_low < caused < row.incremental_high < row.incremental_low + 350
-        assert (row.matched_users, row.undated_users) == (row.exposed_users, row.channel == "email")
+        assert row.matched_users < 0.7 * row.exposed_users and row.undated_users == (row.channel == "email")
 
 
 def twenty_days(spark, *more_orders):

@@ -4,9 +4,11 @@ Every user is described by an opening window of the same length, and only the or
 who buy early would have had less time to meet a channel, and every channel would seem to put buyers off.
 
 Users who met a channel in the window are compared with users who did not but are otherwise alike: they began in the
-same week on the same device, met the same other channels, and took about as many steps in those. A direct visit is no
-marketing, so users who met nothing but the channel are compared with those who came by themselves. This removes the
+same week on the same device, met the same other channels, and took about as many steps in those. This removes the
 differences that the log shows. Unlike an experiment, it cannot remove those that it does not, such as intent.
+
+Nobody is like a user who met nothing but the channel, since without it they would not be in the log. The channel is
+taken to have caused the same share of their orders as of the matched users' orders.
 """
 
 from __future__ import annotations
@@ -45,13 +47,12 @@ def _openings(models: Models, opening_hours: int) -> DataFrame:
 
 def _strata(profiles: DataFrame) -> DataFrame:
     """For each paid channel and kind of user, the exposed and the control users with their converters."""
-    direct = 1 << CHANNEL_GROUPS.index("direct")
     each_channel = stacked(
         {
             "channel": quoted(channel),
             "is_exposed": f"steps_{channel} > 0",
-            "other_channels": f"({CHANNEL_SET}) & ~{1 << CHANNEL_GROUPS.index(channel) | direct}",
-            "other_steps": f"ceil(log2(total_steps - steps_{channel} - steps_direct))",
+            "other_channels": f"({CHANNEL_SET}) & ~{1 << CHANNEL_GROUPS.index(channel)}",
+            "other_steps": f"ceil(log2(total_steps - steps_{channel}))",
         }
         for channel in PAID_CHANNELS
     )
@@ -85,28 +86,30 @@ def channel_incrementality(spark: SparkSession, source: Source, opening_hours: i
     """Estimate the later orders that each paid channel caused among the users who met it in their first hours.
 
     ``incremental_conversions``, with its 95% range, is how many more of the ``matched_users`` converted than
-    their controls predict. ``lift`` is that per matched user, and ``naive_lift`` the same without any matching.
+    their controls predict, scaled up to the converters among all ``exposed_users``. ``lift`` is that per exposed user,
+    and ``naive_lift`` the same without any matching.
     Exposed users who cannot be judged are counted apart: ``early_buyers`` ordered within the ``opening_hours``, and
     ``undated_users`` have no touch with a usable time.
     """
     matched = "FILTER (WHERE controls > 0)"
+    scale = f"coalesce(try_divide(sum(exposed_converters), sum(exposed_converters) {matched}), 1)"
     sums = named(
         exposed_users="sum(exposed)",
         matched_users=f"coalesce(sum(exposed) {matched}, 0)",
         matched_converters=f"coalesce(sum(exposed_converters) {matched}, 0)",
         early_buyers="sum(early_buyers)",
         undated_users="sum(undated_users)",
-        expected_converters="sum(expected)",
-        std_error="sqrt(sum(variance))",
+        caused=f"(sum(exposed_converters) {matched} - sum(expected)) * {scale}",
+        std_error=f"sqrt(sum(variance)) * {scale}",
         exposed_rate="try_divide(sum(exposed_converters), sum(exposed))",
         control_rate="try_divide(sum(control_converters), sum(controls))",
     )
-    excess = "if(matched_users > 0, matched_converters - expected_converters, NULL)"
+    excess = "if(matched_users > 0, caused, NULL)"
     effects = named(
         incremental_conversions=excess,
         incremental_low=f"{excess} - {_Z_95}D * std_error",
         incremental_high=f"{excess} + {_Z_95}D * std_error",
-        lift=f"try_divide({excess}, matched_users)",
+        lift=f"try_divide({excess}, exposed_users)",
         naive_lift="exposed_rate - control_rate",
     )
     channels = _matched(_strata(_openings(Models.of(spark, source), opening_hours))).groupBy("channel").agg(*sums)

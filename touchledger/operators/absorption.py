@@ -81,7 +81,7 @@ def _solved(shares: DataFrame) -> DataFrame:
     links = shares.selectExpr("origin", "nvl(target, origin) AS target", "if(target IS NULL, NULL, share) AS share")
     heavy, sweeps = find_heavy_keys(links, "target"), range(_SWEEPS)
     differences = [f"(r{sweep} - r{sweep + 1})" for sweep in sweeps] + [f"r{_SWEEPS}"]
-    products = [f"sum({one} * {other})" for one in differences for other in differences]
+    products = [f"nvl(sum({one} * {other}), 0)" for one in differences for other in differences]
     states = shares.where("target IS NULL").selectExpr("origin AS state", "share AS direct", "share AS probability")
     while True:
         states = _swept(states, links, heavy, "probability", "r0").withColumn("r0", F.expr("direct + r0 - probability"))
