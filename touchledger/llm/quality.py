@@ -28,6 +28,7 @@ WORD_GRAMS = (1, 2, 3)
 CHARACTER_GRAMS = (2, 3, 4)
 # The first rows of the table: no n-gram, the end of a text, and a repeat of each length of word n-gram.
 _NOTHING, _END, _RESERVED = 0, 1, 2 + len(WORD_GRAMS)
+_STEPS_AHEAD = 32
 
 
 @dataclass(frozen=True)
@@ -149,21 +150,22 @@ def _descend(texts: pa.Array, labels: np.ndarray, training: Training) -> Quality
     limit = 1 / training.dimensions
     vectors = random.uniform(-limit, limit, (training.buckets, training.dimensions)).astype(np.float32)
     weights, bias = np.zeros((2, training.dimensions), np.float32), np.zeros(2, np.float32)
-    bags = list(_bags(texts, training.buckets))
-    if not bags:
+    if not len(texts):
         return QualityModel(vectors, weights, bias)
 
-    # A mean over thousands of n-grams hardly moves when each takes its share of a step, so theirs is scaled up.
-    boost = 1 / float(np.median([shares @ shares for _, shares in bags]))
-    epochs = max(training.epochs, math.ceil(training.min_steps / len(bags)))
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
-    for example, rate in zip(order, np.linspace(training.learning_rate, 0, len(order)).tolist(), strict=True):
-        rows, shares = bags[example]
+    epochs = max(training.epochs, math.ceil(training.min_steps / len(texts)))
+    order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
+    # The n-grams take several times the memory of their texts, so they are made anew for a few steps at a time.
+    steps = np.array_split(order, math.ceil(len(order) / _STEPS_AHEAD))
+    bags = (bag for examples in steps for bag in _bags(texts.take(examples), training.buckets))
+    rates = np.linspace(training.learning_rate, 0, len(order)).tolist()
+    for example, (rows, shares), rate in zip(order, bags, rates, strict=True):
         used = vectors.take(rows, axis=0)
         mean = shares @ used
         error = _softmax(weights @ mean + bias)
         error[labels[example]] -= 1
-        vectors[rows] = used - np.outer(shares, rate * min(boost, 1 / (shares @ shares)) * (error @ weights))
+        # A mean of thousands of vectors hardly moves when each takes its share of a step, so theirs is scaled up.
+        vectors[rows] = used - np.outer(shares, rate / (shares @ shares) * (error @ weights))
         weights -= rate * np.outer(error, mean)
         bias -= rate * error
     return QualityModel(vectors, weights, bias)
