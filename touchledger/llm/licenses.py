@@ -95,8 +95,9 @@ def _candidates(texts: DataFrame, catalogue: DataFrame, bands: int) -> DataFrame
 
 
 def _verified(texts: DataFrame, candidates: DataFrame, catalogue: DataFrame, min_containment: float) -> DataFrame:
-    """The ``match`` of each stretch that holds enough of its template's shingles."""
-    stretches = _with_words(texts.join(candidates, "digest")).select("digest", "words", F.inline("stretches"))
+    """The ``match`` of each stretch that holds enough of its template's shingles. Copies are verified once."""
+    suspects = texts.dropDuplicates(["digest"]).join(candidates, "digest")
+    stretches = _with_words(suspects).select("digest", "words", F.inline("stretches"))
     first, last = F.greatest("first", F.lit(0)).cast("int"), F.least("last", F.size("words") - 2).cast("int")
     stretches = stretches.select(
         "digest", "template", first.alias("first"), F.transform(F.sequence(first, last), _shingle).alias("found")
