@@ -30,7 +30,8 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not():
     rng = np.random.default_rng(1)
     one, noise = unit(rng.normal(size=(1000, 48))), rng.normal(size=(1000, 48))
     other = 0.98 * one + np.sqrt(1 - 0.98**2) * unit(noise - (noise * one).sum(1, keepdims=True) * one)
-    first, second = (LatticeIndex().cells(vectors, np.zeros(1000, np.int64), 0.98) for vectors in (one, other))
+    index, groups = LatticeIndex(), np.zeros(1000, np.int64)
+    first, second = (index.cells(*index.locate(vectors, groups, 0.98)) for vectors in (one, other))
 
     def meeting(a, b):
         return ((a == b[:, :, :1]) | (b == a[:, :, :1])).any((1, 2)).mean()
@@ -39,6 +40,13 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not():
     assert meeting(first, second[::-1]) <= 0.002
 
 
+@pytest.mark.parametrize("probes", [0, 5])
+def test_all_cells_of_a_vector_differ_and_no_other_group_has_them(probes):
+    index, twice = LatticeIndex(probes=probes), unit(np.ones((2, 16)))
+    cells = index.cells(*index.locate(twice, np.array([0, 1 << 40]), 0.98))
+    assert cells.shape == (2, index.tables, probes + 1) and len(np.unique(cells)) == cells.size
+
+
 @pytest.mark.parametrize("tile_side", [512, 16])
 def test_links_equal_those_of_all_pairs(spark, monkeypatch, tile_side):
     monkeypatch.setattr(lattice, "_TILE_SIDE", tile_side)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import combinations, pairwise, product
 
 import numpy as np
@@ -43,6 +43,7 @@ def nearest_e8(points: np.ndarray) -> np.ndarray:
     return np.where(is_nearer, whole, half)
 
 
+@cache
 def e8_roots() -> np.ndarray:
     """The 240 steps from an E8 point to those whose cells share a wall with its own."""
     whole = [a * one + b * other for one, other in combinations(np.eye(8), 2) for a, b in product((-1, 1), repeat=2)]
@@ -65,26 +66,36 @@ class LatticeIndex:
     spread: float = 0.11
     seed: int = 0
 
-    def cells(self, units: np.ndarray, groups: np.ndarray, min_cosine: float) -> np.ndarray:
-        """For each unit vector and table, the keys of its own and then its visited cells. Groups share no key."""
+    def _weights(self) -> np.ndarray:
+        """A key is linear in the cell's coordinates until it is mixed, so a step to a neighbour is one addition."""
+        return np.random.default_rng([self.seed, 1]).integers(-(1 << 63), 1 << 63, (self.tables, self.blocks, 8))
+
+    def locate(self, units: np.ndarray, groups: np.ndarray, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each unit vector and table, the key of its home and the numbers of the nearest walls of that cell.
+
+        Groups share no key. The two take about a third of the space of the ``cells`` that follow from them.
+        """
         random = np.random.default_rng(self.seed)
         shape = (self.tables, self.blocks, 8)
         scale = self.spread / np.sqrt(max(2 - 2 * min_cosine, 1e-8))
         points = (units @ random.normal(0, scale, (units.shape[1], np.prod(shape)))).reshape(-1, *shape)
         points += random.uniform(0, 2, shape)
         homes, roots = nearest_e8(points), e8_roots()
+        keys = ((2 * homes).astype(np.int64) * self._weights()).sum((2, 3)) + groups[:, None] + np.arange(self.tables)
 
-        # A key is linear in the cell's coordinates until it is mixed, so a step to a neighbour is one addition.
-        weights = random.integers(-(1 << 63), 1 << 63, shape)
-        home_keys = ((2 * homes).astype(np.int64) * weights).sum((2, 3)) + groups[:, None] + np.arange(self.tables)
-        steps = (weights @ (2 * roots.T).astype(np.int64)).reshape(1, self.tables, -1)
         leaning = ((points - homes).reshape(-1, 8) @ roots.T).reshape(len(units), self.tables, -1)
-        keys = [home_keys[..., None]]
-        for _ in range(self.probes):
-            wall = leaning.argmax(-1, keepdims=True)
-            np.put_along_axis(leaning, wall, -np.inf, -1)
-            keys.append(keys[0] + np.take_along_axis(steps, wall, -1))
-        return mix(np.concatenate(keys, -1).view(np.uint64)).view(np.int64)
+        walls = np.empty((*keys.shape, self.probes), np.int16)
+        for probe in range(self.probes):
+            walls[..., probe] = leaning.argmax(-1)
+            np.put_along_axis(leaning, walls[..., probe, None], -np.inf, -1)
+        return keys, walls
+
+    def cells(self, homes: np.ndarray, walls: np.ndarray) -> np.ndarray:
+        """For each located vector and table, the keys of its own cell and then of those behind its walls."""
+        homes = homes.reshape(-1, self.tables, 1)
+        steps = (self._weights() @ (2 * e8_roots().T).astype(np.int64)).reshape(1, self.tables, -1)
+        visited = homes + np.take_along_axis(steps, walls.reshape(len(homes), self.tables, self.probes), -1)
+        return mix(np.concatenate([homes, visited], -1).view(np.uint64)).view(np.int64)
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -92,6 +103,10 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1, keepdims=True))[1])
 
 
+def _row_lists(values: np.ndarray) -> pa.ListArray:
+    return lists(values.ravel(), np.full(len(values), np.prod(values.shape[1:])))
+
+
 def _hashed(batches: Iterator[pa.RecordBatch], index: LatticeIndex, min_cosine: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         dimensions = batch["vector"].value_lengths().to_numpy()
@@ -101,13 +116,18 @@ def _hashed(batches: Iterator[pa.RecordBatch], index: LatticeIndex, min_cosine:
                 chunk = alike.slice(start, _CHUNK_VECTORS)
                 vectors = _scaled(flattened(chunk["vector"])[0].reshape(-1, dimension).astype(np.float64))
                 units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-                cells = index.cells(units, chunk["group_hash"].to_numpy(), min_cosine)
-                yield chunk.append_column("cells", lists(cells.ravel(), np.full(len(chunk), cells[0].size)))
+                homes, walls = index.locate(units, chunk["group_hash"].to_numpy(), min_cosine)
+                yield chunk.append_column("homes", _row_lists(homes)).append_column("walls", _row_lists(walls))
 
 
 def _tiles(points: DataFrame, index: LatticeIndex) -> DataFrame:
     """The vectors of each cell where two meet, copied so that a visitor finds each resident in exactly one tile."""
-    visits = points.select("node", F.posexplode("cells").alias("visit", "cell")).select(
+
+    @F.arrow_udf("array<long>")
+    def cells(homes: pa.Array, walls: pa.Array) -> pa.Array:
+        return _row_lists(index.cells(flattened(homes)[0], flattened(walls)[0]))
+
+    visits = points.select("node", F.posexplode(cells("homes", "walls")).alias("visit", "cell")).select(
         "node",
         "cell",
         F.expr(f"visit div {index.probes + 1} AS table_no"),
@@ -117,8 +137,8 @@ def _tiles(points: DataFrame, index: LatticeIndex) -> DataFrame:
     crowds = crowds.where("visitors > 1 AND residents > 0").selectExpr(
         "cell", f"ceil(visitors / {_TILE_SIDE}) AS n_rows", f"ceil(residents / {_TILE_SIDE}) AS n_columns"
     )
-    payload = ("node", "copies", "vector", "cells")
-    visits = visits.join(stored(crowds, "crowds"), "cell").join(points.select(*payload), "node")
+    payload = ("node", "copies", "vector", "homes", "walls")
+    visits = stored(visits.join(stored(crowds, "crowds"), "cell"), "visits").join(points.select(*payload), "node")
     visits = visits.withColumns(
         {"row": F.expr("pmod(xxhash64(node), n_rows)"), "column": F.expr("pmod(xxhash64(node), n_columns)")}
     )
@@ -181,7 +201,7 @@ def _tile_links(batches: Iterator[pa.RecordBatch], index: LatticeIndex, min_cosi
         nodes, copies, tables, is_visitor, is_resident = (
             np.asarray(batch[name]) for name in ("node", "copies", "table_no", "is_visitor", "is_resident")
         )
-        cells = flattened(batch["cells"])[0].reshape(len(batch), index.tables, -1)
+        cells = index.cells(flattened(batch["homes"])[0], flattened(batch["walls"])[0])
         values, dimensions = flattened(batch["vector"])
         value_at, found = bounds_of(dimensions), []
         for start, end in pairwise(bounds.tolist()):
@@ -233,7 +253,7 @@ def group_near_embeddings(
             F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("id").alias("first_id")
         )
         distinct = distinct.withColumn("node", F.monotonically_increasing_id())
-        schema = f"{distinct.schema.toNullable().toDDL()}, cells array<long>"
+        schema = f"{distinct.schema.toNullable().toDDL()}, homes array<long>, walls array<short>"
         points = stored(distinct.mapInArrow(partial(_hashed, index=index, min_cosine=min_cosine), schema), "points")
 
         tiles = _tiles(points, index).repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "node")
