@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 import pytest
 
 from tests.support import assert_same_rows, by_sql, day, models_of, rows_of, stopping_at_commit
 from tests.test_cli import command
 from tests.test_feeds import CORRECTIONS, RAW
-from touchledger.plans.build import MODEL_LAYERS
+from touchledger.models.lineage import Models
+from touchledger.plans.build import MODEL_LAYERS, build_all_models
 from touchledger.plans.export import export_dashboard_files
-from touchledger.plans.feeds import corrected
-from touchledger.plans.load import load_ad_spend_csv
+from touchledger.plans.feeds import FEEDS, corrected, merge_spend_restatements
+from touchledger.plans.load import load_ad_spend_csv, load_all_csv_files
 from touchledger.plans.refresh import incremental_roas_refresh
 from touchledger.sources.tables import small_frame
 from touchledger.sources.warehouse import Publication, Warehouse
@@ -71,6 +74,36 @@ def test_a_refresh_leaves_the_published_models_current(spark):
     assert rows_of(warehouse.table("raw", "conversions"), "user_id") == [("calm",), ("late",)]
 
 
+def test_a_refresh_goes_on_from_loaded_files_and_their_build(spark):
+    lines = [
+        (f"{table}.csv", number, table, ",".join("" if value is None else str(value) for value in row))
+        for table, rows in RAW.items()
+        for number, row in enumerate(rows, 2)
+    ]
+    warehouse, corrections = Warehouse(spark), models_of(spark, **CORRECTIONS)
+    loaded = load_all_csv_files(spark, models_of(spark, landing_lines=lines), warehouse)
+    assert sum(row.loaded_rows for row in loaded.collect()) == len(lines)
+    build_all_models(spark, warehouse.store.path, warehouse)
+    feeds_alone = Models.from_frames(**{feed.name: corrections.raw(feed.name) for feed in FEEDS})
+    incremental_roas_refresh(spark, feeds_alone, warehouse=warehouse, days_per_batch=7)
+    afresh = corrected(spark, models_of(spark, **RAW, **CORRECTIONS))
+    for name, layer in MODEL_LAYERS.items():
+        assert_same_rows(warehouse.table(layer, name), afresh[name])
+
+
+@pytest.mark.usefixtures("either_size")
+def test_a_restated_bill_wins_over_files_loaded_before_and_after_it(spark):
+    warehouse = Warehouse(spark)
+    load_ad_spend_csv(spark, bill(spark, 5), warehouse)
+    restated = [(1, datetime(2025, 2, 1), date(2025, 1, 27), "email", "a", 6.0, 1)]
+    merge_spend_restatements(spark, models_of(spark, spend_restatements=restated), warehouse=warehouse)
+    late = [("late.csv", n, "ad_spend", f"2025-01-27,email,{name},{n},1") for n, name in ((2, "A"), (3, "b"))]
+    for _ in range(2):
+        table = load_ad_spend_csv(spark, models_of(spark, landing_lines=late), warehouse)
+        assert rows_of(table, "spend_usd", "file_name") == [(3.0, "late.csv"), (6.0, None)]
+        assert rows_of(warehouse.table("raw", "ad_spend"), "campaign", "spend_usd") == [("a", 6.0), ("b", 3.0)]
+
+
 def test_the_published_export_holds_only_the_files_of_the_last_run(spark):
     warehouse = Warehouse(spark)
     for days in ((0, 40), (1,)):

@@ -15,7 +15,6 @@ from touchledger.models import marts, staging
 from touchledger.models.lineage import JOURNEY_TABLE, REPORT_MART, REVENUE_MART, Models, Source
 from touchledger.models.touchpoints import TOUCHPOINT_COLUMNS
 from touchledger.plans import load
-from touchledger.plans.feeds import FEEDS
 from touchledger.quality.schema_tests import run_schema_tests
 from touchledger.sources.schemas import RAW_TABLES
 from touchledger.sources.scratch import scratch_scope
@@ -59,18 +58,9 @@ MODEL_LAYERS = {view.name: STAGING for view in staging.STAGING_MODELS} | {m.name
 _CONTROL_COLUMNS = ("touchpoint_position", "revenue_linear", "session_duration_seconds", "order_value", "spend_usd")
 
 
-def _publish_raw(warehouse: Warehouse, table: str) -> None:
-    """Publish a raw table of the warehouse's own, which either a feed or the CSV load maintains."""
-    (feed,) = (feed for feed in FEEDS if feed.table == table)
-    if feed.id in warehouse.store.schema(table).names:
-        warehouse.follow(feed.publication)
-    else:
-        warehouse.publish_appended(RAW, table, load.DESCRIPTIONS[table])
-
-
 def _attach_raw(warehouse: Warehouse, data_dir: str, table: str) -> None:
     if table in warehouse.store:
-        _publish_raw(warehouse, table)
+        load.publish_raw(warehouse, table)
     else:
         warehouse.publish_files(RAW, table, table_path(data_dir, table), RAW_TABLES[table], load.DESCRIPTIONS[table])
 
@@ -95,7 +85,7 @@ def _build_table(warehouse: Warehouse, model: TableModel, models: Models, run_id
 def publish_stored(warehouse: Warehouse) -> None:
     """Enter a built warehouse that holds its own raw tables in the catalog again, as a new catalog needs."""
     for view in staging.STAGING_MODELS:
-        _publish_raw(warehouse, view.source)
+        load.publish_raw(warehouse, view.source)
         _publish_view(warehouse, view)
     warehouse.follow(*(model.publication for model in TABLE_MODELS))
 

@@ -1,6 +1,7 @@
 """Feeds that correct the raw tables after their load: new touches, changed orders and restated spend.
 
 Applying a batch looks at what is stored, so a replay adds nothing and the order of batches does not matter.
+A feed takes over a table that the CSV load has filled, and later files are added as if they had come first.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from touchledger.functions.columns import derived, named
 from touchledger.functions.names import tidy_name_sql
 from touchledger.models.lineage import Models, Source
 from touchledger.operators.skew import join_on, lookup_join
-from touchledger.plans.load import DESCRIPTIONS
 from touchledger.session import side_by_side
+from touchledger.sources.glossary import RAW_DESCRIPTIONS
 from touchledger.sources.schemas import RAW_TABLES
 from touchledger.sources.scratch import materialize, scratch_scope
 from touchledger.sources.store import Layout, Store
@@ -27,6 +28,8 @@ from touchledger.sources.warehouse import RAW, Publication, Warehouse, job_store
 
 log = logging.getLogger(__name__)
 
+_LOADED_FROM = "file_name"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -40,16 +43,21 @@ class Feed:
     @property
     def publication(self) -> Publication:
         """The stored table as SQL users see it, with the raw table's columns alone."""
-        return Publication(self.table, RAW, self.table, DESCRIPTIONS[self.table], tuple(RAW_TABLES[self.table].names))
+        columns = tuple(RAW_TABLES[self.table].names)
+        return Publication(self.table, RAW, self.table, RAW_DESCRIPTIONS[self.table], columns)
+
+    def maintains(self, store: Store) -> bool:
+        """Whether the store holds the table in the form that batches are applied to."""
+        return self.table in store and self.id in store.schema(self.table).names
 
     def _dated(self, deliveries: DataFrame) -> DataFrame:
         """Add ``delivered_on``. Scans skip files by a date, which they cannot do by a timestamp without a zone."""
         return deliveries.selectExpr("*", f"date({self.time}) AS delivered_on")
 
-    def _starting_rows(self, inputs: Models) -> DataFrame:
-        """The raw table in its stored form, in which rows that no delivery brought have a null ``id``."""
+    def _stored_form(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Raw rows and some ``extra`` columns as they are stored. No delivery brought them, so their ``id`` is null."""
         undelivered = f"bigint(NULL) AS {self.id}", f"cast(NULL AS timestamp_ntz) AS {self.time}"
-        return self._dated(inputs.raw(self.table).selectExpr(*undelivered, *RAW_TABLES[self.table].names))
+        return self._dated(rows.selectExpr(*undelivered, *RAW_TABLES[self.table].names, *extra))
 
     def _merge(self, store: Store, batch: DataFrame, applied: DataFrame | None) -> None:
         unseen = batch.distinct()
@@ -57,13 +65,23 @@ class Feed:
             unseen = unseen.join(applied.select(self.id), self.id, "left_anti")
         store.append(self.table, unseen)
 
-    def start(self, store: Store, inputs: Models) -> None:
-        """Store a copy of the raw table, for the batches to be applied to."""
-        rows = self._starting_rows(inputs)
+    def _replace(self, store: Store, rows: DataFrame) -> None:
         by_user = "user_id" in rows.columns
         store.lay_out(self.table, Layout.by_user(store.spark) if by_user else Layout.by_date("spend_date"))
         store.replace(self.table, rows)
 
+    def start(self, store: Store, inputs: Models) -> None:
+        """Store a copy of the raw table, for the batches to be applied to."""
+        self._replace(store, self._stored_form(inputs.raw(self.table)))
+
+    def take_over(self, store: Store) -> None:
+        """Make a table that the CSV load has filled ready for batches. Its records keep their file names."""
+        self._replace(store, self._stored_form(store.read(self.table), _LOADED_FROM))
+
+    def add_loaded(self, store: Store, records: DataFrame) -> None:
+        """Add the records of files that are loaded after the table was taken over."""
+        store.append(self.table, self._stored_form(records, _LOADED_FROM))
+
     def batch(self, inputs: Models, days: Sequence[date]) -> DataFrame:
         """The deliveries of some days."""
         return self._dated(inputs.raw(self.name)).where(F.col("delivered_on").isin(*days))
@@ -79,7 +97,10 @@ class Feed:
         if latest >= str(min(days)):
             applied = store.history(self.table).where(F.col("delivered_on") >= min(days))
         store.notes[note] = max(latest, str(max(days)))
-        self._merge(store, self.batch(inputs, days), applied)
+        batch = self.batch(inputs, days)
+        if _LOADED_FROM in store.schema(self.table).names:
+            batch = batch.withColumn(_LOADED_FROM, F.lit(None).cast("string"))
+        self._merge(store, batch, applied)
 
     def current(self, store: Store) -> DataFrame:
         """The stored table as the feed has left it."""
@@ -87,7 +108,7 @@ class Feed:
 
     def folded(self, inputs: Models) -> DataFrame:
         """What :meth:`current` gives after all deliveries, computed in one pass and without a store."""
-        return self._starting_rows(inputs).unionByName(self._dated(inputs.raw(self.name)).distinct())
+        return self._stored_form(inputs.raw(self.table)).unionByName(self._dated(inputs.raw(self.name)).distinct())
 
 
 @dataclass(frozen=True)
@@ -104,8 +125,8 @@ class ChangeFeed(Feed):
     def publication(self) -> Publication:
         return replace(super().publication, condition="NOT is_deleted")
 
-    def _starting_rows(self, inputs: Models) -> DataFrame:
-        return super()._starting_rows(inputs).withColumns(derived(**self.key, is_deleted="false"))
+    def _stored_form(self, rows: DataFrame, *extra: str) -> DataFrame:
+        return super()._stored_form(rows, *extra).withColumns(derived(**self.key, is_deleted="false"))
 
     def _winners(self, deliveries: DataFrame) -> DataFrame:
         changes = deliveries.withColumns(derived(**self.key, is_deleted=self.is_deletion))
@@ -122,11 +143,17 @@ class ChangeFeed(Feed):
             winners = join_on(winners, rivals, key, "left_anti", F.expr(f"rival >= {version}"), null_safe=True)
         store.upsert(self.table, winners, key)
 
+    def add_loaded(self, store: Store, records: DataFrame) -> None:
+        """Add the records of the keys that no delivery has changed; a change wins whichever of the two comes first."""
+        changed = store.history(self.table).where(F.col(self.id).isNotNull()).select(*self.key)
+        rows = self._stored_form(records, _LOADED_FROM)
+        store.append(self.table, lookup_join(rows, changed, tuple(self.key), "left_anti"))
+
     def current(self, store: Store) -> DataFrame:
         return store.read(self.table).where("NOT is_deleted")
 
     def folded(self, inputs: Models) -> DataFrame:
-        start = self._starting_rows(inputs)
+        start = self._stored_form(inputs.raw(self.table))
         winners = materialize(self._winners(self._dated(inputs.raw(self.name))), "winners")
         unchanged = lookup_join(start, winners.select(*self.key), tuple(self.key), "left_anti")
         return unchanged.unionByName(winners).where("NOT is_deleted")
@@ -203,6 +230,25 @@ def start_missing(store: Store, inputs: Models, feeds: Sequence[Feed]) -> None:
             side_by_side(store.spark, *[partial(feed.start, store, inputs) for feed in missing])
 
 
+def fed_store(
+    spark: SparkSession,
+    store_dir: str | None,
+    warehouse: Warehouse | str | None,
+    feeds: Sequence[Feed],
+    *publications: Publication,
+) -> Store:
+    """The :func:`job_store` of a job that applies ``feeds``, once they have taken over what the CSV load has filled."""
+    warehouse = warehouse and Warehouse.of(spark, warehouse)
+    store = job_store(spark, store_dir, warehouse, *publications)
+    loaded = [feed for feed in feeds if feed.table in store and not feed.maintains(store)]
+    if loaded:
+        with store.transaction():
+            side_by_side(spark, *[partial(feed.take_over, store) for feed in loaded])
+    if warehouse:
+        warehouse.follow(*(feed.publication for feed in feeds))
+    return store
+
+
 def _follow(source: Source, store: Store, feed: Feed, days_per_batch: int) -> DataFrame:
     inputs = Models.of(store.spark, source)
     start_missing(store, inputs, [feed])
@@ -218,7 +264,7 @@ def append_event_feed(
     warehouse: Warehouse | str | None = None,
 ) -> DataFrame:
     """Append each received touchpoint message to the stored raw events once, however late, and return the table."""
-    store = job_store(spark, store_dir, warehouse, EVENT_FEED.publication)
+    store = fed_store(spark, store_dir, warehouse, [EVENT_FEED])
     rows = _follow(source, store, EVENT_FEED, days_per_batch)
     return rows.select("message_id", *RAW_TABLES["raw_events"].names)
 
@@ -231,7 +277,7 @@ def merge_conversion_changes(
     warehouse: Warehouse | str | None = None,
 ) -> DataFrame:
     """Apply new orders, corrections, refunds and deletions to the stored conversions, and return the table."""
-    store = job_store(spark, store_dir, warehouse, CONVERSION_CHANGES.publication)
+    store = fed_store(spark, store_dir, warehouse, [CONVERSION_CHANGES])
     rows = _follow(source, store, CONVERSION_CHANGES, days_per_batch)
     return rows.selectExpr(*RAW_TABLES["conversions"].names, "change_id AS last_change_id")
 
@@ -244,6 +290,6 @@ def merge_spend_restatements(
     warehouse: Warehouse | str | None = None,
 ) -> DataFrame:
     """Upsert the ad platforms' new and restated daily figures into the stored spend, and return the table."""
-    store = job_store(spark, store_dir, warehouse, SPEND_RESTATEMENTS.publication)
+    store = fed_store(spark, store_dir, warehouse, [SPEND_RESTATEMENTS])
     rows = _follow(source, store, SPEND_RESTATEMENTS, days_per_batch)
     return rows.select(*RAW_TABLES["ad_spend"].names, "restatement_id")

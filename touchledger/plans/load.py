@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from touchledger.functions.columns import named, quoted
 from touchledger.models.lineage import Models, Source
 from touchledger.operators.skew import lookup_join
+from touchledger.plans.feeds import FEEDS
 from touchledger.session import side_by_side
 from touchledger.sources.csv_lines import LINE_COLUMNS, parse_lines, read_csv_folder
+from touchledger.sources.glossary import RAW_DESCRIPTIONS
 from touchledger.sources.schemas import RAW_TABLES
 from touchledger.sources.scratch import reusable
 from touchledger.sources.store import Store
@@ -24,14 +26,13 @@ from touchledger.sources.warehouse import RAW, Warehouse
 LOADED_FILES = "loaded_files"
 REJECTED_LINES = "rejected_lines"
 DESCRIPTIONS = {
-    "raw_events": "Marketing touchpoints as tracking reported them",
-    "conversions": "Whether, when and for how much each user ordered",
-    "ad_spend": "Spend and impressions as the ad platforms billed them",
+    **RAW_DESCRIPTIONS,
     LOADED_FILES: "Each delivered file that has been loaded, and what it gave",
     REJECTED_LINES: "Delivered lines that could not be read, and why",
 }
 
 _FILE = ("file_name", "target")
+_FEED_OF = {feed.table: feed for feed in FEEDS}
 
 
 def _new_lines(store: Store, lines: DataFrame, targets: Sequence[str]) -> DataFrame | None:
@@ -43,13 +44,22 @@ def _new_lines(store: Store, lines: DataFrame, targets: Sequence[str]) -> DataFr
     return None if all(target in store for target in targets) and new.isEmpty() else new
 
 
+def _add_records(store: Store, target: str, records: DataFrame) -> DataFrame:
+    """Add records to a raw table, through its feed if that has taken it over, and return them as written."""
+    if not _FEED_OF[target].maintains(store):
+        return store.append(target, records).rows
+    written = store.write(f"{target}_records", records).rows
+    _FEED_OF[target].add_loaded(store, written)
+    return written
+
+
 def _commit_lines(store: Store, lines: DataFrame, targets: Sequence[str]) -> None:
     data_lines = lines.where("line_no <> 1 AND line_text <> ''")
     parsed = {target: parse_lines(data_lines.where(f"target = '{target}'"), RAW_TABLES[target]) for target in targets}
 
     def append_records(target: str) -> DataFrame:
         accepted = parsed[target].where("reason IS NULL").select("file_name", "line_no", *RAW_TABLES[target].names)
-        records = store.append(target, accepted.distinct().drop("line_no")).rows
+        records = _add_records(store, target, accepted.distinct().drop("line_no"))
         return records.selectExpr("file_name", f"'{target}' AS target", "true AS is_loaded")
 
     def append_rejects() -> DataFrame:
@@ -67,6 +77,14 @@ def _commit_lines(store: Store, lines: DataFrame, targets: Sequence[str]) -> Non
         store.append(LOADED_FILES, all_files.groupBy(*_FILE).agg(*counts))
 
 
+def publish_raw(warehouse: Warehouse, table: str) -> None:
+    """Publish a raw table of the warehouse's own, which either a feed or the CSV load maintains."""
+    if table in _FEED_OF and _FEED_OF[table].maintains(warehouse.store):
+        warehouse.follow(_FEED_OF[table].publication)
+    else:
+        warehouse.publish_appended(RAW, table, DESCRIPTIONS[table])
+
+
 def load_lines(warehouse: Warehouse, lines: DataFrame, targets: Sequence[str] = tuple(RAW_TABLES)) -> None:
     """Load the files in ``lines`` that are meant for ``targets`` and not loaded yet, and publish the raw tables."""
     tables = (*targets, REJECTED_LINES, LOADED_FILES)
@@ -75,7 +93,7 @@ def load_lines(warehouse: Warehouse, lines: DataFrame, targets: Sequence[str] =
     if new is not None:
         _commit_lines(warehouse.store, new, targets)
     for table in tables:
-        warehouse.publish_appended(RAW, table, DESCRIPTIONS[table])
+        publish_raw(warehouse, table)
 
 
 def new_deliveries(spark: SparkSession, csv_dir: str, warehouse: Warehouse | str | None = None) -> Models:
@@ -91,19 +109,26 @@ def _loaded(spark: SparkSession, source: Source, warehouse: Warehouse | str | No
     return warehouse.store
 
 
+def _loaded_table(spark: SparkSession, source: Source, warehouse: Warehouse | str | None, target: str) -> DataFrame:
+    """The raw table after the load. Rows that a feed has delivered have no file name."""
+    store, feed = _loaded(spark, source, warehouse, target), _FEED_OF[target]
+    rows = feed.current(store) if feed.maintains(store) else store.read(target)
+    return rows.select("file_name", *RAW_TABLES[target].names)
+
+
 def load_raw_events_csv(spark: SparkSession, source: Source, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Load delivered touchpoint files and return the raw event table, each record with its file name."""
-    return _loaded(spark, source, warehouse, "raw_events").read("raw_events")
+    return _loaded_table(spark, source, warehouse, "raw_events")
 
 
 def load_conversions_csv(spark: SparkSession, source: Source, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Load delivered conversion files and return the raw conversion table, each record with its file name."""
-    return _loaded(spark, source, warehouse, "conversions").read("conversions")
+    return _loaded_table(spark, source, warehouse, "conversions")
 
 
 def load_ad_spend_csv(spark: SparkSession, source: Source, warehouse: Warehouse | str | None = None) -> DataFrame:
     """Load delivered spend files and return the raw spend table, each record with its file name."""
-    return _loaded(spark, source, warehouse, "ad_spend").read("ad_spend")
+    return _loaded_table(spark, source, warehouse, "ad_spend")
 
 
 def load_all_csv_files(spark: SparkSession, source: Source, warehouse: Warehouse | str | None = None) -> DataFrame:

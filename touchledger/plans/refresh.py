@@ -22,11 +22,11 @@ from touchledger.models.marts import REPORT_KEY, REVENUE_KEY
 from touchledger.models.touchpoints import TOUCHPOINT_COLUMNS, affected_users, pair_touches
 from touchledger.operators.groups import Groups
 from touchledger.plans.build import JOURNEYS, REPORT, REVENUE, TABLE_MODELS
-from touchledger.plans.feeds import CONVERSION_CHANGES, EVENT_FEED, FEEDS, SPEND_RESTATEMENTS, apply_batches
+from touchledger.plans.feeds import CONVERSION_CHANGES, EVENT_FEED, FEEDS, SPEND_RESTATEMENTS, apply_batches, fed_store
 from touchledger.session import side_by_side
 from touchledger.sources.scratch import reusable
 from touchledger.sources.store import Store, Written
-from touchledger.sources.warehouse import Warehouse, job_store
+from touchledger.sources.warehouse import Warehouse
 
 _CREDIT = ("converted_users", *REVENUES)
 
@@ -126,7 +126,7 @@ def incremental_roas_refresh(
     batch leaves the published tables current.
     """
     inputs = Models.of(spark, source)
-    store = job_store(spark, store_dir, warehouse, *(table.publication for table in (*FEEDS, *TABLE_MODELS)))
+    store = fed_store(spark, store_dir, warehouse, FEEDS, *(model.publication for model in TABLE_MODELS))
     _start(store, inputs)
     apply_batches(store, inputs, FEEDS, partial(_refresh, store, inputs), days_per_batch)
     return store.read(REPORT_MART)

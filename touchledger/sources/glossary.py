@@ -14,6 +14,12 @@ _CREDIT_RULES = {
     "u_shaped": "both ends take 40% and the touches between share 20%",
 }
 
+RAW_DESCRIPTIONS = {
+    "raw_events": "Marketing touchpoints as tracking reported them",
+    "conversions": "Whether, when and for how much each user ordered",
+    "ad_spend": "Spend and impressions as the ad platforms billed them",
+}
+
 MEANINGS = {
     "session_id": "The visit in which the touch happened",
     "user_id": "The visitor's anonymous id, compared exactly",
