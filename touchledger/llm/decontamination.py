@@ -138,9 +138,10 @@ def flag_contamination(
     item texts held) and, for the best covered item, ``item_id``, ``coverage`` and ``is_reparameterised``. Of items
     that tie, an unchanged one wins, and then the least id. A clean document has a null item and a coverage of 0.
 
-    Null and empty texts are clean, and texts of any length are searched whole. Items that are null or shorter than
-    five tokens match nothing. Repeated items count once, and repeated documents get equal results. With an empty
-    benchmark all documents are clean, and an empty table gives an empty one.
+    Null and empty texts are clean, and texts of any length are searched whole. Items that are null or shorter than five
+    tokens match nothing. Repeated items count once, and repeated documents get equal results. With an empty benchmark
+    all documents are clean, and an empty table gives an empty one. An input column named like a result is replaced; all
+    others pass through.
     """
     if window < _MIN_ITEM_TOKENS:
         raise ValueError(f"A window needs at least {_MIN_ITEM_TOKENS} tokens.")

@@ -176,10 +176,11 @@ def group_similar_documents(
     Adds ``n_shingles``, ``component_id`` (the least id that links reach, the document's own included) and ``kept``,
     which marks the one document that stands for its group.
 
-    A text of fewer words than a shingle is one shingle. A null or blank text has none, links with nothing and is
-    kept. Texts of any length are compared whole. A null id is never the least, so a group of only those has a null
+    A text of fewer words than a shingle is one shingle. A null or blank text has none, links with nothing and is kept.
+    Texts of any length are compared whole. A null id is never the least, so a group of only those has a null
     ``component_id``. Of texts with the same id, the one of lesser digest is kept. Rows equal in id and text get equal
-    results, and an empty table gives an empty one.
+    results, and an empty table gives an empty one. An input column named like a result is replaced; all others pass
+    through.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1.")

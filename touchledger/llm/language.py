@@ -124,8 +124,8 @@ class LanguageModel:
         """Add ``lang_pred``, the ``code_bits`` of the whole text in it, and as ``score`` its probability among all.
 
         A text that is null or has no letter is ``und`` with a score of 0 and null bits, and so is any text under a
-        model without languages. Of languages that tie, the first in the alphabet wins. Repeated rows get equal
-        results, and an empty table gives an empty one.
+        model without languages. Of languages that tie, the first in the alphabet wins. Repeated rows get equal results,
+        and an empty table gives an empty one. An input column named like a result is replaced; all others pass through.
         """
         fields = "lang_pred string, score double, code_bits double"
         result = F.struct(F.lit(UNDETERMINED), F.lit(0), F.lit(None)).cast(f"struct<{fields}>")

@@ -236,7 +236,8 @@ def group_near_embeddings(
 
     A vector that is null, empty or zero, holds a null or non-finite component, or has a null in ``within`` links with
     nothing. Equal vectors, repeated rows among them, always link with each other. A null id is never the least, so a
-    group of only those has a null ``component_id`` and is kept. An empty table gives an empty one.
+    group of only those has a null ``component_id`` and is kept. An empty table gives an empty one. An input column
+    named like a result is replaced; all others pass through.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1.")

@@ -143,10 +143,11 @@ def scan_licenses(
     marks and line breaks are ignored. A verbatim notice of three words escapes retrieval with ``miss_probability`` at
     most, and one with four words in a row intact with less than the square of that.
 
-    Adds ``has_license``, the sorted distinct ``licenses``, and ``license_matches`` with the ``start`` and ``end``
-    (word positions from 0, the end excluded), ``license`` and ``containment`` of each. Licenses that tie for the same
-    words are all reported. Null and empty texts have none, and texts of any length are scanned whole. Templates with
-    a null or fewer than three words are ignored. Repeated rows get equal results; an empty table gives an empty one.
+    Adds ``has_license``, the sorted distinct ``licenses``, and ``license_matches`` with the ``start`` and ``end`` (word
+    positions from 0, the end excluded), ``license`` and ``containment`` of each. Licenses that tie for the same words
+    are all reported. Null and empty texts have none, and texts of any length are scanned whole. Templates with a null
+    or fewer than three words are ignored. Repeated rows get equal results; an empty table gives an empty one. An input
+    column named like a result is replaced; all others pass through.
     """
     if not 0 < min_containment <= 1 or not 0 < miss_probability < 1:
         raise ValueError("min_containment and miss_probability must lie between 0 and 1.")

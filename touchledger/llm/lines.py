@@ -168,7 +168,7 @@ def remove_repeated_lines(
     Adds ``n_lines``, ``removed_lines`` (their numbers, from 0) and ``kept_text``. A null text has no lines and stays
     null. Lines and texts of any length are compared whole. Null ids come last, and different texts with one id are
     ordered by their hashes. Rows equal in id and text are one document and get equal results. An empty table gives an
-    empty one.
+    empty one. An input column named like a result is replaced; all others pass through.
     """
     if not 0 <= max_edits < min_words:
         raise ValueError("max_edits must be at least 0 and less than min_words.")

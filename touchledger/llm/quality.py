@@ -107,7 +107,7 @@ class QualityModel:
         """Add ``score``, the probability of label 1, which depends on the whole text and on nothing else.
 
         A null text scores as the empty one, which has an end and no other n-gram. Repeated rows get equal scores, and
-        an empty table gives an empty one.
+        an empty table gives an empty one. An input column named like a result is replaced; all others pass through.
         """
         # Mean and softmax layer are both linear, so each vector is reduced beforehand to its pull towards label 1.
         pulls = self.vectors.astype(np.float64) @ (self.weights[1] - self.weights[0])

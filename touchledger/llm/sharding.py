@@ -66,7 +66,8 @@ def assign_shards(
 
     A null text or group counts as the empty one, and ids may be null. Groups of equal size are taken in the order of
     their hashes, so the result follows from the rows and the number of shuffle partitions, not from the rows' order.
-    Repeated rows get a slot each, and an empty table gives an empty one.
+    Repeated rows get a slot each, and an empty table gives an empty one. An input column named like a result is
+    replaced; all others pass through.
     """
     if (n_shards is None) == (capacity is None) or (n_shards or capacity or 0) < 1 or row_overhead < 1:
         raise ValueError("Give either n_shards or capacity. That and row_overhead must be at least 1.")

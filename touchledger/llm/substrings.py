@@ -176,8 +176,9 @@ def remove_repeated_passages(
     lacks the removed words and the white space after each.
 
     A null text counts as empty, and one shorter than a window loses nothing. Texts of any length are searched whole.
-    Documents with equal ids, repeated rows among them, take nothing from each other. One with a null id loses
-    nothing and causes no loss. An empty table gives an empty one.
+    Documents with equal ids, repeated rows among them, take nothing from each other. One with a null id loses nothing
+    and causes no loss. An empty table gives an empty one. An input column named like a result is replaced; all others
+    pass through.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
