@@ -76,3 +76,21 @@ def test_a_saturated_bloom_filter_changes_nothing(spark, findings, monkeypatch):
 
 def test_an_empty_benchmark_flags_nothing(spark):
     assert not any(row.contaminated for row in flagged(spark, []).values())
+
+
+def test_a_passage_of_many_items_and_many_documents_is_matched_once(spark, monkeypatch):
+    match, excerpts = decontamination._consistent_matches, set()
+
+    def recording(excerpt_windows, item_windows):
+        excerpts.update(row.excerpt for row in excerpt_windows.collect())
+        return match(excerpt_windows, item_windows)
+
+    monkeypatch.setattr(decontamination, "_consistent_matches", recording)
+    monkeypatch.setattr(decontamination, "_MAX_FILTER_WORDS", 1)
+    rng, opening = Random(3), "read the passage below with care and choose the best answer"
+    items = [(n, f"{opening} {'q' * (n + 1)} {prose(rng, 30)}") for n in range(60)]
+    texts = [f"{prose(rng, n)} {opening} elsewhere {prose(rng, 20)}" for n in range(150)] + [items[17][1]]
+    benchmark = small_frame(spark, items, "item_id long, text string")
+    found = by_id(flag_contamination(documents(spark, enumerate(texts)), benchmark))
+    assert {n: (row.item_id, row.n_items) for n, row in found.items() if row.contaminated} == {150: (17, 1)}
+    assert len(excerpts) == 2

@@ -5,7 +5,9 @@ place an item at the same offset in a document form a match. It counts only if i
 of the item has become one value, and no two names have become the same.
 
 The corpus is read once and never shuffled. A Bloom filter of bounded size keeps nearly all windows that no item has
-out of the join; a benchmark too large for it lets more through, with the same result.
+out of the join; a benchmark too large for it lets more through, with the same result. Documents that agree in all
+they share with the benchmark are matched as one excerpt, so an instruction that opens thousands of items and stands
+in millions of documents meets each item once.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchledger.llm.arrays import bounds_of, chunks, hash_windows, lists, ranges
@@ -96,13 +98,25 @@ def _suspect_windows(
             yield _window_rows(digests, view, template, width, starts, hashes)
 
 
-def _consistent_matches(suspects: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """Each place where a text holds part of an item with consistent slots, and the item's tokens ``covered`` there."""
+def _excerpts(suspects: DataFrame, known_windows: DataFrame) -> DataFrame:
+    """The windows of each text that some item has too, placed from the first on. They decide which items it holds.
+
+    Each carries a 128-bit hash of all those of its text as ``excerpt``.
+    """
+    text, described = Window.partitionBy("digest"), ("view", "window", "position", "values")
+    shared = suspects.join(known_windows, ["view", "window"], "left_semi").select("digest", *described).distinct()
+    placed = shared.withColumn("position", F.col("position") - F.min("position").over(text))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *described)).over(text).alias(half) for half in ("high", "low"))
+    return placed.withColumn("excerpt", F.struct(*halves))
+
+
+def _consistent_matches(excerpt_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """Each place where an excerpt holds part of an item with consistent slots, and the item's tokens ``covered``."""
     items = item_windows.selectExpr(
         "view", "window", "digest AS item", "position AS item_position", "n_tokens", "slots", "values AS item_values"
     )
-    hits = suspects.drop("n_tokens", "slots").join(items, ["view", "window"])
-    matches = hits.groupBy("digest", "item", "view", "n_tokens", F.expr("position - item_position AS shift")).agg(
+    hits = excerpt_windows.join(items, ["view", "window"])
+    matches = hits.groupBy("excerpt", "item", "view", "n_tokens", F.expr("position - item_position AS shift")).agg(
         F.expr("array_distinct(flatten(collect_set(sequence(item_position, item_position + size(slots) - 1))))").alias(
             "covered"
         ),
@@ -149,23 +163,25 @@ def flag_contamination(
     with workspace(spark, "contamination") as keep:
         items = benchmark.groupBy(text_of("text").alias("text")).agg(F.min("item_id").alias("item_id"))
         windows = stored(_texts(items, "text").mapInArrow(partial(_item_windows, window=window), _WINDOWS), "items")
-        widths = dict(windows.groupBy(F.size("slots")).count().collect())
-        bloom = spark.sparkContext.broadcast(_bloom_filter(windows, sum(widths.values())))
+        known = stored(windows.select("view", "window", F.size("slots").alias("width")).distinct(), "known")
+        widths = dict(known.groupBy("width").count().collect())
+        bloom = spark.sparkContext.broadcast(_bloom_filter(known, sum(widths.values())))
         scan = partial(_suspect_windows, widths=sorted(widths), bloom=bloom)
-        matches = _consistent_matches(_texts(docs, text_col).mapInArrow(scan, _WINDOWS), windows)
+        excerpts = stored(_excerpts(_texts(docs, text_col).mapInArrow(scan, _WINDOWS), known), "excerpts")
+        matches = _consistent_matches(stored(excerpts.drop("digest").distinct(), "distinct_excerpts"), windows)
 
-        held = matches.groupBy("digest", "item", "view", "n_tokens").agg(
+        held = matches.groupBy("excerpt", "item", "view", "n_tokens").agg(
             F.expr("size(array_distinct(flatten(collect_set(covered)))) AS n_covered"),
             F.bool_or("is_changed").alias("is_changed"),
         )
         held = held.where((F.col("n_covered") >= min_tokens) | (F.col("n_covered") >= min_coverage * F.col("n_tokens")))
         held = stored(held, "held").join(items.select(digest("text").alias("item"), "item_id"), "item")
-        findings = keep(
-            held.groupBy("digest").agg(
-                F.count_distinct("item").alias("n_items"),
-                F.expr("min(struct(-n_covered / n_tokens AS lead, is_changed, item_id)) AS best"),
-            )
+        outcomes = held.groupBy("excerpt").agg(
+            F.count_distinct("item").alias("n_items"),
+            F.expr("min(struct(-n_covered / n_tokens AS lead, is_changed, item_id)) AS best"),
         )
+        findings = excerpts.where("position = 0").join(stored(outcomes, "outcomes"), "excerpt")
+        findings = keep(findings.select("digest", "n_items", "best").distinct())
 
     def columns(finding: Column) -> dict[str, Column]:
         return {
