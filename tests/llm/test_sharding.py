@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpora import documents, prose
-from tests.support import rows_of
+from tests.support import rows_of, settings
+from touchledger.llm import sharding
 from touchledger.llm.packing import pack_evenly, pack_to_capacity
 from touchledger.llm.sharding import assign_shards, write_shards
+from touchledger.session import HEAVY_KEY_ROWS
 
 
 def loads_of(placements, sizes):
@@ -73,6 +75,27 @@ def test_shards_are_even_and_hold_whole_groups_in_gapless_slots(spark):
     assert rows_of(reordered, "shard", "slot", "size", "doc_id", "text") == found
 
 
+def test_a_row_that_fills_half_the_table_is_numbered_in_small_parts(spark, monkeypatch):
+    part_offsets, part_sizes = sharding._part_offsets, []
+
+    def recording(rows, key):
+        offsets = part_offsets(rows, key)
+        part_sizes.extend(row["count"] for row in offsets.collect())
+        return offsets
+
+    monkeypatch.setattr(sharding, "_part_offsets", recording)
+    rng = Random(3)
+    rows = [(n, prose(rng, 9)) for n in range(200)] + [(None, "same")] * 300 + [(7, None)] * 60 + [(8, "same")]
+    rng.shuffle(rows)
+    with settings(spark, {HEAVY_KEY_ROWS: "40"}):
+        found = rows_of(assign_shards(documents(spark, rows), n_shards=4), "shard", "slot", "doc_id", "text")
+    counts = Counter(shard for shard, *_ in found)
+    assert [row[:2] for row in found] == [(shard, slot) for shard in range(4) for slot in range(counts[shard])]
+    assert Counter(row[2:] for row in found) == Counter(rows)
+    assert len({shard for shard, *_, text in found if text == "same"}) == 1
+    assert max(part_sizes) <= 40
+
+
 def test_written_shards_keep_to_their_capacity(spark, tmp_path):
     rng = Random(2)
     rows = [(n, prose(rng, rng.randrange(30))) for n in range(200)]

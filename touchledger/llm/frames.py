@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,10 +53,10 @@ def stored_in_buckets(rows: DataFrame, label: str, key: str, buckets: int) -> Da
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Free what the block stores when it ends, except the one result that it passes to the yielded function."""
-    path = scratch_path(spark, label)
+    """Free what the block stores when it ends, except the results that it passes to the yielded function."""
+    path, numbers = scratch_path(spark, label), count()
     with scratch_scope(spark):
-        yield lambda result: _write(result, path)
+        yield lambda result: _write(result, f"{path}-{next(numbers)}")
 
 
 def text_of(column: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchledger.llm.frames import attach, digest, stored, text_of, workspace
 from touchledger.llm.packing import pack_evenly, pack_to_capacity
-from touchledger.session import shuffle_partitions
+from touchledger.session import HEAVY_KEY_ROWS, shuffle_partitions, size_limit
 from touchledger.sources.tables import small_frame
 
 _SIZE_BITS = 16
@@ -32,6 +32,15 @@ def _part_offsets(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key, "part").count().withColumn("offset", running - F.col("count"))
 
 
+def _crowds(members: DataFrame, limit: int) -> list[int]:
+    """The values of ``order`` that over ``limit`` rows share, which no hash can tell apart.
+
+    At most one is reported for each shuffle partition, so one that is left out fills at most an average task.
+    """
+    counts = members.groupBy("order").count().where(F.col("count") > limit).orderBy(F.desc("count"), "order")
+    return [row.order for row in counts.take(shuffle_partitions(members.sparkSession))]
+
+
 def _assign_groups(members: DataFrame, n_shards: int | None, capacity: int | None) -> DataFrame:
     """The ``shard`` of each ``group``."""
     spark = members.sparkSession
@@ -66,36 +75,38 @@ def assign_shards(
 
     A null text or group counts as the empty one, and ids may be null. Groups of equal size are taken in the order of
     their hashes, so the result follows from the rows and the number of shuffle partitions, not from the rows' order.
-    Repeated rows get a slot each, and an empty table gives an empty one. An input column named like a result is
-    replaced; all others pass through.
+    Repeated rows get a slot each. Those repeated too often for one task are numbered by many, and take the last slots
+    of their shard in the order in which they were read. An empty table gives an empty one. An input column named like
+    a result is replaced; all others pass through.
     """
     if (n_shards is None) == (capacity is None) or (n_shards or capacity or 0) < 1 or row_overhead < 1:
         raise ValueError("Give either n_shards or capacity. That and row_overhead must be at least 1.")
     spark = docs.sparkSession
+    n_parts, limit = shuffle_partitions(spark), size_limit(spark, HEAVY_KEY_ROWS)
     group = digest(F.coalesce(F.col(group_col or text_col).cast("string"), F.lit("")))
     size = F.octet_length(text_of(text_col)).cast("long") + row_overhead
     order = F.xxhash64(id_col, text_col)
-    member = F.struct(
-        group.alias("group"),
-        size.alias("size"),
-        order.alias("order"),
-        F.pmod(order, shuffle_partitions(spark)).alias("part"),
-    )
+    part = F.pmod(order, n_parts)
+    member = F.struct(group.alias("group"), size.alias("size"), order.alias("order"), part.alias("part"))
+    # The column ``size`` carries the whole member through the shuffles, so that the text need not if nobody wants it.
+    rows, own = docs.withColumn("size", member), F.col("size")
 
     with workspace(spark, "shards") as keep:
-        members = stored(docs.select(member.alias("member")).select("member.*").drop("order"), "members")
+        members = stored(rows.select("size.*"), "members")
+        if crowds := _crowds(members, limit):
+            # Only its place in the input can set such a row apart. Storing the rows fixes that for all later steps.
+            dealt = own.withField("part", F.expr(f"{n_parts} + monotonically_increasing_id() div {limit}"))
+            crowded = keep(rows.where(own.order.isin(crowds)).withColumn("size", dealt))
+            rows = rows.where(~own.order.isin(crowds)).union(crowded)
+            members = members.where(~F.col("order").isin(crowds)).union(crowded.select("size.*"))
+        members = members.drop("order")
         members = stored(members.join(stored(_assign_groups(members, n_shards, capacity), "shards"), "group"), "placed")
         offsets = stored(_part_offsets(members, "shard"), "offsets")
         places = members.select("group", "part", "shard").distinct().join(offsets, ["shard", "part"])
         places = keep(places.select(F.struct("group", "part").alias("member"), "shard", "offset"))
 
-    # The column ``size`` carries the whole member through the shuffles, so that the text need not if nobody wants it.
-    own = F.col("size")
     placed = attach(
-        docs.withColumn("size", member),
-        own.dropFields("size", "order"),
-        places,
-        lambda place: {"shard": place.shard, "slot": place.offset},
+        rows, own.dropFields("size", "order"), places, lambda place: {"shard": place.shard, "slot": place.offset}
     )
     within_part = Window.partitionBy("shard", own.part).orderBy(own.order)
     return placed.withColumns({"size": own.size, "slot": F.col("slot") + F.row_number().over(within_part) - 1})
