@@ -10,7 +10,7 @@ from touchledger.attribution import identity, ledger, markov, robots, rules, sha
 from touchledger.estimates import sampling, sketches
 from touchledger.journeys import funnel, paths, roles, timing, users
 from touchledger.learning import channel_odds, half_lives, holdouts, incrementality, media_mix, scoring, segments
-from touchledger.plans import build, export, feeds, load, refresh, restate, workflows
+from touchledger.plans import build, erasure, export, feeds, load, refresh, restate, workflows
 from touchledger.quality import audits, freshness, profile, schema_tests
 from touchledger.reports import campaigns, channels, costs, maturity, months, trends
 from touchledger.streaming import credit, feed, traffic
@@ -30,6 +30,7 @@ _JOBS = (
     build.csv_to_roas_report,
     workflows.run_warehouse_steps,
     workflows.keep_catalog_current,
+    erasure.erase_deleted_users,
     export.export_dashboard_files,
     feeds.append_event_feed,
     feeds.merge_conversion_changes,

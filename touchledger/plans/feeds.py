@@ -134,6 +134,10 @@ class ChangeFeed(Feed):
         latest = named(winner=f"max(struct({self.time}, {self.id}, {', '.join(values)}))")
         return changes.groupBy(*self.key).agg(*latest).select(*self.key, "winner.*")
 
+    def deleted_keys(self, inputs: Models) -> DataFrame:
+        """The keys whose winning change of all deliveries is a deletion."""
+        return self._winners(inputs.raw(self.name)).where("is_deleted").select(*self.key)
+
     def _merge(self, store: Store, batch: DataFrame, applied: DataFrame | None) -> None:
         key, winners = tuple(self.key), self._winners(batch)
         if applied is not None:

@@ -55,15 +55,23 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
 
-class TemporaryFolder(Folder):
-    """A new folder with a random name inside ``parent``. It is removed at the latest when the application ends."""
+class OwnFolder(Folder):
+    """A folder inside ``parent`` whose name is drawn here at random, so that all in it comes from this run."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/touchledger-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder with a random name inside ``parent``. It is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "touchledger-")
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)

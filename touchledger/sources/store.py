@@ -2,7 +2,8 @@
 
 Spark's plain Parquet writes are not atomic, so every write goes to a new folder, and a small manifest lists
 the folders that count. A job that stops before its manifest is written has changed nothing. Nothing is ever
-overwritten or removed, so running readers are never disturbed. One job at a time may write to a store.
+overwritten, and only an erasure removes folders, so no other job disturbs a running reader. One job at a time may write
+to a store.
 
 Large writes to a table with a layout are partitioned by user bucket or by date, so that a batch reads only the
 partitions of its own keys.
@@ -11,8 +12,7 @@ partitions of its own keys.
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from touchledger.operators.bloom import probably_matching
 from touchledger.operators.skew import lookup_join
 from touchledger.session import shuffle_partitions
-from touchledger.sources.files import Folder
+from touchledger.sources.files import Folder, OwnFolder
 from touchledger.sources.scratch import reusable, scratch_path
 from touchledger.sources.tables import is_small, small_frame
 
@@ -75,6 +75,7 @@ class Store:
         self.spark, self._on_commit = spark, on_commit
         self.path = Folder(spark, path or scratch_path(spark, "store")).path
         self._manifests = self._folder("_manifests")
+        self._own_folders: dict[str, OwnFolder] = {}
         latest = max((name for name in self._manifests.names() if name.endswith(".json")), default=None)
         self._restore(self._manifests.read_text(latest) if latest else "{}")
 
@@ -117,6 +118,10 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._parts
 
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+        return list(self._parts)
+
     def parts(self, table: str) -> list[Part]:
         """The writes that make up the table, oldest first."""
         return list(self._parts.get(table, []))
@@ -202,7 +207,11 @@ class Store:
 
     def new_folder(self, name: str) -> str:
         """An unused folder for this transaction, relative to the store."""
-        return f"table={name}/commit={self.commits}/write=w{uuid.uuid4().hex[:12]}"
+        parent = f"table={name}/commit={self.commits}"
+        own = OwnFolder(self.spark, f"{self.path}/{parent}", "write=w")
+        folder = f"{parent}/{own.name}"
+        self._own_folders[folder] = own
+        return folder
 
     def write(self, name: str, rows: DataFrame) -> Written:
         """Write rows that belong to no table yet, such as the keys for :meth:`upsert`.
@@ -273,11 +282,20 @@ class Store:
                     merged = merged._replace(key_folder=keys.part.folder)
                 self._parts[table] = [*parts[:kept], merged]
 
-    def unused_folders(self) -> list[str]:
-        """The folders of replaced or unfinished writes, which a retention job may remove while no job runs."""
+    def _used_folders(self) -> set[str]:
         parts = [part for table in self._parts.values() for part in table]
-        used = {part.folder for part in parts} | {part.key_folder for part in parts} | set(self.notes.values())
-        folders = [name for name in Folder(self.spark, self.path).names() if name.startswith("table=")]
+        return {part.folder for part in parts} | {part.key_folder for part in parts} | set(self.notes.values())
+
+    def remove_own_unused(self) -> None:
+        """Remove the replaced or unfinished writes that were made through this very object, and no others."""
+        for folder in self._own_folders.keys() - self._used_folders():
+            self._own_folders.pop(folder).remove()
+
+    def unused_folders(self, except_of: Collection[str] = ()) -> list[str]:
+        """The folders of replaced or unfinished writes, which a retention job may remove while no job runs."""
+        used, excepted = self._used_folders(), {f"table={table}" for table in except_of}
+        names = Folder(self.spark, self.path).names()
+        folders = [name for name in names if name.startswith("table=") and name not in excepted]
         for _ in ("commit", "write"):
             folders = [f"{parent}/{name}" for parent in folders for name in self._folder(parent).names()]
         return [f"{self.path}/{folder}" for folder in folders if folder not in used]
