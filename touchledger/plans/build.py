@@ -19,7 +19,7 @@ from touchledger.quality.schema_tests import run_schema_tests
 from touchledger.sources.schemas import RAW_TABLES
 from touchledger.sources.scratch import scratch_scope
 from touchledger.sources.store import Layout, Store
-from touchledger.sources.tables import table_path
+from touchledger.sources.tables import finely_split, table_path
 from touchledger.sources.warehouse import MARTS, RAW, STAGING, Publication, Warehouse
 
 log = logging.getLogger(__name__)
@@ -99,9 +99,10 @@ def build_models(warehouse: Warehouse, run_id: str | None = None) -> Models:
     for view in staging.STAGING_MODELS:
         _publish_view(warehouse, view)
     raw, built = partial(warehouse.table, RAW), {}
+    upstream = raw(staging.EVENTS.source)
     for model in TABLE_MODELS:
-        with scratch_scope(warehouse.spark):
-            built[model.name] = _build_table(warehouse, model, Models(raw, built), run_id)
+        with scratch_scope(warehouse.spark), finely_split(upstream):
+            upstream = built[model.name] = _build_table(warehouse, model, Models(raw, built), run_id)
     return Models(raw, built)
 
 

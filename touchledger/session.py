@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import contextvars
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,7 +15,13 @@ from pyspark.sql import SparkSession
 HEAVY_KEY_ROWS = "spark.touchledger.heavyKeyRows"
 SMALL_GRAPH_EDGES = "spark.touchledger.smallGraphEdges"
 SMALL_TABLE_BYTES = "spark.touchledger.smallTableBytes"
-DEFAULT_LIMITS = {HEAVY_KEY_ROWS: 50_000, SMALL_GRAPH_EDGES: 1_000_000, SMALL_TABLE_BYTES: 16 << 20}
+TASK_INPUT_BYTES = "spark.touchledger.taskInputBytes"
+DEFAULT_LIMITS = {
+    HEAVY_KEY_ROWS: 50_000,
+    SMALL_GRAPH_EDGES: 1_000_000,
+    SMALL_TABLE_BYTES: 16 << 20,
+    TASK_INPUT_BYTES: 8 << 20,
+}
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,6 +33,10 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+# For each overridden setting: the session's own value, and then those of the blocks that are running.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Results do not depend on any of them."""
@@ -42,6 +54,27 @@ def size_limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(DEFAULT_LIMITS[setting])))
 
 
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: int) -> Iterator[None]:
+    """Change a tuning setting for the block. The session's own value returns, even if blocks of threads overlap."""
+    with _overrides_lock:
+        own = spark.conf.get(setting, None)
+        spark.conf.set(setting, str(value))
+        values = _overrides.setdefault((spark, setting), [own])
+        values.append(str(value))
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            del values[values.index(str(value), 1)]
+            if len(values) == 1:
+                del _overrides[spark, setting]
+            if values[-1] is None:
+                spark.conf.unset(setting)
+            else:
+                spark.conf.set(setting, values[-1])
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle.
 

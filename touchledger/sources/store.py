@@ -27,7 +27,7 @@ from touchledger.operators.skew import lookup_join
 from touchledger.session import shuffle_partitions
 from touchledger.sources.files import Folder, OwnFolder
 from touchledger.sources.scratch import reusable, scratch_path
-from touchledger.sources.tables import is_small, small_frame
+from touchledger.sources.tables import is_small, row_group_bytes, small_frame
 
 _MAX_PARTS = 16
 _PARTITION = "partition_key"
@@ -225,6 +225,7 @@ class Store:
             # Rebalancing gathers each partition's rows, but splits one that a heavy key makes too large.
             placed = rows.withColumn(_PARTITION, F.expr(layout.partition)).hint("rebalance", _PARTITION)
             writer = placed.sortWithinPartitions(_PARTITION, *layout.order).write.partitionBy(_PARTITION)
+            writer = writer.option("parquet.block.size", row_group_bytes(self.spark))
         writer.parquet(path)
         return Written(self.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True), part)
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchledger.session import SMALL_TABLE_BYTES, size_limit
+from touchledger.session import SMALL_TABLE_BYTES, TASK_INPUT_BYTES, overriding, size_limit
 from touchledger.sources.files import Folder
 from touchledger.sources.schemas import TABLES
 
+_MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_SCAN_TASKS_PER_CORE = 8
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a data folder keeps the table."""
@@ -34,14 +38,35 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     return reader.parquet(path if Folder(spark, path).exists() else f"{path[:-1]}[{path[-1]}]")
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the files behind ``rows`` are small in all. Spark knows their sizes from listing them, so no job runs.
 
     An input of unknown size counts as huge.
     """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size < size_limit(rows.sparkSession, SMALL_TABLE_BYTES)
+    return _input_bytes(rows) < size_limit(rows.sparkSession, SMALL_TABLE_BYTES)
+
+
+def row_group_bytes(spark: SparkSession) -> int:
+    """The size of the Parquet row groups in large stored tables. A scan cannot be split more finely."""
+    return size_limit(spark, TASK_INPUT_BYTES) // 2
+
+
+def finely_split(table: DataFrame) -> AbstractContextManager[None]:
+    """Cut the block's scans into several tasks for each core, as far as ``table`` has the row groups for that.
+
+    A table that is stored by user holds a heavy user's rows side by side. With one task for each core, a single task
+    would get them all, and the other cores would wait for it.
+    """
+    spark = table.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    tasks = min(_input_bytes(table) // row_group_bytes(spark), _SCAN_TASKS_PER_CORE * cores)
+    is_finer = tasks > int(spark.conf.get(_MIN_SCAN_TASKS, None) or cores)
+    return overriding(spark, _MIN_SCAN_TASKS, tasks) if is_finer else nullcontext()
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
