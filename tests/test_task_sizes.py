@@ -13,6 +13,7 @@ from touchledger.models.lineage import Models
 from touchledger.operators import groups
 from touchledger.plans import feeds
 from touchledger.plans.build import build_all_models
+from touchledger.plans.refresh import incremental_roas_refresh
 from touchledger.session import HEAVY_KEY_ROWS, TASK_INPUT_BYTES, overriding
 from touchledger.sources.warehouse import Warehouse
 
@@ -67,3 +68,12 @@ def test_overlapping_overrides_leave_the_session_as_it_was(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(setting) == "30"
     assert spark.conf.get(setting) == "1"
+
+
+def test_a_refresh_batch_reads_a_stored_heavy_user_in_many_tasks(spark, tmp_path, heavy_scans):
+    data_dir = write_folder(tmp_path, KIOSK)
+    with settings(spark, {SMALL_TABLE_BYTES: "4096"}):
+        report = incremental_roas_refresh(spark, data_dir)
+    assert_same_rows(report, by_sql(data_dir, "incremental_roas_refresh"))
+    assert sum(heavy_scans[-1]) == KIOSK_TOUCHES + 1
+    assert max(heavy_scans[-1]) < KIOSK_TOUCHES / 4

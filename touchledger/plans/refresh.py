@@ -26,9 +26,11 @@ from touchledger.plans.feeds import CONVERSION_CHANGES, EVENT_FEED, FEEDS, SPEND
 from touchledger.session import side_by_side
 from touchledger.sources.scratch import reusable
 from touchledger.sources.store import Store, Written
+from touchledger.sources.tables import finely_split
 from touchledger.sources.warehouse import Warehouse
 
 _CREDIT = ("converted_users", *REVENUES)
+_HAS_CREDIT = " OR ".join(f"{figure} <> 0" for figure in _CREDIT)
 
 
 def _journey_rows(credited: Groups) -> DataFrame:
@@ -52,32 +54,42 @@ def _start(store: Store, inputs: Models) -> None:
             revenue = REVENUE.replace(store, marts.regroup_revenue(marts.buyer_revenue(journeys), *REVENUE_KEY))
             REPORT.replace(store, marts.roas_report(revenue, models.spend))
 
-    with store.transaction():
+    with store.transaction(), finely_split(models.touchpoints if is_built else models.events):
         side_by_side(store.spark, build_models, *[partial(feed.start, store, inputs) for feed in missing])
 
 
 def _replace_journeys(store: Store, users: Written) -> DataFrame:
     """Credit the users afresh, and return their new journeys. Only their own touches are probed for heavy users."""
-    events = reusable(staging.EVENTS.stage(store.matching(EVENT_FEED.table, users.rows, "user_id")))
+    all_touches = store.history(EVENT_FEED.table)
+    with finely_split(all_touches):
+        touches = store.matching(EVENT_FEED.table, users.rows, "user_id")
+        events = reusable(staging.EVENTS.stage(touches))
     orders = store.matching(CONVERSION_CHANGES.table, users.rows, "user_id").where("NOT is_deleted")
-    journeys = _journey_rows(credit_pairs(pair_touches(events, reusable(staging.CONVERSIONS.stage(orders)))))
-    return store.upsert(JOURNEY_TABLE, journeys, ["user_id"], replacing=users).rows
+    pairs = pair_touches(events, reusable(staging.CONVERSIONS.stage(orders)))
+    with finely_split(all_touches):
+        return store.upsert(JOURNEY_TABLE, _journey_rows(credit_pairs(pairs)), ["user_id"], replacing=users).rows
+
+
+def _credit_changes(old_journeys: DataFrame, new_journeys: DataFrame) -> DataFrame:
+    """How each buyer's own rows of the revenue mart have changed. Most have not, and those are left out."""
+    buyer = ("user_id", *REVENUE_KEY)
+    given = new_journeys.selectExpr(*buyer, "true AS is_new", *REVENUES)
+    taken_back = old_journeys.selectExpr(*buyer, "false", *[f"-{revenue}" for revenue in REVENUES])
+    sums = named(converted_users="bigint(any(is_new)) - bigint(any(NOT is_new))", **revenue_sums())
+    return given.union(taken_back).groupBy(*buyer).agg(*sums).where(_HAS_CREDIT).drop("user_id")
 
 
 def _mart_changes(old_journeys: DataFrame, new_journeys: DataFrame, restated: DataFrame) -> DataFrame:
     """What to add to the revenue mart, with a row for every day and campaign whose credit or spend has changed."""
-    negated = [f"-{figure} AS {figure}" for figure in _CREDIT]
-    taken_back = marts.buyer_revenue(old_journeys).selectExpr(*REVENUE_KEY, *negated)
     restated_keys = restated.selectExpr(*SPEND_RESTATEMENTS.key.values(), "true").toDF(*REVENUE_KEY, "is_restated")
     sums = named(converted_users="sum(converted_users)", **revenue_sums(), is_restated="any(is_restated)")
     return (
-        marts.buyer_revenue(new_journeys)
-        .union(taken_back)
+        _credit_changes(old_journeys, new_journeys)
         .unionByName(restated_keys, allowMissingColumns=True)
         .groupBy(*REVENUE_KEY)
         .agg(*sums)
         # One more touch in a long journey leaves most of its credit the same to the cent.
-        .where(" OR ".join(["is_restated", *[f"{figure} <> 0" for figure in _CREDIT]]))
+        .where(f"is_restated OR {_HAS_CREDIT}")
         .selectExpr(*REVENUE_KEY, *_CREDIT, "event_date AS report_date")
     )
 
@@ -108,7 +120,9 @@ def _refresh(store: Store, inputs: Models, days: Sequence[date]) -> None:
     old_journeys = store.matching(JOURNEY_TABLE, users.rows, "user_id")
     new_journeys = _replace_journeys(store, users)
     restated = SPEND_RESTATEMENTS.batch(inputs, days)
-    _revise_marts(store, store.write("mart_changes", _mart_changes(old_journeys, new_journeys, restated)))
+    with finely_split(old_journeys):
+        changes = store.write("mart_changes", _mart_changes(old_journeys, new_journeys, restated))
+    _revise_marts(store, changes)
 
 
 def incremental_roas_refresh(
