@@ -13,8 +13,9 @@ from touchledger.models.lineage import Models
 from touchledger.operators import groups
 from touchledger.plans import feeds
 from touchledger.plans.build import build_all_models
+from touchledger.plans.erasure import erase_deleted_users
 from touchledger.plans.refresh import incremental_roas_refresh
-from touchledger.session import HEAVY_KEY_ROWS, TASK_INPUT_BYTES, overriding
+from touchledger.session import HEAVY_KEY_ROWS, SMALL_TABLE_BYTES, TASK_INPUT_BYTES, overriding
 from touchledger.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
@@ -77,3 +78,19 @@ def test_a_refresh_batch_reads_a_stored_heavy_user_in_many_tasks(spark, tmp_path
     assert_same_rows(report, by_sql(data_dir, "incremental_roas_refresh"))
     assert sum(heavy_scans[-1]) == KIOSK_TOUCHES + 1
     assert max(heavy_scans[-1]) < KIOSK_TOUCHES / 4
+
+
+def test_an_erasure_neither_shuffles_nor_sorts_the_rows_that_stay(spark, tmp_path):
+    data_dir = write_folder(tmp_path, {**KIOSK, "conversion_changes": [(1, at(21), True, "calm", None, None, None)]})
+    warehouse = Warehouse(spark)
+    with settings(spark, {SMALL_TABLE_BYTES: "4096"}):
+        figures = erase_deleted_users(spark, data_dir, warehouse, strict=True)
+    assert_same_rows(figures, by_sql(data_dir, "erase_deleted_users"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(150)
+    plans = [executions.apply(index).physicalPlanDescription() for index in range(executions.size())]
+    for table in ("raw_events", "int_user_touchpoints"):
+        (part,) = warehouse.store.parts(table)
+        writes = [plan for plan in plans if f"RelationCommand {warehouse.store.path}/{part.folder}" in plan]
+        assert part.is_partitioned and writes
+        assert not any("Exchange hashpartitioning" in plan or "Sort" in plan for plan in writes)

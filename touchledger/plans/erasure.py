@@ -35,7 +35,7 @@ def _holds_any(store: Store, table: str, users: DataFrame) -> bool:
 
 def _rewrite_without(store: Store, users: DataFrame) -> None:
     def rewrite(table: str) -> None:
-        store.replace(table, lookup_join(store.read(table), users, ["user_id"], "left_anti"))
+        store.rewrite_without(table, users, "user_id")
 
     with store.transaction():
         side_by_side(store.spark, *[partial(rewrite, table) for table in _PERSONAL_TABLES])

@@ -24,12 +24,14 @@ from pyspark.sql.types import StructType
 
 from touchledger.operators.bloom import probably_matching
 from touchledger.operators.skew import lookup_join
-from touchledger.session import shuffle_partitions
+from touchledger.session import overriding, shuffle_partitions
 from touchledger.sources.files import Folder, OwnFolder
 from touchledger.sources.scratch import reusable, scratch_path
 from touchledger.sources.tables import is_small, row_group_bytes, small_frame
 
 _MAX_PARTS = 16
+# A task that meets more partitions than this sorts the rest of its rows.
+_MAX_OPEN_FILES = 32
 _PARTITION = "partition_key"
 
 
@@ -213,20 +215,30 @@ class Store:
         self._own_folders[folder] = own
         return folder
 
-    def write(self, name: str, rows: DataFrame) -> Written:
+    def _write_partitions(self, rows: DataFrame, path: str, layout: Layout, is_gathered: bool) -> None:
+        placed = rows.withColumn(_PARTITION, F.expr(layout.partition))
+        options = {"compression": "zstd", "parquet.block.size": row_group_bytes(self.spark)}
+        if is_gathered:
+            with overriding(self.spark, "spark.sql.maxConcurrentOutputFileWriters", _MAX_OPEN_FILES):
+                placed.write.options(**options).parquet(path, partitionBy=_PARTITION)
+        else:
+            # Rebalancing gathers each partition's rows, but splits one that a heavy key makes too large.
+            placed = placed.hint("rebalance", _PARTITION).sortWithinPartitions(_PARTITION, *layout.order)
+            placed.write.options(**options).parquet(path, partitionBy=_PARTITION)
+
+    def write(self, name: str, rows: DataFrame, is_gathered: bool = False) -> Written:
         """Write rows that belong to no table yet, such as the keys for :meth:`upsert`.
 
         Rows from small inputs are not worth a file in each partition, and stay together until they are compacted.
+        ``is_gathered`` says that the rows come straight from the table's partitions, and need no shuffle or sort.
         """
         layout = self._layouts.get(name)
         part = Part(self.commits, self.new_folder(name), is_partitioned=layout is not None and not is_small(rows))
-        path, writer = f"{self.path}/{part.folder}", rows.write
+        path = f"{self.path}/{part.folder}"
         if part.is_partitioned:
-            # Rebalancing gathers each partition's rows, but splits one that a heavy key makes too large.
-            placed = rows.withColumn(_PARTITION, F.expr(layout.partition)).hint("rebalance", _PARTITION)
-            writer = placed.sortWithinPartitions(_PARTITION, *layout.order).write.partitionBy(_PARTITION)
-            writer = writer.option("parquet.block.size", row_group_bytes(self.spark))
-        writer.parquet(path)
+            self._write_partitions(rows, path, layout, is_gathered)
+        else:
+            rows.write.parquet(path)
         return Written(self.spark.read.schema(rows.schema).parquet(path, recursiveFileLookup=True), part)
 
     def declare(self, table: str, schema: StructType) -> None:
@@ -235,12 +247,21 @@ class Store:
         if set(self._schemas.setdefault(table, schema).names) != set(schema.names):
             raise ValueError(f"{self.path} holds {table} with other columns. Give each job a store of its own.")
 
-    def replace(self, table: str, rows: DataFrame) -> Written:
+    def replace(self, table: str, rows: DataFrame, is_gathered: bool = False) -> Written:
         """Make ``rows`` the whole table."""
-        written = self.write(table, rows)
+        written = self.write(table, rows, is_gathered)
         self._schemas[table], self._parts[table] = written.rows.schema, [written.part]
         return written
 
+    def rewrite_without(self, table: str, unwanted: DataFrame, *key: str) -> Written:
+        """Write the table anew without the rows that have the ``key`` of a stored ``unwanted`` row, null included.
+
+        While the keys can be broadcast, each task copies the files that it reads, and nothing is shuffled.
+        """
+        replaced = self._replaced_keys(table, self._parts[table][1:])
+        is_gathered = is_small(unwanted) and (replaced is None or is_small(replaced))
+        return self.replace(table, lookup_join(self.read(table), unwanted, key, "left_anti"), is_gathered)
+
     def append(self, table: str, rows: DataFrame) -> Written:
         """Add ``rows`` to the table, creating it if it is missing."""
         written = self.write(table, rows)
