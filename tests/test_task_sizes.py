@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, by_sql, order, settings, touch, write_folder
+from touchledger.journeys.paths import channel_transitions
 from touchledger.models.lineage import Models
 from touchledger.operators import groups
 from touchledger.plans import feeds
@@ -94,3 +96,24 @@ def test_an_erasure_neither_shuffles_nor_sorts_the_rows_that_stay(spark, tmp_pat
         writes = [plan for plan in plans if f"RelationCommand {warehouse.store.path}/{part.folder}" in plan]
         assert part.is_partitioned and writes
         assert not any("Exchange hashpartitioning" in plan or "Sort" in plan for plan in writes)
+
+
+def crowd(folder, users: int) -> str:
+    """A data folder in which each user has two touches and every third one buys."""
+    steps = [(number, channel) for number in range(users) for channel in ("email", "direct")]
+    events = [touch(f"u{number}", at(minutes=7 * step), channel) for step, (number, channel) in enumerate(steps)]
+    orders = [order(f"u{number}", at(2, minutes=14 * number)) for number in range(0, users, 3)]
+    return write_folder(folder / str(users), {"raw_events": events, "conversions": orders})
+
+
+def user_shuffles(rows: DataFrame, capsys) -> list[int]:
+    """The number of tasks after each shuffle by user, from the end of the plan to its inputs."""
+    rows.explain()
+    return [int(n) for n in re.findall(r"Exchange hashpartitioning\(user_id#.*?, (\d+)\), ", capsys.readouterr().out)]
+
+
+def test_more_users_take_more_tasks_for_their_transitions_and_not_larger_ones(spark, tmp_path):
+    few, many = crowd(tmp_path, 600), crowd(tmp_path, 1800)
+    small, large = (max(rows_by_task(Models.of(spark, data_dir).steps.rows())) for data_dir in (few, many))
+    assert large < 1.5 * small
+    assert_same_rows(channel_transitions(spark, many), by_sql(many, "channel_transitions"))

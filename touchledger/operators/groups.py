@@ -18,7 +18,7 @@ from touchledger.operators.bloom import probably_matching
 from touchledger.operators.skew import HeavyKeys, find_heavy_keys, join_on, spread_join
 from touchledger.session import shuffle_partitions
 from touchledger.sources.scratch import materialize
-from touchledger.sources.tables import is_small
+from touchledger.sources.tables import is_small, sized_tasks
 
 _SLICE = "_slice"
 # Rises by one from row to row of a slice.
@@ -161,11 +161,17 @@ class Groups:
         For light keys the join's shuffle also serves every later window. The rows of heavy keys stay where they are
         if their partners are few enough to broadcast, and are salted if not. An inner join with many partners sheds
         most rows that have none before the shuffle.
+
+        A task holds its rows once for the join and again for each later sort, so the tasks grow in number with the
+        input, not in size.
         """
-        light = heavy.light_rows(rows)
-        if how == "inner" and not is_small(partners):
+        light, light_partners = heavy.light_rows(rows), heavy.light_rows(partners)
+        if is_sifted := how == "inner" and not is_small(partners):
             light = probably_matching(light, partners, heavy.columns)
-        light = join_on(light, heavy.light_rows(partners), heavy.columns, how, condition)
+        if (is_sifted or how == "left") and not is_small(rows):
+            tasks = sized_tasks(rows)
+            light, light_partners = (side.repartition(tasks, *heavy.columns) for side in (light, light_partners))
+        light = join_on(light, light_partners, heavy.columns, how, condition)
         if not heavy:
             return cls(heavy.columns, light)
         rows, partners = heavy.heavy_rows(rows), heavy.heavy_rows(partners)

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchledger.session import SMALL_TABLE_BYTES, TASK_INPUT_BYTES, overriding, size_limit
+from touchledger.session import SMALL_TABLE_BYTES, TASK_INPUT_BYTES, overriding, shuffle_partitions, size_limit
 from touchledger.sources.files import Folder
 from touchledger.sources.schemas import TABLES
 
 _MIN_SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _SCAN_TASKS_PER_CORE = 8
+_MAX_SIZED_TASKS = 20_000
+_UNKNOWN_BYTES = 2**63 - 1
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -51,6 +53,19 @@ def is_small(rows: DataFrame) -> bool:
     return _input_bytes(rows) < size_limit(rows.sparkSession, SMALL_TABLE_BYTES)
 
 
+def sized_tasks(rows: DataFrame) -> int:
+    """So many tasks that each gets at most ``TASK_INPUT_BYTES`` of the files behind ``rows``, and no core is idle.
+
+    For an input of unknown size, and beyond ``_MAX_SIZED_TASKS``, the session's shuffle partitions decide.
+    """
+    spark, size = rows.sparkSession, _input_bytes(rows)
+    usual = shuffle_partitions(spark)
+    if size >= _UNKNOWN_BYTES:
+        return usual
+    least, most = min(usual, spark.sparkContext.defaultParallelism), max(usual, _MAX_SIZED_TASKS)
+    return min(max(size // size_limit(spark, TASK_INPUT_BYTES) + 1, least), most)
+
+
 def row_group_bytes(spark: SparkSession) -> int:
     """The size of the Parquet row groups in large stored tables. A scan cannot be split more finely."""
     return size_limit(spark, TASK_INPUT_BYTES) // 2
