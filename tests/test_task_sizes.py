@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, by_sql, order, settings, touch, write_folder
 from touchledger.journeys.paths import channel_transitions
+from touchledger.journeys.timing import conversion_survival
 from touchledger.models.lineage import Models
 from touchledger.operators import groups
 from touchledger.plans import feeds
@@ -117,3 +118,10 @@ def test_more_users_take_more_tasks_for_their_transitions_and_not_larger_ones(sp
     small, large = (max(rows_by_task(Models.of(spark, data_dir).steps.rows())) for data_dir in (few, many))
     assert large < 1.5 * small
     assert_same_rows(channel_transitions(spark, many), by_sql(many, "channel_transitions"))
+
+
+def test_more_users_take_more_tasks_for_their_survival(spark, tmp_path, capsys):
+    few, many = crowd(tmp_path, 600), crowd(tmp_path, 1800)
+    small, large = (conversion_survival(spark, data_dir) for data_dir in (few, many))
+    assert user_shuffles(large, capsys)[0] > 2 * user_shuffles(small, capsys)[0]
+    assert_same_rows(large, by_sql(many, "conversion_survival"))
