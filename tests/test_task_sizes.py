@@ -9,16 +9,17 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, by_sql, order, settings, touch, write_folder
+from tests.support import assert_same_rows, at, by_sql, order, settings, touch, write_file, write_folder
 from touchledger.journeys.paths import channel_transitions
 from touchledger.journeys.timing import conversion_survival
+from touchledger.learning.half_lives import _touch_histories
 from touchledger.models.lineage import Models
 from touchledger.operators import groups
 from touchledger.plans import feeds
 from touchledger.plans.build import build_all_models
 from touchledger.plans.erasure import erase_deleted_users
 from touchledger.plans.refresh import incremental_roas_refresh
-from touchledger.session import HEAVY_KEY_ROWS, SMALL_TABLE_BYTES, TASK_INPUT_BYTES, overriding
+from touchledger.session import HEAVY_KEY_ROWS, SMALL_TABLE_BYTES, TASK_INPUT_BYTES, overriding, shuffle_partitions
 from touchledger.sources.warehouse import Warehouse
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
@@ -125,3 +126,13 @@ def test_more_users_take_more_tasks_for_their_survival(spark, tmp_path, capsys):
     small, large = (conversion_survival(spark, data_dir) for data_dir in (few, many))
     assert user_shuffles(large, capsys)[0] > 2 * user_shuffles(small, capsys)[0]
     assert_same_rows(large, by_sql(many, "conversion_survival"))
+
+
+def test_touch_histories_are_gathered_in_the_tasks_that_the_input_has_sized(spark, tmp_path, capsys):
+    data_dir = crowd(tmp_path, 600)
+    write_file(tmp_path / "600", "raw_events", KIOSK["raw_events"], "kiosk")
+    steps = Models.of(spark, data_dir).steps
+    histories = _touch_histories(steps)
+    assert steps.heavy is not None
+    assert user_shuffles(histories, capsys)[0] > shuffle_partitions(spark)
+    assert histories.selectExpr("sum(users)", "sum(converters)").first() == (602, 200)

@@ -37,12 +37,16 @@ _FITTED = (
 )
 
 
-def _touch_histories(steps: Groups) -> DataFrame:
-    """Users and converters by ``history``: touches per channel and age in days, a list that the calendar bounds."""
-    days = steps.aggregated("converted", "group_no", "event_date", touches="count(*)")
-    users = days.groupBy("user_id", "converted").agg(
+def _touch_days(steps: DataFrame) -> DataFrame:
+    days = steps.groupBy("user_id", "converted", "group_no", "event_date").agg(*named(touches="count(*)"))
+    return days.groupBy("user_id", "converted").agg(
         *named(days="sort_array(collect_list(struct(group_no, event_date, touches)))", last_date="max(event_date)")
     )
+
+
+def _touch_histories(steps: Groups) -> DataFrame:
+    """Users and converters by ``history``: touches per channel and age in days, a list that the calendar bounds."""
+    users = steps.transform(_touch_days).rows()
     history = "transform(days, day -> struct(day.group_no, datediff(last_date, day.event_date) AS age, day.touches))"
     return users.groupBy(*named(history=history)).agg(*named(**OUTCOME_COUNTS))
 
