@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchledger.llm.bpe import Vocabulary
+from touchledger.llm.bpe import Vocabulary, encode
 from touchledger.llm.decontamination import flag_contamination
-from touchledger.llm.frames import stored
+from touchledger.llm.frames import stored, workspace
 from touchledger.llm.jaccard import group_similar_documents
 from touchledger.llm.lines import remove_repeated_lines
-from touchledger.llm.queries import read_corpus_table, round_trip, scored_for_quality
+from touchledger.llm.queries import read_corpus_table, scored_for_quality, token_digests
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -68,7 +68,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its ``token_ids``, with digests of them and of their decoding. A null text has no tokens."""
-    return round_trip(docs, Vocabulary.load(), F.col("token_ids").alias("ids")).withColumnRenamed("ids", "token_ids")
+    vocabulary = Vocabulary.load()
+    # A task that both encoded and decoded would start a second Python worker, which the executor then keeps.
+    with workspace(spark, "tokens") as keep:
+        encoded = keep(encode(docs, vocabulary))
+    return token_digests(encoded, vocabulary, F.col("token_ids").alias("ids")).withColumnRenamed("ids", "token_ids")
 
 
 STAGES = [

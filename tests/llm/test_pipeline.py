@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import pytest
@@ -73,3 +74,9 @@ def test_odd_rows_and_clashing_columns_pass_through_the_stages(spark, unlabelled
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_a_stage_turns_an_empty_table_into_an_empty_one(spark, unlabelled_dir, name, stage):
     assert stored(stage(spark, frame(spark, []), unlabelled_dir), name).collect() == []
+
+
+@pytest.mark.parametrize("name", ["line_dedup", "bpe_tokens"])
+def test_the_last_tasks_of_a_stage_need_one_python_worker_each(spark, unlabelled_dir, capsys, name):
+    dict(STAGES)[name](spark, frame(spark, [(1, CLEAN[0])]), unlabelled_dir).explain()
+    assert len(re.findall("ArrowEvalPython|InArrow", capsys.readouterr().out)) == 1

@@ -187,5 +187,7 @@ def remove_repeated_lines(
     def cut(texts: pa.Array, originals: pa.Array) -> pa.Array:
         return pa.concat_arrays([_cut(texts[part], originals[part]) for part in slices(texts)])
 
-    results = attach(docs, document, survivors, lambda found: {"kept_text": cut(text_col, found.originals)})
+    # Spark would copy a deterministic call into a later filter, and run it twice in two Python workers for each task.
+    cut_once = cut.asNondeterministic()
+    results = attach(docs, document, survivors, lambda found: {"kept_text": cut_once(text_col, found.originals)})
     return with_fields(results, F.col("kept_text"), *_RESULTS)

@@ -55,16 +55,21 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", F.size("removed_lines").alias("n_removed"), "removed_lines", "kept_text")
 
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary, *extra: Column) -> DataFrame:
-    """Encode and decode the documents, and give each one's number of tokens and the digests of its ids and its text."""
+def token_digests(encoded: DataFrame, vocabulary: Vocabulary, *extra: Column) -> DataFrame:
+    """Decode the documents, and give each one's number of tokens and the digests of its ids and its text."""
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    encoded = encode(docs, vocabulary).select(
+    encoded = encoded.select(
         "*", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), *extra
     )
     decoded = decode(encoded, vocabulary)
     return decoded.withColumn("decoded_sha256", F.sha2("decoded_text", 256)).drop("decoded_text")
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, *extra: Column) -> DataFrame:
+    """Encode the documents, and give their :func:`token_digests`."""
+    return token_digests(encode(docs, vocabulary), vocabulary, *extra)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document with byte-level BPE and decode it again, and report digests of both results."""
     return round_trip(read_corpus_table(spark, data_dir), Vocabulary.load(folder=tokenizer_dir))
