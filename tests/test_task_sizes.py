@@ -128,6 +128,29 @@ def test_more_users_take_more_tasks_for_their_survival(spark, tmp_path, capsys):
     assert_same_rows(large, by_sql(many, "conversion_survival"))
 
 
+def test_a_heavy_user_read_by_one_task_is_profiled_in_many(spark, tmp_path, monkeypatch):
+    shares, aggregated = [], groups.Groups.aggregated
+
+    def watched(steps, *by, **aggregates):
+        shares.extend(rows_by_task(steps.heavy))
+        return aggregated(steps, *by, **aggregates)
+
+    monkeypatch.setattr(groups.Groups, "aggregated", watched)
+    data_dir = write_folder(tmp_path, KIOSK)
+    assert_same_rows(conversion_survival(spark, data_dir), by_sql(data_dir, "conversion_survival"))
+    assert sum(shares) == KIOSK_TOUCHES
+    assert max(shares) < KIOSK_TOUCHES / 4
+
+
+def test_profiles_do_not_sort_the_steps_again_after_the_join(spark, tmp_path, capsys):
+    profiles = Models.of(spark, crowd(tmp_path, 600)).profiles
+    profiles.explain()
+    after_join, _ = capsys.readouterr().out.split("SortMergeJoin")
+    assert "Sort [" not in after_join and "Exchange" not in after_join
+    outcomes = profiles.selectExpr("count(*)", "count_if(converted)", "count(conversion_timestamp)", "sum(order_value)")
+    assert outcomes.first() == (600, 200, 200, 20_000)
+
+
 def test_touch_histories_are_gathered_in_the_tasks_that_the_input_has_sized(spark, tmp_path, capsys):
     data_dir = crowd(tmp_path, 600)
     write_file(tmp_path / "600", "raw_events", KIOSK["raw_events"], "kiosk")

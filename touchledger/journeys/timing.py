@@ -30,7 +30,8 @@ def time_to_convert(spark: SparkSession, source: Source) -> DataFrame:
         lag_hours=hours_between("first_seen", "conversion_timestamp"),
         is_same_day="date(first_seen) = date(conversion_timestamp)",
     )
-    buyers = materialize(Models.of(spark, source).profiles.where("converted").select("total_steps", *lags), "lags")
+    profiles = user_profiles(Models.of(spark, source).steps.where("converted"))
+    buyers = materialize(profiles.select("total_steps", *lags), "lags")
     ranked = Groups.of(buyers, "first_channel").windowed(["lag_hours"], place=position(), buyers=group_size())
     percentiles = {
         f"p{percent}_hours": f"max(lag_hours) FILTER (WHERE place = (buyers * {percent} + 99) div 100)"

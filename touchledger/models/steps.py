@@ -41,11 +41,11 @@ def number_steps(steps: Groups, through: str = WHOLE_EVENT, **more: Measure) ->
 def user_profiles(steps: Groups, through: str = "channel", **more: Expression) -> DataFrame:
     """One row per user with the outcome, the steps per channel group, the ``first_step`` and ``more`` aggregates.
 
-    These are plain aggregates, which Spark combines before the shuffle, and a reader pays only for the columns
-    that it selects.
+    These are plain aggregates, which Spark combines from the parts of a heavy user, and a reader pays only for the
+    columns that it selects. The outcome is one of them: as a further key it would have the joined steps sorted again.
     """
-    profiles = steps.aggregated(
-        *OUTCOME,
+    profiles = steps.spread().aggregated(
+        **{name: f"max({name})" for name in OUTCOME},
         total_steps="count(*)",
         first_step=f"min({struct_sql(*event_order(through))})",
         **{name: f"count_if(group_no = {number})" for number, name in enumerate(GROUP_STEPS)},

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.columns import Expression, column, derived, named
 from touchledger.operators.bloom import probably_matching
-from touchledger.operators.skew import HeavyKeys, find_heavy_keys, join_on, spread_join
+from touchledger.operators.skew import HeavyKeys, find_heavy_keys, join_on, spread_join, spread_rows
 from touchledger.session import shuffle_partitions
 from touchledger.sources.scratch import materialize
 from touchledger.sources.tables import is_small, sized_tasks
@@ -197,6 +197,13 @@ class Groups:
         columns = derived(**expressions)
         return self.transform(lambda rows: rows.withColumns(columns)) if columns else self
 
+    def spread(self) -> Groups:
+        """Deal the rows of heavy keys out to many tasks, ahead of aggregates that sort, such as ``min`` of a struct.
+
+        Otherwise a task sorts all that it has scanned, which is millions where a table keeps a key's rows together.
+        """
+        return self if self.heavy is None else replace(self, heavy=spread_rows(self.heavy))
+
     def rows(self) -> DataFrame:
         """All rows, of light and heavy keys."""
         return self.light if self.heavy is None else self.light.unionByName(self.heavy)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchledger.functions.columns import named
 from touchledger.session import HEAVY_KEY_ROWS, shuffle_partitions, size_limit
-from touchledger.sources.tables import is_small
+from touchledger.sources.tables import is_small, sized_tasks
 
 # A key at the limit shows up this often in the probe, which measures it to about ten percent.
 _PROBES_AT_LIMIT = 100
@@ -144,6 +144,12 @@ def _every_part(count: str) -> Column:
     return F.expr(f"explode(sequence(0, {count} - 1))")
 
 
+def spread_rows(rows: DataFrame) -> DataFrame:
+    """Deal the rows out, whatever their keys, to tasks that grow in number with the input."""
+    tasks = sized_tasks(rows)
+    return rows.repartitionById(tasks, _one_part(rows, str(tasks)).cast("int"))
+
+
 def spread_join(
     rows: DataFrame,
     partners: DataFrame,
